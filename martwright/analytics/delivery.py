@@ -62,7 +62,7 @@ def delivery_zones(geolocation: DataFrame, zones: int, attempts: int = 4) -> Dat
     centres = places.select("lat", "lng").distinct().orderBy("lat", "lng").take(zones + 1)
     if len(centres) > zones:
         vectors = VectorAssembler(inputCols=["lat", "lng"], outputCol="features").transform(places)
-        models = concurrently(places.sparkSession, lambda seed: KMeans(k=zones, seed=seed).fit(vectors), range(attempts))
+        models = concurrently(lambda seed: KMeans(k=zones, seed=seed).fit(vectors), range(attempts))
         best = min(models.values(), key=lambda model: model.summary.trainingCost)
         centres = sorted(tuple(map(float, centre)) for centre in best.clusterCenters())
 

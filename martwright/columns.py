@@ -16,9 +16,14 @@ EXPORT_DATE = "export_date"
 LINEAGE = (ROW_NO, RUN_NO, EXPORT_DATE)
 
 
+def quoted(name: str) -> str:
+    """A column's name in Spark SQL, safe even if a file's header put dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def col(name: str) -> Column:
-    """The column with exactly this name, even if a file's header put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
 def cols(names: Iterable[str]) -> list[Column]:

@@ -4,24 +4,24 @@ Everything here is an aggregation that each task first applies to its own rows.
 of copies therefore sends one row per task through the shuffle. Null equals null throughout.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.columns import ROW_NO, col, cols, data_columns
+from martwright.columns import ROW_NO, col, cols, data_columns, quoted
 from martwright.functions.text import join_names
 from martwright.operators.missing import is_complete, nan_as_null
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str = ROW_NO) -> DataFrame:
     """The earliest row per key, whole and unchanged. `dropDuplicates` would keep an arbitrary one."""
-    return _keep_one(rows, keys, order, F.min_by)
+    return _keep_one(rows, keys, order, "min_by")
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str = ROW_NO) -> DataFrame:
     """The latest row per key, whole and unchanged."""
-    return _keep_one(rows, keys, order, F.max_by)
+    return _keep_one(rows, keys, order, "max_by")
 
 
 def first_per_id(rows: DataFrame, id_column: str) -> DataFrame:
@@ -79,9 +79,8 @@ def describe_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _keep_one(
-    rows: DataFrame, keys: Sequence[str], order: str, pick: Callable[[Column, Column], Column]
-) -> DataFrame:
+def _keep_one(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:
     # Picking column by column lets the optimizer prune the columns that nobody reads afterwards.
-    picked = [pick(col(name), col(order)).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(cols(keys)).agg(*picked).select(cols(rows.columns))
+    others = [quoted(name) for name in rows.columns if name not in keys]
+    picked = [F.expr(f"{pick}({name}, {quoted(order)}) AS {name}") for name in others]
+    return rows.groupBy(cols(keys)).agg(*picked).selectExpr(*map(quoted, rows.columns))

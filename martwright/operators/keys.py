@@ -4,47 +4,64 @@ A key map is a table of `hashed_id` and `surrogate_id`. It grows with the data,
 joined and never collected. Ids compare exactly, as text, and null is an id like any other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from martwright.columns import ROW_NO, RUN_NO, col
 from martwright.operators.joins import HotKeys, find_hot_keys, join_on_keys
-from martwright.operators.matching import known_rows, new_rows
+from martwright.operators.matching import known_rows
 from martwright.operators.ordering import number_rows
 
 HASHED_ID = "hashed_id"
 SURROGATE_ID = "surrogate_id"
 
+# Key maps by the name of their id column.
+KeyMaps = Mapping[str, DataFrame]
+
+
+def ids_as_text(rows: DataFrame, id_columns: Iterable[str]) -> DataFrame:
+    """Undo an inference that took ids for numbers, which it may do in one table and not in another."""
+    numeric = [name for name in id_columns if rows.schema[name].dataType != StringType()]
+    return rows.withColumns({name: col(name).cast("string") for name in numeric}) if numeric else rows
+
 
 def number_ids(
-    rows: DataFrame, id_column: str, *, order: str | Column = ROW_NO, after: DataFrame | None = None
+    rows: DataFrame,
+    id_column: str,
+    *,
+    order: str | Column = ROW_NO,
+    known: DataFrame | None = None,
+    start: int = 0,
 ) -> DataFrame:
-    """A key map that numbers the distinct ids from 0 in order of first appearance.
+    """A key map that numbers the distinct ids from `start` in order of first appearance.
 
-    With `after`, an existing map, only the ids that it lacks are returned, and their numbers continue
-    behind its highest. If the rows have a `run_no`, each id keeps that of its earliest run.
+    Ids that are in the `known` map are left out. If the rows have a `run_no`, each id keeps its earliest.
     """
     run = [RUN_NO] if RUN_NO in rows.columns else []
-    ids = rows.groupBy(col(id_column).cast("string").alias(HASHED_ID)).agg(
-        F.min(order).alias("first_seen"), *[F.min(name).alias(name) for name in run]
+    order = col(order) if isinstance(order, str) else order
+    ids = rows.select(col(id_column).cast("string").alias(HASHED_ID), order.alias("seen"), *run)
+    if known is not None:
+        ids = ids.unionByName(known.select(HASHED_ID), allowMissingColumns=True)
+    # A known id brings a row that is `seen` nowhere, so one shuffle does the work of an anti join too.
+    firsts = ids.groupBy(HASHED_ID).agg(
+        F.expr("bool_and(seen IS NOT NULL) AS is_new"), *[F.min(name).alias(name) for name in ["seen", *run]]
     )
-    highest = None if after is None else after.agg(F.max(SURROGATE_ID)).first()[0]
-    if highest is not None:
-        ids = new_rows(ids, after, [HASHED_ID])
-    numbered = number_rows(ids, SURROGATE_ID, ["first_seen"], start=0 if highest is None else highest + 1)
+    numbered = number_rows(firsts.where("is_new").drop("is_new"), SURROGATE_ID, ["seen"], start)
     return numbered.rows.select(SURROGATE_ID, HASHED_ID, *run)
 
 
 def remap_keys(
-    rows: DataFrame, key_maps: Mapping[str, DataFrame], *, hot: HotKeys | None = None, as_of_run: bool = False
+    rows: DataFrame, key_maps: KeyMaps, *, hot: HotKeys | None = None, as_of_run: bool = False
 ) -> DataFrame:
     """Replace each id column by its surrogate key, or by null if its map lacks the id.
 
     Columns keep their names and places. With `as_of_run`, an id that was first seen in a later run
     than the row's own is unknown to that row.
     """
+    rows = ids_as_text(rows, key_maps)
     hot = find_hot_keys(rows, *key_maps) if hot is None else hot
     for name, key_map in key_maps.items():
         entries = [F.col(HASHED_ID).alias(name), F.col(SURROGATE_ID).alias("_surrogate")]
@@ -52,7 +69,6 @@ def remap_keys(
         if as_of_run:
             entries.append(F.col(RUN_NO).alias("_known_since"))
             surrogate = F.when(F.col("_known_since") <= F.col(RUN_NO), surrogate)
-        rows = rows.withColumn(name, col(name).cast("string"))
         rows = join_on_keys(rows, key_map.select(entries), [name], nulls_match=True, hot=hot)
         rows = rows.withColumn(name, surrogate).drop("_surrogate", "_known_since")
     return rows

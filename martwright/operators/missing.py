@@ -14,7 +14,7 @@ from martwright.operators.shaping import require_columns
 
 def value_of(rows: DataFrame, name: str) -> Column:
     """The column, with NaN read as null."""
-    return F.when(~F.isnan(col(name)), col(name)) if _can_hold_nan(rows, name) else col(name)
+    return F.nanvl(col(name), F.lit(None)) if _can_hold_nan(rows, name) else col(name)
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 def is_complete(rows: DataFrame, names: Iterable[str] | None = None) -> Column:
     """Whether a row has a value in each named column; by default in each data column."""
     names = data_columns(rows) if names is None else names
-    return reduce(operator.and_, [value_of(rows, name).isNotNull() for name in names], F.lit(True))
+    return reduce(operator.and_, [F.isnotnull(value_of(rows, name)) for name in names], F.lit(True))
 
 
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

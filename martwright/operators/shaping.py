@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.columns import col, cols
+from martwright.columns import col, cols, quoted
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -20,7 +20,7 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 def drop_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Remove columns. Unlike `DataFrame.drop`, a misspelt name is an error and can't leak a column."""
     require_columns(rows, names)
-    return rows.select(cols(name for name in rows.columns if name not in names))
+    return rows.drop(*names) if names else rows
 
 
 def keep_suffixed(rows: DataFrame, suffix: str, also: Iterable[str] = ()) -> DataFrame:
@@ -43,13 +43,18 @@ def align(rows: DataFrame, schema: StructType) -> DataFrame:
     surplus = [name for name in rows.columns if name not in schema.names]
     if surplus:
         raise ValueError(f"The target has no columns {surplus}. It has {schema.names}")
-    values = {name: col(name) if name in rows.columns else F.lit(None) for name in schema.names}
-    return rows.select([values[field.name].cast(field.dataType).alias(field.name) for field in schema])
+    types = {field.name: field.dataType for field in rows.schema}
+    converted = {
+        field.name: (col(field.name) if field.name in types else F.lit(None)).cast(field.dataType)
+        for field in schema
+        if types.get(field.name) != field.dataType
+    }
+    return rows.withColumns(converted).selectExpr(*map(quoted, schema.names))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return align(spark.range(0).select(), schema).limit(0)
+    return spark.range(0).select().limit(0).to(schema.toNullable())
 
 
 def listed_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:

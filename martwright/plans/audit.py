@@ -16,11 +16,11 @@ from martwright.operators.shaping import fan_out, listed_rows, stack_named
 from martwright.plans.conform import (
     Tables,
     TimeColumns,
+    choose_times,
     cleanable_columns,
     cleaning_can_merge,
     dedup_columns,
     owner_rows,
-    vote_on_times,
 )
 from martwright.runtime import concurrently
 
@@ -33,13 +33,9 @@ def rejected_rows(model: Model, staged: Tables, times: TimeColumns | None = None
     `reason` is the first that applies of 'duplicate', 'unknown_parent', 'missing_value', 'bad_time'
     and 'duplicate_after_cleaning'. `column_name` is the first column that shows it.
     """
-    parents = owner_rows(model, staged)
+    parents, times = owner_rows(model, staged), choose_times(model, staged, times)
     specs = {spec.name: spec for spec in model}
-
-    def rejects(name: str) -> DataFrame:
-        return _rejects(staged[name], specs[name], parents, (times or {}).get(name))
-
-    return stack_named(concurrently(next(iter(staged.values())).sparkSession, rejects, staged))
+    return stack_named(concurrently(lambda name: _rejects(staged[name], specs[name], parents, times[name]), staged))
 
 
 def dangling_references(model: Model, tables: Tables) -> DataFrame:
@@ -83,9 +79,8 @@ def require_integrity(model: Model, tables: Tables) -> None:
 
 
 def _rejects(
-    raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], times: Sequence[str] | None
+    raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], times: Sequence[str]
 ) -> DataFrame:
-    times = vote_on_times(raw, spec) if times is None else times
     names, key = data_columns(raw), dedup_columns(raw, spec)
     firsts = fill_defaults(keep_first(nan_as_null(raw), key), spec.defaults)
     texts, can_merge = cleanable_columns(firsts, spec), cleaning_can_merge(firsts, spec)

@@ -19,9 +19,10 @@ from martwright.model import Model, TableSpec, id_owners
 from martwright.operators.cleaning import clean_columns, drop_bad_times, time_votes
 from martwright.operators.dedup import keep_first
 from martwright.operators.joins import find_hot_keys
-from martwright.operators.keys import SURROGATE_ID, remap_keys
+from martwright.operators.keys import SURROGATE_ID, KeyMaps, ids_as_text, remap_keys
 from martwright.operators.matching import known_rows
 from martwright.operators.missing import drop_incomplete, fill_defaults, nan_as_null
+from martwright.operators.shaping import stack
 from martwright.runtime import concurrently, materialize
 
 Tables = Mapping[str, DataFrame]
@@ -66,89 +67,90 @@ def vote_on_times(rows: DataFrame, spec: TableSpec) -> Sequence[str]:
     return [vote.column_name for vote in votes if vote.is_time]
 
 
+def choose_times(model: Model, staged: Tables, pinned: TimeColumns | None = None) -> TimeColumns:
+    """The time columns of every staged table: as `pinned`, or else by its vote."""
+    pinned = pinned or {}
+    voters = {spec.name: spec for spec in model if spec.name in staged and spec.name not in pinned}
+    return {**pinned, **concurrently(lambda name: vote_on_times(staged[name], voters[name]), voters)}
+
+
 def conform_table(
     rows: DataFrame,
     spec: TableSpec,
-    key_maps: Mapping[str, DataFrame],
-    times: Sequence[str] | None = None,
+    key_maps: KeyMaps,
+    times: Sequence[str],
     *,
     run_by_run: bool = False,
 ) -> DataFrame:
     """One table after all six steps, with the `row_no` of each surviving row.
 
-    Unless `times` names the time columns, the rows vote. With `run_by_run`, the rows of each `run_no`
-    are conformed as if they had come alone and knew only the ids seen by then.
+    With `run_by_run`, the rows of each `run_no` are conformed as if they had come alone and knew only
+    the ids seen by then.
+
+    Steps are moved wherever that can't change the result and leaves less for the later ones to do.
     """
-    times = vote_on_times(rows, spec) if times is None else times
     key = [*([RUN_NO] if run_by_run else []), *dedup_columns(rows, spec)]
-    hot = find_hot_keys(rows, *[name for name in spec.id_columns if (name,) != spec.dedup_key])
+    rows = nan_as_null(ids_as_text(rows.drop(EXPORT_DATE), spec.id_columns))
+    hot = find_hot_keys(rows, *spec.id_columns)
 
-    rows = nan_as_null(rows.drop(EXPORT_DATE))
-    # Rows that are equal in every column share their fate, so for them the last step is enough.
+    def rekeyed(rows: DataFrame, id_columns: list[str]) -> DataFrame:
+        maps = {name: key_maps[name] for name in id_columns}
+        return drop_incomplete(remap_keys(rows, maps, hot=hot, as_of_run=run_by_run), id_columns)
+
+    # All copies of a row share the ids in its key, so those can be replaced first and the copies
+    # grouped by integers. Rows that are equal in every column share their whole fate, and can wait
+    # for the last step.
+    rows = rekeyed(rows, [name for name in spec.id_columns if name in key])
     if spec.dedup_key:
         rows = keep_first(rows, key)
     rows = fill_defaults(rows, spec.defaults)
     texts = cleanable_columns(rows, spec)
     dedup_again = not spec.dedup_key or cleaning_can_merge(rows, spec)
 
-    # Rows that can't survive are dropped before the joins, and text is cleaned only for those that do.
-    rows = drop_incomplete(rows, [name for name in data_columns(rows) if name not in spec.id_columns])
+    other_ids = [name for name in spec.id_columns if name not in key]
+    rows = drop_incomplete(rows, [name for name in data_columns(rows) if name not in other_ids])
     rows = drop_bad_times(rows, [name for name in texts if name in times])
-    rows = remap_keys(rows, {name: key_maps[name] for name in spec.id_columns}, hot=hot, as_of_run=run_by_run)
-    rows = clean_columns(drop_incomplete(rows, spec.id_columns), texts, times)
+    rows = clean_columns(rekeyed(rows, other_ids), texts, times)
     return keep_first(rows, key) if dedup_again else rows
 
 
 def conform_tables(
-    model: Model,
-    staged: Tables,
-    key_maps: Mapping[str, DataFrame],
-    times: TimeColumns | None = None,
-    *,
-    run_by_run: bool = False,
+    model: Model, staged: Tables, key_maps: KeyMaps, times: TimeColumns | None = None
 ) -> dict[str, DataFrame]:
-    """All staged tables, conformed. The children of a parent that was dropped stay."""
-    times = times or {}
-    specs = {spec.name: spec for spec in model}
-
-    def conform(name: str) -> DataFrame:
-        return conform_table(staged[name], specs[name], key_maps, times.get(name), run_by_run=run_by_run)
+    """All staged tables, conformed. A row whose parent was dropped stays, as long as the parent's id has a key."""
+    times, specs = choose_times(model, staged, times), {spec.name: spec for spec in model}
+    return concurrently(lambda name: conform_table(staged[name], specs[name], key_maps, times[name]), staged)
 
-    return concurrently(next(iter(staged.values())).sparkSession, conform, staged)
 
-
-def conform_tables_strictly(
+def surviving_key_maps(
     model: Model,
     staged: Tables,
-    key_maps: Mapping[str, DataFrame],
-    times: TimeColumns | None = None,
-    *,
+    key_maps: KeyMaps,
+    times: TimeColumns,
     stored: Tables | None = None,
 ) -> dict[str, DataFrame]:
-    """Like `conform_tables`, but a row goes with its parent, down through all levels.
+    """The key maps without the parents that conforming drops, down through all levels.
 
-    Parents are conformed first, and their children see a key map narrowed to the survivors, so the
-    large child tables need no further join. A parent that is already `stored` counts as surviving.
+    Conforming with these gives full referential integrity, and costs the large child tables no
+    further join. A parent that is `stored` already counts as surviving.
     """
-    spark = next(iter(staged.values())).sparkSession
-    key_maps, stored, conformed = dict(key_maps), stored or {}, {}
+    key_maps, stored = dict(key_maps), stored or {}
     foreign_keys = {name for spec in model for name in spec.foreign_keys}
 
-    def conform(spec: TableSpec) -> None:
+    def narrowed(spec: TableSpec) -> DataFrame:
+        key_map = key_maps[spec.own_id]
+        parents = [stored[spec.name]] if spec.name in stored else []
         if spec.name in staged:
-            conformed[spec.name] = conform_table(staged[spec.name], spec, key_maps, (times or {}).get(spec.name))
-        if spec.own_id in foreign_keys:
-            if spec.name in conformed:
-                conformed[spec.name] = materialize(conformed[spec.name])
-            survivors = key_maps[spec.own_id].select(SURROGATE_ID).limit(0)
-            for tables in (conformed, stored):
-                if spec.name in tables:
-                    survivors = survivors.union(tables[spec.name].select(col(spec.own_id)))
-            key_maps[spec.own_id] = known_rows(key_maps[spec.own_id], survivors, [SURROGATE_ID], nulls_match=False)
+            parents.append(conform_table(staged[spec.name], spec, key_maps, times[spec.name]))
+        if not parents:
+            return key_map.limit(0)
+        survivors = stack(rows.select(col(spec.own_id).alias(SURROGATE_ID)) for rows in parents)
+        return materialize(known_rows(key_map, survivors, [SURROGATE_ID], nulls_match=False))
 
     for generation in _generations(model):
-        concurrently(spark, conform, generation)
-    return {name: conformed[name] for name in staged}
+        parents = [spec for spec in generation if spec.own_id in foreign_keys]
+        key_maps |= {spec.own_id: kept for spec, kept in concurrently(narrowed, parents).items()}
+    return key_maps
 
 
 def _generations(model: Model) -> list[list[TableSpec]]:

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
-from martwright.columns import ROW_NO, RUN_NO
+from martwright.columns import ROW_NO, RUN_NO, col
 from martwright.operators.keys import HASHED_ID, SURROGATE_ID, number_ids
-from martwright.operators.shaping import align, no_rows
+from martwright.operators.matching import known_rows
 from martwright.runtime import concurrently
 from martwright.sources.parquet_tables import Folder
 
@@ -17,10 +17,7 @@ _KEY_MAP = StructType().add(SURROGATE_ID, LongType()).add(HASHED_ID, StringType(
 
 def build_key_maps(owners: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """A key map for each id column, from the rows of the table that owns it."""
-    if not owners:
-        return {}
-    spark = next(iter(owners.values())).sparkSession
-    return concurrently(spark, lambda id_column: number_ids(owners[id_column], id_column), owners)
+    return concurrently(lambda id_column: number_ids(owners[id_column], id_column), owners)
 
 
 @dataclass(frozen=True)
@@ -35,14 +32,27 @@ class KeyStore:
     def read(self, id_column: str) -> DataFrame:
         """The map of one id column, with the `run_no` that numbered each id. It is empty at first."""
         table = self.folder.table(id_column)
-        return table.read() if table.schema() else no_rows(self.folder.spark, _KEY_MAP)
+        table.create(_KEY_MAP)
+        return table.read()
+
+    def extend(
+        self, id_column: str, rows: DataFrame, order: str | Column = ROW_NO, *, few: bool = False
+    ) -> DataFrame:
+        """Number and store the ids of `rows` that the map lacks, and return the map.
+
+        Say so if the rows are `few` beside the map. It is then scanned for their ids rather than
+        shuffled, and only that part of it is returned.
+        """
+
+        def entries() -> DataFrame:
+            key_map = self.read(id_column)
+            ids = rows.select(col(id_column).cast("string").alias(HASHED_ID))
+            return known_rows(key_map, ids, [HASHED_ID]) if few else key_map
 
-    def extend(self, id_column: str, rows: DataFrame, order: str | Column = ROW_NO) -> DataFrame:
-        """Number and store the ids of `rows` that the map lacks, and return the whole map."""
         table = self.folder.table(id_column)
-        stored = table.read() if table.schema() else None
-        table.append(align(number_ids(rows, id_column, order=order, after=stored), _KEY_MAP))
-        return table.read()
+        added = number_ids(rows, id_column, order=order, known=entries(), start=table.count())
+        table.append(added)
+        return entries()
 
     def extend_all(self, owners: Mapping[str, DataFrame], order: str | Column = ROW_NO) -> dict[str, DataFrame]:
-        return concurrently(self.folder.spark, lambda name: self.extend(name, owners[name], order), owners)
+        return concurrently(lambda name: self.extend(name, owners[name], order), owners)

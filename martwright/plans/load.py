@@ -1,25 +1,29 @@
 """Load: bring conformed tables into a warehouse, by appending new keys or by upsert."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
-from martwright.columns import LINEAGE, ROW_NO, RUN_NO, cols
+from martwright.columns import LINEAGE, ROW_NO, RUN_NO, col, cols
 from martwright.model import Model, TableSpec, id_owners
 from martwright.operators.dedup import keep_first
 from martwright.operators.joins import find_hot_keys, join_on_keys
+from martwright.operators.keys import SURROGATE_ID, KeyMaps
 from martwright.operators.matching import new_rows
 from martwright.operators.shaping import drop_columns
-from martwright.plans.conform import Tables, TimeColumns, conform_tables, conform_tables_strictly, owner_rows
+from martwright.plans.conform import Tables, TimeColumns, choose_times, conform_table, owner_rows, surviving_key_maps
 from martwright.plans.key_maps import KeyStore
-from martwright.runtime import commit_in_order, concurrently, materialize
+from martwright.runtime import commit_in_order, materialize
 from martwright.sources.parquet_tables import Folder
 from martwright.sources.tables import Table, Zone
 
+_TIME_TYPES = (TimestampNTZType, TimestampType)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -47,8 +51,8 @@ class Warehouse:
         return {name: table.read() for name, table in tables.items() if table.schema()}
 
     def row_counts(self) -> dict[str, int]:
-        counts = concurrently(self.zone.spark, lambda spec: self.table(spec).count(), self.model)
-        return {spec.name: count for spec, count in counts.items()}
+        counts = self.zone.row_counts([spec.warehouse_name for spec in self.model])
+        return {spec.name: counts[spec.warehouse_name] for spec in self.model}
 
     def create(self, times: TimeColumns) -> None:
         """Make the missing tables ahead of the first load, from the declared schemas."""
@@ -75,58 +79,70 @@ class Warehouse:
         a new one takes them from `times`, or else from a vote.
         """
         staged = {name: rows.withColumn(RUN_NO, F.lit(run_no)) for name, rows in staged.items()}
-        key_maps = self._all_key_maps(self.keys.extend_all(owner_rows(self.model, staged)))
-        times = {**(times or {}), **self._stored_times()}
+        key_maps, times = self._extended_key_maps(staged, ROW_NO), self._times(staged, times)
         if strict:
-            conformed = conform_tables_strictly(self.model, staged, key_maps, times, stored=self.read())
-        else:
-            conformed = conform_tables(self.model, staged, key_maps, times)
-        self._store(conformed, upsert=upsert)
+            key_maps = surviving_key_maps(self.model, staged, key_maps, times, self.read())
+
+        def rows_to_store(spec: TableSpec) -> DataFrame:
+            conform = partial(conform_table, staged[spec.name], spec, times=times[spec.name])
+            return conform(key_maps) if upsert else self._unloaded(spec, conform, key_maps)
+
+        self._store(staged, rows_to_store, upsert)
 
     def catch_up(self, staged: Tables, *, times: TimeColumns | None = None) -> None:
         """Load rows that each carry their own `run_no`, as if every run had been loaded in turn.
 
         A year of daily deliveries costs one pass rather than 365.
         """
-        arrival = F.struct(RUN_NO, ROW_NO)
-        key_maps = self._all_key_maps(self.keys.extend_all(owner_rows(self.model, staged), arrival))
-        times = {**(times or {}), **self._stored_times()}
-        self._store(conform_tables(self.model, staged, key_maps, times, run_by_run=True), several_runs=True)
+        key_maps, times = self._extended_key_maps(staged, F.struct(RUN_NO, ROW_NO)), self._times(staged, times)
+
+        def rows_to_store(spec: TableSpec) -> DataFrame:
+            conform = partial(conform_table, staged[spec.name], spec, times=times[spec.name], run_by_run=True)
+            return _of_earliest_runs(self._unloaded(spec, conform, key_maps), spec)
 
-    def _all_key_maps(self, extended: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        self._store(staged, rows_to_store, upsert=False)
+
+    def _extended_key_maps(self, staged: Tables, order: str | Column) -> KeyMaps:
+        extended = self.keys.extend_all(owner_rows(self.model, staged), order)
         return {name: extended[name] if name in extended else self.keys.read(name) for name in id_owners(self.model)}
 
-    def _stored_times(self) -> TimeColumns:
-        schemas = {spec.name: self.table(spec).schema() for spec in self.model}
-        return {
-            name: [field.name for field in schema if isinstance(field.dataType, TimestampNTZType | TimestampType)]
-            for name, schema in schemas.items()
-            if schema
-        }
+    def _times(self, staged: Tables, times: TimeColumns | None) -> TimeColumns:
+        pinned = dict(times or {})
+        for spec in self.model:
+            if schema := self.table(spec).schema():
+                pinned[spec.name] = [field.name for field in schema if isinstance(field.dataType, _TIME_TYPES)]
+        return choose_times(self.model, staged, pinned)
+
+    def _unloaded(self, spec: TableSpec, conform: Callable[[KeyMaps], DataFrame], key_maps: KeyMaps) -> DataFrame:
+        """The conformed rows whose load key is not stored.
 
-    def _store(self, conformed: Tables, *, upsert: bool = False, several_runs: bool = False) -> None:
+        Where that key is an id, the stored ones are taken out of its key map. Most of a full snapshot
+        then falls away at the first join, before it is deduplicated or cleaned.
+        """
+        table, (first_column, *other_columns) = self.table(spec), spec.load_key
+        if table.schema() is None:
+            return conform(key_maps)
+        if other_columns or first_column not in spec.id_columns:
+            return new_rows(conform(key_maps), table.read(), spec.load_key, nulls_match=False)
+        loaded = table.read().select(col(first_column).alias(SURROGATE_ID))
+        unloaded = new_rows(key_maps[first_column], loaded, [SURROGATE_ID], nulls_match=False)
+        return conform({**key_maps, first_column: unloaded})
+
+    def _store(self, staged: Tables, rows_to_store: Callable[[TableSpec], DataFrame], upsert: bool) -> None:
         def adding(spec: TableSpec) -> AbstractContextManager:
-            table = self.table(spec)
-            rows = drop_columns(conformed[spec.name], *spec.withheld)
+            table, rows = self.table(spec), drop_columns(rows_to_store(spec), *spec.withheld)
             table.create(rows.schema, spec.identity)
-            if not upsert:
-                rows = _unloaded_rows(rows, table.read(), spec, several_runs)
-            stored_columns = table.schema().names
-            rows = rows.drop(*[name for name in LINEAGE if name not in stored_columns])
+            rows = rows.drop(*set(LINEAGE).difference(table.schema().names))
             return table.adding(rows, replacing=spec.load_key if upsert else ())
 
-        commit_in_order(self.zone.spark, adding, [spec for spec in self.model if spec.name in conformed])
+        commit_in_order(adding, [spec for spec in self.model if spec.name in staged])
 
 
-def _unloaded_rows(rows: DataFrame, stored: DataFrame, spec: TableSpec, several_runs: bool) -> DataFrame:
-    """The rows whose load key is neither stored nor brought by an earlier run among them."""
-    key = spec.load_key
-    # A run's conformed rows are unique by dedup key, so only another load key can be hot.
-    if key == spec.dedup_key:
-        return new_rows(keep_first(rows, key, RUN_NO) if several_runs else rows, stored, key, nulls_match=False)
+def _of_earliest_runs(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """For each load key, the rows of the earliest run that brought it."""
+    if spec.load_key == spec.dedup_key:
+        return keep_first(rows, spec.load_key, RUN_NO)
     rows = materialize(rows)
-    hot = find_hot_keys(rows, key)
-    if several_runs:
-        first_runs = rows.groupBy(cols(key)).agg(F.min(RUN_NO).alias("_first_run"))
-        rows = join_on_keys(rows, first_runs, key, hot=hot).where(F.col(RUN_NO) == F.col("_first_run"))
-    return new_rows(rows.drop("_first_run"), stored, key, nulls_match=False, hot=hot)
+    earliest = rows.groupBy(cols(spec.load_key)).agg(F.min(RUN_NO).alias("_earliest"))
+    compared = join_on_keys(rows, earliest, spec.load_key, "inner", hot=find_hot_keys(rows, spec.load_key))
+    return compared.where(F.col(RUN_NO) <= F.col("_earliest")).drop("_earliest")

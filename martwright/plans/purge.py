@@ -17,5 +17,5 @@ def purge(parent: Table, children: Sequence[Table], key: str, is_doomed: Column)
     still tells which keys are doomed, running it again finishes the work.
     """
     doomed = materialize(keep_last(parent.read(), [key]).where(is_doomed).select(col(key)))
-    concurrently(doomed.sparkSession, lambda child: child.delete(doomed), children)
+    concurrently(lambda child: child.delete(doomed), children)
     parent.delete(doomed)

@@ -5,7 +5,6 @@ from typing import NamedTuple
 from martwright.plans.conform import TimeColumns
 from martwright.plans.load import Warehouse
 from martwright.plans.stage import Sources, stage_sources
-from martwright.runtime import concurrently
 from martwright.sources.tables import Table, Zone
 
 
@@ -41,5 +40,8 @@ def refresh(
     staged = stage_sources(warehouse.model, sources, staging, quarantine)
     warehouse.load(staged, run_no, times=times, upsert=upsert, strict=strict)
     after = warehouse.row_counts()
-    staged_rows = concurrently(staging.spark, lambda spec: staging.table(spec.staging_name).count(), warehouse.model)
-    return {spec.name: TableReport(count, before[spec.name], after[spec.name]) for spec, count in staged_rows.items()}
+    counts = staging.row_counts([spec.staging_name for spec in warehouse.model])
+    return {
+        spec.name: TableReport(counts[spec.staging_name], before[spec.name], after[spec.name])
+        for spec in warehouse.model
+    }

@@ -40,13 +40,13 @@ def sample_related(
     def sample_holder(spec: TableSpec) -> DataFrame:
         return store(spec, staged[spec.name].where(is_chosen), id_column, chosen)
 
-    sampled = concurrently(target.spark, sample_holder, holders)
+    sampled = concurrently(sample_holder, holders)
 
     def sample_parent(spec: TableSpec) -> DataFrame:
         named = stack(sampled[child].select(col(spec.own_id)) for child in _children(spec, holders))
         return store(spec, staged[spec.name], spec.own_id, named)
 
-    sampled |= concurrently(target.spark, sample_parent, parents)
+    sampled |= concurrently(sample_parent, parents)
     return {spec.name: sampled[spec] for spec in model if spec in sampled}
 
 

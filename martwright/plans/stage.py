@@ -64,7 +64,7 @@ def scan_files(
 def scan_sources(spark: SparkSession, model: Model, sources: Sources) -> dict[TableSpec, Scan]:
     """Read all sources that come as files, side by side."""
     from_files = [spec for spec in model if spec.file_format and spec.name not in sources.tables]
-    return concurrently(spark, lambda spec: sources.scan(spark, spec), from_files)
+    return concurrently(lambda spec: sources.scan(spark, spec), from_files)
 
 
 def rejected_records(scans: Mapping[TableSpec, Scan]) -> DataFrame:
@@ -82,19 +82,18 @@ def stage_sources(model: Model, sources: Sources, staging: Zone, quarantine: Tab
     if absent:
         raise ValueError(f"The sources {absent} are tables, and must be passed in `Sources.tables`")
     scans = scan_sources(staging.spark, model, sources)
-    writes = {
-        staging.table(spec.staging_name): (
-            scans[spec].accepted() if spec in scans else in_source_order(sources.tables[spec.name])
-        )
-        for spec in model
-    }
+    writes = {}
+    for spec in model:
+        rows = scans[spec].accepted() if spec in scans else _in_source_order(sources.tables[spec.name])
+        # Exports range from a few lines to huge files. Every later step reads evenly sized ones instead.
+        writes[staging.table(spec.staging_name)] = rows.hint("rebalance")
     if scans:
         writes[quarantine] = rejected_records(scans)
-    concurrently(staging.spark, lambda table: table.replace(writes[table]), writes)
+    concurrently(lambda table: table.replace(writes[table]), writes)
     return {spec.name: staging.table(spec.staging_name).read() for spec in model}
 
 
-def in_source_order(table: DataFrame) -> DataFrame:
+def _in_source_order(table: DataFrame) -> DataFrame:
     """A source table as staging keeps it. Without a `row_no`, its order is that in which it is read."""
     if ROW_NO not in table.columns:
         table = number_rows(table, ROW_NO).rows

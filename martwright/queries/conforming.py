@@ -78,8 +78,9 @@ def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_tables_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `conform_tables`, without the rows whose parents were dropped. Integrity is verified once stored."""
     staged = read_all_raw(spark, data_dir)
-    key_maps = build_key_maps(owner_rows(MARKETPLACE, staged))
-    tables = _stored(conform.conform_tables_strictly(MARKETPLACE, staged, key_maps), workspace(spark, "conformed"))
+    key_maps, times = build_key_maps(owner_rows(MARKETPLACE, staged)), conform.choose_times(MARKETPLACE, staged)
+    key_maps = conform.surviving_key_maps(MARKETPLACE, staged, key_maps, times)
+    tables = _stored(conform.conform_tables(MARKETPLACE, staged, key_maps, times), workspace(spark, "conformed"))
     audit.require_integrity(MARKETPLACE, tables)
     return row_ids(tables)
 
@@ -106,5 +107,5 @@ def _conformed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 
 
 def _stored(tables: Tables, folder: Folder) -> dict[str, DataFrame]:
-    concurrently(folder.spark, lambda name: folder.table(name).replace(tables[name]), tables)
+    concurrently(lambda name: folder.table(name).replace(tables[name]), tables)
     return {name: folder.table(name).read() for name in tables}

@@ -88,4 +88,4 @@ def _voted_times(spark: SparkSession, sources: Sources) -> TimeColumns:
         rows = sources.tables[spec.name] if spec.name in sources.tables else sources.scan(spark, spec).accepted()
         return vote_on_times(rows, spec)
 
-    return {spec.name: times for spec, times in concurrently(spark, vote, MARKETPLACE).items()}
+    return {spec.name: times for spec, times in concurrently(vote, MARKETPLACE).items()}

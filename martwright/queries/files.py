@@ -35,7 +35,7 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = {spec.name: found for spec in CSV_SOURCES if (found := sources.paths(spark, spec))}
     if not paths:
         return stack_named({"": infer_types(sources.scan(spark, ORDER_REVIEWS))}).limit(0)
-    return stack_named(concurrently(spark, lambda name: infer_types(scan_csv_as_text(spark, paths[name])), paths))
+    return stack_named(concurrently(lambda name: infer_types(scan_csv_as_text(spark, paths[name])), paths))
 
 
 def csv_faulty_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def purge_canceled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     children = [ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS]
     folder = workspace(spark, "purge")
     tables = {spec: folder.table(spec.name) for spec in [ORDERS, *children]}
-    concurrently(spark, lambda spec: tables[spec].replace(read_raw(spark, data_dir, spec)), tables)
+    concurrently(lambda spec: tables[spec].replace(read_raw(spark, data_dir, spec)), tables)
     purge(tables[ORDERS], [tables[spec] for spec in children], "order_id", has_status("canceled"))
     return stack_named({spec.name: table.read().select(ROW_NO, "order_id") for spec, table in tables.items()})
 

@@ -56,19 +56,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run one Spark action per item side by side, so that small tables don't queue behind large ones."""
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = {item: pool.submit(_in_callers_job_group(spark, action), item) for item in items}
+        futures = {item: pool.submit(_in_callers_job_group(action), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
 
 
-def commit_in_order(
-    spark: SparkSession, write: Callable[[Item], AbstractContextManager], items: Iterable[Item]
-) -> None:
+def commit_in_order(write: Callable[[Item], AbstractContextManager], items: Iterable[Item]) -> None:
     """Prepare all writes side by side, but let each commit only after the one before it.
 
     `write` gives a context that does its work on entry and commits on a clean exit. If one write
@@ -84,10 +80,10 @@ def commit_in_order(
     last = None
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         for item in items:
-            last = pool.submit(_in_callers_job_group(spark, write_after), item, last)
+            last = pool.submit(_in_callers_job_group(write_after), item, last)
     if last is not None:
         last.result()
 
 
-def _in_callers_job_group(spark: SparkSession, action: Callable) -> Callable:
-    return inheritable_thread_target(spark)(action)
+def _in_callers_job_group(action: Callable) -> Callable:
+    return inheritable_thread_target(SparkSession.active())(action)

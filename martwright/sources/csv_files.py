@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.columns import quoted
 from martwright.functions.numbers import parse_as
 from martwright.operators.shaping import fan_out
 from martwright.runtime import materialize
@@ -26,7 +27,7 @@ MISSING_MARKERS = (
 )
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def scan_csv(
@@ -49,10 +50,8 @@ def scan_csv_as_text(
 ) -> Scan:
     """Like `scan_csv`, but every column is text."""
     names = names or _header(spark, paths)
-    records = number_records(materialize(_text_records(spark, paths, names, multiline)), first_record_no=0)
-    wrong_header = F.raise_error(F.concat(F.lit(f"Expected the columns {names} in the header of "), "file_path"))
-    is_data = F.when(F.col("record_no") > 0, True).when(F.col("is_header"), False).otherwise(wrong_header)
-    return Scan(records.where(is_data).drop("is_header"), schema_of(dict.fromkeys(names, "string")))
+    records = number_records(materialize(_text_records(spark, paths, names, multiline)), header=names)
+    return Scan(records.drop("is_header"), schema_of(dict.fromkeys(names, "string")))
 
 
 def infer_types(scan: Scan) -> DataFrame:
@@ -95,25 +94,25 @@ def _text_records(spark: SparkSession, paths: Sequence[str], names: Sequence[str
     layout = schema_of(dict.fromkeys([*slots, "raw_text"], "string"))
     parsed = _reader(spark, multiline).csv(list(paths), layout, columnNameOfCorruptRecord="raw_text")
 
-    raw = F.col("raw_text")
-    commas = F.regexp_count(F.regexp_replace(raw, _QUOTED_FIELD, ""), F.lit(","))
-    parsed = parsed.where(raw.isNull() | (raw != "")).select(
-        *file_place(), *slots, raw, F.coalesce(commas + 1, F.lit(len(names))).alias("width")
-    )
-    width = F.col("width")
-    fields = [F.when(width == no, _without_cr(F.col(slot))).otherwise(F.col(slot)) for no, slot in enumerate(slots, 1)]
-    header = F.array(F.ltrim(fields[0], F.lit(_BYTE_ORDER_MARK)), *fields[1:])
-    values = [F.when(~field.isin("", *MISSING_MARKERS), field).alias(name) for name, field in zip(names, fields)]
-    return parsed.select(
-        "file_path",
-        "split_start",
-        (fields[0].endswith(names[0]) & (header == F.lit(list(names)))).alias("is_header"),
-        F.struct(*values).alias("fields"),
-        F.when(width > len(names), TOO_MANY_FIELDS).when(width < len(names), TOO_FEW_FIELDS).alias("layout_fault"),
-        raw,
+    commas = F.regexp_count(F.regexp_replace("raw_text", _QUOTED_FIELD, ""), F.lit(","))
+    width = F.coalesce(commas + 1, F.lit(len(names))).alias("width")
+    parsed = parsed.where("raw_text IS DISTINCT FROM ''").select(*file_place(), "*", width)
+    # Records are cut at LF, which leaves the CR of a CRLF on their last field.
+    parsed = parsed.withColumns(
+        {
+            slot: F.expr(f"IF(width = {no} AND endswith({slot}, char(13)), left({slot}, length({slot}) - 1), {slot})")
+            for no, slot in enumerate(slots, 1)
+        }
     )
 
-
-def _without_cr(last_field: Column) -> Column:
-    """Records are cut at LF, which leaves the CR of a CRLF on their last field."""
-    return F.when(last_field.endswith("\r"), F.left(last_field, F.length(last_field) - 1)).otherwise(last_field)
+    markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
+    values = ", ".join(f"IF({slot} IN ({markers}), NULL, {slot}) AS {quoted(name)}" for slot, name in zip(slots, names))
+    header = F.ltrim(F.concat_ws(",", *slots), F.lit(_BYTE_ORDER_MARK))
+    width = F.col("width")
+    return parsed.withColumns(
+        {
+            "is_header": F.col(slots[0]).endswith(names[0]) & (header == ",".join(names)),
+            "fields": F.expr(f"struct({values})"),
+            "layout_fault": F.when(width > len(names), TOO_MANY_FIELDS).when(width < len(names), TOO_FEW_FIELDS),
+        }
+    ).drop(*slots, "width")

@@ -11,8 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -26,7 +25,7 @@ class Location:
 
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among this folder's entries that match a glob pattern."""
-        found = self._system.globStatus(self._hadoop.Path(self._path, pattern))
+        found = self._system.globStatus(self._path.suffix(f"/{pattern}"))
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self) -> str:

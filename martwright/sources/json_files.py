@@ -36,7 +36,7 @@ def scan_json(spark: SparkSession, paths: Sequence[str], schema: StructType | No
     if schema is None:
         schema = _infer_schema(records)
 
-    fields = F.struct(*[F.col("members")[name]["text"].alias(name) for name in schema.names])
+    fields = F.struct(*[_text_of(name).alias(name) for name in schema.names])
     unreadable = parsed.where(~is_readable).select("file_path", "raw_text", F.lit(INVALID_JSON).alias("layout_fault"))
     records = records.withColumn("fields", fields).drop("members")
     return Scan(records.unionByName(unreadable, allowMissingColumns=True), schema)
@@ -45,7 +45,7 @@ def scan_json(spark: SparkSession, paths: Sequence[str], schema: StructType | No
 def _line_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     lines = _texts(spark, paths, whole=False).where(F.col("value").rlike(r"\S"))
     parsed = _parse(lines, F.lit("object"))
-    return parsed.select("file_path", "split_start", _members(F.col("object")).alias("members"), "raw_text")
+    return parsed.select("file_path", "split_start", _members(F.map_entries("object")).alias("members"), "raw_text")
 
 
 def _document_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -77,7 +77,7 @@ def _document_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .groupBy("file_path", "split_start", "label")
         .agg(F.flatten(F.collect_list("entries")).alias("entries"), F.first("raw_text").alias("raw_text"))
         .sortWithinPartitions("file_path", F.col("label").try_cast("bigint"), "label")
-        .select("file_path", "split_start", _members(F.map_from_entries("entries")).alias("members"), "raw_text")
+        .select("file_path", "split_start", _members(F.col("entries")).alias("members"), "raw_text")
     )
 
 
@@ -105,24 +105,31 @@ def _parse(texts: DataFrame, expected: Column) -> DataFrame:
     )
 
 
-def _members(record: Column) -> Column:
-    """Each member's `text` and the narrowest `type` that holds it. Nulls and NaN have neither."""
+def _members(entries: Column) -> Column:
+    """Each member's `name`, its `text` and the narrowest `type` that holds it. Nulls and NaN have only a name."""
 
-    def describe(_: Column, value: Column) -> Column:
-        kind, text = F.schema_of_variant(value), value.cast("string")
+    def describe(entry: Column) -> Column:
+        kind, text = F.schema_of_variant(entry["value"]), entry["value"].cast("string")
         is_real = kind.startswith("DECIMAL") | (kind == "DOUBLE")
         # 4.0 would come out as '4' and pass for an integer.
         text = F.when(kind.startswith("DECIMAL") & ~text.contains("."), F.concat(text, F.lit(".0"))).otherwise(text)
         type_name = F.when(kind == "BIGINT", "bigint").when(is_real, "double").otherwise("string")
         is_value = text.isNotNull() & ~(is_real & (text == "NaN"))
-        return F.when(is_value, F.struct(text.alias("text"), type_name.alias("type")))
+        return F.struct(
+            entry["key"].alias("name"), F.when(is_value, text).alias("text"), F.when(is_value, type_name).alias("type")
+        )
 
-    return F.transform_values(record, describe)
+    return F.transform(entries, describe)
+
+
+def _text_of(name: str) -> Column:
+    """The text of the record's member of that name; of its last one, if it has several."""
+    return F.try_element_at(F.filter("members", lambda member: member["name"] == name), F.lit(-1))["text"]
 
 
 def _infer_schema(records: DataFrame) -> StructType:
-    members = records.select(ROW_NO, F.posexplode("members"))
-    width = F.array_position(F.lit(_WIDENING), F.col("value.type"))
-    columns = members.groupBy("key").agg(F.min(F.struct(ROW_NO, "pos")).alias("first"), F.max(width).alias("width"))
+    members = records.select(ROW_NO, F.posexplode("members").alias("pos", "member"))
+    width = F.array_position(F.lit(_WIDENING), F.col("member.type"))
+    columns = members.groupBy("member.name").agg(F.min(F.struct(ROW_NO, "pos")).alias("first"), F.max(width).alias("width"))
     in_order = sorted(columns.collect(), key=lambda column: column["first"])
-    return schema_of({column.key: _WIDENING[column.width - 1] if column.width else "double" for column in in_order})
+    return schema_of({column.name: _WIDENING[column.width - 1] if column.width else "double" for column in in_order})

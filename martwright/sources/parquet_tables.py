@@ -22,7 +22,7 @@ from martwright.columns import cols
 from martwright.operators.joins import find_hot_keys
 from martwright.operators.matching import known_rows, new_rows
 from martwright.operators.ordering import number_rows
-from martwright.operators.shaping import align, no_rows
+from martwright.operators.shaping import align, no_rows, stack_named
 from martwright.runtime import materialize
 from martwright.sources.filesystem import Location
 from martwright.sources.tables import Table
@@ -160,5 +160,10 @@ class Folder:
     def table(self, name: str) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/{name}")
 
+    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
+        present = {name: table.read().select() for name in names if (table := self.table(name)).schema()}
+        counted = stack_named(present).groupBy("source_name").count().collect() if present else []
+        return dict.fromkeys(names, 0) | dict(counted)
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")

@@ -1,13 +1,14 @@
 """What reading CSV and JSON files has in common: source order, typing and the fate of bad records."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from martwright.columns import ROW_NO
+from martwright.columns import ROW_NO, quoted
 from martwright.functions.numbers import parse_as
 from martwright.operators.ordering import POSITION_BITS, number_rows
 
@@ -34,37 +35,38 @@ class Scan:
     records: DataFrame
     schema: StructType
 
+    @cached_property
     def judged(self) -> DataFrame:
         """Every record with its typed `values`, its first `fault`, and whether that makes it `rejected`.
 
         A short record is padded with nulls, so it is faulty but not for that reason rejected.
         """
-        text = {name: F.col("fields")[name] for name in self.schema.names}
-        values = {field.name: parse_as(text[field.name], field.dataType) for field in self.schema}
-        typed = [field.name for field in self.schema if field.dataType != StringType()]
-        unreadable = F.coalesce(
-            *[F.when(text[name].isNotNull() & values[name].isNull(), name) for name in typed],
-            F.lit(None).cast("string"),
-        )
-        layout = F.col("layout_fault")
-        return self.records.select(
-            "file_path",
-            "record_no",
-            ROW_NO,
-            F.struct(*[value.alias(name) for name, value in values.items()]).alias("values"),
-            F.coalesce(layout, F.when(unreadable.isNotNull(), BAD_NUMBER)).alias("fault"),
-            F.when(layout.isNull(), unreadable).alias("column_name"),
-            (unreadable.isNotNull() | (layout.isNotNull() & (layout != TOO_FEW_FIELDS))).alias("rejected"),
-            F.coalesce("raw_text", F.to_json("fields")).alias("raw_text"),
+        values, failures = F.col("fields"), []
+        for field in self.schema:
+            if field.dataType != StringType():
+                text = F.expr(f"fields.{quoted(field.name)}")
+                value = parse_as(text, field.dataType)
+                values = values.withField(quoted(field.name), value)
+                failures.append(F.when(F.isnotnull(text) & F.isnull(value), field.name))
+        unreadable, layout = F.coalesce(*failures, F.lit(None).cast("string")), F.col("layout_fault")
+        return self.records.withColumns(
+            {
+                "values": values,
+                "fault": F.coalesce(layout, F.when(unreadable.isNotNull(), BAD_NUMBER)),
+                "column_name": F.when(layout.isNull(), unreadable),
+                "rejected": unreadable.isNotNull() | F.coalesce(layout != TOO_FEW_FIELDS, F.lit(False)),
+                "raw_text": F.coalesce("raw_text", F.to_json("fields")),
+            }
         )
 
     def accepted(self, *lineage: str | Column) -> DataFrame:
         """The typed rows, led by `row_no` or by other expressions over a record's place."""
-        return self.judged().where(~F.col("rejected")).select(*(lineage or [ROW_NO]), "values.*")
+        return self.judged.where("NOT rejected").select(*(lineage or [ROW_NO]), "values.*")
 
     def faulty(self) -> DataFrame:
         """The records with a fault, in the same shape for every source."""
-        return self.judged().where(F.col("fault").isNotNull()).drop(ROW_NO, "values")
+        shown = ["file_path", "record_no", "fault", "column_name", "rejected", "raw_text"]
+        return self.judged.where("fault IS NOT NULL").select(shown)
 
 
 def file_place() -> list[Column]:
@@ -72,25 +74,34 @@ def file_place() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("split_start")]
 
 
-def number_records(records: DataFrame, first_record_no: int = 1) -> DataFrame:
+def number_records(records: DataFrame, header: Sequence[str] = ()) -> DataFrame:
     """Replace `file_place` by `record_no` and a `row_no` that rises with the file's path and the record.
 
     `records` must be materialized and still in the order of reading. They are not sorted or grouped
     by file: only one summary row per file split is, and its offsets are joined back.
+
+    If the files have a `header`, their first records are dropped. One that isn't marked `is_header`
+    stops the job.
     """
     split = ["file_path", "split_start"]
     records = records.withColumn("read_no", F.monotonically_increasing_id())
-    splits = records.groupBy(split).agg(F.min("read_no").alias("first_read_no"), F.count("*").alias("size"))
+    summary = [F.min("read_no").alias("first_read_no"), F.count("*").alias("size")]
+    if header:
+        summary.append(F.min_by("is_header", "read_no").alias("is_header"))
     earlier = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("size")
-    splits = number_rows(splits.select(*split, "first_read_no", earlier.alias("earlier")), "split_no", split).rows
-
-    position = F.col("read_no") - F.col("first_read_no")
-    return records.join(splits, split).select(
-        "file_path",
-        (F.col("earlier") + position + first_record_no).alias("record_no"),
-        (F.shiftleft("split_no", POSITION_BITS) + position).alias(ROW_NO),
-        *[name for name in records.columns if name not in (*split, "read_no")],
-    )
+    splits = records.groupBy(split).agg(*summary).withColumn("earlier", earlier)
+    if header:
+        refusal = F.raise_error(F.concat(F.lit(f"Expected the columns {header} in the header of "), "file_path"))
+        splits = splits.where(F.when(F.expr("earlier > 0 OR is_header"), True).otherwise(refusal))
+    splits = number_rows(splits.select(*split, "first_read_no", "earlier"), "split_no", split).rows
+
+    position = F.expr("read_no - first_read_no")
+    numbers = {
+        "record_no": F.col("earlier") + position + (0 if header else 1),
+        ROW_NO: F.shiftleft("split_no", POSITION_BITS) + position,
+    }
+    numbered = records.join(splits, split).withColumns(numbers).where("record_no > 0")
+    return numbered.drop("split_start", "read_no", "first_read_no", "earlier", "split_no")
 
 
 def schema_of(types: Mapping[str, str]) -> StructType:

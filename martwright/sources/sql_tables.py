@@ -35,6 +35,9 @@ class Database:
     def table(self, name: str) -> "SqlTable":
         return SqlTable(self, name)
 
+    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
+        return {name: self.table(name).count() for name in names}
+
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
         with self.connection.open(self.spark) as session:

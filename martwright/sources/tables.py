@@ -67,4 +67,8 @@ class Zone(Protocol):
 
     spark: SparkSession
 
-    def table(self, name: str) -> Table: ...
+    def table(self, name: str) -> Table:
+        """The table of that name, whether or not it exists yet."""
+
+    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
+        """`Table.count` for several tables at once."""

@@ -26,11 +26,12 @@ def stage_files(
     def stage(batch: DataFrame, batch_id: int) -> None:
         scans = _scan_batch(model, inbox, batch)
         writes = {
-            staging.table(spec.staging_name): scan.accepted("file_path", "record_no") for spec, scan in scans.items()
+            staging.table(spec.staging_name): scan.accepted("file_path", "record_no").hint("rebalance")
+            for spec, scan in scans.items()
         }
         if scans:
             writes[quarantine] = rejected_records(scans)
-        concurrently(staging.spark, lambda table: table.in_batch(batch_id).append(writes[table]), writes)
+        concurrently(lambda table: table.in_batch(batch_id).append(writes[table]), writes)
 
     return _new_files(staging.spark, inbox, maxFilesPerTrigger=files_per_batch).writeStream.foreachBatch(stage)
 
@@ -68,4 +69,4 @@ def _scan_batch(model: Model, inbox: str, batch: DataFrame) -> dict[TableSpec, S
             raise ValueError(f"{path} landed in {inbox}, but belongs to none of {sorted(sources)}")
         paths.setdefault(spec, []).append(path)
     spark = batch.sparkSession
-    return concurrently(spark, lambda spec: scan_files(spark, spec, paths[spec]), paths)
+    return concurrently(lambda spec: scan_files(spark, spec, paths[spec]), paths)

@@ -54,7 +54,7 @@ def assign_keys(
     target.create(stream.withColumn(key_column, F.lit(0).cast("bigint")).schema)
 
     def assign(batch: DataFrame, batch_id: int) -> None:
-        key_map = keys.extend(id_column, batch)
+        key_map = keys.extend(id_column, batch, few=True)
         target.in_batch(batch_id).append(remap_keys(batch.withColumn(key_column, col(id_column)), {key_column: key_map}))
 
     return stream.writeStream.foreachBatch(assign)

@@ -68,7 +68,7 @@ class OrphanGate:
         is_orphan = F.col("outcome") == "orphan"
         expired = F.coalesce(F.col("decided_on") < today, F.lit(False))
         settled = {self.loaded: ~is_orphan, self.orphans: is_orphan & expired}
-        concurrently(self.state.spark, lambda table: table.in_batch(batch_id).append(decided.where(settled[table])), settled)
+        concurrently(lambda table: table.in_batch(batch_id).append(decided.where(settled[table])), settled)
         # Last, so that a batch which stopped earlier finds the same children waiting when it is replayed.
         self._held.in_batch(batch_id).replace(decided.where(is_orphan & ~expired))
 

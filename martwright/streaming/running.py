@@ -46,7 +46,7 @@ class Replay:
             reader = self._spark.readStream.schema(tables[name].schema).option("recursiveFileLookup", True)
             return reader.parquet(self._inbox(name).path)
 
-        concurrently(self._spark, deal, tables)
+        concurrently(deal, tables)
         for _ in self._arrivals(list(tables)):
             drain(job(**{name: stream(name) for name in tables}), (self._root / "progress").path)
 
