@@ -36,7 +36,8 @@ def late_delivery_risk(
     features = materialize(_order_features(orders, customers, items, sellers))
     is_training = F.col("was_late").isNotNull() & (F.col(EXPORT_DATE) < trained_until)
     if features.where(is_training).select("was_late").distinct().count() < 2:
-        return features.where(~is_training).select("order_id", "was_late", F.lit(None).cast("double").alias("late_risk"))
+        unknown = F.lit(None).cast("double").alias("late_risk")
+        return features.where(~is_training).select("order_id", "was_late", unknown)
 
     inputs = ["promised_days", "odd_promise", "log_lines", "customer_state", "seller_state", "same_state"]
     hashed = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_FEATURE_BUCKETS).transform(features)
@@ -51,7 +52,7 @@ def delivery_zones(geolocation: DataFrame, zones: int, attempts: int = 4) -> Dat
     A prefix lies at the medians of its points, which stray points can't drag away. k-means can settle
     on a poor division, so the best of several `attempts` is kept.
     """
-    points = geolocation.where(F.col(_PREFIX).isNotNull() & on_earth(F.col("geolocation_lat"), F.col("geolocation_lng")))
+    points = geolocation.dropna(subset=_PREFIX).where(on_earth(F.col("geolocation_lat"), F.col("geolocation_lng")))
     hot = find_hot_keys(points, _PREFIX)
     lat, lng = (
         lower_medians(points, [_PREFIX], f"geolocation_{axis}", hot).select(_PREFIX, F.col("median").alias(axis))

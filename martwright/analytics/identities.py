@@ -30,7 +30,8 @@ def city_groups(geolocation: DataFrame) -> DataFrame:
     Only names seen with the same zip prefix can match, which keeps similar names of distant cities apart.
     """
     spellings = geolocation.groupBy("geolocation_zip_code_prefix", "geolocation_city").count()
-    sightings = spellings.select("geolocation_zip_code_prefix", clean_text(F.col("geolocation_city")).alias("city"), "count")
+    city = clean_text(F.col("geolocation_city")).alias("city")
+    sightings = spellings.select("geolocation_zip_code_prefix", city, "count")
     sightings = materialize(sightings).where(F.col("city") != "")
     links = near_match_links(sightings, "city", "geolocation_zip_code_prefix")
     cities = sightings.groupBy("city").agg(F.sum("count").alias("row_count"))
@@ -41,5 +42,7 @@ def city_groups(geolocation: DataFrame) -> DataFrame:
 def _with_leader(nodes: DataFrame, node: str, links: DataFrame, precedence: Column) -> DataFrame:
     """Add the `leader`, lowest in `precedence`, and the `group_size` of each node's connected group."""
     members = materialize(with_component(nodes, node, links))
-    groups = members.groupBy("component").agg(F.min_by(node, precedence).alias("leader"), F.count("*").alias("group_size"))
+    groups = members.groupBy("component").agg(
+        F.min_by(node, precedence).alias("leader"), F.count("*").alias("group_size")
+    )
     return join_on_keys(members, groups, ["component"], hot=find_hot_keys(members, "component"))

@@ -33,12 +33,14 @@ def order_facts(conformed: Tables) -> DataFrame:
         sum_cents(F.col("price")).alias("goods_cents"),
         sum_cents(F.col("freight_value")).alias("freight_cents"),
     )
-    payments = conformed["order_payments"].groupBy("order_id").agg(sum_cents(F.col("payment_value")).alias("paid_cents"))
+    paid = sum_cents(F.col("payment_value")).alias("paid_cents")
+    payments = conformed["order_payments"].groupBy("order_id").agg(paid)
     reviews = conformed["order_reviews"].groupBy("order_id").agg(
         F.count("*").alias("review_count"), F.avg("review_score").alias("mean_score")
     )
 
-    facts = join_on_keys(orders, conformed["customers"].select("customer_id", "customer_state"), ["customer_id"], hot=hot)
+    states = conformed["customers"].select("customer_id", "customer_state")
+    facts = join_on_keys(orders, states, ["customer_id"], hot=hot)
     for totals in (lines, payments, reviews):
         facts = join_on_keys(facts, totals, ["order_id"], hot=hot)
     counters = ["line_count", "seller_count", "goods_cents", "freight_cents", "paid_cents", "review_count"]
@@ -54,7 +56,8 @@ def revenue_rollup(items: DataFrame, orders: DataFrame, customers: DataFrame, pr
         "customer_id", clean_text(F.col("customer_state")).alias("customer_state")
     )
     month = F.trunc(parse_time(F.col("purchased_at")).cast("date"), "month").alias("purchase_month")
-    dated = first_per_id(orders, "order_id").where(is_time(F.col("purchased_at"))).select("order_id", "customer_id", month)
+    dated = first_per_id(orders, "order_id").where(is_time(F.col("purchased_at")))
+    dated = dated.select("order_id", "customer_id", month)
     placed = join_on_keys(dated, states, ["customer_id"], hot=hot).fillna({"customer_state": NOT_AVAILABLE})
 
     baskets = (
@@ -143,7 +146,8 @@ def shipping_distances(
 
 def daily_category_revenue(lines: DataFrame, products: DataFrame, grace_days: int = 30) -> DataFrame:
     """Revenue per shipping deadline and category. Lines exported over `grace_days` after it are only counted."""
-    dated = lines.where(is_time(F.col("ship_due_at"))).withColumn("due_date", parse_time(F.col("ship_due_at")).cast("date"))
+    deadline = F.col("ship_due_at")
+    dated = lines.where(is_time(deadline)).withColumn("due_date", parse_time(deadline).cast("date"))
     timely = F.datediff(EXPORT_DATE, "due_date") <= grace_days
     return (
         with_category(dated, products, find_hot_keys(lines, "product_id"))

@@ -1,72 +1,130 @@
-"""The command line: `python -m martwright refresh ...`, or the same through `spark-submit`."""
+"""The command line: `python -m martwright <command> ...`, or the same through `spark-submit`.
+
+Each command prints what it did as JSON, and can be run again after a failure.
+"""
 
 import argparse
 import json
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.marketplace import MARKETPLACE
-from martwright.plans.conform import declared_times
+from martwright.plans.conform import TimeColumns, declared_times
 from martwright.plans.key_maps import KeyStore
 from martwright.plans.load import Warehouse
-from martwright.plans.refresh import refresh
-from martwright.plans.stage import Sources
+from martwright.plans.refresh import TableReport, load_staged, refresh
+from martwright.plans.stage import Sources, read_staged, stage_sources
 from martwright.runtime import build_session
 from martwright.sources.databases import Connection
 from martwright.sources.parquet_tables import Folder
 from martwright.sources.sql_tables import Database
-from martwright.sources.tables import Zone
+from martwright.sources.tables import Table, Zone
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    spark = build_session()
-    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-
-    source = _zone(spark, options.source, properties)
-    tables = {
-        spec.name: (
-            source.table(spec.name).read()
-            if isinstance(source, Database)
-            else spark.read.parquet(f"{options.source}/{spec.name}")
-        )
-        for spec in MARKETPLACE
-        if spec.file_format is None
-    }
-    state = Folder(spark, options.state)
-    report = refresh(
-        Sources(options.landing, tables, infer_types=options.infer_types, multiline=not options.single_line),
-        _zone(spark, options.staging, properties),
-        state.table("quarantine"),
-        Warehouse(MARKETPLACE, _zone(spark, options.warehouse, properties), KeyStore(state / "key_maps")),
-        options.run_no,
-        times=None if options.vote_on_times else declared_times(MARKETPLACE),
-        upsert=options.upsert,
-        strict=options.strict,
-    )
-    print(json.dumps({name: counts._asdict() for name, counts in report.items()}, indent=2))
-
-
-def _zone(spark: SparkSession, place: str, properties: dict[str, str]) -> Zone:
-    return Database(spark, Connection(place, properties)) if place.startswith("jdbc:") else Folder(spark, place)
+    print(json.dumps(options.command(_Commands(build_session(), options)), indent=2))
+
+
+class _Commands:
+    """The commands, over the places that the options name."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
+        self._spark = spark
+        self._options = options
+
+    def refresh(self) -> dict:
+        """Stage, conform and load the marketplace's tables."""
+        places = self._sources(), self._staging(), self._quarantine(), self._warehouse()
+        return _as_json(refresh(*places, self._options.run_no, **self._load_options()))
+
+    def stage(self) -> dict:
+        """Replace the staging tables by the current exports."""
+        stage_sources(MARKETPLACE, self._sources(), self._staging(), self._quarantine())
+        return self._staging().row_counts([spec.staging_name for spec in MARKETPLACE])
+
+    def load(self) -> dict:
+        """Conform the staging tables and load them into the warehouse."""
+        return _as_json(load_staged(self._staging(), self._warehouse(), self._options.run_no, **self._load_options()))
+
+    def preview(self) -> dict:
+        """Count what a load of the staging tables would add and change, without storing anything."""
+        changes = self._warehouse().preview(read_staged(MARKETPLACE, self._staging()), times=self._times())
+        return {name: dict(zip(changes.columns[1:], counts)) for name, *counts in changes.collect()}
+
+    def _sources(self) -> Sources:
+        options = self._options
+        tables = {spec.name: self._source_table(spec.name) for spec in MARKETPLACE if spec.file_format is None}
+        return Sources(options.landing, tables, infer_types=options.infer_types, multiline=not options.single_line)
+
+    def _source_table(self, name: str) -> DataFrame:
+        source = self._zone(self._options.source)
+        if isinstance(source, Database):
+            return source.table(name).read()
+        return self._spark.read.parquet(f"{self._options.source}/{name}")
+
+    def _staging(self) -> Zone:
+        return self._zone(self._options.staging)
+
+    def _quarantine(self) -> Table:
+        return Folder(self._spark, self._options.state).table("quarantine")
+
+    def _warehouse(self) -> Warehouse:
+        key_maps = Folder(self._spark, self._options.state) / "key_maps"
+        return Warehouse(MARKETPLACE, self._zone(self._options.warehouse), KeyStore(key_maps))
+
+    def _times(self) -> TimeColumns | None:
+        return None if self._options.vote_on_times else declared_times(MARKETPLACE)
+
+    def _load_options(self) -> dict:
+        options = self._options
+        return {"times": self._times(), "upsert": options.upsert, "strict": options.strict, "delta": options.delta}
+
+    def _zone(self, place: str) -> Zone:
+        if not place.startswith("jdbc:"):
+            return Folder(self._spark, place)
+        file = self._options.jdbc_properties
+        return Database(self._spark, Connection(place, json.loads(file.read_text()) if file else {}))
+
+
+def _as_json(report: dict[str, TableReport]) -> dict:
+    return {name: counts._asdict() for name, counts in report.items()}
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="martwright")
-    commands = parser.add_subparsers(dest="command", required=True)
-    add = commands.add_parser("refresh", help="stage, conform and load the marketplace's tables").add_argument
+    common, extract, transform, load = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+
+    add = common.add_argument
+    add("--staging", required=True, help="folder or JDBC URL of the staging tables")
+    add("--state", required=True, help="folder for the key maps and the quarantine; keep it with the warehouse")
+    add("--jdbc-properties", type=Path, help="JSON file of JDBC properties, such as user and password")
+
+    add = extract.add_argument
     add("--landing", required=True, help="folder of CSV and JSON exports")
     add("--source", required=True, help="JDBC URL, or folder of plain Parquet, with the table `sellers`")
-    add("--staging", required=True, help="folder or JDBC URL whose staging tables are replaced")
+    add("--infer-types", action="store_true", help="let the files name and type their columns")
+    add("--single-line", action="store_true", help="no CSV field holds a line break, so files can be split")
+
+    add = transform.add_argument
     add("--warehouse", required=True, help="folder or JDBC URL of the final tables")
-    add("--state", required=True, help="folder for the key maps and the quarantine; keep it with the warehouse")
+    add("--vote-on-times", action="store_true", help="let the values decide a new table's time columns")
+
+    add = load.add_argument
     add("--run-no", required=True, type=int, help="stored with each row, for example 20240807")
-    add("--jdbc-properties", type=Path, help="JSON file of JDBC properties, such as user and password")
     add("--upsert", action="store_true", help="replace stored rows by delivered ones instead of skipping them")
     add("--strict", action="store_true", help="load no row whose parent was dropped")
-    add("--infer-types", action="store_true", help="let the files name and type their columns")
-    add("--vote-on-times", action="store_true", help="let the values decide a new table's time columns")
-    add("--single-line", action="store_true", help="no CSV field holds a line break, so files can be split")
+    add("--delta", action="store_true", help="the exports hold only recent rows, so stored keys needn't be shuffled")
+
+    parser = argparse.ArgumentParser(prog="martwright")
+    commands = parser.add_subparsers(required=True)
+    for command, steps in [
+        (_Commands.refresh, [extract, transform, load]),
+        (_Commands.stage, [extract]),
+        (_Commands.load, [transform, load]),
+        (_Commands.preview, [transform]),
+    ]:
+        subparser = commands.add_parser(command.__name__, help=command.__doc__, parents=[common, *steps])
+        subparser.set_defaults(command=command)
     return parser

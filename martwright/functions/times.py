@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martwright.functions.text import squeeze_whitespace
+
 # The Gregorian calendar as patterns: the days that every year has, and the years with a 29 February.
 _COMMON_DAY = (
     r"(?:(?:0?[1-9]|1[0-2])/(?:0?[1-9]|1\d|2[0-8])"
@@ -14,6 +16,13 @@ _LEAP_YEAR = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]?\d"
 _VALID_TIME = rf"\A(?:{_COMMON_DAY}/(?!0000)\d{{4}}|0?2/29/{_LEAP_YEAR}) {_CLOCK}\z"
 
+# How to rewrite seconds, ISO order and two-digit years into the usual notation.
+_OTHER_NOTATIONS = {
+    r"(:\d\d?):[0-5]\d\z": "$1",
+    r"\A(\d{4})-(\d\d)-(\d\d)[ Tt]": "$2/$3/$1 ",
+    r"\A(\d+/\d+)/(\d\d) ": "$1/20$2 ",
+}
+
 
 def is_time(text: Column) -> Column:
     """Whether the text is exactly month/day/year hour:minute on a real day; null for null.
@@ -35,3 +44,11 @@ def parse_time(text: Column) -> Column:
     """
     year_first = F.regexp_replace(text, r"\A(\d+)/(\d+)/(\d+)", "$3-$1-$2")
     return F.when(is_time(text), year_first.try_cast("timestamp_ntz"))
+
+
+def parse_time_leniently(text: Column) -> Column:
+    """Like `parse_time`, but also takes stray spaces, seconds, ISO order and two-digit years of this century."""
+    text = squeeze_whitespace(text)
+    for notation, usual in _OTHER_NOTATIONS.items():
+        text = F.regexp_replace(text, notation, usual)
+    return parse_time(text)

@@ -44,8 +44,7 @@ class TableSpec:
     warehouse_name: str = ""
 
     def __post_init__(self) -> None:
-        named = [*self.load_key, *self.dedup_key, *self.id_columns, *self.defaults, *self.time_columns, *self.withheld]
-        unknown = sorted(set(named) - set(self.schema.names))
+        unknown = [name for name in self.named_columns if name not in self.schema.names]
         if unknown:
             raise ValueError(f"The rules of {self.name} name columns that its schema lacks: {unknown}")
         object.__setattr__(self, "staging_name", self.staging_name or self.name)
@@ -56,6 +55,12 @@ class TableSpec:
         """The columns that get surrogate keys."""
         return (self.own_id, *self.foreign_keys) if self.own_id else self.foreign_keys
 
+    @property
+    def named_columns(self) -> tuple[str, ...]:
+        """The columns that any of the rules mentions."""
+        named = [*self.load_key, *self.dedup_key, *self.id_columns, *self.defaults, *self.time_columns, *self.withheld]
+        return tuple(dict.fromkeys(named))
+
 
 # The tables of a warehouse in load order: each comes after the owners of its foreign keys.
 Model = Sequence[TableSpec]

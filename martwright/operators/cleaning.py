@@ -13,6 +13,10 @@ from martwright.functions.times import is_bad_time, is_time, parse_time
 from martwright.operators.dedup import keep_first
 from martwright.operators.shaping import fan_out
 
+# A distinct count at this precision has a standard error of 0.8%, so four fifths of it are 25 errors below it.
+_HLL_PRECISION = 14
+_SURE_SHARE = 0.8
+
 
 def wins_vote(valid_count: Column, row_count: Column) -> Column:
     """At least half of all rows must hold a valid time. Nulls count against, and a tie wins."""
@@ -42,6 +46,26 @@ def time_votes(
     return tallies.select(*cols(by), per_column).withColumn("is_time", verdict)
 
 
+def voted_times(rows: DataFrame, names: Sequence[str], once_per: Sequence[str]) -> list[str] | None:
+    """The named columns that win `time_votes` among the first rows of each key; None if there are no rows.
+
+    Most columns win or lose whichever copies get to vote, and one scan without a shuffle shows it: all
+    their bad values, or all their good ones, are fewer than half of the voters. Only close calls are
+    settled by finding the first copies.
+    """
+    voters = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*cols(once_per)), _HLL_PRECISION))
+    row_count, voters, *counts = rows.agg(F.count("*"), voters, *map(F.count_if, map(is_time, cols(names)))).first()
+    if row_count == 0:
+        return None
+    valid, half = dict(zip(names, counts)), _SURE_SHARE * voters / 2
+    winners = {name for name in names if row_count - valid[name] <= half}
+    close_calls = [name for name in names if name not in winners and valid[name] >= half]
+    if close_calls:
+        votes = time_votes(rows, close_calls, once_per=once_per).collect()
+        winners |= {vote.column_name for vote in votes if vote.is_time}
+    return [name for name in names if name in winners]
+
+
 def any_bad_time(names: Sequence[str]) -> Column:
     """Whether any named column holds text that is not a valid time."""
     return reduce(operator.or_, [is_bad_time(col(name)) for name in names], F.lit(False))

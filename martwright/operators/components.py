@@ -64,6 +64,6 @@ def _merge_parents(links: DataFrame, hot: HotKeys) -> DataFrame:
 
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent is on that one link only."""
-    ends = links.select(fan_out([{"end": F.col("node"), "is_child": True}, {"end": F.col("parent"), "is_child": False}]))
+    ends = links.select(fan_out({"end": F.col(end), "is_child": end == "node"} for end in ("node", "parent")))
     unsettled = F.bool_or("is_child") & (F.count("*") > 1)
     return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -14,14 +14,22 @@ from martwright.functions.text import join_names
 from martwright.operators.missing import is_complete, nan_as_null
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str = ROW_NO) -> DataFrame:
-    """The earliest row per key, whole and unchanged. `dropDuplicates` would keep an arbitrary one."""
-    return _keep_one(rows, keys, order, "min_by")
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: str = ROW_NO, *, lookup: DataFrame | None = None
+) -> DataFrame:
+    """The earliest row per key, whole and unchanged. `dropDuplicates` would keep an arbitrary one.
+
+    The other columns of a `lookup` table with the same key are added as by a left join. They travel
+    through the same aggregation, so they cost no second shuffle and need no salt.
+    """
+    return _keep_one(rows, keys, order, "min_by", lookup)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: str = ROW_NO) -> DataFrame:
-    """The latest row per key, whole and unchanged."""
-    return _keep_one(rows, keys, order, "max_by")
+def keep_last(
+    rows: DataFrame, keys: Sequence[str], order: str = ROW_NO, *, lookup: DataFrame | None = None
+) -> DataFrame:
+    """Like `keep_first`, for the latest row per key."""
+    return _keep_one(rows, keys, order, "max_by", lookup)
 
 
 def first_per_id(rows: DataFrame, id_column: str) -> DataFrame:
@@ -79,8 +87,14 @@ def describe_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _keep_one(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:
+def _keep_one(rows: DataFrame, keys: Sequence[str], order: str, pick: str, lookup: DataFrame | None) -> DataFrame:
     # Picking column by column lets the optimizer prune the columns that nobody reads afterwards.
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    picked = [F.expr(f"{pick}({name}, {quoted(order)}) AS {name}") for name in others]
-    return rows.groupBy(cols(keys)).agg(*picked).selectExpr(*map(quoted, rows.columns))
+    names = [quoted(name) for name in rows.columns]
+    picked = [f"{pick}({quoted(name)}, {quoted(order)}) AS {quoted(name)}" for name in rows.columns if name not in keys]
+    if lookup is None:
+        return rows.groupBy(cols(keys)).agg(*map(F.expr, picked)).selectExpr(*names)
+
+    added = [quoted(name) for name in lookup.columns if name not in keys]
+    picked += [f"max({name}) AS {name}" for name in added]
+    merged = rows.unionByName(lookup, allowMissingColumns=True).groupBy(cols(keys)).agg(*map(F.expr, picked))
+    return merged.where(F.isnotnull(col(order))).selectExpr(*names, *added)

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.columns import ROW_NO, col, cols
+from martwright.columns import ROW_NO, cols, data_columns
 from martwright.functions.text import join_names
+from martwright.operators.dedup import keep_first
 from martwright.operators.joins import HotKeys, join_on_keys
+from martwright.operators.shaping import stack_named
 
 STORED_SUFFIX = "_final"
 MATCH_STATE = "match_state"
@@ -21,6 +23,12 @@ def new_rows(
     return join_on_keys(rows, known, keys, "left_anti", nulls_match=nulls_match, hot=hot)
 
 
+def first_new_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`new_rows` of `keep_first`, in one shuffle rather than one for each side of each step."""
+    known = other.select(*cols(keys), F.lit(True).alias("_known"))
+    return keep_first(rows, keys, lookup=known).where("_known IS NULL").drop("_known")
+
+
 def known_rows(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, nulls_match: bool = True, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -81,6 +89,35 @@ def change_set(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Se
     )
 
 
+def count_changes(delivered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row that counts the delivered keys by what they would change.
+
+    `new_keys` are not stored, and their `new_rows` are what an append adds. The others are
+    `unchanged_keys` if their delivered and stored rows hold the same values, and else `changed_keys`.
+    `stale_rows` are the stored rows of those, which an append leaves and an upsert replaces.
+    """
+    names = data_columns(delivered)
+    sides = stack_named({"delivered": delivered.select(cols(names)), "stored": stored.select(cols(names))}, "_side")
+    versions = sides.groupBy(cols(names)).agg(
+        F.count_if(F.col("_side") == "delivered").alias("_delivered"),
+        F.count_if(F.col("_side") == "stored").alias("_stored"),
+    )
+    per_key = versions.groupBy(cols(keys)).agg(
+        F.sum("_delivered").alias("_delivered"),
+        F.sum("_stored").alias("_stored"),
+        F.bool_and(F.col("_delivered") == F.col("_stored")).alias("_same"),
+    )
+    is_new = F.col("_stored") == 0
+    is_changed = ~is_new & ~F.col("_same")
+    return per_key.where("_delivered > 0").agg(
+        F.count_if(is_new).alias("new_keys"),
+        F.count_if(is_changed).alias("changed_keys"),
+        F.count_if("_same").alias("unchanged_keys"),
+        F.zeroifnull(F.sum(F.when(is_new, F.col("_delivered")))).alias("new_rows"),
+        F.zeroifnull(F.sum(F.when(is_changed, F.col("_stored")))).alias("stale_rows"),
+    )
+
+
 def _suffix_shared(stored: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = {name: name + STORED_SUFFIX for name in stored.columns if name in staged.columns and name not in keys}
     clashes = sorted(set(renamed.values()) & {*staged.columns, *stored.columns})

@@ -10,7 +10,7 @@ from martwright.columns import EXPORT_DATE, col, data_columns, text_columns
 from martwright.functions.text import clean_text
 from martwright.operators.cleaning import time_votes, wins_vote
 from martwright.operators.missing import value_of
-from martwright.operators.shaping import fan_out, listed_rows, stack_named
+from martwright.operators.shaping import fan_out, stack, stack_named
 
 
 def null_columns(rows: DataFrame) -> DataFrame:
@@ -29,17 +29,21 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     The range of a text column is that of its lengths. Each table is scanned once. Counting per value
     first keeps the distinct counts exact without a task ever holding a column's values.
     """
-    column = ["source_name", "column_name"]
-    cells = stack_named({name: _cells(rows) for name, rows in tables.items()})
-    values = cells.groupBy(*column, "whole", "real", "text").agg(F.count("*").alias("rows"))
+    columns = [(table, name) for table, rows in tables.items() for name in data_columns(rows)]
+    column_nos = {column: no for no, column in enumerate(columns)}
+    cells = stack(
+        _cells(rows, {name: column_nos[table, name] for name in data_columns(rows)}) for table, rows in tables.items()
+    )
+    values = cells.groupBy("column_no", "whole", "real", "text").agg(F.count("*").alias("rows"))
 
     # A value on zero rows gives the columns of an empty table their line.
-    every_column = [(table, name, 0) for table, rows in tables.items() for name in data_columns(rows)]
-    blanks = listed_rows(cells.sparkSession, "source_name string, column_name string, rows bigint", every_column)
+    blanks = cells.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS column_no", "0L AS rows")
     values = values.unionByName(blanks, allowMissingColumns=True)
 
     measure = F.coalesce("real", F.col("whole").cast("double"), F.length("text").cast("double"))
-    return values.groupBy(*column).agg(
+    profile = values.groupBy("column_no").agg(
+        F.get(F.lit([table for table, _ in columns]), "column_no").alias("source_name"),
+        F.get(F.lit([name for _, name in columns]), "column_no").alias("column_name"),
         F.sum("rows").alias("row_count"),
         F.sum(F.when(measure.isNull(), F.col("rows"))).alias("missing_count"),
         F.count(measure).alias("distinct_count"),
@@ -47,6 +51,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.min(measure).alias("min_value"),
         F.max(measure).alias("max_value"),
     )
+    return profile.drop("column_no")
 
 
 def type_drift(rows: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def spelling_variants(columns: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame) -> DataFrame:
+def _cells(rows: DataFrame, column_nos: Mapping[str, int]) -> DataFrame:
     """One row per cell, with the value in whichever of `whole`, `real` and `text` holds it without loss."""
     slots = {"whole": "bigint", "real": "double", "text": "string"}
     empty = {slot: F.lit(None).cast(data_type) for slot, data_type in slots.items()}
@@ -87,6 +92,6 @@ def _cells(rows: DataFrame) -> DataFrame:
             slot = "whole"
         else:
             slot = "real" if isinstance(data_type, FractionalType) else "text"
-        return {"column_name": name, **empty, slot: value_of(rows, name).cast(slots[slot])}
+        return {"column_no": column_nos[name], **empty, slot: value_of(rows, name).cast(slots[slot])}
 
-    return rows.select(fan_out(cell(name) for name in data_columns(rows)))
+    return rows.select(fan_out(map(cell, column_nos)))

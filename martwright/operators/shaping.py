@@ -75,6 +75,7 @@ def stack_named(tables: Mapping[str, DataFrame], label: str = "source_name") ->
 
 
 def fan_out(entries: Iterable[Mapping[str, object]]) -> Column:
-    """For `select`: one output row per entry, each a mapping from column name to value or expression."""
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in entry.items()]) for entry in entries]
-    return F.inline(F.array(*structs))
+    """For `select`: one output row per entry. Each maps the same column names to values of the same types."""
+    entries = list(entries)
+    names = list(entries[0])
+    return F.stack(F.lit(len(entries)), *[F.lit(entry[name]) for entry in entries for name in names]).alias(*names)

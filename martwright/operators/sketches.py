@@ -102,7 +102,7 @@ def containment(columns: Mapping[str, DataFrame], pairs: Sequence[tuple[str, str
     The share is null for a child without values.
     """
     hashes = stack_named(
-        {name: rows.select(_value_hash(col(rows.columns[0])).alias("value")).dropna() for name, rows in columns.items()},
+        {name: rows.dropna().select(F.xxhash64("*").alias("value")) for name, rows in columns.items()},
         "holder",
     )
     # One row per column, and then about `_CONTAINMENT_SAMPLE` rows per column: both are safe to broadcast.

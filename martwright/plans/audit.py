@@ -1,6 +1,7 @@
 """Accounting for what the transform does silently: the rows it drops and the links it breaks."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,14 @@ from martwright.plans.conform import (
 )
 from martwright.runtime import concurrently
 
-_KEPT = "kept"
+
+class _Fault(NamedTuple):
+    reason: str
+    column_name: str | None = None
+
+
+_DUPLICATE = _Fault("duplicate")
+_DUPLICATE_AFTER_CLEANING = _Fault("duplicate_after_cleaning")
 
 
 def rejected_rows(model: Model, staged: Tables, times: TimeColumns | None = None) -> DataFrame:
@@ -50,11 +58,14 @@ def dangling_references(model: Model, tables: Tables) -> DataFrame:
 
     uses = stack_named(
         {
-            spec.name: tables[spec.name].select(fan_out({"column_name": key, "id": col(key)} for key in spec.foreign_keys))
+            spec.name: tables[spec.name].select(
+                fan_out({"column_name": key, "id": col(key)} for key in spec.foreign_keys)
+            )
             for spec in children
         }
     )
-    present = stack_named({key: tables[owners[key].name].select(col(key).alias("id")) for _, key in links}, "column_name")
+    parent_ids = {key: tables[owners[key].name].select(col(key).alias("id")) for _, key in links}
+    present = stack_named(parent_ids, "column_name")
     used_ids = uses.groupBy(*link, "id").agg(F.count("*").alias("rows"))
     used_ids = used_ids.join(present.distinct().withColumn("present", F.lit(True)), ["column_name", "id"], "left")
 
@@ -78,40 +89,46 @@ def require_integrity(model: Model, tables: Tables) -> None:
         raise ValueError(f"Rows point at missing parents: {details}")
 
 
-def _rejects(
-    raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], times: Sequence[str]
-) -> DataFrame:
+def _rejects(raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], times: Sequence[str]) -> DataFrame:
+    """Faults travel as their places in a list, so only keys and one number are shuffled until the last join."""
     names, key = data_columns(raw), dedup_columns(raw, spec)
-    firsts = fill_defaults(keep_first(nan_as_null(raw), key), spec.defaults)
-    texts, can_merge = cleanable_columns(firsts, spec), cleaning_can_merge(firsts, spec)
-
-    hot = find_hot_keys(raw, *spec.foreign_keys)
-    for name in spec.foreign_keys:
+    texts = cleanable_columns(fill_defaults(raw, spec.defaults), spec)
+    links = [name for name in names if name in spec.foreign_keys]
+    of_links = {_Fault("unknown_parent", name): F.isnull(col(f"_has_{name}")) for name in links}
+    of_values = _value_checks(spec, names, [name for name in texts if name in times])
+    faults = [_DUPLICATE, *of_links, *of_values, _DUPLICATE_AFTER_CLEANING]
+    sound = F.lit(faults.index(_DUPLICATE_AFTER_CLEANING))
+
+    def first_of(checks: Mapping[_Fault, Column], otherwise: Column) -> Column:
+        return F.coalesce(*[F.when(fails, faults.index(fault)) for fault, fails in checks.items()], otherwise)
+
+    firsts = keep_first(nan_as_null(raw).withColumn("_fault", first_of(of_values, sound)), key)
+    hot = find_hot_keys(raw, *links)
+    for name in links:
         known = parents[name].select(col(name)).distinct().withColumn(f"_has_{name}", F.lit(True))
         firsts = join_on_keys(firsts, known, [name], nulls_match=True, hot=hot)
-    checks = [
-        *[("unknown_parent", name, col(f"_has_{name}").isNull()) for name in names if name in spec.foreign_keys],
-        *[("missing_value", name, col(name).isNull()) for name in names if name not in spec.id_columns],
-        *[("bad_time", name, is_bad_time(col(name))) for name in texts if name in times],
-    ]
-    failures = [F.when(fails, _verdict(reason, name)) for reason, name, fails in checks]
-    firsts = firsts.withColumn("_verdict", F.coalesce(*failures, _verdict(_KEPT)))
-
-    verdict = F.col("_verdict")
-    is_sound = verdict["reason"] == _KEPT
-    judged = raw.join(firsts.select(ROW_NO, "_verdict"), ROW_NO, "left")
-    if can_merge:
-        survivors = keep_first(clean_columns(firsts.where(is_sound), texts, times), key)
-        judged = judged.join(survivors.select(ROW_NO), ROW_NO, "left_anti")
-        verdict = F.when(is_sound, _verdict("duplicate_after_cleaning")).otherwise(verdict)
-    verdict = F.coalesce(verdict, _verdict("duplicate"))
-    return judged.where(verdict["reason"] != _KEPT).select(
+    firsts = firsts.withColumn("_fault", first_of(of_links, F.col("_fault")))
+
+    # A sound first copy is rejected only if cleaning makes it equal to an earlier one.
+    judged = raw.join(firsts.select(ROW_NO, "_fault"), ROW_NO, "left").fillna({"_fault": faults.index(_DUPLICATE)})
+    if cleaning_can_merge(raw, spec):
+        cleaned = clean_columns(fill_defaults(firsts.where(F.col("_fault") == sound), spec.defaults), texts, times)
+        rejected = judged.join(keep_first(cleaned, key).select(ROW_NO), ROW_NO, "left_anti")
+    else:
+        rejected = judged.where(F.col("_fault") != sound)
+    return rejected.select(
         ROW_NO,
-        verdict["reason"].alias("reason"),
-        verdict["column_name"].alias("column_name"),
+        F.get(F.lit([fault.reason for fault in faults]), "_fault").alias("reason"),
+        F.get(F.lit([fault.column_name for fault in faults]), "_fault").cast("string").alias("column_name"),
         F.to_json(F.struct(*cols(names)), {"ignoreNullFields": "false"}).alias("raw_values"),
     )
 
 
-def _verdict(reason: str, column_name: str | None = None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
+def _value_checks(spec: TableSpec, names: Sequence[str], times: Sequence[str]) -> dict[_Fault, Column]:
+    """The faults that a row shows by itself, given that its gaps get their defaults."""
+    required = [name for name in names if name not in (*spec.id_columns, *spec.defaults)]
+    filled = {name: F.coalesce(col(name), F.lit(spec.defaults.get(name)).cast("string")) for name in times}
+    return {
+        **{_Fault("missing_value", name): F.isnull(col(name)) for name in required},
+        **{_Fault("bad_time", name): is_bad_time(text) for name, text in filled.items()},
+    }

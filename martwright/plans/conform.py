@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 
 from martwright.columns import EXPORT_DATE, RUN_NO, col, data_columns, text_columns
 from martwright.model import Model, TableSpec, id_owners
-from martwright.operators.cleaning import clean_columns, drop_bad_times, time_votes
+from martwright.operators.cleaning import clean_columns, drop_bad_times, voted_times
 from martwright.operators.dedup import keep_first
 from martwright.operators.joins import find_hot_keys
-from martwright.operators.keys import SURROGATE_ID, KeyMaps, ids_as_text, remap_keys
+from martwright.operators.keys import HASHED_ID, SURROGATE_ID, KeyMaps, ids_as_text, remap_keys
 from martwright.operators.matching import known_rows
 from martwright.operators.missing import drop_incomplete, fill_defaults, nan_as_null
 from martwright.operators.shaping import stack
@@ -59,12 +59,8 @@ def vote_on_times(rows: DataFrame, spec: TableSpec) -> Sequence[str]:
     An empty table can't vote and keeps its declared time columns.
     """
     candidates = cleanable_columns(rows, spec)
-    if not candidates:
-        return ()
-    votes = time_votes(nan_as_null(rows), candidates, once_per=dedup_columns(rows, spec)).collect()
-    if votes[0].row_count == 0:
-        return spec.time_columns
-    return [vote.column_name for vote in votes if vote.is_time]
+    winners = voted_times(nan_as_null(rows), candidates, dedup_columns(rows, spec)) if candidates else ()
+    return spec.time_columns if winners is None else winners
 
 
 def choose_times(model: Model, staged: Tables, pinned: TimeColumns | None = None) -> TimeColumns:
@@ -87,30 +83,28 @@ def conform_table(
     With `run_by_run`, the rows of each `run_no` are conformed as if they had come alone and knew only
     the ids seen by then.
 
-    Steps are moved wherever that can't change the result and leaves less for the later ones to do.
+    Steps are moved wherever that can't change the result. Ids and times become numbers before copies
+    are grouped, which narrows the rows that are shuffled. Text, the dearest to clean, waits until
+    the incomplete rows are gone. Rows that are equal in every column share their whole fate, so a
+    table without a key is deduplicated only at the end.
     """
     key = [*([RUN_NO] if run_by_run else []), *dedup_columns(rows, spec)]
     rows = nan_as_null(ids_as_text(rows.drop(EXPORT_DATE), spec.id_columns))
-    hot = find_hot_keys(rows, *spec.id_columns)
-
-    def rekeyed(rows: DataFrame, id_columns: list[str]) -> DataFrame:
-        maps = {name: key_maps[name] for name in id_columns}
-        return drop_incomplete(remap_keys(rows, maps, hot=hot, as_of_run=run_by_run), id_columns)
-
-    # All copies of a row share the ids in its key, so those can be replaced first and the copies
-    # grouped by integers. Rows that are equal in every column share their whole fate, and can wait
-    # for the last step.
-    rows = rekeyed(rows, [name for name in spec.id_columns if name in key])
-    if spec.dedup_key:
-        rows = keep_first(rows, key)
-    rows = fill_defaults(rows, spec.defaults)
-    texts = cleanable_columns(rows, spec)
     dedup_again = not spec.dedup_key or cleaning_can_merge(rows, spec)
 
-    other_ids = [name for name in spec.id_columns if name not in key]
-    rows = drop_incomplete(rows, [name for name in data_columns(rows) if name not in other_ids])
-    rows = drop_bad_times(rows, [name for name in texts if name in times])
-    rows = clean_columns(rekeyed(rows, other_ids), texts, times)
+    is_keyed_by_id = key == [spec.own_id]
+    joined_ids = spec.foreign_keys if is_keyed_by_id else sorted(spec.id_columns, key=lambda name: name in key)
+    hot = find_hot_keys(rows, *joined_ids)
+    if is_keyed_by_id:
+        rows = _first_copies_by_id(rows, spec.own_id, key_maps[spec.own_id])
+    rows = remap_keys(rows, {name: key_maps[name] for name in joined_ids}, hot=hot, as_of_run=run_by_run)
+    if spec.dedup_key and not is_keyed_by_id:
+        early = [name for name in cleanable_columns(rows, spec) if name in times and name not in [*key, *spec.defaults]]
+        rows = keep_first(clean_columns(rows, early, times), key)
+
+    rows = drop_incomplete(fill_defaults(rows, spec.defaults))
+    texts = cleanable_columns(rows, spec)
+    rows = clean_columns(drop_bad_times(rows, [name for name in texts if name in times]), texts, times)
     return keep_first(rows, key) if dedup_again else rows
 
 
@@ -153,6 +147,12 @@ def surviving_key_maps(
     return key_maps
 
 
+def _first_copies_by_id(rows: DataFrame, id_column: str, key_map: DataFrame) -> DataFrame:
+    """The first row of each id that is in the map, with its surrogate key in the id's place."""
+    firsts = keep_first(rows, [id_column], lookup=key_map.select(col(HASHED_ID).alias(id_column), SURROGATE_ID))
+    return firsts.dropna(subset=SURROGATE_ID).withColumn(id_column, col(SURROGATE_ID)).drop(SURROGATE_ID)
+
+
 def _generations(model: Model) -> list[list[TableSpec]]:
     """The tables grouped by how many levels of parents they have above them."""
     owners, depth = id_owners(model), {}

@@ -1,6 +1,6 @@
 """The key maps of a whole model, built afresh or kept between runs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 from martwright.columns import ROW_NO, RUN_NO, col
 from martwright.operators.keys import HASHED_ID, SURROGATE_ID, number_ids
 from martwright.operators.matching import known_rows
-from martwright.runtime import concurrently
+from martwright.operators.shaping import align, no_rows, stack
+from martwright.runtime import concurrently, materialize_as_parquet
 from martwright.sources.parquet_tables import Folder
 
 _KEY_MAP = StructType().add(SURROGATE_ID, LongType()).add(HASHED_ID, StringType()).add(RUN_NO, IntegerType())
@@ -29,30 +30,39 @@ class KeyStore:
 
     folder: Folder
 
-    def read(self, id_column: str) -> DataFrame:
-        """The map of one id column, with the `run_no` that numbered each id. It is empty at first."""
+    def read(self, id_column: str, only_for: Sequence[DataFrame] = ()) -> DataFrame:
+        """The map of one id column, with the `run_no` that numbered each id. It is empty at first.
+
+        Tables that are small beside the map should be named in `only_for`. It is then searched for
+        their ids once, and whatever follows shuffles only that part of it.
+        """
         table = self.folder.table(id_column)
-        table.create(_KEY_MAP)
-        return table.read()
+        if table.schema() is None:
+            return no_rows(self.folder.spark, _KEY_MAP)
+        if not only_for:
+            return table.read()
+        ids = stack(rows.select(col(id_column).cast("string").alias(HASHED_ID)) for rows in only_for)
+        return materialize_as_parquet(known_rows(table.read(), ids, [HASHED_ID]))
 
     def extend(
-        self, id_column: str, rows: DataFrame, order: str | Column = ROW_NO, *, few: bool = False
+        self,
+        id_column: str,
+        rows: DataFrame,
+        order: str | Column = ROW_NO,
+        *,
+        only_for: Sequence[DataFrame] = (),
+        dry_run: bool = False,
     ) -> DataFrame:
-        """Number and store the ids of `rows` that the map lacks, and return the map.
+        """Number the ids of `rows` that the map lacks, store them unless it is a `dry_run`, and return the map.
 
-        Say so if the rows are `few` beside the map. It is then scanned for their ids rather than
-        shuffled, and only that part of it is returned.
+        `only_for` is as in `read`, and must include `rows`.
         """
-
-        def entries() -> DataFrame:
-            key_map = self.read(id_column)
-            ids = rows.select(col(id_column).cast("string").alias(HASHED_ID))
-            return known_rows(key_map, ids, [HASHED_ID]) if few else key_map
-
-        table = self.folder.table(id_column)
-        added = number_ids(rows, id_column, order=order, known=entries(), start=table.count())
-        table.append(added)
-        return entries()
-
-    def extend_all(self, owners: Mapping[str, DataFrame], order: str | Column = ROW_NO) -> dict[str, DataFrame]:
-        return concurrently(lambda name: self.extend(name, owners[name], order), owners)
+        table, known = self.folder.table(id_column), self.read(id_column, only_for)
+        added = align(number_ids(rows, id_column, order=order, known=known, start=table.count()), _KEY_MAP)
+        if not dry_run:
+            table.append(added)
+        return known.unionByName(added) if only_for or dry_run else table.read()
+
+    def extend_all(self, owners: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Extend the map of each id column by the rows of the table that owns it."""
+        return concurrently(lambda id_column: self.extend(id_column, owners[id_column]), owners)

@@ -9,16 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
-from martwright.columns import LINEAGE, ROW_NO, RUN_NO, col, cols
+from martwright.columns import EXPORT_DATE, LINEAGE, ROW_NO, RUN_NO, col, cols
 from martwright.model import Model, TableSpec, id_owners
 from martwright.operators.dedup import keep_first
 from martwright.operators.joins import find_hot_keys, join_on_keys
 from martwright.operators.keys import SURROGATE_ID, KeyMaps
-from martwright.operators.matching import new_rows
-from martwright.operators.shaping import drop_columns
-from martwright.plans.conform import Tables, TimeColumns, choose_times, conform_table, owner_rows, surviving_key_maps
+from martwright.operators.matching import count_changes, known_rows, new_rows
+from martwright.operators.shaping import drop_columns, stack_named
+from martwright.plans.conform import (
+    Tables,
+    TimeColumns,
+    choose_times,
+    conform_table,
+    conform_tables,
+    owner_rows,
+    surviving_key_maps,
+)
 from martwright.plans.key_maps import KeyStore
-from martwright.runtime import commit_in_order, materialize
+from martwright.runtime import commit_in_order, concurrently, materialize
 from martwright.sources.parquet_tables import Folder
 from martwright.sources.tables import Table, Zone
 
@@ -71,40 +79,67 @@ class Warehouse:
         times: TimeColumns | None = None,
         upsert: bool = False,
         strict: bool = False,
+        delta: bool = False,
     ) -> None:
         """Conform some or all staged tables and append the rows whose load key is not stored yet.
 
-        With `upsert`, all conformed rows are stored and replace the stored rows of their load keys.
-        With `strict`, no row is loaded without its parents. A table that exists keeps its time columns;
-        a new one takes them from `times`, or else from a vote.
+        Args:
+            times: The time columns of tables that don't exist yet. Without them, such a table votes.
+            upsert: Store all conformed rows, in place of the stored rows of their load keys.
+            strict: Load no row without its parents.
+            delta: The staged tables hold only recent rows rather than a full snapshot. The result is the
+                same, but the stored keys are searched for the delivered ones instead of being shuffled.
         """
         staged = {name: rows.withColumn(RUN_NO, F.lit(run_no)) for name, rows in staged.items()}
-        key_maps, times = self._extended_key_maps(staged, ROW_NO), self._times(staged, times)
+        key_maps, times = self._key_maps(staged, delta=delta), self._times(staged, times)
         if strict:
             key_maps = surviving_key_maps(self.model, staged, key_maps, times, self.read())
 
         def rows_to_store(spec: TableSpec) -> DataFrame:
             conform = partial(conform_table, staged[spec.name], spec, times=times[spec.name])
-            return conform(key_maps) if upsert else self._unloaded(spec, conform, key_maps)
+            return conform(key_maps) if upsert else self._unloaded(spec, conform, key_maps, delta)
 
         self._store(staged, rows_to_store, upsert)
 
-    def catch_up(self, staged: Tables, *, times: TimeColumns | None = None) -> None:
-        """Load rows that each carry their own `run_no`, as if every run had been loaded in turn.
+    def catch_up(self, staged: Tables, *, times: TimeColumns | None = None, delta: bool = False) -> None:
+        """Load rows by their `export_date`, as if each day's rows had been loaded alone and in turn.
 
-        A year of daily deliveries costs one pass rather than 365.
+        Each day counts as a run numbered like 20240307. A year of deliveries costs one pass rather than 365.
         """
-        key_maps, times = self._extended_key_maps(staged, F.struct(RUN_NO, ROW_NO)), self._times(staged, times)
+        run_no = F.year(EXPORT_DATE) * 10_000 + F.month(EXPORT_DATE) * 100 + F.dayofmonth(EXPORT_DATE)
+        staged = {name: rows.withColumn(RUN_NO, run_no) for name, rows in staged.items()}
+        key_maps, times = self._key_maps(staged, F.struct(RUN_NO, ROW_NO), delta=delta), self._times(staged, times)
 
         def rows_to_store(spec: TableSpec) -> DataFrame:
             conform = partial(conform_table, staged[spec.name], spec, times=times[spec.name], run_by_run=True)
-            return _of_earliest_runs(self._unloaded(spec, conform, key_maps), spec)
+            return _of_earliest_runs(self._unloaded(spec, conform, key_maps, delta), spec)
 
         self._store(staged, rows_to_store, upsert=False)
 
-    def _extended_key_maps(self, staged: Tables, order: str | Column) -> KeyMaps:
-        extended = self.keys.extend_all(owner_rows(self.model, staged), order)
-        return {name: extended[name] if name in extended else self.keys.read(name) for name in id_owners(self.model)}
+    def preview(self, staged: Tables, *, times: TimeColumns | None = None) -> DataFrame:
+        """Per staged table, what loading it would do. See `count_changes` for the columns. Nothing is stored."""
+        key_maps, stored = self._key_maps(staged, dry_run=True), self.read()
+        conformed = conform_tables(self.model, staged, key_maps, self._times(staged, times))
+
+        def changes(spec: TableSpec) -> DataFrame:
+            rows = drop_columns(conformed[spec.name], *spec.withheld)
+            return count_changes(rows, stored.get(spec.name, rows.limit(0)), spec.load_key)
+
+        return stack_named({spec.name: changes(spec) for spec in self.model if spec.name in staged})
+
+    def _key_maps(
+        self, staged: Tables, order: str | Column = ROW_NO, *, delta: bool = False, dry_run: bool = False
+    ) -> KeyMaps:
+        """All key maps, extended by the staged ids."""
+        owners, delivered = owner_rows(self.model, staged), [spec for spec in self.model if spec.name in staged]
+
+        def key_map(name: str) -> DataFrame:
+            users = [staged[spec.name] for spec in delivered if name in spec.id_columns] if delta else []
+            if name not in owners:
+                return self.keys.read(name, only_for=users)
+            return self.keys.extend(name, owners[name], order, only_for=users, dry_run=dry_run)
+
+        return concurrently(key_map, id_owners(self.model))
 
     def _times(self, staged: Tables, times: TimeColumns | None) -> TimeColumns:
         pinned = dict(times or {})
@@ -113,20 +148,25 @@ class Warehouse:
                 pinned[spec.name] = [field.name for field in schema if isinstance(field.dataType, _TIME_TYPES)]
         return choose_times(self.model, staged, pinned)
 
-    def _unloaded(self, spec: TableSpec, conform: Callable[[KeyMaps], DataFrame], key_maps: KeyMaps) -> DataFrame:
+    def _unloaded(
+        self, spec: TableSpec, conform: Callable[[KeyMaps], DataFrame], key_maps: KeyMaps, delta: bool
+    ) -> DataFrame:
         """The conformed rows whose load key is not stored.
 
         Where that key is an id, the stored ones are taken out of its key map. Most of a full snapshot
-        then falls away at the first join, before it is deduplicated or cleaned.
+        then falls away at its first shuffle, before it is cleaned.
         """
-        table, (first_column, *other_columns) = self.table(spec), spec.load_key
+        table, leading = self.table(spec), spec.load_key[0]
         if table.schema() is None:
             return conform(key_maps)
-        if other_columns or first_column not in spec.id_columns:
-            return new_rows(conform(key_maps), table.read(), spec.load_key, nulls_match=False)
-        loaded = table.read().select(col(first_column).alias(SURROGATE_ID))
-        unloaded = new_rows(key_maps[first_column], loaded, [SURROGATE_ID], nulls_match=False)
-        return conform({**key_maps, first_column: unloaded})
+        stored = table.read()
+        if delta and leading in spec.id_columns:
+            delivered = key_maps[leading].select(col(SURROGATE_ID).alias(leading))
+            stored = known_rows(stored, delivered, [leading], nulls_match=False, hot=find_hot_keys(stored, leading))
+        if len(spec.load_key) > 1 or leading not in spec.id_columns:
+            return new_rows(conform(key_maps), stored, spec.load_key, nulls_match=False)
+        loaded = stored.select(col(leading).alias(SURROGATE_ID))
+        return conform({**key_maps, leading: new_rows(key_maps[leading], loaded, [SURROGATE_ID], nulls_match=False)})
 
     def _store(self, staged: Tables, rows_to_store: Callable[[TableSpec], DataFrame], upsert: bool) -> None:
         def adding(spec: TableSpec) -> AbstractContextManager:

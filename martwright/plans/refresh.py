@@ -2,9 +2,8 @@
 
 from typing import NamedTuple
 
-from martwright.plans.conform import TimeColumns
 from martwright.plans.load import Warehouse
-from martwright.plans.stage import Sources, stage_sources
+from martwright.plans.stage import Sources, read_staged, stage_sources
 from martwright.sources.tables import Table, Zone
 
 
@@ -21,27 +20,19 @@ class TableReport(NamedTuple):
 
 
 def refresh(
-    sources: Sources,
-    staging: Zone,
-    quarantine: Table,
-    warehouse: Warehouse,
-    run_no: int,
-    *,
-    times: TimeColumns | None = None,
-    upsert: bool = False,
-    strict: bool = False,
+    sources: Sources, staging: Zone, quarantine: Table, warehouse: Warehouse, run_no: int, **options: object
 ) -> dict[str, TableReport]:
-    """Stage all sources, conform them and load what the warehouse lacks.
+    """Stage all sources, conform them and load what the warehouse lacks. `options` go to `Warehouse.load`.
 
-    Running it again on the same input adds nothing, so a scheduler may retry it freely. See
-    `Warehouse.load` for the options.
+    Running it again on the same input adds nothing, so a scheduler may retry it freely.
     """
-    before = warehouse.row_counts()
-    staged = stage_sources(warehouse.model, sources, staging, quarantine)
-    warehouse.load(staged, run_no, times=times, upsert=upsert, strict=strict)
-    after = warehouse.row_counts()
-    counts = staging.row_counts([spec.staging_name for spec in warehouse.model])
-    return {
-        spec.name: TableReport(counts[spec.staging_name], before[spec.name], after[spec.name])
-        for spec in warehouse.model
-    }
+    stage_sources(warehouse.model, sources, staging, quarantine)
+    return load_staged(staging, warehouse, run_no, **options)
+
+
+def load_staged(staging: Zone, warehouse: Warehouse, run_no: int, **options: object) -> dict[str, TableReport]:
+    """The part of `refresh` after staging, for a scheduler that retries the two parts separately."""
+    model, before = warehouse.model, warehouse.row_counts()
+    warehouse.load(read_staged(model, staging), run_no, **options)
+    staged, after = staging.row_counts([spec.staging_name for spec in model]), warehouse.row_counts()
+    return {spec.name: TableReport(staged[spec.staging_name], before[spec.name], after[spec.name]) for spec in model}

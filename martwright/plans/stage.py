@@ -1,9 +1,10 @@
 """Extract: land every source in a typed staging table, as a full refresh."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martwright.columns import ROW_NO, cols, data_columns
 from martwright.model import Model, TableSpec
@@ -11,10 +12,10 @@ from martwright.operators.missing import nan_as_null
 from martwright.operators.ordering import number_rows
 from martwright.operators.shaping import stack_named
 from martwright.runtime import concurrently
-from martwright.sources.csv_files import scan_csv
+from martwright.sources.csv_files import csv_records, header_schema, with_inferred_types
 from martwright.sources.filesystem import Location
-from martwright.sources.json_files import scan_json
-from martwright.sources.scans import Scan
+from martwright.sources.json_files import infer_json_schema, json_records
+from martwright.sources.scans import Delivery, FileReader, files_at, receive
 from martwright.sources.tables import Table, Zone
 
 
@@ -41,60 +42,78 @@ class Sources:
             raise FileNotFoundError(f"There is no landing folder {self.landing}")
         return [entry.path for entry in (landing / name for name in entry_names(spec)) if entry.exists()]
 
-    def scan(self, spark: SparkSession, spec: TableSpec) -> Scan:
-        """All exports of one source. One that has delivered nothing has its declared columns and no records."""
-        paths = self.paths(spark, spec)
-        return scan_files(spark, spec, paths, infer_types=self.infer_types and bool(paths), multiline=self.multiline)
+    def scan(self, spark: SparkSession, model: Model) -> Delivery:
+        """All exports of the model's sources. One that has delivered nothing has its declared columns."""
+        delivery = self.read(spark, model)
+        untyped = [spec for spec in model if self.infer_types and spec.file_format == "csv"]
+        return with_inferred_types(delivery, [spec.name for spec in untyped if self.paths(spark, spec)])
 
+    def read(self, spark: SparkSession, model: Model) -> Delivery:
+        """Like `scan`, but CSV columns whose types are to be inferred are still text."""
+        specs = {spec.name: spec for spec in model}
+        paths = {name: self.paths(spark, spec) for name, spec in specs.items()}
 
-def entry_names(spec: TableSpec) -> list[str]:
-    """What a source's exports may be called in a landing folder: a folder of files, or a single file."""
-    return [spec.name, f"source_name={spec.name}", *([spec.file_name] if spec.file_name else [])]
+        def schema(name: str) -> StructType:
+            if not (self.infer_types and paths[name]):
+                return specs[name].schema
+            if specs[name].file_format == "csv":
+                return header_schema(spark, paths[name]) or specs[name].schema
+            return _with_named_columns(infer_json_schema(files_at(spark, paths[name])), specs[name])
 
+        def records(name: str) -> DataFrame:
+            return file_records(files_at(spark, paths[name]), specs[name], schemas[name], self.multiline)
 
-def scan_files(
-    spark: SparkSession, spec: TableSpec, paths: Sequence[str], *, infer_types: bool = False, multiline: bool = True
-) -> Scan:
-    schema = None if infer_types else spec.schema
-    if spec.file_format == "json":
-        return scan_json(spark, paths, schema)
-    return scan_csv(spark, paths, schema, multiline=multiline)
+        schemas = concurrently(schema, specs)
+        return receive(stack_named(concurrently(records, specs)), schemas)
 
 
-def scan_sources(spark: SparkSession, model: Model, sources: Sources) -> dict[TableSpec, Scan]:
-    """Read all sources that come as files, side by side."""
-    from_files = [spec for spec in model if spec.file_format and spec.name not in sources.tables]
-    return concurrently(lambda spec: sources.scan(spark, spec), from_files)
+def entry_names(spec: TableSpec) -> list[str]:
+    """What a source's exports may be called in a landing folder: a folder of files, or a single file."""
+    return [spec.name, f"source_name={spec.name}", *([spec.file_name] if spec.file_name else [])]
 
 
-def rejected_records(scans: Mapping[TableSpec, Scan]) -> DataFrame:
-    """The records that can't be typed and the JSON that can't be read, with their place, fault and text."""
-    faulty = stack_named({spec.name: scan.faulty() for spec, scan in scans.items()})
-    return faulty.where("rejected").drop("rejected").hint("rebalance")
+def file_records(read: FileReader, spec: TableSpec, schema: StructType, multiline: bool = True) -> DataFrame:
+    """The records of one source's files, in its format."""
+    return json_records(read, schema) if spec.file_format == "json" else csv_records(read, schema, multiline)
 
 
-def stage_sources(model: Model, sources: Sources, staging: Zone, quarantine: Table) -> dict[str, DataFrame]:
-    """Replace all staging tables and the `quarantine`, and return the staged rows by source name.
+def stage_sources(model: Model, sources: Sources, staging: Zone, quarantine: Table) -> None:
+    """Replace all staging tables, and the `quarantine` of the records that can't be typed.
 
-    Repeats, case, spacing and time text are kept as delivered.
+    Repeats, case, spacing and time text are kept as delivered. Each file is parsed once, and no record
+    is shuffled unless it is rejected.
     """
-    absent = [spec.name for spec in model if not spec.file_format and spec.name not in sources.tables]
+    from_files = [spec for spec in model if spec.name not in sources.tables]
+    absent = [spec.name for spec in from_files if not spec.file_format]
     if absent:
         raise ValueError(f"The sources {absent} are tables, and must be passed in `Sources.tables`")
-    scans = scan_sources(staging.spark, model, sources)
-    writes = {}
-    for spec in model:
-        rows = scans[spec].accepted() if spec in scans else _in_source_order(sources.tables[spec.name])
-        # Exports range from a few lines to huge files. Every later step reads evenly sized ones instead.
-        writes[staging.table(spec.staging_name)] = rows.hint("rebalance")
-    if scans:
-        writes[quarantine] = rejected_records(scans)
+
+    tables = {spec.name: staging.table(spec.staging_name) for spec in model}
+    writes = {table: _numbered(sources.tables[name]) for name, table in tables.items() if name in sources.tables}
+    if from_files:
+        delivery = sources.scan(staging.spark, from_files)
+        writes |= {tables[spec.name]: delivery[spec.name].accepted() for spec in from_files}
+        writes[quarantine] = delivery.rejected()
     concurrently(lambda table: table.replace(writes[table]), writes)
+
+
+def read_staged(model: Model, staging: Zone) -> dict[str, DataFrame]:
+    """The staging tables by source name."""
     return {spec.name: staging.table(spec.staging_name).read() for spec in model}
 
 
-def _in_source_order(table: DataFrame) -> DataFrame:
+def _numbered(table: DataFrame) -> DataFrame:
     """A source table as staging keeps it. Without a `row_no`, its order is that in which it is read."""
     if ROW_NO not in table.columns:
         table = number_rows(table, ROW_NO).rows
     return nan_as_null(table.select(ROW_NO, *cols(data_columns(table))))
+
+
+def _with_named_columns(found: StructType, spec: TableSpec) -> StructType:
+    """JSON may leave out a member that is always null. If the table's rules name it, it is a column without values."""
+    if not found:
+        return spec.schema
+    for name in spec.named_columns:
+        if name not in found.names:
+            found = found.add(name, "double")
+    return found

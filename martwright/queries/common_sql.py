@@ -117,7 +117,8 @@ def conformed(spec: TableSpec, where: str = "true", voted: bool = False, maps: s
             values[name] = time(name) if name in spec.time_columns else cleaned(name)
     values |= {name: f"{name}_map.surrogate_id" for name in spec.id_columns}
     lookups = " ".join(
-        f"LEFT JOIN {name}_{maps} {name}_map ON {name} IS NOT DISTINCT FROM {name}_map.hashed_id" for name in spec.id_columns
+        f"LEFT JOIN {name}_{maps} {name}_map ON {name} IS NOT DISTINCT FROM {name}_map.hashed_id"
+        for name in spec.id_columns
     )
     selected = listed(f"{value} AS {name}" for name, value in values.items())
     rows = f"(SELECT row_no, {selected} FROM {filled(spec, where, voted)} {lookups})"

@@ -5,24 +5,23 @@ Each run takes `open_database`, which gives it a connection to an empty database
 cluster, pass a function that leads to a server.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.marketplace import MARKETPLACE, SELLERS
-from martwright.model import TableSpec
 from martwright.operators.dedup import keep_first
 from martwright.operators.shaping import stack_named
-from martwright.plans.conform import TimeColumns, vote_on_times
+from martwright.plans.conform import TimeColumns, choose_times
 from martwright.plans.key_maps import KeyStore
 from martwright.plans.load import Warehouse
 from martwright.plans.refresh import refresh
 from martwright.plans.stage import Sources, stage_sources
 from martwright.queries.inputs import earlier, land_files, later, read_raw, undated, workspace
 from martwright.queries.summaries import id_sum
-from martwright.runtime import concurrently, materialize
+from martwright.runtime import materialize
 from martwright.sources.databases import Connection, embedded_database
 from martwright.sources.sql_tables import Database
 
@@ -36,11 +35,13 @@ def sql_stage_sellers(spark: SparkSession, data_dir: str, open_database: OpenDat
         sellers = source.table(SELLERS.name)
         sellers.replace(undated(read_raw(spark, data_dir, SELLERS)))
         for _ in range(2):
-            staged = stage_sources([SELLERS], Sources(tables={SELLERS.name: sellers.read()}), staging, quarantine)
-        return materialize(staged[SELLERS.name])
+            stage_sources([SELLERS], Sources(tables={SELLERS.name: sellers.read()}), staging, quarantine)
+        return materialize(staging.table(SELLERS.staging_name).read())
 
 
-def sql_upsert_sellers(spark: SparkSession, data_dir: str, open_database: OpenDatabase = embedded_database) -> DataFrame:
+def sql_upsert_sellers(
+    spark: SparkSession, data_dir: str, open_database: OpenDatabase = embedded_database
+) -> DataFrame:
     """Fill a database table with the initial sellers, and upsert the later ones in one transaction."""
     sellers, key = read_raw(spark, data_dir, SELLERS), SELLERS.load_key
     with _databases(spark, open_database, 1) as (database,):
@@ -83,9 +84,5 @@ def _databases(spark: SparkSession, open_database: OpenDatabase, count: int) ->
 
 def _voted_times(spark: SparkSession, sources: Sources) -> TimeColumns:
     """The time columns that a first load would choose, so that tables made ahead of it get the same types."""
-
-    def vote(spec: TableSpec) -> Sequence[str]:
-        rows = sources.tables[spec.name] if spec.name in sources.tables else sources.scan(spark, spec).accepted()
-        return vote_on_times(rows, spec)
-
-    return {spec.name: times for spec, times in concurrently(vote, MARKETPLACE).items()}
+    delivery = sources.scan(spark, [spec for spec in MARKETPLACE if spec.file_format])
+    return choose_times(MARKETPLACE, {name: delivery[name].accepted() for name in delivery.schemas} | sources.tables)

@@ -6,43 +6,39 @@ from pyspark.sql.types import StringType
 
 from martwright.columns import col, data_columns
 from martwright.marketplace import MARKETPLACE, ORDER_REVIEWS, PRODUCTS, SELLERS
+from martwright.model import Model
 from martwright.operators.shaping import fan_out, stack_named
 from martwright.plans import stage
 from martwright.plans.stage import Sources
 from martwright.queries.inputs import land_files, read_raw, workspace
-from martwright.runtime import concurrently
 from martwright.sources.archive import file_no
-from martwright.sources.csv_files import infer_types, scan_csv_as_text
+from martwright.sources.csv_files import column_types
+from martwright.sources.scans import Delivery
 
 CSV_SOURCES = tuple(spec for spec in MARKETPLACE if spec.file_format == "csv")
 
 
 def csv_scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable records of all review files, typed by the declared schema, with their place in their file."""
-    sources = Sources(land_files(spark, data_dir, [ORDER_REVIEWS]))
-    return sources.scan(spark, ORDER_REVIEWS).accepted(file_no(), "record_no")
+    return _scan(spark, data_dir, [ORDER_REVIEWS])[ORDER_REVIEWS.name].accepted(file_no(), "record_no")
 
 
 def json_scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable records of all catalogue files as one typed table, whatever each file's JSON layout."""
-    sources = Sources(land_files(spark, data_dir, [PRODUCTS]))
-    return sources.scan(spark, PRODUCTS).accepted(file_no(), "record_no")
+    return _scan(spark, data_dir, [PRODUCTS])[PRODUCTS.name].accepted(file_no(), "record_no")
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of each CSV source, the type that all of its values allow."""
-    sources = Sources(land_files(spark, data_dir, CSV_SOURCES))
-    paths = {spec.name: found for spec in CSV_SOURCES if (found := sources.paths(spark, spec))}
-    if not paths:
-        return stack_named({"": infer_types(sources.scan(spark, ORDER_REVIEWS))}).limit(0)
-    return stack_named(concurrently(lambda name: infer_types(scan_csv_as_text(spark, paths[name])), paths))
+    sources = Sources(land_files(spark, data_dir, CSV_SOURCES), infer_types=True)
+    delivered = [spec.name for spec in CSV_SOURCES if sources.paths(spark, spec)]
+    return column_types(sources.read(spark, CSV_SOURCES), delivered)
 
 
 def csv_faulty_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV record with a wrong number of fields or an unreadable number, read back from a quarantine."""
-    scans = stage.scan_sources(spark, CSV_SOURCES, Sources(land_files(spark, data_dir, CSV_SOURCES)))
     quarantine = workspace(spark, "validation").table("quarantine")
-    quarantine.replace(stack_named({spec.name: scan.faulty() for spec, scan in scans.items()}).hint("rebalance"))
+    quarantine.replace(_scan(spark, data_dir, CSV_SOURCES).faulty().hint("rebalance"))
     return quarantine.read().select(file_no(), "record_no", "source_name", "fault", "column_name")
 
 
@@ -50,8 +46,12 @@ def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all eight sources, and give each staged column's type, counts and a sum to check it by."""
     sources = Sources(land_files(spark, data_dir), {SELLERS.name: read_raw(spark, data_dir, SELLERS)})
     folder = workspace(spark, "staging")
-    staged = stage.stage_sources(MARKETPLACE, sources, folder, folder.table("quarantine"))
-    return stack_named({name: _column_totals(rows) for name, rows in staged.items()})
+    stage.stage_sources(MARKETPLACE, sources, folder, folder.table("quarantine"))
+    return stack_named({name: _column_totals(rows) for name, rows in stage.read_staged(MARKETPLACE, folder).items()})
+
+
+def _scan(spark: SparkSession, data_dir: str, model: Model) -> Delivery:
+    return Sources(land_files(spark, data_dir, model)).scan(spark, model)
 
 
 def _column_totals(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from martwright.marketplace import MARKETPLACE, ORDER_ITEMS, ORDERS, PRODUCTS, S
 from martwright.operators import keys, matching
 from martwright.operators.dedup import keep_first
 from martwright.operators.joins import find_hot_keys
-from martwright.operators.matching import STORED_SUFFIX
-from martwright.operators.shaping import stack_named
+from martwright.operators.matching import MATCH_STATE, STORED_SUFFIX
+from martwright.operators.shaping import keep_suffixed, stack_named
 from martwright.plans.conform import owner_rows
 from martwright.plans.key_maps import KeyStore, build_key_maps
 from martwright.queries.inputs import earlier, later, read_all_raw, read_raw, undated, workspace
@@ -42,7 +42,7 @@ def drop_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that a load of the full snapshot would add to the initial load."""
     items = read_raw(spark, data_dir, ORDER_ITEMS)
-    return matching.new_rows(keep_first(undated(items), ORDER_ITEMS.dedup_key), earlier(items), ORDER_ITEMS.load_key)
+    return matching.first_new_rows(undated(items), earlier(items), ORDER_ITEMS.load_key)
 
 
 def match_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,12 @@ def match_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select(*key, *[name for name in matches.columns if name not in key])
 
 
+def project_by_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored product values that the later deliveries would overwrite: the `_final` side of each match."""
+    matches = match_indicator(spark, data_dir).where(F.col(MATCH_STATE) == "both")
+    return keep_suffixed(matches, STORED_SUFFIX, also=PRODUCTS.load_key)
+
+
 def matched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order rows that the later deliveries would replace, old values beside new ones."""
     orders, key = read_raw(spark, data_dir, ORDERS), ORDERS.load_key

@@ -47,6 +47,11 @@ FROM {first("raw_products", ["product_id"], LATER)} s
 LEFT JOIN (FROM raw_products WHERE {EARLIER}) t ON s.product_id IS NOT DISTINCT FROM t.product_id
 """
 
+PROJECT_BY_SUFFIX = f"""
+SELECT product_id, {listed(f"{name} AS {name}_final" for name in _PRODUCT_VALUES)} FROM raw_products t
+WHERE {EARLIER} AND EXISTS (FROM raw_products s WHERE s.{LATER} AND s.product_id IS NOT DISTINCT FROM t.product_id)
+"""
+
 MATCHED_ROWS = f"""
 SELECT s.order_id, s.row_no, s.customer_id, s.order_status, s.delivered_at,
     t.row_no AS row_no_final, t.customer_id AS customer_id_final, t.order_status AS order_status_final,

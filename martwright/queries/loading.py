@@ -1,5 +1,7 @@
 """Appending to, deleting from and upserting single stored tables. Each run returns its table read back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from martwright.model import TableSpec
 from martwright.operators.cleaning import clean_columns
 from martwright.operators.dedup import distinct_rows, keep_first
 from martwright.operators.history import changed_versions
-from martwright.operators.joins import HotKeys, find_hot_keys, join_on_keys
-from martwright.operators.matching import change_set, new_rows
+from martwright.operators.joins import find_hot_keys
+from martwright.operators.matching import change_set, first_new_rows, new_rows
 from martwright.operators.shaping import drop_columns, stack_named
 from martwright.plans.purge import purge
 from martwright.plans.sample import sample_related
@@ -28,23 +30,30 @@ def append_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     initial = keep_first(earlier(customers), key)
     target.replace(initial.select(*reversed(_ADDRESS), *key, ROW_NO, F.lit("initial").alias("load_note")))
 
-    delivery = drop_columns(keep_first(customers, key), EXPORT_DATE, *CUSTOMERS.withheld)
-    target.append(new_rows(delivery, target.read(), key))
+    delivery = drop_columns(customers, EXPORT_DATE, *CUSTOMERS.withheld)
+    target.append(first_new_rows(delivery, target.read(), key))
     return target.read()
 
 
 def identity_append_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load order lines twice into a table that generates its `order_index` across loads."""
     items = read_raw(spark, data_dir, ORDER_ITEMS)
-    loads = [keep_first(undated(rows), ORDER_ITEMS.dedup_key) for rows in (earlier(items), items)]
-    return _load_with_identity(ORDER_ITEMS, loads)
+
+    def unloaded(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+        return first_new_rows(undated(delivery), stored, ORDER_ITEMS.load_key)
+
+    return _load_with_identity(ORDER_ITEMS, [earlier(items), items], unloaded)
 
 
 def identity_append_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load payments twice, order by order, into a table that generates each one's `payment_id`."""
-    payments = read_raw(spark, data_dir, ORDER_PAYMENTS)
-    loads = [distinct_rows(rows).drop("copies") for rows in (earlier(payments), payments)]
-    return _load_with_identity(ORDER_PAYMENTS, loads, find_hot_keys(payments, ORDER_PAYMENTS.load_key))
+    payments, key = read_raw(spark, data_dir, ORDER_PAYMENTS), ORDER_PAYMENTS.load_key
+    hot = find_hot_keys(payments, key)
+
+    def unloaded(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+        return new_rows(distinct_rows(delivery).drop("copies"), stored, key, hot=hot)
+
+    return _load_with_identity(ORDER_PAYMENTS, [earlier(payments), payments], unloaded)
 
 
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +72,7 @@ def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     target.replace(keep_first(undated(earlier(items)), key).withColumn("outcome", F.lit("kept")))
 
     replaced = target.read().where(F.col("outcome") != "inserted").select(*key, F.lit("updated").alias("outcome"))
-    delivery = join_on_keys(keep_first(undated(later(items)), key), replaced, key, nulls_match=True)
+    delivery = keep_first(undated(later(items)), key, lookup=replaced)
     target.upsert(delivery.fillna({"outcome": "inserted"}), key)
     return target.read()
 
@@ -113,10 +122,11 @@ def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_columns(customers, ["customer_city", "customer_state"])
 
 
-def _load_with_identity(spec: TableSpec, loads: list[DataFrame], hot: HotKeys | None = None) -> DataFrame:
-    target = workspace(loads[0].sparkSession, "identity").table(spec.name)
-    for load_no, rows in enumerate(loads, 1):
-        rows = rows.withColumn("load_no", F.lit(load_no))
-        target.create(rows.schema, spec.identity)
-        target.append(new_rows(rows, target.read(), spec.load_key, hot=hot))
+def _load_with_identity(
+    spec: TableSpec, deliveries: list[DataFrame], unloaded: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    target = workspace(deliveries[0].sparkSession, "identity").table(spec.name)
+    target.create(undated(deliveries[0]).withColumn("load_no", F.lit(0)).schema, spec.identity)
+    for load_no, delivery in enumerate(deliveries, 1):
+        target.append(unloaded(delivery, target.read()).withColumn("load_no", F.lit(load_no)))
     return target.read().select(ROW_NO, "load_no", spec.identity, *spec.schema.names)

@@ -156,7 +156,8 @@ def stream_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
         table = staging.table(spec.staging_name)
         if table.schema():
             nulls = sum(col(name).isNull().cast("int") for name in spec.schema.names)
-            records.append(table.read().select("file_path", F.lit(spec.name).alias("source_name"), nulls.alias("nulls")))
+            source_name = F.lit(spec.name).alias("source_name")
+            records.append(table.read().select("file_path", source_name, nulls.alias("nulls")))
     if quarantine.schema():
         records.append(quarantine.read().select("file_path", "source_name", F.lit(None).alias("nulls")))
     return (

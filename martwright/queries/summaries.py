@@ -27,4 +27,5 @@ def id_sum(rows: DataFrame) -> Column:
 
 def table_totals(tables: Tables) -> DataFrame:
     """Per table, even an empty one: `stored_rows` and `id_sum`."""
-    return stack_named({name: rows.agg(F.count("*").alias("stored_rows"), id_sum(rows)) for name, rows in tables.items()})
+    stored_rows = F.count("*").alias("stored_rows")
+    return stack_named({name: rows.agg(stored_rows, id_sum(rows)) for name, rows in tables.items()})

@@ -63,3 +63,18 @@ def upsert_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         staged = {name: period(rows) for name, rows in raw.items()}
         warehouse.load(staged, run_no, times=declared_times(MARKETPLACE), upsert=True)
     return row_ids(warehouse.read(), RUN_NO)
+
+
+def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the initial rows, and count per table what the later ones would add and what they would change."""
+    raw = read_all_raw(spark, data_dir)
+    warehouse = Warehouse.in_folder(MARKETPLACE, workspace(spark, "warehouse"))
+    warehouse.load({name: earlier(rows) for name, rows in raw.items()}, run_no=1, times=declared_times(MARKETPLACE))
+    return warehouse.preview({name: later(rows) for name, rows in raw.items()})
+
+
+def backfill_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build in one pass the warehouse that loading each day's export in turn would give, and list each row's ids."""
+    warehouse = Warehouse.in_folder(MARKETPLACE, workspace(spark, "warehouse"))
+    warehouse.catch_up(read_all_raw(spark, data_dir), times=declared_times(MARKETPLACE))
+    return row_ids(warehouse.read(), RUN_NO)

@@ -2,7 +2,7 @@
 
 from martwright.marketplace import MARKETPLACE
 from martwright.model import TableSpec
-from martwright.queries.common_sql import EARLIER, LATER, conformed, ids, key_maps, listed, union
+from martwright.queries.common_sql import EARLIER, LATER, conformed, ids, key_maps, listed, total, union
 
 _WITH_MAPS = f"""
 WITH {key_maps("first_map", EARLIER)},
@@ -20,6 +20,23 @@ def _two_runs(spec: TableSpec, second_input: str, winning_run: int) -> str:
     QUALIFY rank() OVER (PARTITION BY {listed(spec.load_key)} ORDER BY run_no <> {winning_run}) = 1)"""
 
 
+def _changes(spec: TableSpec) -> str:
+    """A table's later rows against its earlier ones, compared as one sorted list of rows per load key."""
+    values = listed(name for name in spec.schema.names if name not in spec.withheld)
+    grouped = f"SELECT {listed(spec.load_key)}, list_sort(list(struct_pack({values}))) AS rows FROM"
+    return f"""
+    SELECT '{spec.name}' AS source_name, count(*) FILTER (stored.rows IS NULL) AS new_keys,
+        count(*) FILTER (stored.rows <> delivered.rows) AS changed_keys,
+        count(*) FILTER (stored.rows = delivered.rows) AS unchanged_keys,
+        {total("CASE WHEN stored.rows IS NULL THEN len(delivered.rows) END")} AS new_rows,
+        {total("CASE WHEN stored.rows <> delivered.rows THEN len(stored.rows) END")} AS stale_rows
+    FROM ({grouped} {conformed(spec, LATER)} GROUP BY ALL) delivered
+    LEFT JOIN ({grouped} {conformed(spec, EARLIER, maps="first_map")} GROUP BY ALL) stored
+        USING ({listed(spec.load_key)})"""
+
+
 INCREMENTAL_LOAD = _WITH_MAPS + union(_two_runs(spec, "true", 1) for spec in MARKETPLACE)
 
 UPSERT_WAREHOUSE = _WITH_MAPS + union(_two_runs(spec, LATER, 2) for spec in MARKETPLACE)
+
+PREVIEW_LOAD = _WITH_MAPS + union(map(_changes, MARKETPLACE))

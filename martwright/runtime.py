@@ -14,18 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
+# No result depends on these.
+RECOMMENDED_SETTINGS = {
+    # Split the uneven partitions that are left once the hottest keys are salted.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where each partition of a key map turns out this small, join by hash and leave the large table unsorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load builds and compiles hundreds of small plans, and a stream repeats them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _checkpoint_lock = threading.Lock()
 
 
 def build_session(name: str = "martwright") -> SparkSession:
-    """A session for the command line. Master, memory and folders come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    """A session with the `RECOMMENDED_SETTINGS`. Master, memory and folders come from `spark-submit`."""
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _checkpoint_lock:
         folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not context.master.startswith("local"):
+            if not is_single_machine(spark):
                 raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="martwright-")
         if context.getCheckpointDir() is None:
@@ -56,6 +68,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_parquet(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `materialize`, but readers can skip columns and partitions, and joins know the true size."""
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run one Spark action per item side by side, so that small tables don't queue behind large ones."""
     items = list(items)

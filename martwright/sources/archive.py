@@ -3,7 +3,7 @@
 An archive has the columns `file_no`, `export_date`, `source_name`, `file_name` and `file_text`.
 Spark can name folders but not files, so each export is unpacked into a folder named after it:
 
-    <landing>/source_name=orders/shard=00000003/file=10000000000000000042_2024-03-07.csv/part-*.txt
+    <landing>/source_name=orders/shard=0000000000000003/file=10000000000000000042_2024-03-07.csv/part-*.txt
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Added to `file_no` in names. With it, the names of all 64-bit numbers sort as the numbers do.
 _NAME_OFFSET = str(10**19)
 _NAME = r"/file=(\d{20})_(\d{4}-\d\d-\d\d)[^/]*/[^/]*$"
+# The most folders that Spark lists in one go rather than with a task for each.
+_FILES_PER_SHARD = 32
 
 
 def unpack(archive: DataFrame, landing: str, *above: str) -> None:
@@ -20,12 +22,12 @@ def unpack(archive: DataFrame, landing: str, *above: str) -> None:
     extension = F.regexp_extract("file_name", r"\.\w+$", 0)
     name = F.concat(number, F.lit("_"), F.col("export_date").cast("string"), extension)
     files = archive.select(*above, "source_name", name.alias("file"), "file_text")
-    # Each task fills a folder of its own with a range of files. That keeps paths in source order, and
-    # spares both the commit and later listings from handling the files one by one.
+    # Runs of consecutive files share a shard folder. That keeps paths in source order, and spares both
+    # the commit and later listings from handling the files one by one.
     tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard = F.lpad(F.spark_partition_id().cast("string"), 8, "0")
-    sharded = files.repartitionByRange(tasks, "file").withColumn("shard", shard)
-    sharded.write.partitionBy(*above, "source_name", "shard", "file").text(landing)
+    ordered = files.repartitionByRange(tasks, "file").sortWithinPartitions(*above, "source_name", "file")
+    shard = F.expr(f"lpad(monotonically_increasing_id() div {_FILES_PER_SHARD}, 16, '0')")
+    ordered.withColumn("shard", shard).write.partitionBy(*above, "source_name", "shard", "file").text(landing)
 
 
 def file_no(file_path: Column | str = "file_path") -> Column:

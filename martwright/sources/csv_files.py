@@ -1,22 +1,25 @@
 """CSV exports with a header, quoted line breaks and many spellings of null, read by Spark's CSV reader."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.columns import quoted
 from martwright.functions.numbers import parse_as
-from martwright.operators.shaping import fan_out
-from martwright.runtime import materialize
+from martwright.operators.shaping import listed_rows, stack_named
 from martwright.sources.scans import (
     INFERABLE_TYPES,
+    PLACE,
     TOO_FEW_FIELDS,
     TOO_MANY_FIELDS,
+    Delivery,
+    FileReader,
     Scan,
-    file_place,
-    number_records,
+    files_at,
+    judge,
+    receive,
     schema_of,
 )
 
@@ -26,6 +29,8 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Left to detect line ends, the reader would trust a file's first one and rewrite those inside quotes.
+_DIALECT = {"format": "csv", "lineSep": "\n", "escape": '"'}
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -39,80 +44,78 @@ def scan_csv(
     A file that may hold quoted line breaks has to be streamed by one task. Pass `multiline=False`
     where there are none, and large files are split over many.
     """
-    text = scan_csv_as_text(spark, paths, None if schema is None else schema.names, multiline=multiline)
-    if schema is None:
-        schema = schema_of({column.column_name: column.data_type for column in infer_types(text).collect()})
-    return Scan(text.records, schema)
+    read_as = schema or header_schema(spark, paths)
+    records = stack_named({"csv": csv_records(files_at(spark, paths), read_as, multiline)})
+    return with_inferred_types(receive(records, {"csv": read_as}), [] if schema else ["csv"])["csv"]
 
 
-def scan_csv_as_text(
-    spark: SparkSession, paths: Sequence[str], names: Sequence[str] | None = None, *, multiline: bool = True
-) -> Scan:
-    """Like `scan_csv`, but every column is text."""
-    names = names or _header(spark, paths)
-    records = number_records(materialize(_text_records(spark, paths, names, multiline)), header=names)
-    return Scan(records.drop("is_header"), schema_of(dict.fromkeys(names, "string")))
+def csv_records(read: FileReader, schema: StructType, multiline: bool = True) -> DataFrame:
+    """The records of CSV files, headers included. See `scans` for their columns."""
+    slots = [f"field_{no}" for no in range(len(schema))]
+    # The reader keeps the `raw_text` of a record with a wrong number of fields, from which they are counted.
+    layout = schema_of(dict.fromkeys([*slots, "raw_text"], "string"))
+    parsed = read(**_DIALECT, schema=layout, multiLine=multiline, columnNameOfCorruptRecord="raw_text")
+    commas = F.regexp_count(F.regexp_replace("raw_text", _QUOTED_FIELD, ""), F.lit(","))
+    parsed = parsed.where("raw_text IS DISTINCT FROM ''").withColumn("width", F.coalesce(commas + 1, F.lit(len(slots))))
+
+    # Records are cut at LF, which leaves the CR of a CRLF on their last field.
+    without_cr = [
+        f"IF(width = {no} AND endswith({slot}, char(13)), left({slot}, length({slot}) - 1), {slot}) AS {slot}"
+        for no, slot in enumerate(slots, 1)
+    ]
+    parsed = parsed.selectExpr(*PLACE, "raw_text", "width", *without_cr)
+
+    line = F.ltrim(F.concat_ws(",", *slots), F.lit(_BYTE_ORDER_MARK))
+    is_header = F.endswith(slots[0], F.lit(schema.names[0])) & (line == ",".join(schema.names))
+    markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
+    values = ", ".join(f"IF({slot} IN ({markers}), NULL, {slot})" for slot in slots)
+    fault = f"CASE sign(width - {len(slots)}) WHEN 1 THEN '{TOO_MANY_FIELDS}' WHEN -1 THEN '{TOO_FEW_FIELDS}' END"
+    parsed = parsed.select("*", is_header.alias("is_header"))
+    return judge(parsed.selectExpr("*", f"array({values}) AS fields", f"{fault} AS layout_fault"), schema)
+
+
+def header_schema(spark: SparkSession, paths: Sequence[str]) -> StructType:
+    """The columns that the files' header names, all as text."""
+    names = spark.read.load(list(paths), **_DIALECT, header=True, multiLine=True, recursiveFileLookup=True).columns
+    return schema_of({name.strip("\r" + _BYTE_ORDER_MARK): "string" for name in names})
 
 
-def infer_types(scan: Scan) -> DataFrame:
-    """Per column: the narrowest `data_type` that fits all its values, and its numbers of rows and nulls.
+def column_types(delivery: Delivery, sources: Collection[str]) -> DataFrame:
+    """Per column of these sources: the narrowest `data_type` that fits all its values, and its rows and nulls.
 
     Dates stay text, nulls don't matter, and a column without values is a double.
     """
-    columns = []
-    for no, name in enumerate(scan.schema.names, 1):
-        text = F.col("fields")[name]
-        fits = [
-            F.when(F.count(parse_as(text, data_type)) == F.count(text), type_name)
-            for type_name, data_type in INFERABLE_TYPES.items()
-        ]
-        columns.append(
-            {
-                "column_name": name,
-                "column_no": no,
-                "data_type": F.coalesce(F.when(F.count(text) == 0, "double"), *fits),
-                "row_count": F.count("*"),
-                "null_count": F.count("*") - F.count(text),
-            }
-        )
-    return scan.records.where(~F.col("layout_fault").eqNullSafe(TOO_MANY_FIELDS)).select(fan_out(columns))
-
-
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    # Left to detect line ends, the reader would trust a file's first one and rewrite those inside quotes.
-    return spark.read.options(multiLine=multiline, lineSep="\n", escape='"', recursiveFileLookup=True)
-
-
-def _header(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    names = _reader(spark, multiline=True).csv(list(paths), header=True).columns
-    return [name.strip("\r" + _BYTE_ORDER_MARK) for name in names]
-
-
-def _text_records(spark: SparkSession, paths: Sequence[str], names: Sequence[str], multiline: bool) -> DataFrame:
-    """Every record, headers included. The reader keeps the `raw_text` of those with a wrong number of fields."""
-    slots = [f"field_{no}" for no in range(len(names))]
-    layout = schema_of(dict.fromkeys([*slots, "raw_text"], "string"))
-    parsed = _reader(spark, multiline).csv(list(paths), layout, columnNameOfCorruptRecord="raw_text")
-
-    commas = F.regexp_count(F.regexp_replace("raw_text", _QUOTED_FIELD, ""), F.lit(","))
-    width = F.coalesce(commas + 1, F.lit(len(names))).alias("width")
-    parsed = parsed.where("raw_text IS DISTINCT FROM ''").select(*file_place(), "*", width)
-    # Records are cut at LF, which leaves the CR of a CRLF on their last field.
-    parsed = parsed.withColumns(
-        {
-            slot: F.expr(f"IF(width = {no} AND endswith({slot}, char(13)), left({slot}, length({slot}) - 1), {slot})")
-            for no, slot in enumerate(slots, 1)
-        }
+    records = delivery.records.where(F.col("source_name").isin(list(sources)))
+    cells = records.where(f"fault IS DISTINCT FROM '{TOO_MANY_FIELDS}'").select(
+        "source_name", F.posexplode("fields").alias("place", "text")
+    )
+    readings = [parse_as(F.col("text"), data_type) for data_type in INFERABLE_TYPES.values()]
+    fits = [F.when(F.isnotnull(value), type_no) for type_no, value in enumerate(readings, 1)]
+    cells = cells.withColumn("type_no", F.coalesce(*fits))
+    found = cells.groupBy("source_name", (F.col("place") + 1).alias("column_no")).agg(
+        F.min("type_no").alias("narrowest"),
+        F.max("type_no").alias("widest"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("text")).alias("null_count"),
+    )
+    narrowest, widest = (F.elt(F.col(bound), *map(F.lit, INFERABLE_TYPES)) for bound in ("narrowest", "widest"))
+    # Each type holds the narrower ones, except that a number is no boolean.
+    data_type = F.when((widest == "boolean") & (narrowest != widest), "string").otherwise(widest)
+
+    named = [(source, name, no) for source in sources for no, name in enumerate(delivery.schemas[source].names, 1)]
+    columns = listed_rows(cells.sparkSession, "source_name string, column_name string, column_no int", named)
+    return (
+        columns.join(found, ["source_name", "column_no"], "left")
+        .select(*columns.columns, data_type.alias("data_type"), "row_count", "null_count")
+        .fillna({"data_type": "double", "row_count": 0, "null_count": 0})
     )
 
-    markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
-    values = ", ".join(f"IF({slot} IN ({markers}), NULL, {slot}) AS {quoted(name)}" for slot, name in zip(slots, names))
-    header = F.ltrim(F.concat_ws(",", *slots), F.lit(_BYTE_ORDER_MARK))
-    width = F.col("width")
-    return parsed.withColumns(
-        {
-            "is_header": F.col(slots[0]).endswith(names[0]) & (header == ",".join(names)),
-            "fields": F.expr(f"struct({values})"),
-            "layout_fault": F.when(width > len(names), TOO_MANY_FIELDS).when(width < len(names), TOO_FEW_FIELDS),
-        }
-    ).drop(*slots, "width")
+
+def with_inferred_types(delivery: Delivery, sources: Collection[str]) -> Delivery:
+    """The delivery with `column_types` as the schemas of these sources, which were read as text."""
+    columns = sorted(column_types(delivery, sources).collect(), key=lambda found: found.column_no) if sources else []
+    schemas = {
+        source: schema_of({found.column_name: found.data_type for found in columns if found.source_name == source})
+        for source in sources
+    }
+    return replace(delivery, schemas={**delivery.schemas, **schemas})

@@ -9,6 +9,8 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from martwright.runtime import is_single_machine
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -73,6 +75,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Connection]:
 
     It exists only inside this application's own process, so only a local session's tasks can see it.
     """
+    if not is_single_machine(spark):
+        raise RuntimeError("Executors can't reach an embedded database. Pass a connection to a database server")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     with Connection(url, {"create": "true"}).open(spark):

@@ -1,7 +1,9 @@
 """Listing and small control files, through Hadoop, so that any path Spark can read works here too."""
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,9 +25,13 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of this folder's entries that match a glob pattern, in ascending order."""
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among this folder's entries that match a glob pattern."""
-        found = self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        """The last of `names`, without fetching the others."""
+        found = self._entries(pattern)
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self) -> str:
@@ -48,3 +54,6 @@ class Location:
     def move_to(self, target: "Location") -> None:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"Could not move {self.path} to {target.path}")
+
+    def _entries(self, pattern: str) -> Sequence[JavaObject]:
+        return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []

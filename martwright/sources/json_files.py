@@ -6,6 +6,8 @@ document, which one task must hold, and whose layout is told from its content:
     [{"id": "a", "size": 1}, {"id": "b", "size": 2}]        records
     {"id": ["a", "b"], "size": [1, 2]}                      column arrays
     {"id": {"0": "a", "1": "b"}, "size": {"0": 1, "1": 2}}  columns by row label
+
+A document or line that is not valid JSON holds no records, not even its readable beginning.
 """
 
 from collections.abc import Sequence
@@ -14,80 +16,94 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.columns import ROW_NO
-from martwright.runtime import materialize
-from martwright.sources.scans import INVALID_JSON, Scan, file_place, number_records, schema_of
+from martwright.operators.shaping import stack_named
+from martwright.sources.scans import INVALID_JSON, PLACE, FileReader, Scan, files_at, judge, receive, schema_of
 
 # A file of that name, or a folder of that name that Spark wrote.
 _JSON_LINES = r"\.jsonl(\.\w+)?(/[^/]*)?$"
 # From narrow to wide: a column takes the widest type that any of its values needs.
 _WIDENING = ["bigint", "double", "string"]
 _OBJECT = "map<string, variant>"
+_MEMBERS = "array<struct<key: string, value: variant>>"
+
+# Turns an `object` of columns into a map from row label to members, one column after the other. An
+# array's labels are its positions. The result is null if any member of the object is no column.
+_MEMBERS_BY_LABEL = f"""
+    aggregate(
+        map_entries(object),
+        CAST(map() AS map<string, {_MEMBERS}>),
+        (rows, column) -> map_zip_with(
+            rows,
+            coalesce(
+                try_cast(column.value AS {_OBJECT}),
+                map_from_entries(transform(try_cast(column.value AS array<variant>), (cell, no) -> (string(no), cell)))
+            ),
+            (label, members, cell) -> array_append(coalesce(members, array()), (column.key AS key, cell AS value))
+        )
+    )"""
 
 
 def scan_json(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> Scan:
-    """Read files and folders of JSON. Without a `schema`, members name the columns and all values type them.
-
-    A document or line that is not valid JSON holds no records, not even its readable beginning.
-    """
-    parsed = materialize(_line_records(spark, paths).unionByName(_document_records(spark, paths)))
-    is_readable = F.col("raw_text").isNull()
-    records = number_records(parsed.where(is_readable))
-    if schema is None:
-        schema = _infer_schema(records)
-
-    fields = F.struct(*[_text_of(name).alias(name) for name in schema.names])
-    unreadable = parsed.where(~is_readable).select("file_path", "raw_text", F.lit(INVALID_JSON).alias("layout_fault"))
-    records = records.withColumn("fields", fields).drop("members")
-    return Scan(records.unionByName(unreadable, allowMissingColumns=True), schema)
-
+    """Read files and folders of JSON. Without a `schema`, members name the columns and all values type them."""
+    read = files_at(spark, paths)
+    schema = schema or infer_json_schema(read)
+    return receive(stack_named({"json": json_records(read, schema)}), {"json": schema})["json"]
+
+
+def json_records(read: FileReader, schema: StructType) -> DataFrame:
+    """The records of JSON files, and a row for each invalid document or line. See `scans` for their columns."""
+    # Reversed, so that a repeated member is found with its last value.
+    parsed = _members(read).withColumns({"members": F.reverse("members"), "names": F.lit(schema.names)})
+    slots = [f"value_{no}" for no in range(len(schema))]
+    lookup = "get(members.value, int(array_position(members.key, names[{no}])) - 1) AS {slot}"
+    parsed = parsed.selectExpr("*", *[lookup.format(no=no, slot=slot) for no, slot in enumerate(slots)]).selectExpr(
+        "*",
+        "boolean(NULL) AS is_header",
+        f"IF(raw_text IS NULL, CAST(array({', '.join(map(_as_text, slots))}) AS array<string>), NULL) AS fields",
+        f"IF(raw_text IS NULL, NULL, '{INVALID_JSON}') AS layout_fault",
+    )
+    return judge(parsed, schema)
+
+
+def infer_json_schema(read: FileReader) -> StructType:
+    """The members in order of first appearance, typed by how all their values are written. It costs one pass."""
+    members = _members(read).select(*PLACE, F.inline("members"))
+    members = members.selectExpr("*", "monotonically_increasing_id() AS read_no", "schema_of_variant(value) AS kind")
+    width = F.expr(
+        """CASE WHEN kind IS NULL OR kind = 'VOID' OR kind = 'DOUBLE' AND string(value) = 'NaN' THEN NULL
+                WHEN kind = 'BIGINT' THEN 0
+                WHEN kind = 'DOUBLE' OR kind LIKE 'DECIMAL%' THEN 1
+                ELSE 2 END"""
+    )
+    columns = members.groupBy("key").agg(F.min(F.struct(*PLACE, "read_no")), F.max(width)).collect()
+    in_order = sorted(columns, key=lambda column: column[1])
+    return schema_of({name: "double" if width is None else _WIDENING[width] for name, _, width in in_order})
 
-def _line_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    lines = _texts(spark, paths, whole=False).where(F.col("value").rlike(r"\S"))
-    parsed = _parse(lines, F.lit("object"))
-    return parsed.select("file_path", "split_start", _members(F.map_entries("object")).alias("members"), "raw_text")
 
+def _members(read: FileReader) -> DataFrame:
+    """One row per record with its `members`, or per invalid document or line with its `raw_text`."""
+    lines = _parse(_texts(read, whole=False).where(F.col("value").rlike(r"\S")), F.lit("object"))
+    lines = lines.selectExpr(*PLACE, "IF(object IS NULL, value, NULL) AS raw_text", "map_entries(object) AS members")
 
-def _document_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Take every layout apart into labelled members, and put those with one label together as a record."""
     is_array = F.col("value").rlike(r"\A\s*\[")
-    parsed = _parse(_texts(spark, paths, whole=True), F.when(is_array, "array").otherwise("object"))
-
-    def by_record(record: Column, no: Column) -> Column:
-        return F.struct(no.cast("string").alias("label"), F.map_entries(record).alias("entries"))
-
-    def by_column(column: Column) -> Column:
-        def cell(label: Column, value: Column) -> Column:
-            entry = F.struct(column["key"].alias("key"), value.alias("value"))
-            return F.struct(label.cast("string").alias("label"), F.array(entry).alias("entries"))
-
-        listed = F.transform(column["value"].try_cast("array<variant>"), lambda value, no: cell(no, value))
-        labelled = F.transform(F.map_entries(column["value"].try_cast(_OBJECT)), lambda at: cell(at["key"], at["value"]))
-        return F.coalesce(listed, labelled)
-
-    # An object with a member that is no column has no parts, and is set aside like invalid text.
-    parts = F.coalesce(F.transform("array", by_record), F.flatten(F.transform(F.map_entries("object"), by_column)))
-    parsed = parsed.select("file_path", "split_start", "value", parts.alias("parts"))
-    raw_text = F.when(F.col("parts").isNull(), F.col("value")).alias("raw_text")
-    return (
-        parsed.select("file_path", "split_start", raw_text, "parts")
-        .select("file_path", "split_start", "raw_text", F.inline_outer("parts"))
-        .where(F.col("label").isNotNull() | F.col("raw_text").isNotNull())
-        .repartition("file_path")
-        .groupBy("file_path", "split_start", "label")
-        .agg(F.flatten(F.collect_list("entries")).alias("entries"), F.first("raw_text").alias("raw_text"))
-        .sortWithinPartitions("file_path", F.col("label").try_cast("bigint"), "label")
-        .select("file_path", "split_start", _members(F.col("entries")).alias("members"), "raw_text")
+    documents = _parse(_texts(read, whole=True), F.when(is_array, "array").otherwise("object"))
+    by_column = F.array_sort(F.map_entries(F.expr(_MEMBERS_BY_LABEL)), _compare_labels)["value"]
+    documents = (
+        documents.withColumn("records", F.coalesce(F.transform("array", F.map_entries), by_column))
+        .selectExpr(*PLACE, "IF(records IS NULL, value, NULL) AS raw_text", "records")
+        .selectExpr(*PLACE, "raw_text", "posexplode_outer(records) AS (no, members)")
+        .where("no IS NOT NULL OR raw_text IS NOT NULL")
     )
+    return lines.unionByName(documents.drop("no"))
 
 
-def _texts(spark: SparkSession, paths: Sequence[str], whole: bool) -> DataFrame:
-    texts = spark.read.text(list(paths), wholetext=whole, recursiveFileLookup=True).select(*file_place(), "value")
+def _texts(read: FileReader, whole: bool) -> DataFrame:
+    texts = read(format="text", schema="value string", wholetext=whole)
     return texts.where(F.col("file_path").rlike(_JSON_LINES) != whole)
 
 
 def _parse(texts: DataFrame, expected: Column) -> DataFrame:
-    """Add the text's `array` or `object`, whichever is `expected`, or else keep it as `raw_text`.
+    """Add the text's `array` or `object`, whichever is `expected`. Both are null if it is not that.
 
     The text is parsed as a member of an enclosing object, because on its own the parser would stop
     after the first complete value and overlook anything that follows.
@@ -95,41 +111,19 @@ def _parse(texts: DataFrame, expected: Column) -> DataFrame:
     enclosed = F.concat(F.lit('{"'), expected, F.lit('":'), "value", F.lit(',"complete":true}'))
     layout = f"array array<{_OBJECT}>, object {_OBJECT}, complete boolean, error string"
     json = F.from_json(enclosed, layout, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"})
-    parsed = texts.select("*", F.inline(F.array(json)))
-    valid = F.col("complete") & F.col("error").isNull() & (F.col("array").isNotNull() | F.col("object").isNotNull())
-    return parsed.select(
-        *texts.columns,
-        F.when(valid, F.col("array")).alias("array"),
-        F.when(valid, F.col("object")).alias("object"),
-        F.when(valid, None).otherwise(F.col("value")).alias("raw_text"),
-    )
-
-
-def _members(entries: Column) -> Column:
-    """Each member's `name`, its `text` and the narrowest `type` that holds it. Nulls and NaN have only a name."""
-
-    def describe(entry: Column) -> Column:
-        kind, text = F.schema_of_variant(entry["value"]), entry["value"].cast("string")
-        is_real = kind.startswith("DECIMAL") | (kind == "DOUBLE")
-        # 4.0 would come out as '4' and pass for an integer.
-        text = F.when(kind.startswith("DECIMAL") & ~text.contains("."), F.concat(text, F.lit(".0"))).otherwise(text)
-        type_name = F.when(kind == "BIGINT", "bigint").when(is_real, "double").otherwise("string")
-        is_value = text.isNotNull() & ~(is_real & (text == "NaN"))
-        return F.struct(
-            entry["key"].alias("name"), F.when(is_value, text).alias("text"), F.when(is_value, type_name).alias("type")
-        )
-
-    return F.transform(entries, describe)
+    if_valid = [f"IF(complete AND error IS NULL, {shape}, NULL) AS {shape}" for shape in ("array", "object")]
+    return texts.select("*", F.inline(F.array(json))).selectExpr(*PLACE, "value", *if_valid)
 
 
-def _text_of(name: str) -> Column:
-    """The text of the record's member of that name; of its last one, if it has several."""
-    return F.try_element_at(F.filter("members", lambda member: member["name"] == name), F.lit(-1))["text"]
+def _compare_labels(one: Column, other: Column) -> Column:
+    """Row labels sort as numbers, so that '10' follows '9'."""
+    left, right = (F.struct(row["key"].try_cast("bigint"), row["key"].alias("label")) for row in (one, other))
+    return F.when(left < right, -1).when(left > right, 1).otherwise(0)
 
 
-def _infer_schema(records: DataFrame) -> StructType:
-    members = records.select(ROW_NO, F.posexplode("members").alias("pos", "member"))
-    width = F.array_position(F.lit(_WIDENING), F.col("member.type"))
-    columns = members.groupBy("member.name").agg(F.min(F.struct(ROW_NO, "pos")).alias("first"), F.max(width).alias("width"))
-    in_order = sorted(columns.collect(), key=lambda column: column["first"])
-    return schema_of({column.name: _WIDENING[column.width - 1] if column.width else "double" for column in in_order})
+def _as_text(value: str) -> str:
+    """SQL for a value as text. A bare NaN is missing, and 4.0 mustn't come out as '4' and pass for an integer."""
+    return f"""CASE WHEN string({value}) = 'NaN' AND schema_of_variant({value}) = 'DOUBLE' THEN NULL
+                    WHEN string({value}) NOT LIKE '%.%' AND schema_of_variant({value}) LIKE 'DECIMAL%'
+                        THEN string({value}) || '.0'
+                    ELSE string({value}) END"""

@@ -13,17 +13,17 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from martwright.columns import cols
-from martwright.operators.joins import find_hot_keys
-from martwright.operators.matching import known_rows, new_rows
+from martwright.operators.joins import find_hot_keys, join_on_keys
 from martwright.operators.ordering import number_rows
 from martwright.operators.shaping import align, no_rows, stack_named
-from martwright.runtime import materialize
+from martwright.runtime import materialize_as_parquet
 from martwright.sources.filesystem import Location
 from martwright.sources.tables import Table
 
@@ -80,7 +80,7 @@ class ParquetTable(Table):
     def delete(self, keys: DataFrame) -> None:
         version = self._existing()
         if not self._is_replay(version):
-            self._commit(replace(version, paths=self._paths_without(version, materialize(keys.dropna().distinct()))))
+            self._commit(replace(version, paths=self._paths_without(version, keys.dropna())))
 
     @contextmanager
     def adding(self, rows: DataFrame, replacing: Sequence[str] = ()) -> Iterator[None]:
@@ -103,21 +103,35 @@ class ParquetTable(Table):
         rows = self._scan(version.schema, version.paths).hint("rebalance")
         self._commit(replace(version, paths=[self._write(rows)]))
 
+    def obsolete_folders(self) -> list[str]:
+        """The data folders that only older versions or failed writes use.
+
+        Nothing here deletes them. That is safe to do while no job reads or writes the table.
+        """
+        version, data = self._latest(), Location(self.spark, f"{self.path}/data")
+        used = {path.split("/")[0] for path in version.paths} if version else set()
+        return [f"{data.path}/{name}" for name in data.names("*") if name not in used]
+
     def _paths_without(self, version: _Version, keys: DataFrame) -> Sequence[str]:
         """The table's paths once the rows with these keys are gone. Only files that hold one are rewritten."""
-        stored = self._scan(version.schema, version.paths)
-        files = {"/".join(uri.split("/")[-2:]) for uri in stored.inputFiles()}
-        if not files:
-            return version.paths
+        if not version.paths:
+            return ()
+        keys, stored = materialize_as_parquet(keys.distinct()), self._scan(version.schema, version.paths)
+        matching = partial(join_on_keys, table=keys, keys=keys.columns, nulls_match=True)
+        hot = find_hot_keys(stored, keys.columns)
+
+        # What is collected is a part of the table's file listing.
         file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        # A key shuffles at most once per file, and what is collected is a part of the listing in `files`.
-        holders = known_rows(stored.select(*cols(keys.columns), file).distinct(), keys, keys.columns)
+        holders = matching(stored.select(*cols(keys.columns), file, "_metadata.row_index"), how="left_semi", hot=hot)
         touched = sorted(found["_file"] for found in holders.select("_file").distinct().collect())
         if not touched:
             return version.paths
-        affected = self._scan(version.schema, touched)
-        remaining = new_rows(affected, keys, keys.columns, hot=find_hot_keys(affected, keys.columns))
-        return [*sorted(files.difference(touched)), self._write(remaining)]
+        rewritten = self._write(matching(self._scan(version.schema, touched), how="left_anti", hot=hot))
+
+        # A folder that loses a file is from now on listed by its other files.
+        broken_up = sorted({path.split("/")[0] for path in touched}.intersection(version.paths))
+        files = {"/".join(uri.split("/")[-2:]) for uri in self._scan(version.schema, broken_up).inputFiles()}
+        return [*sorted(files.union(version.paths).difference(broken_up, touched)), rewritten]
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex

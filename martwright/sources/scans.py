@@ -1,109 +1,170 @@
-"""What reading CSV and JSON files has in common: source order, typing and the fate of bad records."""
+"""What reading CSV and JSON files has in common: the fate of bad records, source order and typing.
 
-from collections.abc import Mapping, Sequence
+Each format first turns files into *records*, row by row, so that step works on streams too. Records
+have the same columns whatever their source, which lets one job read all sources of a delivery:
+
+    file_path, split_start   which part of which file the record is from
+    is_header                whether it reads like the header; null in a format that has none
+    fields                   its values as text, in schema order; null for text that holds no record
+    fault, column_name       the first thing that is wrong with it, and in which column
+    rejected                 whether it can't be typed
+    raw_text                 what a faulty record looked like
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from martwright.columns import ROW_NO, quoted
 from martwright.functions.numbers import parse_as
 from martwright.operators.ordering import POSITION_BITS, number_rows
+from martwright.runtime import materialize_as_parquet
 
 TOO_MANY_FIELDS = "too_many_fields"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
 INVALID_JSON = "invalid_json"
 
-# The types that inference can choose.
+# The types that inference can choose, from narrow to wide.
 INFERABLE_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
 
+# Takes the `format`, `schema` and options of a Spark reader, and gives the rows of some files led by `PLACE`.
+FileReader = Callable[..., DataFrame]
+PLACE = ["file_path", "split_start"]
+
+# At about 200 bytes per split this is 200 MB, and covers 128 TB of files in splits of the default size.
+_MOST_BROADCAST_SPLITS = 1_000_000
+_FEWEST_ROWS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Scan:
-    """The records of a set of files, and the schema by which to type them.
-
-    Attributes:
-        records: One row per record: `file_path`, `record_no` within the file, `row_no` across the
-            files, `fields` as text, and the `layout_fault` and `raw_text` of a malformed record.
-            Text that holds no readable record has a row without numbers or fields.
-        schema: The data columns.
-    """
+    """One source's records with their `record_no` and `row_no`, and the schema by which to type them."""
 
     records: DataFrame
     schema: StructType
+    size: int
 
-    @cached_property
-    def judged(self) -> DataFrame:
-        """Every record with its typed `values`, its first `fault`, and whether that makes it `rejected`.
+    def accepted(self, *lineage: str | Column) -> DataFrame:
+        """The typed rows, led by `row_no` or by other expressions over a record's place.
 
-        A short record is padded with nulls, so it is faulty but not for that reason rejected.
+        Small exports are merged on the way, so that they don't become as many small files when stored.
         """
-        values, failures = F.col("fields"), []
-        for field in self.schema:
-            if field.dataType != StringType():
-                text = F.expr(f"fields.{quoted(field.name)}")
-                value = parse_as(text, field.dataType)
-                values = values.withField(quoted(field.name), value)
-                failures.append(F.when(F.isnotnull(text) & F.isnull(value), field.name))
-        unreadable, layout = F.coalesce(*failures, F.lit(None).cast("string")), F.col("layout_fault")
-        return self.records.withColumns(
-            {
-                "values": values,
-                "fault": F.coalesce(layout, F.when(unreadable.isNotNull(), BAD_NUMBER)),
-                "column_name": F.when(layout.isNull(), unreadable),
-                "rejected": unreadable.isNotNull() | F.coalesce(layout != TOO_FEW_FIELDS, F.lit(False)),
-                "raw_text": F.coalesce("raw_text", F.to_json("fields")),
-            }
-        )
+        values = [
+            F.expr(f"try_cast(fields[{no}] AS {field.dataType.simpleString()}) AS {quoted(field.name)}")
+            for no, field in enumerate(self.schema)
+        ]
+        rows = self.records.where("NOT rejected").select(*(lineage or [ROW_NO]), *values)
+        return rows.coalesce(self.size // _FEWEST_ROWS_PER_TASK + 1)
 
-    def accepted(self, *lineage: str | Column) -> DataFrame:
-        """The typed rows, led by `row_no` or by other expressions over a record's place."""
-        return self.judged.where("NOT rejected").select(*(lineage or [ROW_NO]), "values.*")
+    def faulty(self) -> DataFrame:
+        """The records with a fault."""
+        return _faulty(self.records)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The records of several sources, parsed once. Index it by a source's name to get its `Scan`.
+
+    `sizes` counts the records and headers of each source that has any.
+    """
+
+    records: DataFrame
+    schemas: Mapping[str, StructType]
+    sizes: Mapping[str, int]
+
+    def __getitem__(self, name: str) -> Scan:
+        return Scan(self.records.where(F.col("source_name") == name), self.schemas[name], self.sizes.get(name, 0))
 
     def faulty(self) -> DataFrame:
-        """The records with a fault, in the same shape for every source."""
-        shown = ["file_path", "record_no", "fault", "column_name", "rejected", "raw_text"]
-        return self.judged.where("fault IS NOT NULL").select(shown)
+        """The records of all sources that have a fault."""
+        return _faulty(self.records)
+
+    def rejected(self) -> DataFrame:
+        """For a quarantine: the records that can't be typed and the text that can't be read."""
+        return self.faulty().where("rejected").drop("rejected").hint("rebalance")
+
 
+def files_at(spark: SparkSession, paths: Sequence[str]) -> FileReader:
+    """The files at and below these paths."""
+    return lambda **options: _placed(spark.read.load(list(paths), recursiveFileLookup=True, **options))
 
-def file_place() -> list[Column]:
-    """For a `select` right on a file reader: which part of which file a row is from."""
-    return [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("split_start")]
 
+def files_landing_at(spark: SparkSession, pattern: str, **pace: object) -> FileReader:
+    """A stream of the files that appear at and below the paths that match a glob pattern."""
+    return lambda **options: _placed(spark.readStream.load(pattern, recursiveFileLookup=True, **pace, **options))
 
-def number_records(records: DataFrame, header: Sequence[str] = ()) -> DataFrame:
-    """Replace `file_place` by `record_no` and a `row_no` that rises with the file's path and the record.
 
-    `records` must be materialized and still in the order of reading. They are not sorted or grouped
-    by file: only one summary row per file split is, and its offsets are joined back.
+def judge(parsed: DataFrame, schema: StructType) -> DataFrame:
+    """Finish a format's records, which so far know only their `layout_fault`, by checking their values.
 
-    If the files have a `header`, their first records are dropped. One that isn't marked `is_header`
-    stops the job.
+    A short record is padded with nulls, so it is faulty but not for that reason rejected.
     """
-    split = ["file_path", "split_start"]
-    records = records.withColumn("read_no", F.monotonically_increasing_id())
-    summary = [F.min("read_no").alias("first_read_no"), F.count("*").alias("size")]
-    if header:
-        summary.append(F.min_by("is_header", "read_no").alias("is_header"))
-    earlier = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("size")
-    splits = records.groupBy(split).agg(*summary).withColumn("earlier", earlier)
-    if header:
-        refusal = F.raise_error(F.concat(F.lit(f"Expected the columns {header} in the header of "), "file_path"))
-        splits = splits.where(F.when(F.expr("earlier > 0 OR is_header"), True).otherwise(refusal))
-    splits = number_rows(splits.select(*split, "first_read_no", "earlier"), "split_no", split).rows
+    failures = []
+    for no, field in enumerate(schema):
+        if field.dataType != StringType():
+            text = F.expr(f"fields[{no}]")
+            failures.append(F.when(F.isnotnull(text) & F.isnull(parse_as(text, field.dataType)), field.name))
+    return parsed.withColumn("unreadable", F.coalesce(*failures, F.lit(None).cast("string"))).selectExpr(
+        *PLACE,
+        "is_header",
+        "fields",
+        f"coalesce(layout_fault, IF(unreadable IS NULL, NULL, '{BAD_NUMBER}')) AS fault",
+        "IF(layout_fault IS NULL, unreadable, NULL) AS column_name",
+        f"unreadable IS NOT NULL OR coalesce(layout_fault != '{TOO_FEW_FIELDS}', false) AS rejected",
+        "coalesce(raw_text, IF(unreadable IS NULL, NULL, to_json(fields))) AS raw_text",
+    )
+
+
+def receive(records: DataFrame, schemas: Mapping[str, StructType]) -> Delivery:
+    """Store records that have a `source_name` and are still in the order of reading, and number them.
+
+    `record_no` counts within a file, and `row_no` rises with the file's path and the record. Records
+    are never sorted or grouped by file for that: only one summary row per file split is, and its
+    offsets are joined back. Headers are dropped, and a file that should have one but doesn't stops the job.
+    """
+    read_no = F.when(F.isnotnull("fields"), F.monotonically_increasing_id())
+    records = materialize_as_parquet(records.withColumn("read_no", read_no), "source_name")
+
+    splits, split_count = number_rows(_splits(records), "split_no", PLACE)
+    sizes = dict(splits.groupBy("source_name").sum("size").collect())
+    offsets = splits.select(*PLACE, "split_no", "first_read_no", "earlier")
+    if split_count <= _MOST_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
 
-    position = F.expr("read_no - first_read_no")
-    numbers = {
-        "record_no": F.col("earlier") + position + (0 if header else 1),
-        ROW_NO: F.shiftleft("split_no", POSITION_BITS) + position,
-    }
-    numbered = records.join(splits, split).withColumns(numbers).where("record_no > 0")
-    return numbered.drop("split_start", "read_no", "first_read_no", "earlier", "split_no")
+    numbered = records.join(offsets, PLACE).selectExpr(
+        "* EXCEPT (split_start, is_header, read_no, split_no, first_read_no, earlier)",
+        "earlier + (read_no - first_read_no) + IF(is_header IS NULL, 1, 0) AS record_no",
+        f"shiftleft(split_no, {POSITION_BITS}) + (read_no - first_read_no) AS {ROW_NO}",
+    )
+    return Delivery(numbered.where("record_no IS DISTINCT FROM 0"), schemas, sizes)
 
 
 def schema_of(types: Mapping[str, str]) -> StructType:
     """A schema from column names and the names of their inferred types."""
     return StructType([StructField(name, INFERABLE_TYPES[type_name]) for name, type_name in types.items()])
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "*")
+
+
+def _splits(records: DataFrame) -> DataFrame:
+    """Per file split: its `size`, its `first_read_no`, and how many records of its file come `earlier`."""
+    splits = records.groupBy("source_name", *PLACE).agg(
+        F.count("read_no").alias("size"),
+        F.min("read_no").alias("first_read_no"),
+        F.min_by("is_header", "read_no").alias("has_header"),
+    )
+    earlier = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("size")
+    return splits.withColumn("earlier", earlier).where(
+        "IF(earlier = 0 AND NOT has_header, raise_error('Unexpected columns in the header of ' || file_path), true)"
+    )
+
+
+def _faulty(records: DataFrame) -> DataFrame:
+    shown = ["source_name", "file_path", "record_no", "fault", "column_name", "rejected", "raw_text"]
+    return records.where("fault IS NOT NULL").select(shown)

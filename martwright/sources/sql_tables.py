@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from martwright.columns import ROW_NO, col, cols
+from martwright.columns import ROW_NO, cols
 from martwright.operators.shaping import align, no_rows
 from martwright.runtime import materialize
 from martwright.sources.databases import Connection
@@ -141,7 +141,8 @@ class SqlTable(Table):
             given = [name for name, null in zip(keys.columns, is_null) if not null]
             conditions = [f"{_quote(name)} IS NULL" for name in keys.columns if name not in given]
             if given:
-                conditions.append(self._is_among(keys.where(nulls == F.lit(is_null)).select(cols(given)), width, cleanup))
+                alike = keys.where(nulls == F.lit(is_null)).select(cols(given))
+                conditions.append(self._is_among(alike, width, cleanup))
             statements.append(f"DELETE FROM {self._sql_name} WHERE {' AND '.join(conditions)}")
         return statements
 

@@ -41,11 +41,13 @@ def match_within_days(
         hot_values, ways = (hot or {}).get((key,)), salt_ways(left)
         if hot_values:
             salts.append(f"_{crowded}_salt")
-            sides[crowded] = sides[crowded].withColumn(salts[-1], one_salt(sides[crowded], [col(key)], hot_values, ways))
+            salt = one_salt(sides[crowded], [col(key)], hot_values, ways)
+            sides[crowded] = sides[crowded].withColumn(salts[-1], salt)
             sides[other] = sides[other].withColumn(salts[-1], every_salt([col(key)], hot_values, ways))
 
     def timed(side: str, names: Sequence[str]) -> DataFrame:
-        rows = sides[side].select(col(key), *salts, F.struct(*cols(names)).alias(side), _event_time().alias(f"{side}_time"))
+        whole_row = F.struct(*cols(names)).alias(side)
+        rows = sides[side].select(col(key), *salts, whole_row, _event_time().alias(f"{side}_time"))
         return rows.withWatermark(f"{side}_time", "1 day")
 
     # In hours, because days would stretch and shrink with the session zone's daylight saving.

@@ -1,72 +1,67 @@
 """Staging and loading export files as they land.
 
-Spark's file source tracks which files are new. Their contents are then read by the batch scans, with
-each source's declared schema, so both kinds of job treat every record alike.
+The `inbox` is laid out like a landing folder, or is a glob pattern for many of them. Each source is a
+file stream with its declared schema, read by the same code as in the batch jobs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from martwright.columns import ROW_NO, RUN_NO
+from martwright.columns import EXPORT_DATE, ROW_NO
 from martwright.model import Model, TableSpec
+from martwright.operators.shaping import stack_named
 from martwright.plans.conform import declared_times
 from martwright.plans.load import Warehouse
-from martwright.plans.stage import entry_names, rejected_records, scan_files
+from martwright.plans.stage import entry_names, file_records
 from martwright.runtime import concurrently
 from martwright.sources.parquet_tables import Folder, ParquetTable
-from martwright.sources.scans import Scan
+from martwright.sources.scans import Delivery, files_landing_at, receive
 
 
 def stage_files(
     model: Model, inbox: str, staging: Folder, quarantine: ParquetTable, files_per_batch: int = 10_000
 ) -> DataStreamWriter:
     """Append each landed file's records, once, to its source's staging table or to the quarantine."""
+    tables = {spec.name: staging.table(spec.staging_name) for spec in model}
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        scans = _scan_batch(model, inbox, batch)
-        writes = {
-            staging.table(spec.staging_name): scan.accepted("file_path", "record_no").hint("rebalance")
-            for spec, scan in scans.items()
-        }
-        if scans:
-            writes[quarantine] = rejected_records(scans)
+        delivery = _delivery(model, batch)
+        writes = {tables[name]: delivery[name].accepted("file_path", "record_no") for name in delivery.sizes}
+        writes[quarantine] = delivery.rejected()
         concurrently(lambda table: table.in_batch(batch_id).append(writes[table]), writes)
 
-    return _new_files(staging.spark, inbox, maxFilesPerTrigger=files_per_batch).writeStream.foreachBatch(stage)
+    return _records(staging.spark, model, inbox, maxFilesPerTrigger=files_per_batch).writeStream.foreachBatch(stage)
 
 
 def load_files(warehouse: Warehouse, inbox: str, export_date: Column) -> DataStreamWriter:
-    """Conform each day's files and append what the warehouse lacks. A day's files must land together.
+    """Conform each day's files and append what the warehouse lacks. Run it whenever whole days have landed.
 
-    `export_date` tells a file's day from its `file_path`. Each day counts as a run numbered like
-    20240307, however many days a batch holds. Loading is by key, so a replayed batch adds nothing.
+    `export_date` tells a file's day from its `file_path`. Each day counts as a run of its own, however
+    many days a batch holds. Loading is by key, so a replayed batch adds nothing.
     """
-    run_no = (F.year(export_date) * 10_000 + F.month(export_date) * 100 + F.dayofmonth(export_date)).alias(RUN_NO)
     warehouse.create(declared_times(warehouse.model))
 
     def load(batch: DataFrame, _: int) -> None:
-        scans = _scan_batch(warehouse.model, inbox, batch)
-        if scans:
-            warehouse.catch_up({spec.name: scan.accepted(ROW_NO, run_no) for spec, scan in scans.items()})
-
-    return _new_files(warehouse.zone.spark, inbox).writeStream.foreachBatch(load)
-
-
-def _new_files(spark: SparkSession, inbox: str, **options: object) -> DataFrame:
-    """A stream of paths only; the files are not opened."""
-    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, **options)
-    return reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(inbox).select("path")
-
-
-def _scan_batch(model: Model, inbox: str, batch: DataFrame) -> dict[TableSpec, Scan]:
-    """Scans of a batch's files by source. Collecting the paths only repeats the file source's own listing."""
-    sources = {name: spec for spec in model if spec.file_format for name in entry_names(spec)}
-    paths: dict[TableSpec, list[str]] = {}
-    for (path,) in batch.collect():
-        spec = next((sources[part] for part in reversed(path.split("/")) if part in sources), None)
-        if spec is None:
-            raise ValueError(f"{path} landed in {inbox}, but belongs to none of {sorted(sources)}")
-        paths.setdefault(spec, []).append(path)
-    spark = batch.sparkSession
-    return concurrently(lambda spec: scan_files(spark, spec, paths[spec]), paths)
+        delivery = _delivery(warehouse.model, batch)
+        staged = {name: delivery[name].accepted(ROW_NO, export_date.alias(EXPORT_DATE)) for name in delivery.sizes}
+        warehouse.catch_up(staged, delta=True)
+
+    return _records(warehouse.zone.spark, warehouse.model, inbox).writeStream.foreachBatch(load)
+
+
+def _file_sources(model: Model) -> list[TableSpec]:
+    return [spec for spec in model if spec.file_format]
+
+
+def _records(spark: SparkSession, model: Model, inbox: str, **pace: object) -> DataFrame:
+    """One stream of the records of all sources."""
+
+    def of_source(spec: TableSpec) -> DataFrame:
+        any_name = "{" + ",".join(entry_names(spec)) + "}"
+        return file_records(files_landing_at(spark, f"{inbox}/{any_name}", **pace), spec, spec.schema)
+
+    return stack_named({spec.name: of_source(spec) for spec in _file_sources(model)})
+
+
+def _delivery(model: Model, batch: DataFrame) -> Delivery:
+    return receive(batch, {spec.name: spec.schema for spec in _file_sources(model)})

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.columns import ROW_NO, col, cols
-from martwright.operators.dedup import keep_first, keep_last
-from martwright.operators.joins import join_on_keys
+from martwright.operators.dedup import keep_last
 from martwright.operators.keys import remap_keys
-from martwright.operators.matching import known_rows, new_rows
+from martwright.operators.matching import first_new_rows, known_rows
 from martwright.plans.key_maps import KeyStore
 from martwright.sources.parquet_tables import ParquetTable
 
@@ -21,7 +20,7 @@ def first_unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str])
     A batch is usually tiny beside its table. Narrowing the table to the batch's keys first lets Spark
     broadcast those and merely scan the table, whereas a direct anti join would shuffle all its keys.
     """
-    return new_rows(keep_first(batch, keys), known_rows(stored, batch, keys), keys)
+    return first_new_rows(batch, known_rows(stored, batch, keys), keys)
 
 
 def load_new_rows(stream: DataFrame, target: ParquetTable, keys: Sequence[str]) -> DataStreamWriter:
@@ -40,7 +39,7 @@ def upsert_latest(stream: DataFrame, target: ParquetTable, keys: Sequence[str])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stored = known_rows(target.read(), batch, keys).select(*cols(keys), F.col(ROW_NO).alias("_stored"))
-        compared = join_on_keys(keep_last(batch, keys), stored, keys, nulls_match=True)
+        compared = keep_last(batch, keys, lookup=stored)
         newer = compared.where(F.col("_stored").isNull() | (F.col(ROW_NO) > F.col("_stored")))
         target.in_batch(batch_id).upsert(newer.drop("_stored"), keys)
 
@@ -54,7 +53,8 @@ def assign_keys(
     target.create(stream.withColumn(key_column, F.lit(0).cast("bigint")).schema)
 
     def assign(batch: DataFrame, batch_id: int) -> None:
-        key_map = keys.extend(id_column, batch, few=True)
-        target.in_batch(batch_id).append(remap_keys(batch.withColumn(key_column, col(id_column)), {key_column: key_map}))
+        key_map = keys.extend(id_column, batch, only_for=[batch])
+        keyed = remap_keys(batch.withColumn(key_column, col(id_column)), {key_column: key_map})
+        target.in_batch(batch_id).append(keyed)
 
     return stream.writeStream.foreachBatch(assign)

@@ -57,7 +57,8 @@ class OrphanGate:
         children = batch.where(F.col("arrived_on").isNull()).drop("arrived_on")
 
         earliest = parents.groupBy(cols(key)).agg(F.min("arrived_on").alias("arrived_on"))
-        self._arrivals.in_batch(batch_id).append(new_rows(earliest, known_rows(self._arrivals.read(), parents, key), key))
+        seen_before = known_rows(self._arrivals.read(), parents, key)
+        self._arrivals.in_batch(batch_id).append(new_rows(earliest, seen_before, key))
 
         waiting = children.unionByName(self._held.read().select(cols(children.columns)))
         arrivals = known_rows(self._arrivals.read(), waiting, key)

@@ -51,11 +51,11 @@ class Replay:
             drain(job(**{name: stream(name) for name in tables}), (self._root / "progress").path)
 
     def files(self, archive: DataFrame, order: Column, job: Callable[[str], DataStreamWriter]) -> None:
-        """Land an archive's files by ascending `order`, a number. `job` takes the folder in which they land."""
+        """Land an archive's files by ascending `order`, a number. `job` takes a glob of where they land."""
         delivery = self._delivery_no(archive.select(order.alias("order")), order)
         unpack(archive.withColumn(_DELIVERY, delivery), self._waiting("files").path, _DELIVERY)
         for _ in self._arrivals(["files"]):
-            drain(job(self._inbox("files").path), (self._root / "progress").path)
+            drain(job(self._inbox("files").path + "/*"), (self._root / "progress").path)
 
     def _delivery_no(self, orders: DataFrame, order: Column) -> Column:
         """Cut the order into deliveries of about equal size. Rows that tie stay together."""

@@ -19,7 +19,9 @@ from martwright.queries.inputs import GO_LIVE
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
 _DAYS = [-400, -40, -9, -8, -7, -1, 0, 1, 6, 7, 8, 45]
-_BAD_TIMES = ["2/30/2024 1:00", "2024-03-07 09:05", "3/7/24 9:05", " 3/7/2024 9:05", "3/7/2024 24:00", "1/1/0000 0:00", ""]
+_BAD_TIMES = [
+    "2/30/2024 1:00", "2024-03-07 09:05", "3/7/24 9:05", " 3/7/2024 9:05", "3/7/2024 24:00", "1/1/0000 0:00", "",
+]
 _RARE_TIMES = ["10/15/2017 0:30", "2/29/2024 23:59", "1/1/0001 0:0", "10/10/1582 12:00", "12/31/9999 23:59"]
 _WORDS = [
     "são  paulo", " SÃO PAULO\t", "sao paulo", "sao pablo", "d'oeste", "credit_card", "CREDIT_CARD ", "n/a",
@@ -75,7 +77,8 @@ def _value(name: str, data_type: str, chance: random.Random):
     if name.endswith("_at") or name == "reply_note":
         if is_odd or name == "approved_at" and roll < 0.7:
             return chance.choice(_BAD_TIMES)
-        usual = f"{chance.randint(6, 9)}/{chance.randint(1, 28):02d}/2024 {chance.randrange(24)}:{chance.randrange(60):02d}"
+        day = f"{chance.randint(6, 9)}/{chance.randint(1, 28):02d}/2024"
+        usual = f"{day} {chance.randrange(24)}:{chance.randrange(60):02d}"
         return chance.choice(_RARE_TIMES) if roll > 0.95 else usual
     return chance.choice(_STATUSES if name == "order_status" else _WORDS[5:7] if name == "payment_type" else _WORDS)
 
@@ -94,7 +97,8 @@ def _csv(spec: TableSpec, records: list[dict], chance: random.Random) -> tuple[s
         elif roll < 0.08:
             fields += chance.choice([[""], ["", ""], ['"a,b"']])
         elif roll < 0.12:
-            fields[chance.randrange(len(fields))] = chance.choice(['"12,50"', "4.5", "+7", "007", "9" * 20, " 1", "1e2"])
+            odd_number = chance.choice(['"12,50"', "4.5", "+7", "007", "9" * 20, " 1", "1e2"])
+            fields[chance.randrange(len(fields))] = odd_number
         lines += [",".join(fields)] + [""] * (roll > 0.95)
     text = "".join(line + chance.choice(["\n", "\r\n"]) for line in lines)
     return ".csv", text.rstrip("\r\n") if chance.random() < 0.5 else text

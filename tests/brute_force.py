@@ -5,6 +5,7 @@ import io
 import json
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
@@ -64,8 +65,7 @@ def records(data_dir: str, spec: TableSpec) -> Iterator[Record]:
             continue
         if spec.file_format == "json":
             for no, values in enumerate(_json_records(file), 1):
-                present = {name: value for name, value in values.items() if value == value}
-                yield Record(file, no, {name: present.get(name) for name in spec.schema.names})
+                yield Record(file, no, {name: _present(values.get(name)) for name in spec.schema.names})
         else:
             header, *lines = filter(None, csv.reader(io.StringIO(file["file_text"], newline="")))
             for no, fields in enumerate(lines, 1):
@@ -104,16 +104,23 @@ def unreadable_columns(record: Record, types: dict[str, str]) -> list[str]:
     return [name for name, data_type in types.items() if not fits(record.values[name], data_type)]
 
 
+def raw(data_dir: str, spec: TableSpec) -> list[Record]:
+    """A raw table's rows as records, with NaN read as null."""
+    rows = read_table(data_dir, f"raw_{spec.name}")
+    return [Record(row, 0, {name: _present(row[name]) for name in spec.schema.names}) for row in rows]
+
+
 def staged(data_dir: str, spec: TableSpec, types: dict[str, str] | None = None) -> list[Record]:
     """The accepted records with typed values, in source order."""
     if spec is SELLERS:
-        rows = read_table(data_dir, "raw_sellers")
-        return [Record(row, 0, {name: row[name] for name in spec.schema.names}) for row in rows]
+        return raw(data_dir, spec)
     types = types or declared_types(spec)
     convert = {"string": str, "bigint": int, "double": float}
     return [
         record._replace(
-            values={name: None if value is None else convert[types[name]](value) for name, value in record.values.items()}
+            values={
+                name: None if value is None else convert[types[name]](value) for name, value in record.values.items()
+            }
         )
         for record in records(data_dir, spec)
         if record.surplus <= 0 and not unreadable_columns(record, types)
@@ -142,7 +149,7 @@ class Warehouse:
                 types[name], convert = "bigint", self._key_maps[name].get
             elif types[name] != "string":
                 continue
-            elif 2 * sum(bool(parse_time(row[name])) for row in rows) >= len(rows) > 0 if vote else name.endswith("_at"):
+            elif _wins_vote([row[name] for row in rows]) if vote else name.endswith("_at"):
                 types[name], convert = "timestamp_ntz", parse_time
             else:
                 convert = clean_text
@@ -154,6 +161,15 @@ class Warehouse:
         self.tables[spec.name] += [row for row in rows if _key(row, spec.load_key) not in loaded]
         self.types[spec.name] = {name: kind for name, kind in types.items() if name not in spec.withheld}
 
+    def load_day_by_day(self, deliveries: dict[TableSpec, list[Record]]) -> None:
+        days = defaultdict(lambda: defaultdict(list))
+        for spec, delivery in deliveries.items():
+            for record in delivery:
+                days[record.file["export_date"]][spec].append(record)
+        for day in sorted(days):
+            for spec, delivery in days[day].items():
+                self.load(spec, delivery, vote=False)
+
     def totals(self) -> list[tuple[str, int, int]]:
         """Each table's name, number of rows and sum of surrogate keys."""
         return [
@@ -166,6 +182,14 @@ def value_sum(values: list) -> float:
     return math.fsum(len(value) if isinstance(value, str) else value for value in values if value is not None)
 
 
+def _present(value):
+    return None if isinstance(value, float) and math.isnan(value) else value
+
+
+def _wins_vote(texts: list[str | None]) -> bool:
+    return 2 * sum(parse_time(text) is not None for text in texts) >= len(texts) > 0
+
+
 def _key(row: dict, names) -> tuple:
     return tuple(row[name] for name in names)
 

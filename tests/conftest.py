@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from martwright.runtime import RECOMMENDED_SETTINGS
 from martwright.sources.parquet_tables import Folder
 from tests import awkward_data
 
@@ -14,6 +15,7 @@ def spark() -> Iterator[SparkSession]:
     """Its time zone has daylight saving and is not UTC, to catch anything that depends on the zone."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.driver.memory", "6g")

@@ -32,7 +32,8 @@ def in_order(scan) -> list[tuple]:
 
 
 def test_csv_rules(spark, tmp_path, schema):
-    text = '\ufeffid,size,note\r\na,01,"x\r\ny, ""z"""\r\n\r\n\n  \nb\\,NA, \r\n#c,"null",\r\nd,2\r\ne,3,,\nf,4.5,x\ng,3x\nh,4,"NA"'
+    text = '\ufeffid,size,note\r\na,01,"x\r\ny, ""z"""\r\n\r\n\n  \nb\\,NA, \r\n#c,"null",\r\n'
+    text += 'd,2\r\ne,3,,\nf,4.5,x\ng,3x\nh,4,"NA"'
     scan = scan_csv(spark, write_files(tmp_path, {"a.csv": text}), schema)
     expected = [(1, "a", 1, 'x\r\ny, "z"'), (2, "  ", None, None), (3, "b\\", None, " "), (4, "#c", None, None)]
     assert_rows(scan.accepted("record_no"), [*expected, (5, "d", 2, None), (9, "h", 4, None)])
@@ -65,12 +66,14 @@ def test_random_csv_agrees_with_python(spark, tmp_path):
         quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]), quoting=quoting).writerow(record)
 
-    scan = scan_csv(spark, write_files(tmp_path, {"a.csv": text.getvalue()}), StructType.fromDDL("a string, b string, c string"))
+    paths = write_files(tmp_path, {"a.csv": text.getvalue()})
+    scan = scan_csv(spark, paths, StructType.fromDDL("a string, b string, c string"))
     faults = {1: "too_few_fields", 2: "too_few_fields", 3: None, 4: "too_many_fields", 5: "too_many_fields"}
     expected = [
-        (no, faults[len(record)], *[field or None for field in [*record, "", ""][:3]]) for no, record in enumerate(records, 1)
+        (no, faults[len(record)], *[field or None for field in [*record, "", ""][:3]])
+        for no, record in enumerate(records, 1)
     ]
-    assert_rows(scan.judged.select("record_no", "fault", "values.*"), expected)
+    assert_rows(scan.records.selectExpr("record_no", "fault", "fields[0]", "fields[1]", "fields[2]"), expected)
 
 
 def test_source_order_survives_splitting_and_compression(spark, tmp_path, schema, small_splits):
@@ -117,10 +120,13 @@ def test_all_json_layouts_give_the_same_records(spark, tmp_path, schema, small_s
 
 
 def test_invalid_json_holds_no_records(spark, tmp_path, schema):
-    invalid = ['[{"id": "a"}, {"id": "b"', '[{"id": "a"}] x', "[{'id': 'a'}]", '{"id": ["a"], "size": [1', '{"id": ["a"],}']
+    invalid = ['[{"id": "a"}, {"id": "b"', '[{"id": "a"}] x', "[{'id': 'a'}]"]
+    invalid += ['{"id": ["a"], "size": [1', '{"id": ["a"],}']
     files = {f"{no}.json": text for no, text in enumerate(invalid)}
     files |= {"empty.json": "[]", "bare.json": "{}", "hollow.json": '{"id": [], "size": {}}'}
-    files["lines.jsonl"] = '{"id": "a"}\n{"id": "cut\n\n{"id": "b"}{"id": "c"}\n{"size": 4.0}\n{}\n{"id": "d", "size": NaN}\n'
+    files["lines.jsonl"] = (
+        '{"id": "a"}\n{"id": "cut\n\n{"id": "b"}{"id": "c"}\n{"size": 4.0}\n{}\n{"id": "d", "size": NaN}\n'
+    )
     scan = scan_json(spark, write_files(tmp_path, files), schema)
     assert_rows(scan.accepted("record_no"), [(1, "a", None, None), (3, None, None, None), (4, "d", None, None)])
     assert_rows(scan.faulty().groupBy("fault").count(), [("invalid_json", 7), ("bad_number", 1)])
@@ -137,5 +143,6 @@ def test_json_types_come_from_how_values_are_written(spark, tmp_path):
         "2.json": '{"whole": [null], "real": [2], "mixed": [true], "late": [1e2]}',
     }
     scan = scan_json(spark, write_files(tmp_path, files))
-    assert scan.schema == StructType.fromDDL("whole long, real double, quoted string, nothing double, mixed string, late double")
+    expected = "whole long, real double, quoted string, nothing double, mixed string, late double"
+    assert scan.schema == StructType.fromDDL(expected)
     assert in_order(scan) == [(1, 150.0, "12", None, "1", None), (None, 2.0, None, None, "true", 100.0)]

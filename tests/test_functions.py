@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 from martwright.functions.geo import great_circle_km
 from martwright.functions.numbers import cents, parse_as
 from martwright.functions.text import clean_text, lowercase, squeeze_whitespace, title_case
-from martwright.functions.times import is_time, parse_time
+from martwright.functions.times import is_time, parse_time, parse_time_leniently
 from tests import brute_force
 
 
@@ -69,10 +69,12 @@ def test_times_follow_the_calendar(spark):
     years = ["0000", "0001", "0004", "0400", "1582", "1900", "2000", "2023", "2024", "2100", "9999"]
     texts = [f"{month}/{day}/{year} 0:00" for month, day, year in product(range(14), range(33), years)]
     texts += [f"2/29/{year:04d} 1:1" for year in range(10_000)]
-    texts += [f"03/07/2024 {hour:{width}}:{minute:{width}}" for hour, minute, width in product(range(26), range(62), ["", "02"])]
+    clocks = product(range(26), range(62), ["", "02"])
+    texts += [f"03/07/2024 {hour:{width}}:{minute:{width}}" for hour, minute, width in clocks]
     expected = [brute_force.parse_time(text) for text in texts]
     assert evaluate(spark, is_time, texts) == [time is not None for time in expected]
-    assert evaluate(spark, lambda text: parse_time(text).cast("string"), texts) == [time and str(time) for time in expected]
+    shown = evaluate(spark, lambda text: parse_time(text).cast("string"), texts)
+    assert shown == [time and str(time) for time in expected]
 
 
 def test_other_notations_are_not_times(spark):
@@ -81,6 +83,13 @@ def test_other_notations_are_not_times(spark):
     assert evaluate(spark, parse_time, texts) == [None] * len(texts)
 
 
+def test_lenient_parsing_takes_other_notations_but_guesses_nothing(spark):
+    readable = ["3/7/2024 9:05", " 3/7/2024  9:05\n", "3/7/2024 9:05:33", "2024-03-07T09:05:00", "3/7/24 9:05"]
+    unreadable = ["3/7/2024", "2024-02-30 09:05", "13/7/2024 9:05", "3/7/2024 9:05:60", "", None]
+    expected = [datetime(2024, 3, 7, 9, 5)] * len(readable) + [None] * len(unreadable)
+    assert evaluate(spark, parse_time_leniently, readable + unreadable) == expected
+
+
 def test_an_hour_skipped_by_daylight_saving_is_kept(spark):
     assert evaluate(spark, parse_time, ["10/15/2017 0:30"]) == [datetime(2017, 10, 15, 0, 30)]
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.operators import dedup, keys, matching, ordering, shaping, sketches
-from martwright.operators.cleaning import clean_table
+from martwright.operators.cleaning import clean_table, voted_times
 from martwright.operators.components import with_component
 from martwright.operators.history import changed_versions
 from martwright.operators.missing import drop_incomplete, fill_defaults
 from martwright.operators.profiling import null_columns
+from martwright.operators.repairs import suggest_parents
 from martwright.operators.similarity import near_match_links
 from tests import brute_force
 from tests.support import assert_rows
@@ -21,19 +22,28 @@ from tests.support import assert_rows
 
 def test_keep_first_keeps_an_incomplete_first_copy_whole(spark):
     rows = spark.createDataFrame(
-        [(9, "b", "late"), (1, "b", None), (2, None, "x"), (3, None, "y"), (4, "B", "z")], "row_no long, k string, v string"
+        [(9, "b", "late"), (1, "b", None), (2, None, "x"), (3, None, "y"), (4, "B", "z")],
+        "row_no long, k string, v string",
     )
     assert_rows(dedup.keep_first(rows, ["k"]), [(1, "b", None), (2, None, "x"), (4, "B", "z")])
     assert_rows(dedup.keep_last(rows, ["k"]), [(9, "b", "late"), (3, None, "y"), (4, "B", "z")])
 
 
+def test_a_lookup_joins_like_a_null_safe_left_join(spark):
+    rows = spark.createDataFrame([(2, "a"), (1, "a"), (3, None), (4, "new")], "row_no long, k string")
+    stored = spark.createDataFrame([("a", 10), (None, 20), ("unasked", 30)], "k string, v long")
+    assert_rows(dedup.keep_first(rows, ["k"], lookup=stored), [(1, "a", 10), (3, None, 20), (4, "new", None)])
+    assert_rows(matching.first_new_rows(rows, stored.union(stored), ["k"]), [(4, "new")])
+
+
 def test_distinct_rows_take_nan_for_null(spark):
     rows = spark.createDataFrame([(5, math.nan), (2, None), (3, 1.0)], "row_no long, v double")
     assert_rows(dedup.distinct_rows(rows), [(2, None, 2), (3, 1.0, 1)])
 
 
 def test_missing_values(spark):
-    rows = spark.createDataFrame([(1.0, None, "n/a"), (2.0, math.nan, ""), (3.0, 0.0, None)], "x double, y double, z string")
+    values = [(1.0, None, "n/a"), (2.0, math.nan, ""), (3.0, 0.0, None)]
+    rows = spark.createDataFrame(values, "x double, y double, z string")
     assert_rows(null_columns(rows), [("y", 2, 2), ("z", 3, 1)])
     assert_rows(drop_incomplete(fill_defaults(rows, {"y": 7})), [(1.0, 7.0, "n/a"), (2.0, 7.0, "")])
 
@@ -50,15 +60,47 @@ def test_unknown_columns_are_errors(spark):
 
 def test_a_tie_wins_the_time_vote_and_nulls_count_against(spark):
     time = "3/7/2024 9:05"
-    rows = spark.createDataFrame([(time, time), (time, None), ("junk", None), (None, None)], "`tie.a` string, `b c` string")
+    values = [(time, time), (time, None), ("junk", None), (None, None)]
+    rows = spark.createDataFrame(values, "`tie.a` string, `b c` string")
     parsed = datetime(2024, 3, 7, 9, 5)
     assert_rows(clean_table(rows), [(parsed, time), (parsed, None), (None, None), (None, None)])
     assert clean_table(rows.limit(0)).dtypes == rows.dtypes
 
 
+def test_later_copies_never_sway_the_time_vote(spark):
+    time = "3/7/2024 9:05"
+    firsts = [(no, no, time, "junk", time if no % 2 else None, time, "junk") for no in range(10)]
+    copies = [(no, 0, "junk", time, None, time, "junk") for no in range(10, 100)]
+    names = ["buried", "inflated", "tie", "always", "never"]
+    rows = spark.createDataFrame(firsts + copies, ["row_no", "k", *names])
+    assert voted_times(rows, names, ["k"]) == ["buried", "tie", "always"]
+    assert voted_times(rows.limit(0), names, ["k"]) is None
+
+
+def test_a_parent_is_suggested_only_if_it_is_the_one_candidate(spark):
+    stem, other = "0123456789abcdef", "f" * 32
+    parents = spark.createDataFrame([(id_,) for id_ in [stem + "a1", stem + "b2", other, other, None]], "id string")
+    # The damaged ids are made up for the test.
+    damaged = [other.upper(), f" {other}\t", other[:20], other[:20], other[:15], stem, stem + "a", stem + "a1x"]
+    children = spark.createDataFrame([(id_,) for id_ in [*damaged, other, None]], "id string")
+    assert_rows(
+        suggest_parents(children, parents, "id"),
+        [
+            (other.upper(), 1, 1, other),
+            (f" {other}\t", 1, 1, other),
+            (other[:20], 2, 1, other),
+            (other[:15], 1, 0, None),
+            (stem, 1, 2, None),
+            (stem + "a", 1, 1, stem + "a1"),
+            (stem + "a1x", 1, 0, None),
+        ],
+    )
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_ids_are_numbered_by_first_appearance(spark, like_large_data, partitions):
-    rows = spark.createDataFrame(zip([-5, 0, 3, 2**62, 2**62 + 1], ["z", "a", "z", None, "m"]), "row_no long, id string")
+    values = zip([-5, 0, 3, 2**62, 2**62 + 1], ["z", "a", "z", None, "m"])
+    rows = spark.createDataFrame(values, "row_no long, id string")
     assert_rows(keys.number_ids(rows.repartition(partitions), "id"), [(0, "z"), (1, "a"), (2, None), (3, "m")])
 
 
@@ -118,12 +160,16 @@ def test_both_ways_to_order_groups_agree_with_sorting(spark, like_large_data, ho
 
 def test_history_merged_in_steps_equals_one_load(spark, folder):
     chance, start = random.Random(3), date(2024, 1, 1)
-    values = [(no, start + timedelta(chance.randrange(6)), chance.randrange(8), chance.choice(["x", "y", None])) for no in range(120)]
+    values = [
+        (no, start + timedelta(chance.randrange(6)), chance.randrange(8), chance.choice(["x", "y", None]))
+        for no in range(120)
+    ]
     rows = spark.createDataFrame(values, "row_no long, export_date date, k long, city string")
     history = folder.table("history")
     for day in (0, 2, 4):
         delivery = rows.where(F.col("export_date").between(start + timedelta(day), start + timedelta(day + 1)))
-        history.upsert(changed_versions(delivery, ["k"], ["city"], history.read() if day else None), ["k", "version_no"])
+        versions = changed_versions(delivery, ["k"], ["city"], history.read() if day else None)
+        history.upsert(versions, ["k", "version_no"])
     assert_rows(history.read(), changed_versions(rows, ["k"], ["city"]))
 
 
@@ -162,7 +208,8 @@ def test_containment_of_a_small_child_in_a_huge_parent(spark):
     columns = {"small": spark.range(-10, 30), "huge": spark.range(500_000), "even": spark.range(0, 800_000, 2)}
     pairs = [("small", "huge"), ("huge", "even"), ("even", "huge"), ("none", "huge")]
     shares = {row[:2]: row[2] for row in sketches.containment({**columns, "none": spark.range(0)}, pairs).collect()}
-    assert [shares[pair] for pair in pairs] == [0.75, pytest.approx(0.5, abs=0.04), pytest.approx(0.625, abs=0.04), None]
+    expected = [0.75, pytest.approx(0.5, abs=0.04), pytest.approx(0.625, abs=0.04), None]
+    assert [shares[pair] for pair in pairs] == expected
 
 
 def test_frequent_values_survive_a_long_tail(spark):

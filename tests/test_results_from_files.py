@@ -1,4 +1,4 @@
-"""The runs that start from export files, against plain Python."""
+"""The runs that start from export files or load day by day, against plain Python."""
 
 from collections import defaultdict
 
@@ -6,6 +6,7 @@ import pytest
 
 from martwright.marketplace import MARKETPLACE, ORDER_REVIEWS, PRODUCTS, SELLERS
 from martwright.queries import databases, files, streams, warehouse
+from martwright.queries.summaries import ID_COLUMNS
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -18,7 +19,9 @@ def loaded(data_dir) -> brute_force.Warehouse:
     return expected
 
 
-@pytest.mark.parametrize(("run", "spec"), [(files.csv_scan_reviews, ORDER_REVIEWS), (files.json_scan_products, PRODUCTS)])
+@pytest.mark.parametrize(
+    ("run", "spec"), [(files.csv_scan_reviews, ORDER_REVIEWS), (files.json_scan_products, PRODUCTS)]
+)
 def test_scan(spark, data_dir, run, spec):
     records = brute_force.staged(data_dir, spec)
     assert_rows(run(spark, data_dir), [(file["file_no"], no, *values.values()) for file, no, values, _ in records])
@@ -52,7 +55,8 @@ def test_staging(spark, data_dir):
         records = brute_force.staged(data_dir, spec)
         for name, data_type in brute_force.declared_types(spec).items():
             values = [record.values[name] for record in records]
-            expected.append((spec.name, name, data_type, len(values), values.count(None), brute_force.value_sum(values)))
+            totals = len(values), values.count(None), brute_force.value_sum(values)
+            expected.append((spec.name, name, data_type, *totals))
     assert_rows(files.stage_sources(spark, data_dir), expected)
 
 
@@ -97,8 +101,12 @@ def test_refresh_with_inferred_types(spark, data_dir):
 def test_refresh_as_files_land_equals_loading_day_by_day(spark, data_dir):
     loaded = brute_force.Warehouse()
     loaded.load(SELLERS, brute_force.staged(data_dir, SELLERS), vote=False)
-    staged = {spec: brute_force.staged(data_dir, spec) for spec in MARKETPLACE if spec.file_format}
-    for day in sorted({record.file["export_date"] for records in staged.values() for record in records}):
-        for spec, records in staged.items():
-            loaded.load(spec, [record for record in records if record.file["export_date"] == day], vote=False)
+    loaded.load_day_by_day({spec: brute_force.staged(data_dir, spec) for spec in MARKETPLACE if spec.file_format})
     assert_rows(streams.stream_refresh_warehouse(spark, data_dir), loaded.totals())
+
+
+def test_backfill_equals_loading_day_by_day(spark, data_dir):
+    loaded = brute_force.Warehouse()
+    loaded.load_day_by_day({spec: brute_force.raw(data_dir, spec) for spec in MARKETPLACE})
+    expected = [(name, *map(row.get, ID_COLUMNS)) for name, rows in loaded.tables.items() for row in rows]
+    assert_rows(warehouse.backfill_daily_loads(spark, data_dir).select("source_name", *ID_COLUMNS), expected)

@@ -126,14 +126,16 @@ def test_key_containment(spark, data_dir):
         if name.endswith("_id") and name != "order_item_id"
     }
     result = profiles.approx_key_containment(spark, data_dir).collect()
-    assert_rows([row[:2] for row in result], [(a, b) for a in values for b in values if a.split(".")[0] != b.split(".")[0]])
+    pairs = [(a, b) for a in values for b in values if a.split(".")[0] != b.split(".")[0]]
+    assert_rows([row[:2] for row in result], pairs)
     for child, parent, share in result:
         assert share == pytest.approx(len(values[child] & values[parent]) / len(values[child]), abs=0.05)
 
 
 def test_weights(spark, data_dir):
     products = first_per_id(data_dir, "raw_products", "product_id")
-    known = {key: row["product_weight_g"] for key, row in products.items() if 0 < (row["product_weight_g"] or 0) < math.inf}
+    weights = {key: row["product_weight_g"] for key, row in products.items()}
+    known = {key: weight for key, weight in weights.items() if 0 < (weight or 0) < math.inf}
     training = {key: weight for key, weight in known.items() if is_earlier(products[key])}
     result = estimates.impute_product_weight(spark, data_dir).collect()
     assert_rows([row[:2] for row in result], [(key, known.get(key)) for key in products if key not in training])

@@ -14,6 +14,7 @@ FIXED_ROWS = {
     "column_profile": 47,
     "dangling_references": 6,
     "date_vote": 30,
+    "preview_load": 8,
     "refresh_sql_warehouse": 8,
     "refresh_warehouse": 8,
     "refresh_with_inferred_types": 46,
@@ -23,7 +24,8 @@ FIXED_ROWS = {
 
 
 def _runs() -> list:
-    modules = [importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
+    names = [found.name for found in pkgutil.iter_modules(queries.__path__)]
+    modules = [importlib.import_module(f"{queries.__name__}.{name}") for name in names]
     return [
         pytest.param(run, id=name)
         for module in modules

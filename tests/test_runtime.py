@@ -16,9 +16,10 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_a_folder("yarn"))
+        shared_folder(session_without_a_folder(master))
 
 
 def test_a_single_machine_gets_one_temporary_folder():

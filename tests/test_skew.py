@@ -60,7 +60,7 @@ def test_a_hot_group_is_never_one_window(skewed):
     exact = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY row_no)").cast("bigint")
     assert_rows(medians, skewed.groupBy("k").agg(exact, F.count("*")))
 
-    moves = skewed.withColumns({"export_date": F.lit("2024-01-01").cast("date"), "city": F.floor(F.col("row_no") / 30_000)})
+    moves = skewed.selectExpr("*", "DATE '2024-01-01' AS export_date", "floor(row_no / 30000) AS city")
     versions = changed_versions(moves, ["k"], ["city"])
     assert "Window" not in final_plan(versions)
     assert_rows(versions.select("k", "version_no"), moves.select("k", F.col("city") + 1).distinct())

@@ -102,6 +102,18 @@ def test_parquet_upsert_rewrites_only_the_files_it_must(folder, rows):
     assert_rows(table.read(), [("a", 1, "old"), ("b", 1, "new"), ("c", 1, "old")])
 
 
+def test_obsolete_folders_are_those_that_no_current_row_lies_in(spark, folder, rows):
+    table = folder.table("t")
+    table.append(rows(("gone", 1, "x")).coalesce(1))
+    table.append(rows(("a", 1, "x"), ("b", 1, "x"), ("c", 1, "x")).repartitionByRange(3, "k"))
+    with pytest.raises(InterruptedError), table.adding(rows(("failed", 1, "x"))):
+        raise InterruptedError
+    for key in ("gone", "a", "b"):
+        table.delete(rows((key, 1, "")).select("k"))
+    assert_rows(spark.read.parquet(*table.obsolete_folders()).select("k"), [("gone",), ("failed",)])
+    assert_rows(table.read(), [("c", 1, "x")])
+
+
 def test_a_second_parquet_writer_is_refused(folder, rows):
     table = folder.table("t")
     table.append(rows(("a", 1, "x")))

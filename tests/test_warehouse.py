@@ -1,19 +1,16 @@
 """The rules of conforming and loading, on a small shop of customers, orders and payments."""
 
-import json
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from martwright import cli
-from martwright.marketplace import MARKETPLACE, SELLERS
 from martwright.model import TableSpec, id_owners
 from martwright.plans.audit import require_integrity
 from martwright.plans.load import Warehouse
 from martwright.sources.parquet_tables import ParquetTable
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows
 
 
 def texts(*names: str) -> StructType:
@@ -23,7 +20,9 @@ def texts(*names: str) -> StructType:
 CUSTOMERS = TableSpec(
     "customers", texts("customer", "person", "city"), ("customer",), ("customer",), "customer", withheld=("person",)
 )
-ORDERS = TableSpec("orders", texts("order", "customer", "placed"), ("order",), ("order", "customer"), "order", ("customer",))
+ORDERS = TableSpec(
+    "orders", texts("order", "customer", "placed"), ("order",), ("order", "customer"), "order", ("customer",)
+)
 PAYMENTS = TableSpec("payments", texts("order", "pay.type"), ("order",), foreign_keys=("order",), identity="payment")
 SHOP = (CUSTOMERS, ORDERS, PAYMENTS)
 TIME = "3/7/2024 9:05"
@@ -114,8 +113,29 @@ def test_children_never_commit_before_a_failed_parent_and_a_retry_finishes(wareh
 
 def test_catching_up_knows_only_the_parents_seen_by_each_run(warehouse, delivery):
     staged = delivery(customers=[("x", "p", "x"), ("c", "p", "x")], orders=[("a", "c", TIME)] * 3)
-    warehouse.catch_up({name: rows.withColumn("run_no", F.col("row_no").cast("int")) for name, rows in staged.items()})
-    assert_rows(warehouse.read()["orders"].select("order", "customer", "run_no"), [(0, 1, 1)])
+    day = F.expr("DATE '2024-03-01' + int(row_no)")
+    warehouse.catch_up({name: rows.withColumn("export_date", day) for name, rows in staged.items()})
+    assert_rows(warehouse.read()["orders"].select("order", "customer", "run_no"), [(0, 1, 20240302)])
+
+
+@pytest.mark.parametrize("delta", [False, True])
+def test_a_delta_finds_the_parents_and_rows_of_earlier_runs(warehouse, delivery, delta):
+    customers, orders = [("x", "p", "x"), ("c", "p", "x")], [("a", "c", TIME), ("b", "c", TIME)]
+    warehouse.load(delivery(customers=customers, orders=orders, payments=[("a", "cash")]), 1, delta=delta)
+    recent = delivery(orders=[("new", "c", TIME), ("a", "x", TIME)], payments=[("a", "x"), ("b", "x"), ("new", "x")])
+    warehouse.load(recent, 2, delta=delta)
+    stored = warehouse.read()
+    assert_rows(stored["orders"].select("order", "customer", "run_no"), [(0, 1, 1), (1, 1, 1), (2, 1, 2)])
+    assert_rows(stored["payments"].select("order", "run_no"), [(0, 1), (1, 2), (2, 2)])
+
+
+def test_a_preview_counts_changes_and_stores_nothing(warehouse, delivery, tmp_path):
+    warehouse.load(delivery(customers=[("same", "p", "x"), ("moved", "p", "x"), ("absent", "p", "x")]), 1)
+    files = set(tmp_path.rglob("*"))
+    customers = [("same", "other person", " X "), ("moved", "p", "y"), ("new", "p", "x"), ("gap", "p", None)]
+    changes = warehouse.preview(delivery(customers=customers, orders=[("a", "new", TIME), ("a", "absent", TIME)]))
+    assert_rows(changes, [("customers", 1, 1, 1, 1, 1), ("orders", 1, 0, 0, 2, 0)])
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_models_are_checked():
@@ -123,28 +143,3 @@ def test_models_are_checked():
         replace(CUSTOMERS, defaults={"town": "N/A"})
     with pytest.raises(ValueError, match="before orders"):
         id_owners([ORDERS, CUSTOMERS])
-
-
-def test_the_command_line_loads_single_files_once(spark, tmp_path, folder, capsys):
-    columns = {spec.name: spec.schema.names for spec in MARKETPLACE}
-    write_files(
-        tmp_path / "landing",
-        {
-            "CUSTOMERS.csv": ",".join(columns["customers"]) + "\nc1,p1,01037,são paulo,SP\nc2,p2,3x,rio,RJ\n",
-            "PRODUCTS.json": json.dumps([dict(zip(columns["products"], ["p", None, 1, None, 1, 2, 3]))]),
-        },
-    )
-    spark.createDataFrame([("s", 1037, None, "sp")], SELLERS.schema).write.parquet(str(tmp_path / "source/sellers"))
-    places = [f"--{name}={tmp_path / name}" for name in ("landing", "source", "staging", "warehouse", "state")]
-    for run_no in (1, 2):
-        cli.main(["refresh", *places, f"--run-no={run_no}"])
-        report = json.loads(capsys.readouterr().out)
-        assert report["customers"] == {"staged_rows": 1, "rows_before": run_no - 1, "rows_after": 1}
-
-    stored = Warehouse.in_folder(MARKETPLACE, folder / "warehouse").read()
-    assert_rows(stored["customers"].drop("row_no"), [(0, 1037, "São Paulo", "Sp", 1)])
-    assert_rows(stored["products"].drop("row_no"), [(0, "N/A", 1, 0.0, 1.0, 2.0, 3.0, 1)])
-    assert_rows(stored["sellers"].drop("row_no"), [(0, 1037, "N/A", "Sp", 1)])
-    assert dict(stored["orders"].dtypes)["purchased_at"] == "timestamp_ntz"
-    quarantine = (folder / "state").table("quarantine").read()
-    assert_rows(quarantine.select("source_name", "record_no", "fault"), [("customers", 2, "bad_number")])
