@@ -14,10 +14,14 @@ def first_lines(items: DataFrame) -> DataFrame:
     return keep_first(items, ORDER_ITEMS.dedup_key)
 
 
-def with_category(rows: DataFrame, products: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add the cleaned `category` of each row's product, or 'N/A' if it has none or is unknown."""
+def product_categories(products: DataFrame) -> DataFrame:
+    """The cleaned `category` of each product's first copy."""
     category = clean_text(F.col("product_category_name")).alias("category")
-    categories = first_per_id(products, "product_id").select("product_id", category)
+    return first_per_id(products, "product_id").select("product_id", category)
+
+
+def with_category(rows: DataFrame, categories: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add each row's `category` from `product_categories`, or 'N/A' if its product has none or is unknown."""
     return join_on_keys(rows, categories, ["product_id"], hot=hot).fillna({"category": NOT_AVAILABLE})
 
 

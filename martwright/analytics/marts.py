@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.analytics.lookups import first_lines, with_category
+from martwright.analytics.lookups import first_lines, product_categories, with_category
 from martwright.columns import EXPORT_DATE, ROW_NO
 from martwright.functions.geo import great_circle_km, on_earth
 from martwright.functions.numbers import finite, sum_cents
@@ -60,8 +60,9 @@ def revenue_rollup(items: DataFrame, orders: DataFrame, customers: DataFrame, pr
     dated = dated.select("order_id", "customer_id", month)
     placed = join_on_keys(dated, states, ["customer_id"], hot=hot).fillna({"customer_state": NOT_AVAILABLE})
 
+    lines = first_lines(items).select(ROW_NO, "order_id", "product_id", "price")
     baskets = (
-        with_category(first_lines(items).select(ROW_NO, "order_id", "product_id", "price"), products, hot)
+        with_category(lines, product_categories(products), hot)
         .groupBy("order_id", "category")
         .agg(F.count("*").alias("lines"), sum_cents(F.col("price")).alias("cents"))
     )
@@ -144,13 +145,13 @@ def shipping_distances(
     return lines.select(ROW_NO, "seller_zip_code_prefix", "customer_zip_code_prefix", distance.alias("distance_km"))
 
 
-def daily_category_revenue(lines: DataFrame, products: DataFrame, grace_days: int = 30) -> DataFrame:
+def daily_category_revenue(lines: DataFrame, categories: DataFrame, grace_days: int = 30) -> DataFrame:
     """Revenue per shipping deadline and category. Lines exported over `grace_days` after it are only counted."""
     deadline = F.col("ship_due_at")
     dated = lines.where(is_time(deadline)).withColumn("due_date", parse_time(deadline).cast("date"))
     timely = F.datediff(EXPORT_DATE, "due_date") <= grace_days
     return (
-        with_category(dated, products, find_hot_keys(lines, "product_id"))
+        with_category(dated, categories, find_hot_keys(lines, "product_id"))
         .groupBy("due_date", "category")
         .agg(
             F.count_if(timely).alias("line_count"),
@@ -163,5 +164,5 @@ def daily_category_revenue(lines: DataFrame, products: DataFrame, grace_days: in
 def price_percentiles(items: DataFrame, products: DataFrame, percentile_nos: list[int]) -> DataFrame:
     """Estimated price percentiles per category, over all lines with a finite price."""
     priced = items.select(ROW_NO, "product_id", finite(F.col("price")).alias("price")).dropna(subset="price")
-    categorized = with_category(priced, products, find_hot_keys(items, "product_id"))
+    categorized = with_category(priced, product_categories(products), find_hot_keys(items, "product_id"))
     return percentiles(categorized, ["category"], "price", percentile_nos).withColumnRenamed("row_count", "line_count")

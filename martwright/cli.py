@@ -79,8 +79,7 @@ class _Commands:
         return None if self._options.vote_on_times else declared_times(MARKETPLACE)
 
     def _load_options(self) -> dict:
-        options = self._options
-        return {"times": self._times(), "upsert": options.upsert, "strict": options.strict, "delta": options.delta}
+        return {"times": self._times(), "upsert": self._options.upsert, "strict": self._options.strict}
 
     def _zone(self, place: str) -> Zone:
         if not place.startswith("jdbc:"):
@@ -115,7 +114,6 @@ def _parser() -> argparse.ArgumentParser:
     add("--run-no", required=True, type=int, help="stored with each row, for example 20240807")
     add("--upsert", action="store_true", help="replace stored rows by delivered ones instead of skipping them")
     add("--strict", action="store_true", help="load no row whose parent was dropped")
-    add("--delta", action="store_true", help="the exports hold only recent rows, so stored keys needn't be shuffled")
 
     parser = argparse.ArgumentParser(prog="martwright")
     commands = parser.add_subparsers(required=True)

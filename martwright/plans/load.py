@@ -1,6 +1,6 @@
 """Load: bring conformed tables into a warehouse, by appending new keys or by upsert."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
@@ -31,6 +31,7 @@ from martwright.sources.parquet_tables import Folder
 from martwright.sources.tables import Table, Zone
 
 _TIME_TYPES = (TimestampNTZType, TimestampType)
+_DELTA_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -178,6 +179,11 @@ class Warehouse:
         commit_in_order(adding, [spec for spec in self.model if spec.name in staged])
 
 
+def is_delta(delivered: Mapping[str, int], stored: Mapping[str, int]) -> bool:
+    """From row counts by table: whether a delivery is so small beside the warehouse that `delta` pays off."""
+    return sum(delivered.values()) < _DELTA_SHARE * sum(stored.values())
+
+
 def _of_earliest_runs(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """For each load key, the rows of the earliest run that brought it."""
     if spec.load_key == spec.dedup_key:

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from martwright.plans.load import Warehouse
+from martwright.plans.load import Warehouse, is_delta
 from martwright.plans.stage import Sources, read_staged, stage_sources
 from martwright.sources.tables import Table, Zone
 
@@ -32,7 +32,8 @@ def refresh(
 
 def load_staged(staging: Zone, warehouse: Warehouse, run_no: int, **options: object) -> dict[str, TableReport]:
     """The part of `refresh` after staging, for a scheduler that retries the two parts separately."""
-    model, before = warehouse.model, warehouse.row_counts()
-    warehouse.load(read_staged(model, staging), run_no, **options)
-    staged, after = staging.row_counts([spec.staging_name for spec in model]), warehouse.row_counts()
+    model = warehouse.model
+    staged, before = staging.row_counts([spec.staging_name for spec in model]), warehouse.row_counts()
+    warehouse.load(read_staged(model, staging), run_no, **{"delta": is_delta(staged, before), **options})
+    after = warehouse.row_counts()
     return {spec.name: TableReport(staged[spec.staging_name], before[spec.name], after[spec.name]) for spec in model}

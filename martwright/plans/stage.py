@@ -15,7 +15,7 @@ from martwright.runtime import concurrently
 from martwright.sources.csv_files import csv_records, header_schema, with_inferred_types
 from martwright.sources.filesystem import Location
 from martwright.sources.json_files import infer_json_schema, json_records
-from martwright.sources.scans import Delivery, FileReader, files_at, receive
+from martwright.sources.scans import Delivery, FileReader, files_at, receive, store
 from martwright.sources.tables import Table, Zone
 
 
@@ -61,7 +61,7 @@ class Sources:
             return _with_named_columns(infer_json_schema(files_at(spark, paths[name])), specs[name])
 
         def records(name: str) -> DataFrame:
-            return file_records(files_at(spark, paths[name]), specs[name], schemas[name], self.multiline)
+            return store(file_records(files_at(spark, paths[name]), specs[name], schemas[name], self.multiline))
 
         schemas = concurrently(schema, specs)
         return receive(stack_named(concurrently(records, specs)), schemas)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from martwright.analytics.lookups import product_categories
 from martwright.analytics.marts import daily_category_revenue
 from martwright.columns import EXPORT_DATE, ROW_NO, col
 from martwright.marketplace import CUSTOMERS, MARKETPLACE, ORDER_ITEMS, ORDER_PAYMENTS, ORDERS, PRODUCTS, SELLERS
@@ -123,8 +124,9 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day and category, kept current from a stream of order lines that each count once."""
-    folder, products = workspace(spark, "stream"), read_raw(spark, data_dir, PRODUCTS)
-    totals = folder.table("category_revenue")
+    folder = workspace(spark, "stream")
+    totals, categories = folder.table("category_revenue"), folder.table("categories")
+    categories.replace(product_categories(read_raw(spark, data_dir, PRODUCTS)))
 
     def job(items: DataFrame) -> DataStreamWriter:
         return keep_totals(
@@ -133,7 +135,7 @@ def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             seen=folder.table("counted_lines"),
             totals=totals,
             group=["due_date", "category"],
-            summarize=lambda lines: daily_category_revenue(lines, products),
+            summarize=lambda lines: daily_category_revenue(lines, categories.read()),
         )
 
     Replay(folder).tables({"items": read_raw(spark, data_dir, ORDER_ITEMS)}, F.col(ROW_NO), job)

@@ -21,6 +21,7 @@ from martwright.sources.scans import (
     judge,
     receive,
     schema_of,
+    store,
 )
 
 # Besides the empty field, the spellings of a missing value that pandas and spreadsheets use.
@@ -45,7 +46,7 @@ def scan_csv(
     where there are none, and large files are split over many.
     """
     read_as = schema or header_schema(spark, paths)
-    records = stack_named({"csv": csv_records(files_at(spark, paths), read_as, multiline)})
+    records = stack_named({"csv": store(csv_records(files_at(spark, paths), read_as, multiline))})
     return with_inferred_types(receive(records, {"csv": read_as}), [] if schema else ["csv"])["csv"]
 
 

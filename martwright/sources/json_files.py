@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.operators.shaping import stack_named
-from martwright.sources.scans import INVALID_JSON, PLACE, FileReader, Scan, files_at, judge, receive, schema_of
+from martwright.sources.scans import INVALID_JSON, PLACE, FileReader, Scan, files_at, judge, receive, schema_of, store
 
 # A file of that name, or a folder of that name that Spark wrote.
 _JSON_LINES = r"\.jsonl(\.\w+)?(/[^/]*)?$"
@@ -47,7 +47,7 @@ def scan_json(spark: SparkSession, paths: Sequence[str], schema: StructType | No
     """Read files and folders of JSON. Without a `schema`, members name the columns and all values type them."""
     read = files_at(spark, paths)
     schema = schema or infer_json_schema(read)
-    return receive(stack_named({"json": json_records(read, schema)}), {"json": schema})["json"]
+    return receive(stack_named({"json": store(json_records(read, schema))}), {"json": schema})["json"]
 
 
 def json_records(read: FileReader, schema: StructType) -> DataFrame:

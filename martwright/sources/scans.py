@@ -1,7 +1,7 @@
 """What reading CSV and JSON files has in common: the fate of bad records, source order and typing.
 
 Each format first turns files into *records*, row by row, so that step works on streams too. Records
-have the same columns whatever their source, which lets one job read all sources of a delivery:
+have the same columns whatever their source, which lets all sources of a delivery be numbered together:
 
     file_path, split_start   which part of which file the record is from
     is_header                whether it reads like the header; null in a format that has none
@@ -119,16 +119,19 @@ def judge(parsed: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def store(records: DataFrame, *partition_by: str) -> DataFrame:
+    """Parse records into the shared folder, noting the order of reading, which no later step could recover."""
+    read_no = F.when(F.isnotnull("fields"), F.monotonically_increasing_id())
+    return materialize_as_parquet(records.withColumn("read_no", read_no), *partition_by)
+
+
 def receive(records: DataFrame, schemas: Mapping[str, StructType]) -> Delivery:
-    """Store records that have a `source_name` and are still in the order of reading, and number them.
+    """Number records that have been through `store` and have a `source_name`.
 
     `record_no` counts within a file, and `row_no` rises with the file's path and the record. Records
     are never sorted or grouped by file for that: only one summary row per file split is, and its
     offsets are joined back. Headers are dropped, and a file that should have one but doesn't stops the job.
     """
-    read_no = F.when(F.isnotnull("fields"), F.monotonically_increasing_id())
-    records = materialize_as_parquet(records.withColumn("read_no", read_no), "source_name")
-
     splits, split_count = number_rows(_splits(records), "split_no", PLACE)
     sizes = dict(splits.groupBy("source_name").sum("size").collect())
     offsets = splits.select(*PLACE, "split_no", "first_read_no", "earlier")

@@ -11,11 +11,11 @@ from martwright.columns import EXPORT_DATE, ROW_NO
 from martwright.model import Model, TableSpec
 from martwright.operators.shaping import stack_named
 from martwright.plans.conform import declared_times
-from martwright.plans.load import Warehouse
+from martwright.plans.load import Warehouse, is_delta
 from martwright.plans.stage import entry_names, file_records
 from martwright.runtime import concurrently
 from martwright.sources.parquet_tables import Folder, ParquetTable
-from martwright.sources.scans import Delivery, files_landing_at, receive
+from martwright.sources.scans import Delivery, files_landing_at, receive, store
 
 
 def stage_files(
@@ -44,7 +44,7 @@ def load_files(warehouse: Warehouse, inbox: str, export_date: Column) -> DataStr
     def load(batch: DataFrame, _: int) -> None:
         delivery = _delivery(warehouse.model, batch)
         staged = {name: delivery[name].accepted(ROW_NO, export_date.alias(EXPORT_DATE)) for name in delivery.sizes}
-        warehouse.catch_up(staged, delta=True)
+        warehouse.catch_up(staged, delta=is_delta(delivery.sizes, warehouse.row_counts()))
 
     return _records(warehouse.zone.spark, warehouse.model, inbox).writeStream.foreachBatch(load)
 
@@ -64,4 +64,4 @@ def _records(spark: SparkSession, model: Model, inbox: str, **pace: object) -> D
 
 
 def _delivery(model: Model, batch: DataFrame) -> Delivery:
-    return receive(batch, {spec.name: spec.schema for spec in _file_sources(model)})
+    return receive(store(batch, "source_name"), {spec.name: spec.schema for spec in _file_sources(model)})

@@ -46,6 +46,6 @@ def test_refresh_loads_single_files_once(run, folder):
 def test_the_steps_can_run_one_by_one(run):
     assert run("stage --infer-types --single-line", "landing", "source")["customers"] == 2
     assert run("preview", "warehouse")["customers"]["new_rows"] == 2
-    report = run("load --run-no=1 --upsert --strict --delta", "warehouse")
+    report = run("load --run-no=1 --upsert --strict", "warehouse")
     assert report["customers"] == {"staged_rows": 2, "rows_before": 0, "rows_after": 2}
     assert run("preview", "warehouse")["customers"]["unchanged_keys"] == 2
