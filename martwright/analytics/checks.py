@@ -7,9 +7,9 @@ from martwright.analytics.lookups import first_lines, has_status
 from martwright.columns import EXPORT_DATE, ROW_NO
 from martwright.functions.numbers import cents, sum_cents
 from martwright.functions.text import join_names
-from martwright.marketplace import ORDERS
+from martwright.marketplace import ORDER_ITEMS, ORDERS
 from martwright.operators.cleaning import any_bad_time, clean_columns
-from martwright.operators.dedup import first_per_id, keep_first
+from martwright.operators.dedup import first_per_id, first_values
 from martwright.operators.joins import find_hot_keys, join_on_keys
 from martwright.operators.ordering import lower_medians
 from martwright.operators.shaping import fan_out
@@ -19,7 +19,7 @@ from martwright.runtime import materialize
 def timeline_violations(orders: DataFrame) -> DataFrame:
     """One row per order and rule that its first copy's times break."""
     times = ORDERS.time_columns
-    firsts = first_per_id(orders, "order_id").withColumn("unreadable", any_bad_time(times))
+    firsts = first_per_id(orders, "order_id", "order_status", *times).withColumn("unreadable", any_bad_time(times))
     rules = {
         "unreadable_time": F.col("unreadable"),
         "approved_before_purchased": F.col("approved_at") < F.col("purchased_at"),
@@ -39,9 +39,9 @@ def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
     Both sides go through one aggregation instead of a join, so neither can multiply the other.
     """
     has_order = F.col("order_id").isNotNull()
-    due = first_lines(items.where(has_order)).select("order_id", "price", "freight_value", F.lit(1).alias("line"))
-    paid = keep_first(payments.where(has_order), ["order_id", "payment_sequential"])
-    paid = paid.select("order_id", "payment_value", F.lit(1).alias("payment"))
+    due = first_lines(items.where(has_order), "price", "freight_value").withColumn("line", F.lit(1))
+    paid = first_values(payments.where(has_order), ["order_id", "payment_sequential"], ["payment_value"])
+    paid = paid.withColumn("payment", F.lit(1))
     totals = (
         due.unionByName(paid, allowMissingColumns=True)
         .groupBy("order_id")
@@ -65,8 +65,8 @@ def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
 def lines_before_parents(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """The lines that were exported before one of their parents, and the first day on which they can load."""
     parents = {"order": orders, "product": products, "seller": sellers}
-    hot = find_hot_keys(items, *[f"{parent}_id" for parent in parents])
-    lines = first_lines(items)
+    hot = find_hot_keys(items, *ORDER_ITEMS.foreign_keys)
+    lines = first_lines(items, EXPORT_DATE, "product_id", "seller_id")
     for parent, rows in parents.items():
         arrivals = rows.groupBy(f"{parent}_id").agg(F.min(EXPORT_DATE).alias(f"{parent}_arrival"))
         lines = join_on_keys(lines, arrivals, [f"{parent}_id"], hot=hot)
@@ -87,8 +87,8 @@ def lines_before_parents(items: DataFrame, orders: DataFrame, products: DataFram
 def price_outliers(items: DataFrame, factor: int = 5, min_lines: int = 3) -> DataFrame:
     """The lines priced more than `factor` times above or below their product's exact median."""
     hot = find_hot_keys(items, "product_id")
-    priced = first_lines(items).select(ROW_NO, "product_id", cents(F.col("price")).alias("price_cents"))
-    priced = materialize(priced.dropna())
+    lines = first_lines(items, "product_id", "price")
+    priced = materialize(lines.select(ROW_NO, "product_id", cents(F.col("price")).alias("price_cents")).dropna())
     medians = lower_medians(priced, ["product_id"], "price_cents", hot)
     medians = medians.where((F.col("group_size") >= min_lines) & (F.col("median") > 0))
     medians = medians.select("product_id", F.col("median").alias("median_cents"))

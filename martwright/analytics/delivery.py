@@ -81,8 +81,10 @@ def delivery_zones(geolocation: DataFrame, zones: int, attempts: int = 4) -> Dat
 
 def _order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     hot = {**find_hot_keys(items, "seller_id"), **find_hot_keys(orders, "customer_id")}
-    purchased, promised, delivered = (F.col(name) for name in ("purchased_at", "promised_at", "delivered_at"))
-    promises = first_per_id(orders, "order_id").where(is_time(purchased) & is_time(promised)).select(
+    times = ["purchased_at", "promised_at", "delivered_at"]
+    purchased, promised, delivered = map(F.col, times)
+    firsts = first_per_id(orders, "order_id", "customer_id", EXPORT_DATE, *times)
+    promises = firsts.where(is_time(purchased) & is_time(promised)).select(
         "order_id",
         "customer_id",
         EXPORT_DATE,
@@ -92,9 +94,9 @@ def _order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, s
 
     def states(rows: DataFrame, party: str) -> DataFrame:
         state = fold_text(F.col(f"{party}_state")).alias(f"{party}_state")
-        return first_per_id(rows, f"{party}_id").select(f"{party}_id", state)
+        return first_per_id(rows, f"{party}_id", f"{party}_state").select(f"{party}_id", state)
 
-    baskets = first_lines(items).groupBy("order_id").agg(
+    baskets = first_lines(items, "seller_id").groupBy("order_id").agg(
         F.log1p(F.count("*")).alias("log_lines"), F.min_by("seller_id", ROW_NO).alias("seller_id")
     )
     baskets = join_on_keys(baskets, states(sellers, "seller"), ["seller_id"], hot=hot)

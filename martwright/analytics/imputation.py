@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martwright.columns import EXPORT_DATE
 from martwright.functions.numbers import finite
 from martwright.functions.text import clean_text, lowercase
-from martwright.marketplace import NOT_AVAILABLE
+from martwright.marketplace import NOT_AVAILABLE, PRODUCTS
 from martwright.operators.dedup import first_per_id
 from martwright.operators.joins import find_hot_keys, join_on_keys
 from martwright.runtime import materialize
@@ -88,7 +88,8 @@ def estimate_scores(reviews: DataFrame, trained_until: date) -> DataFrame:
     score = F.when(F.col("review_score").between(1, 5), F.col("review_score")).cast("int").alias("known_score")
     comment = lowercase(F.coalesce("review_comment", F.lit("")))
     words = F.array_distinct(F.regexp_extract_all(comment, F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0)).alias("words")
-    worded = materialize(first_per_id(reviews, "review_id").select("review_id", EXPORT_DATE, score, words))
+    firsts = first_per_id(reviews, "review_id", EXPORT_DATE, "review_score", "review_comment")
+    worded = materialize(firsts.select("review_id", EXPORT_DATE, score, words))
     featured = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS).transform(worded)
     is_training = _is_training(F.col("known_score"), trained_until)
     scored = _classify(featured, "known_score", is_training, NaiveBayes(modelType="multinomial"))
@@ -103,8 +104,9 @@ def _measured_products(products: DataFrame) -> DataFrame:
         **{size: F.col(f"product_{size}_cm") for size in _SIZES},
     }
     category = F.nullif(F.nullif(clean_text(F.col("product_category_name")), F.lit("")), F.lit(NOT_AVAILABLE))
+    attributes = [name for name in PRODUCTS.schema.names if name != "product_id"]
     return materialize(
-        first_per_id(products, "product_id").select(
+        first_per_id(products, "product_id", EXPORT_DATE, *attributes).select(
             "product_id",
             EXPORT_DATE,
             "product_weight_g",

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import clean_text, fold_text
 from martwright.marketplace import NOT_AVAILABLE, ORDER_ITEMS
-from martwright.operators.dedup import first_per_id, keep_first
+from martwright.operators.dedup import first_per_id, first_values
 from martwright.operators.joins import HotKeys, join_on_keys
 
 
-def first_lines(items: DataFrame) -> DataFrame:
-    """The first copy of each order line."""
-    return keep_first(items, ORDER_ITEMS.dedup_key)
+def first_lines(items: DataFrame, *names: str) -> DataFrame:
+    """The `row_no`, the key and the named columns of each order line's first copy."""
+    return first_values(items, ORDER_ITEMS.dedup_key, names)
 
 
 def product_categories(products: DataFrame) -> DataFrame:
     """The cleaned `category` of each product's first copy."""
     category = clean_text(F.col("product_category_name")).alias("category")
-    return first_per_id(products, "product_id").select("product_id", category)
+    return first_per_id(products, "product_id", "product_category_name").select("product_id", category)
 
 
 def with_category(rows: DataFrame, categories: DataFrame, hot: HotKeys) -> DataFrame:

@@ -10,7 +10,7 @@ from martwright.functions.numbers import finite, sum_cents
 from martwright.functions.text import clean_text
 from martwright.functions.times import is_time, parse_time
 from martwright.marketplace import NOT_AVAILABLE
-from martwright.operators.dedup import first_per_id, keep_first
+from martwright.operators.dedup import first_per_id, first_values
 from martwright.operators.joins import find_hot_keys, join_on_keys
 from martwright.operators.ordering import rank_descending
 from martwright.operators.sketches import percentiles
@@ -52,17 +52,16 @@ def order_facts(conformed: Tables) -> DataFrame:
 def revenue_rollup(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, orders and revenue by purchase month, customer state and category, with subtotals."""
     hot = {**find_hot_keys(items, "order_id", "product_id"), **find_hot_keys(orders, "customer_id")}
-    states = first_per_id(customers, "customer_id").select(
+    states = first_per_id(customers, "customer_id", "customer_state").select(
         "customer_id", clean_text(F.col("customer_state")).alias("customer_state")
     )
     month = F.trunc(parse_time(F.col("purchased_at")).cast("date"), "month").alias("purchase_month")
-    dated = first_per_id(orders, "order_id").where(is_time(F.col("purchased_at")))
+    dated = first_per_id(orders, "order_id", "customer_id", "purchased_at").where(is_time(F.col("purchased_at")))
     dated = dated.select("order_id", "customer_id", month)
     placed = join_on_keys(dated, states, ["customer_id"], hot=hot).fillna({"customer_state": NOT_AVAILABLE})
 
-    lines = first_lines(items).select(ROW_NO, "order_id", "product_id", "price")
     baskets = (
-        with_category(lines, product_categories(products), hot)
+        with_category(first_lines(items, "product_id", "price"), product_categories(products), hot)
         .groupBy("order_id", "category")
         .agg(F.count("*").alias("lines"), sum_cents(F.col("price")).alias("cents"))
     )
@@ -87,16 +86,17 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame, re
     a final aggregation, so a dominant seller is never a join key.
     """
     ratings = (
-        keep_first(reviews, ["review_id"])
+        first_values(reviews, ["review_id"], ["order_id", "review_score"])
         .where(F.col("review_score").between(1, 5))
         .groupBy("order_id")
         .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
     )
     late = parse_time(F.col("delivered_at")) > parse_time(F.col("promised_at"))
-    outcomes = first_per_id(orders, "order_id").select("order_id", F.coalesce(late, F.lit(False)).alias("late"))
+    outcomes = first_per_id(orders, "order_id", "delivered_at", "promised_at")
+    outcomes = outcomes.select("order_id", F.coalesce(late, F.lit(False)).alias("late"))
     outcomes = join_on_keys(outcomes, ratings, ["order_id"])
 
-    sales = first_lines(items).groupBy("seller_id", "order_id").agg(
+    sales = first_lines(items, "seller_id", "price").groupBy("seller_id", "order_id").agg(
         F.count("*").alias("lines"), sum_cents(F.col("price")).alias("cents")
     )
     sales = join_on_keys(sales, outcomes, ["order_id"], hot=find_hot_keys(items, "order_id"))
@@ -126,20 +126,18 @@ def shipping_distances(
     Locations are attached to sellers and customers, so the lines, the largest table, are joined only twice.
     """
     points = geolocation.where(on_earth(F.col("geolocation_lat"), F.col("geolocation_lng")))
-    places = first_per_id(points, "geolocation_zip_code_prefix").select(
-        "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"
-    )
+    places = first_per_id(points, "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng").drop(ROW_NO)
 
     def located(rows: DataFrame, party: str) -> DataFrame:
         prefix = f"{party}_zip_code_prefix"
-        firsts = first_per_id(rows, f"{party}_id").select(f"{party}_id", prefix)
+        firsts = first_per_id(rows, f"{party}_id", prefix).drop(ROW_NO)
         place = places.toDF(prefix, f"{party}_lat", f"{party}_lng")
         return join_on_keys(firsts, place, [prefix], hot=find_hot_keys(rows, prefix))
 
     hot = {**find_hot_keys(items, "order_id", "seller_id"), **find_hot_keys(orders, "customer_id")}
-    buyers = first_per_id(orders, "order_id").select("order_id", "customer_id")
+    buyers = first_per_id(orders, "order_id", "customer_id")
     destinations = join_on_keys(buyers, located(customers, "customer"), ["customer_id"], "inner", hot=hot)
-    lines = join_on_keys(first_lines(items), destinations, ["order_id"], hot=hot)
+    lines = join_on_keys(first_lines(items, "seller_id"), destinations.drop(ROW_NO), ["order_id"], hot=hot)
     lines = join_on_keys(lines, located(sellers, "seller"), ["seller_id"], hot=hot)
     distance = great_circle_km(F.col("seller_lat"), F.col("seller_lng"), F.col("customer_lat"), F.col("customer_lng"))
     return lines.select(ROW_NO, "seller_zip_code_prefix", "customer_zip_code_prefix", distance.alias("distance_km"))

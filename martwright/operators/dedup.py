@@ -8,11 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from martwright.columns import ROW_NO, col, cols, data_columns, quoted
 from martwright.functions.text import join_names
 from martwright.operators.missing import is_complete, nan_as_null
 
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
+
 
 def keep_first(
     rows: DataFrame, keys: Sequence[str], order: str = ROW_NO, *, lookup: DataFrame | None = None
@@ -32,9 +35,14 @@ def keep_last(
     return _keep_one(rows, keys, order, "max_by", lookup)
 
 
-def first_per_id(rows: DataFrame, id_column: str) -> DataFrame:
-    """The earliest row of each entity. Rows without an id describe none and are left out."""
-    return keep_first(rows.where(col(id_column).isNotNull()), [id_column])
+def first_values(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Like `keep_first`, but only the `row_no`, the key and the named columns are read and shuffled."""
+    return keep_first(rows.select(cols([ROW_NO, *keys, *names])), keys)
+
+
+def first_per_id(rows: DataFrame, id_column: str, *names: str) -> DataFrame:
+    """The `first_values` of each entity. Rows without an id describe none and are left out."""
+    return first_values(rows.where(col(id_column).isNotNull()), [id_column], names)
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -88,13 +96,18 @@ def describe_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _keep_one(rows: DataFrame, keys: Sequence[str], order: str, pick: str, lookup: DataFrame | None) -> DataFrame:
-    # Picking column by column lets the optimizer prune the columns that nobody reads afterwards.
-    names = [quoted(name) for name in rows.columns]
-    picked = [f"{pick}({quoted(name)}, {quoted(order)}) AS {quoted(name)}" for name in rows.columns if name not in keys]
+    # Values of fixed width are picked one by one, which Spark does in a hash table. As soon as there is
+    # text it sorts instead, and then one pick of the whole row is a third faster.
+    types = {quoted(field.name): field.dataType for field in rows.schema if field.name not in keys}
+    if all(isinstance(data_type, _FIXED_WIDTH) for data_type in types.values()):
+        row = f"struct({', '.join(f'{pick}({name}, {quoted(order)}) AS {name}' for name in types)})"
+    else:
+        row = f"{pick}(struct({', '.join(types)}), {quoted(order)})"
+    shown = [f"_row.{name}" if name in types else name for name in map(quoted, rows.columns)]
     if lookup is None:
-        return rows.groupBy(cols(keys)).agg(*map(F.expr, picked)).selectExpr(*names)
+        return rows.groupBy(cols(keys)).agg(F.expr(f"{row} AS _row")).selectExpr(*shown)
 
-    added = [quoted(name) for name in lookup.columns if name not in keys]
-    picked += [f"max({name}) AS {name}" for name in added]
-    merged = rows.unionByName(lookup, allowMissingColumns=True).groupBy(cols(keys)).agg(*map(F.expr, picked))
-    return merged.where(F.isnotnull(col(order))).selectExpr(*names, *added)
+    added = [name for name in lookup.columns if name not in keys]
+    merged = rows.unionByName(lookup, allowMissingColumns=True).groupBy(cols(keys))
+    merged = merged.agg(F.expr(f"{row} AS _row"), *[F.max(col(name)).alias(name) for name in added])
+    return merged.where(f"_row.{quoted(order)} IS NOT NULL").selectExpr(*shown, *map(quoted, added))

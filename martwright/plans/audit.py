@@ -10,7 +10,7 @@ from martwright.columns import ROW_NO, col, cols, data_columns
 from martwright.functions.times import is_bad_time
 from martwright.model import Model, TableSpec, id_owners
 from martwright.operators.cleaning import clean_columns
-from martwright.operators.dedup import keep_first
+from martwright.operators.dedup import first_values
 from martwright.operators.joins import find_hot_keys, join_on_keys
 from martwright.operators.missing import fill_defaults, nan_as_null
 from martwright.operators.shaping import fan_out, listed_rows, stack_named
@@ -102,7 +102,8 @@ def _rejects(raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame],
     def first_of(checks: Mapping[_Fault, Column], otherwise: Column) -> Column:
         return F.coalesce(*[F.when(fails, faults.index(fault)) for fault, fails in checks.items()], otherwise)
 
-    firsts = keep_first(nan_as_null(raw).withColumn("_fault", first_of(of_values, sound)), key)
+    checked = nan_as_null(raw).withColumn("_fault", first_of(of_values, sound))
+    firsts = first_values(checked, key, ["_fault", *[name for name in links if name not in key]])
     hot = find_hot_keys(raw, *links)
     for name in links:
         known = parents[name].select(col(name)).distinct().withColumn(f"_has_{name}", F.lit(True))
@@ -112,8 +113,10 @@ def _rejects(raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame],
     # A sound first copy is rejected only if cleaning makes it equal to an earlier one.
     judged = raw.join(firsts.select(ROW_NO, "_fault"), ROW_NO, "left").fillna({"_fault": faults.index(_DUPLICATE)})
     if cleaning_can_merge(raw, spec):
-        cleaned = clean_columns(fill_defaults(firsts.where(F.col("_fault") == sound), spec.defaults), texts, times)
-        rejected = judged.join(keep_first(cleaned, key).select(ROW_NO), ROW_NO, "left_anti")
+        defaults = {name: default for name, default in spec.defaults.items() if name in key}
+        filled = fill_defaults(firsts.where(F.col("_fault") == sound), defaults)
+        cleaned = clean_columns(filled, [name for name in texts if name in key], times)
+        rejected = judged.join(first_values(cleaned, key, []).select(ROW_NO), ROW_NO, "left_anti")
     else:
         rejected = judged.where(F.col("_fault") != sound)
     return rejected.select(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 
-from martwright.columns import col
+from martwright.columns import ROW_NO, col
 from martwright.operators.dedup import keep_last
 from martwright.runtime import concurrently, materialize
 from martwright.sources.tables import Table
@@ -16,6 +16,7 @@ def purge(parent: Table, children: Sequence[Table], key: str, is_doomed: Column)
     Children go first. A purge that stops halfway therefore leaves no orphans, and since the parent
     still tells which keys are doomed, running it again finishes the work.
     """
-    doomed = materialize(keep_last(parent.read(), [key]).where(is_doomed).select(col(key)))
+    latest = keep_last(parent.read().select(ROW_NO, col(key), is_doomed.alias("_doomed")), [key])
+    doomed = materialize(latest.where("_doomed").select(col(key)))
     concurrently(lambda child: child.delete(doomed), children)
     parent.delete(doomed)

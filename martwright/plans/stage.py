@@ -15,6 +15,7 @@ from martwright.runtime import concurrently
 from martwright.sources.csv_files import csv_records, header_schema, with_inferred_types
 from martwright.sources.filesystem import Location
 from martwright.sources.json_files import infer_json_schema, json_records
+from martwright.sources.large_csv import has_file_over, store_in_pieces
 from martwright.sources.scans import Delivery, FileReader, files_at, receive, store
 from martwright.sources.tables import Table, Zone
 
@@ -27,13 +28,15 @@ class Sources:
         landing: The folder of exports. See `entry_names` for what belongs to which source.
         tables: The sources that are tables rather than files, by name.
         infer_types: Whether to ignore the declared schemas and let the files name and type their columns.
-        multiline: Whether CSV fields may hold line breaks. If not, large files are read by many tasks.
+        multiline: Whether CSV fields may hold line breaks. If not, files are split over tasks at no cost.
+        largest_whole_file: If they may, a source with a file of more bytes is first cut into pieces.
     """
 
     landing: str | None = None
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     infer_types: bool = False
     multiline: bool = True
+    largest_whole_file: int = 2 * 1024**3
 
     def paths(self, spark: SparkSession, spec: TableSpec) -> list[str]:
         """The files and folders that one source has delivered."""
@@ -51,20 +54,22 @@ class Sources:
     def read(self, spark: SparkSession, model: Model) -> Delivery:
         """Like `scan`, but CSV columns whose types are to be inferred are still text."""
         specs = {spec.name: spec for spec in model}
-        paths = {name: self.paths(spark, spec) for name, spec in specs.items()}
+        schemas = concurrently(lambda name: self._schema(spark, specs[name]), specs)
+        records = concurrently(lambda name: self._stored_records(spark, specs[name], schemas[name]), specs)
+        return receive(stack_named(records), schemas)
 
-        def schema(name: str) -> StructType:
-            if not (self.infer_types and paths[name]):
-                return specs[name].schema
-            if specs[name].file_format == "csv":
-                return header_schema(spark, paths[name]) or specs[name].schema
-            return _with_named_columns(infer_json_schema(files_at(spark, paths[name])), specs[name])
+    def _schema(self, spark: SparkSession, spec: TableSpec) -> StructType:
+        if not self.infer_types or not (paths := self.paths(spark, spec)):
+            return spec.schema
+        if spec.file_format == "csv":
+            return header_schema(spark, paths) or spec.schema
+        return _with_named_columns(infer_json_schema(files_at(spark, paths)), spec)
 
-        def records(name: str) -> DataFrame:
-            return store(file_records(files_at(spark, paths[name]), specs[name], schemas[name], self.multiline))
-
-        schemas = concurrently(schema, specs)
-        return receive(stack_named(concurrently(records, specs)), schemas)
+    def _stored_records(self, spark: SparkSession, spec: TableSpec, schema: StructType) -> DataFrame:
+        paths = self.paths(spark, spec)
+        if spec.file_format == "csv" and self.multiline and has_file_over(spark, paths, self.largest_whole_file):
+            return store_in_pieces(spark, paths, schema)
+        return store(file_records(files_at(spark, paths), spec, schema, self.multiline))
 
 
 def entry_names(spec: TableSpec) -> list[str]:
@@ -80,8 +85,7 @@ def file_records(read: FileReader, spec: TableSpec, schema: StructType, multilin
 def stage_sources(model: Model, sources: Sources, staging: Zone, quarantine: Table) -> None:
     """Replace all staging tables, and the `quarantine` of the records that can't be typed.
 
-    Repeats, case, spacing and time text are kept as delivered. Each file is parsed once, and no record
-    is shuffled unless it is rejected.
+    Repeats, case, spacing and time text are kept as delivered.
     """
     from_files = [spec for spec in model if spec.name not in sources.tables]
     absent = [spec.name for spec in from_files if not spec.file_format]

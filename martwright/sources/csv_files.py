@@ -43,7 +43,7 @@ def scan_csv(
 
     A file whose header names other columns stops the job, as its values would land in the wrong ones.
     A file that may hold quoted line breaks has to be streamed by one task. Pass `multiline=False`
-    where there are none, and large files are split over many.
+    where there are none, and large files are split over many; otherwise see `large_csv`.
     """
     read_as = schema or header_schema(spark, paths)
     records = stack_named({"csv": store(csv_records(files_at(spark, paths), read_as, multiline))})

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from martwright.operators.shaping import stack_named
 from martwright.sources.scans import INVALID_JSON, PLACE, FileReader, Scan, files_at, judge, receive, schema_of, store
@@ -54,12 +54,14 @@ def json_records(read: FileReader, schema: StructType) -> DataFrame:
     """The records of JSON files, and a row for each invalid document or line. See `scans` for their columns."""
     # Reversed, so that a repeated member is found with its last value.
     parsed = _members(read).withColumns({"members": F.reverse("members"), "names": F.lit(schema.names)})
-    slots = [f"value_{no}" for no in range(len(schema))]
-    lookup = "get(members.value, int(array_position(members.key, names[{no}])) - 1) AS {slot}"
-    parsed = parsed.selectExpr("*", *[lookup.format(no=no, slot=slot) for no, slot in enumerate(slots)]).selectExpr(
+    lookup = "get(members.value, int(array_position(members.key, names[{no}])) - 1) AS value_{no}"
+    parsed = parsed.selectExpr("*", *[lookup.format(no=no) for no in range(len(schema))])
+    parsed = parsed.selectExpr("*", *[f"string(value_{no}) AS text_{no}" for no in range(len(schema))])
+    fields = [_as_written(f"value_{no}", f"text_{no}", field.dataType) for no, field in enumerate(schema)]
+    parsed = parsed.selectExpr(
         "*",
         "boolean(NULL) AS is_header",
-        f"IF(raw_text IS NULL, CAST(array({', '.join(map(_as_text, slots))}) AS array<string>), NULL) AS fields",
+        f"IF(raw_text IS NULL, CAST(array({', '.join(fields)}) AS array<string>), NULL) AS fields",
         f"IF(raw_text IS NULL, NULL, '{INVALID_JSON}') AS layout_fault",
     )
     return judge(parsed, schema)
@@ -121,9 +123,9 @@ def _compare_labels(one: Column, other: Column) -> Column:
     return F.when(left < right, -1).when(left > right, 1).otherwise(0)
 
 
-def _as_text(value: str) -> str:
-    """SQL for a value as text. A bare NaN is missing, and 4.0 mustn't come out as '4' and pass for an integer."""
-    return f"""CASE WHEN string({value}) = 'NaN' AND schema_of_variant({value}) = 'DOUBLE' THEN NULL
-                    WHEN string({value}) NOT LIKE '%.%' AND schema_of_variant({value}) LIKE 'DECIMAL%'
-                        THEN string({value}) || '.0'
-                    ELSE string({value}) END"""
+def _as_written(value: str, text: str, wanted: DataType) -> str:
+    """SQL that corrects a value's cast to text: a bare NaN is missing, and 4.0 mustn't pass for the integer 4."""
+    is_nan = f"{text} = 'NaN' AND schema_of_variant({value}) = 'DOUBLE'"
+    if isinstance(wanted, IntegralType):
+        text = f"IF({text} NOT LIKE '%.%' AND schema_of_variant({value}) LIKE 'DECIMAL%', {text} || '.0', {text})"
+    return f"IF({is_nan}, NULL, {text})"

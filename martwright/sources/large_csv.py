@@ -1,0 +1,82 @@
+"""Reading a huge CSV file with many tasks, although its quoted fields may hold line breaks.
+
+Spark's CSV reader gives such a file to a single task, because a task that starts in the middle can't
+tell whether it is inside quotes. The number of quotes before it does tell, and plain lines can be
+counted in parallel. So the file is cut into pieces that end with a record, and the reader gets those.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from martwright.runtime import materialize_as_parquet, scratch_folder
+from martwright.sources.csv_files import csv_records
+from martwright.sources.filesystem import Location
+from martwright.sources.scans import PLACE, broadcast_if_few, files_at, store
+
+# A line whose quotes all enclose fields or are doubled inside one. Its last field may be left open.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^",]*+)'
+_WELL_QUOTED = rf"\A(?:{_FIELD},)*+(?:{_FIELD}\r?|{_OPEN_FIELD})\z"
+
+
+def has_file_over(spark: SparkSession, paths: Sequence[str], size: int) -> bool:
+    """Whether any file at or below these paths has more than `size` bytes."""
+    if sum(Location(spark, path).size() for path in paths) <= size:
+        return False
+    return not files_at(spark, paths)(format="binaryFile").where(F.col("length") > size).isEmpty()
+
+
+def store_in_pieces(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The same as `store` of `csv_records`, at the price of one shuffle and two more copies of the text.
+
+    A quote in the middle of an unquoted field would mislead the count, and stops the job.
+    """
+    lines = files_at(spark, paths)(format="text", lineSep="\n")
+    # A line with an odd number of quotes opens or closes a record of several lines.
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = materialize_as_parquet(lines.withColumns({"line_no": F.monotonically_increasing_id(), "odd": quotes % 2}))
+    splits = materialize_as_parquet(_splits(lines))
+    splits = broadcast_if_few(splits, splits.count())
+
+    piece = F.when(F.col("line_no") <= F.col("last_spilled"), F.col("earlier_piece")).otherwise(F.col("piece"))
+    folder = scratch_folder(spark, "pieces")
+    _write_pieces(lines.join(splits, PLACE).withColumn("piece", piece), folder)
+
+    records = store(csv_records(files_at(spark, [folder]), schema))
+    records = records.withColumn("piece", F.regexp_extract("file_path", r"/piece=(\w+)/[^/]*$", 1)).drop(*PLACE)
+    return records.join(splits.select("piece", *PLACE), "piece").drop("piece")
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """A `piece` per file split. Lines up to `last_spilled` end a record of the `earlier_piece`, and belong there."""
+    splits = lines.groupBy(PLACE).agg(
+        F.sum("odd").alias("odd"), F.min(F.when(F.col("odd") == 1, F.col("line_no"))).alias("first_odd")
+    )
+    in_file = Window.partitionBy("file_path").orderBy("split_start")
+    piece = F.sha1(F.concat_ws(":", *PLACE))
+    return splits.select(
+        *PLACE,
+        piece.alias("piece"),
+        F.lag(piece).over(in_file).alias("earlier_piece"),
+        F.when(_starts_in_quotes(in_file), F.coalesce("first_odd", _refusal())).alias("last_spilled"),
+    )
+
+
+def _write_pieces(lines: DataFrame, folder: str) -> None:
+    """A piece has the lines of at most two splits, so a task can put it in order and check its quotes."""
+    order, line = ["split_start", "line_no"], F.col("value")
+    reopened = F.when(_starts_in_quotes(Window.partitionBy("piece").orderBy(order)), '"').otherwise("")
+    checked = F.when(F.concat(reopened, line).rlike(_WELL_QUOTED), line).otherwise(_refusal())
+    ordered = lines.withColumn("value", checked).sortWithinPartitions("piece", *order)
+    ordered.select("piece", "value").write.partitionBy("piece").text(folder)
+
+
+def _starts_in_quotes(in_order: WindowSpec) -> Column:
+    return (F.sum("odd").over(in_order) - F.col("odd")) % 2 == 1
+
+
+def _refusal() -> Column:
+    return F.raise_error(F.concat(F.lit("A stray or unclosed quote keeps this file from being split: "), "file_path"))

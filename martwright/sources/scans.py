@@ -134,11 +134,9 @@ def receive(records: DataFrame, schemas: Mapping[str, StructType]) -> Delivery:
     """
     splits, split_count = number_rows(_splits(records), "split_no", PLACE)
     sizes = dict(splits.groupBy("source_name").sum("size").collect())
-    offsets = splits.select(*PLACE, "split_no", "first_read_no", "earlier")
-    if split_count <= _MOST_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
+    offsets = broadcast_if_few(splits.drop("size", "has_header"), split_count)
 
-    numbered = records.join(offsets, PLACE).selectExpr(
+    numbered = records.join(offsets, ["source_name", *PLACE]).selectExpr(
         "* EXCEPT (split_start, is_header, read_no, split_no, first_read_no, earlier)",
         "earlier + (read_no - first_read_no) + IF(is_header IS NULL, 1, 0) AS record_no",
         f"shiftleft(split_no, {POSITION_BITS}) + (read_no - first_read_no) AS {ROW_NO}",
@@ -146,6 +144,11 @@ def receive(records: DataFrame, schemas: Mapping[str, StructType]) -> Delivery:
     return Delivery(numbered.where("record_no IS DISTINCT FROM 0"), schemas, sizes)
 
 
+def broadcast_if_few(splits: DataFrame, count: int) -> DataFrame:
+    """Spare records the shuffle to meet a table with a row per file split, unless there are too many of those."""
+    return F.broadcast(splits) if count <= _MOST_BROADCAST_SPLITS else splits
+
+
 def schema_of(types: Mapping[str, str]) -> StructType:
     """A schema from column names and the names of their inferred types."""
     return StructType([StructField(name, INFERABLE_TYPES[type_name]) for name, type_name in types.items()])

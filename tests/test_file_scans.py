@@ -20,13 +20,6 @@ def schema(spark) -> StructType:
     return StructType.fromDDL("id string, size bigint, note string")
 
 
-@pytest.fixture
-def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def in_order(scan) -> list[tuple]:
     return [row[1:] for row in sorted(scan.accepted().collect())]
 
