@@ -10,7 +10,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.columns import ROW_NO
 from martwright.marketplace import MARKETPLACE
+from martwright.operators.shaping import require_columns
 from martwright.plans.conform import TimeColumns, declared_times
 from martwright.plans.key_maps import KeyStore
 from martwright.plans.load import Warehouse
@@ -60,10 +62,15 @@ class _Commands:
         return Sources(options.landing, tables, infer_types=options.infer_types, multiline=not options.single_line)
 
     def _source_table(self, name: str) -> DataFrame:
-        source = self._zone(self._options.source)
+        source, order = self._zone(self._options.source), self._options.source_order
         if isinstance(source, Database):
-            return source.table(name).read()
-        return self._spark.read.parquet(f"{self._options.source}/{name}")
+            rows = source.table(name).read()
+        else:
+            rows = self._spark.read.parquet(f"{self._options.source}/{name}")
+        if order is None:
+            return rows
+        require_columns(rows, [order])
+        return rows.withColumnRenamed(order, ROW_NO)
 
     def _staging(self) -> Zone:
         return self._zone(self._options.staging)
@@ -103,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     add = extract.add_argument
     add("--landing", required=True, help="folder of CSV and JSON exports")
     add("--source", required=True, help="JDBC URL, or folder of plain Parquet, with the table `sellers`")
+    add("--source-order", help="unique integer column that orders that table, if it isn't called row_no")
     add("--infer-types", action="store_true", help="let the files name and type their columns")
     add("--single-line", action="store_true", help="no CSV field holds a line break, so files can be split")
 

@@ -24,7 +24,7 @@ from martwright.streaming.event_time import match_within_days, watch_quality
 from martwright.streaming.files import load_files, stage_files
 from martwright.streaming.loads import assign_keys, load_new_rows, upsert_latest
 from martwright.streaming.orphans import OrphanGate
-from martwright.streaming.running import Replay
+from martwright.streaming.running import Replay, state_sized_for
 from martwright.streaming.totals import keep_totals
 
 _WEEK = 7
@@ -93,7 +93,8 @@ def stream_match_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(orders: DataFrame, payments: DataFrame) -> DataStreamWriter:
         return pairs(orders, payments).writeStream.format("parquet").option("path", target)
 
-    Replay(folder).tables(history, _export_day(), job)
+    with state_sized_for(spark, sum(rows.count() for rows in history.values())):
+        Replay(folder).tables(history, _export_day(), job)
     return spark.read.schema(pairs(**history).schema).parquet(target)
 
 
@@ -114,11 +115,13 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incomplete and badly timed order rows per sliding week, which shows a source changing its format."""
     folder = workspace(spark, "stream")
     target = folder.table("quality_windows")
-    Replay(folder).tables(
-        {"orders": read_raw(spark, data_dir, ORDERS)},
-        _export_day(),
-        lambda orders: watch_quality(orders, target, ORDERS.time_columns, _WEEK),
-    )
+    # The state is one row of counts per open window, however many orders there are.
+    with state_sized_for(spark, rows=_WEEK):
+        Replay(folder).tables(
+            {"orders": read_raw(spark, data_dir, ORDERS)},
+            _export_day(),
+            lambda orders: watch_quality(orders, target, ORDERS.time_columns, _WEEK),
+        )
     return target.read()
 
 

@@ -3,15 +3,16 @@
 Each stream must arrive in order of `export_date`, though a day may be spread over several batches.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from martwright.columns import EXPORT_DATE, col, cols
+from martwright.columns import EXPORT_DATE, col
 from martwright.operators.cleaning import any_bad_time
-from martwright.operators.joins import HotKeys, every_salt, one_salt, salt_ways
+from martwright.operators.joins import HotKeys, every_salt, one_salt
 from martwright.operators.missing import is_complete
 from martwright.runtime import materialize
 from martwright.sources.parquet_tables import ParquetTable
@@ -29,31 +30,31 @@ def match_within_days(
     *,
     left_hot: HotKeys | None = None,
     right_hot: HotKeys | None = None,
+    salts: int = 256,
 ) -> DataFrame:
     """The pairs of rows with the same `key` that were exported at most `days` apart, as structs `left` and `right`.
 
-    A row is forgotten once both streams have moved past its reach. Keys known to be hot on one side
-    are salted there and copied on the other. They shape the saved state, so pass the same ones after a restart.
+    A row is forgotten once both streams have moved past its reach. Keys known to be hot on one side are
+    spread over `salts` there and copied on the other. Both shape the saved state, so keep them after a restart.
     """
-    sides = {"left": left, "right": right}
-    salts = []
-    for crowded, other, hot in [("left", "right", left_hot), ("right", "left", right_hot)]:
-        hot_values, ways = (hot or {}).get((key,)), salt_ways(left)
-        if hot_values:
-            salts.append(f"_{crowded}_salt")
-            salt = one_salt(sides[crowded], [col(key)], hot_values, ways)
-            sides[crowded] = sides[crowded].withColumn(salts[-1], salt)
-            sides[other] = sides[other].withColumn(salts[-1], every_salt([col(key)], hot_values, ways))
-
-    def timed(side: str, names: Sequence[str]) -> DataFrame:
-        whole_row = F.struct(*cols(names)).alias(side)
-        rows = sides[side].select(col(key), *salts, whole_row, _event_time().alias(f"{side}_time"))
+    hot = {"left": (left_hot or {}).get((key,), []), "right": (right_hot or {}).get((key,), [])}
+    salt_columns = {side: f"{side}_salt" for side in hot if hot[side]}
+    if set(hot["left"]) & set(hot["right"]):
+        # Such a key is spread over every combination of the two sides' salts.
+        salts = math.isqrt(salts)
+
+    def timed(side: str, stream: DataFrame) -> DataFrame:
+        rows = stream.select("*", F.struct("*").alias(side), _event_time().alias(f"{side}_time"))
+        for crowded, name in salt_columns.items():
+            salting = [col(key)], hot[crowded], salts
+            rows = rows.withColumn(name, one_salt(stream, *salting) if crowded == side else every_salt(*salting))
+        rows = rows.select(col(key), *salt_columns.values(), side, f"{side}_time")
         return rows.withWatermark(f"{side}_time", "1 day")
 
     # In hours, because days would stretch and shrink with the session zone's daylight saving.
     reach = F.expr(f"INTERVAL {24 * days} HOURS")
     near = F.col("right_time").between(F.col("left_time") - reach, F.col("left_time") + reach)
-    pairs = timed("left", left.columns).join(timed("right", right.columns), [key, *salts]).where(near)
+    pairs = timed("left", left).join(timed("right", right), [key, *salt_columns.values()]).where(near)
     return pairs.select("left", "right")
 
 
@@ -78,7 +79,9 @@ def watch_quality(stream: DataFrame, target: ParquetTable, time_columns: Sequenc
 
     def store(changed: DataFrame, batch_id: int) -> None:
         # Even a replayed batch must be evaluated, as that is what saves the aggregation's state.
-        target.in_batch(batch_id).upsert(materialize(changed).hint("rebalance"), ["window_start"])
+        changed = materialize(changed)
+        if not changed.isEmpty():
+            target.in_batch(batch_id).upsert(changed.hint("rebalance"), ["window_start"])
 
     return windows.writeStream.outputMode("update").foreachBatch(store)
 

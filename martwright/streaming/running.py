@@ -1,8 +1,9 @@
 """Running a streaming job on a schedule, and replaying stored data through one."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,6 +14,24 @@ from martwright.sources.filesystem import Location
 from martwright.sources.parquet_tables import Folder
 
 _DELIVERY = "delivery"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_STATE_STORE = 100_000
+_FEWEST_STATE_STORES = 8
+
+
+@contextmanager
+def state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Start stateful jobs inside this block if their state won't outgrow this many rows.
+
+    Spark gives a job one state store per shuffle partition, for good, and saves each after every
+    batch. In a session that is sized for the largest table, most of them would be nearly empty.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), max(_FEWEST_STATE_STORES, rows // _ROWS_PER_STATE_STORE)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -49,3 +49,11 @@ def test_the_steps_can_run_one_by_one(run):
     report = run("load --run-no=1 --upsert --strict", "warehouse")
     assert report["customers"] == {"staged_rows": 2, "rows_before": 0, "rows_after": 2}
     assert run("preview", "warehouse")["customers"]["unchanged_keys"] == 2
+
+
+def test_a_column_can_give_the_source_tables_order(spark, run, folder):
+    sellers = [("s", 1, "late", "sp", 9), ("s", 1, "early", "sp", 2)]
+    spark.createDataFrame(sellers, [*SELLERS.schema.names, "no"]).write.parquet(f"{folder.path}/ordered/sellers")
+    run(f"stage --source={folder.path}/ordered --source-order=no", "landing")
+    staged = (folder / "staging").table("sellers").read()
+    assert_rows(staged.select("row_no", "seller_city"), [(9, "late"), (2, "early")])

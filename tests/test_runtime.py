@@ -1,8 +1,11 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from martwright.operators.ordering import number_rows
 from martwright.runtime import concurrently, materialize, scratch_folder, shared_folder
+from tests.support import assert_rows
 
 
 def session_without_a_folder(master: str) -> SimpleNamespace:
@@ -32,6 +35,15 @@ def test_materialized_rows_are_stored_reliably(spark):
     assert "ReliableCheckpointRDD" in lineage
 
 
+def test_numbers_outlive_the_loss_of_all_shuffle_output(spark):
+    never_the_same = F.expr("reflect('java.util.UUID', 'randomUUID')")
+    numbered = number_rows(spark.range(2000).repartition(8, never_the_same), "no").rows
+    before = numbered.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(numbered.select("*"), before)
+
+
 def test_concurrent_actions_stay_in_the_callers_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")

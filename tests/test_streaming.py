@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however their input is cut, and wherever a batch is interrupted."""
 
 from contextlib import suppress
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -84,3 +85,20 @@ def test_matching_salts_hot_keys_and_forgets_old_rows(spark, folder):
     assert_rows(spark.read.parquet(f"{folder.path}/pairs").select("left.row_no", "right.row_no"), expected)
     state = spark.read.format("statestore").option("joinSide", "left").load(f"{folder.path}/progress")
     assert state.count() < 30_000 / 5
+
+
+def test_a_key_that_is_hot_on_both_sides_pairs_each_row_once(spark):
+    rows = spark.range(30).selectExpr("id AS row_no", "DATE '2024-01-01' AS export_date", "id % 2 AS k")
+    hot = {("k",): [rows.where("k = 1").select(F.xxhash64("k")).first()[0]]}
+    pairs = match_within_days(rows, rows, "k", 7, left_hot=hot, right_hot=hot).select("left.row_no", "right.row_no")
+    assert_rows(pairs, [(one, other) for one in range(30) for other in range(one % 2, 30, 2)])
+
+
+@pytest.mark.parametrize(("rows", "stores"), [(7, 8), (5_000_000, 50), (10**12, 200)])
+def test_state_stores_follow_the_state_and_the_session_is_left_as_it_was(spark, request, rows, stores):
+    setting = "spark.sql.shuffle.partitions"
+    request.addfinalizer(partial(spark.conf.set, setting, spark.conf.get(setting)))
+    spark.conf.set(setting, "200")
+    with running.state_sized_for(spark, rows):
+        assert spark.conf.get(setting) == str(stores)
+    assert spark.conf.get(setting) == "200"
