@@ -21,7 +21,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 from martwright.columns import ROW_NO, quoted
 from martwright.functions.numbers import parse_as
 from martwright.operators.ordering import POSITION_BITS, number_rows
-from martwright.runtime import materialize_as_parquet
+from martwright.runtime import materialize, materialize_as_parquet
 
 TOO_MANY_FIELDS = "too_many_fields"
 TOO_FEW_FIELDS = "too_few_fields"
@@ -119,10 +119,13 @@ def judge(parsed: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def store(records: DataFrame, *partition_by: str) -> DataFrame:
-    """Parse records into the shared folder, noting the order of reading, which no later step could recover."""
-    read_no = F.when(F.isnotnull("fields"), F.monotonically_increasing_id())
-    return materialize_as_parquet(records.withColumn("read_no", read_no), *partition_by)
+def store(records: DataFrame, *, mixed: bool = False) -> DataFrame:
+    """Parse records into the shared folder, noting the order of reading, which no later step could recover.
+
+    Records of `mixed` sources are kept apart by `source_name`, so that each source can be read alone.
+    """
+    records = records.withColumn("read_no", F.when(F.isnotnull("fields"), F.monotonically_increasing_id()))
+    return materialize_as_parquet(records, "source_name") if mixed else materialize(records)
 
 
 def receive(records: DataFrame, schemas: Mapping[str, StructType]) -> Delivery:

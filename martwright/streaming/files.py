@@ -64,4 +64,4 @@ def _records(spark: SparkSession, model: Model, inbox: str, **pace: object) -> D
 
 
 def _delivery(model: Model, batch: DataFrame) -> Delivery:
-    return receive(store(batch, "source_name"), {spec.name: spec.schema for spec in _file_sources(model)})
+    return receive(store(batch, mixed=True), {spec.name: spec.schema for spec in _file_sources(model)})

@@ -31,7 +31,7 @@ def test_a_large_file_is_cut_into_pieces_without_changing_a_record(spark, tmp_pa
     whole, cut = (
         Sources(str(tmp_path), largest_whole_file=size).scan(spark, [ORDER_REVIEWS]).records for size in (10**6, 10**4)
     )
-    assert len(cut.inputFiles()) > 10 * len(whole.inputFiles())
+    assert cut.rdd.getNumPartitions() > 10 * whole.rdd.getNumPartitions()
     expected = whole.orderBy("row_no").drop("row_no")
     assert cut.orderBy("row_no").select(expected.columns).collect() == expected.collect()
     assert expected.count() == 903
