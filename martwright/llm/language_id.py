@@ -21,6 +21,10 @@ MOST_LANGUAGES = 256
 
 # Further into a text, the text itself is a better dictionary than any language's, so each block starts afresh.
 _BLOCK_BYTES = 1024
+# Zstandard doesn't search the last bytes of a block, and stores a short block as it is unless that gains enough.
+_BLOCK_TAIL = bytes(32)
+# Negative levels don't entropy-code what they can't match, so sizes differ only by what a dictionary supplies.
+_LEVEL = -1
 
 
 def labelled_texts(docs: DataFrame) -> DataFrame:
@@ -31,7 +35,7 @@ def labelled_texts(docs: DataFrame) -> DataFrame:
 
 
 def learn_dictionaries(docs: DataFrame, sample_texts: int = 1000, dictionary_bytes: int = 1 << 16) -> dict[str, bytes]:
-    """For each `lang`, a raw-content dictionary: its most widespread words, the commonest last.
+    """For each `lang`, a raw-content dictionary: its most widespread words in lower case, the commonest last.
 
     Each is learned from a sample of at most `sample_texts` whole texts, chosen by their hash, so that
     copies count once and the choice doesn't depend on partitioning. Rows without a label or a word
@@ -42,7 +46,7 @@ def learn_dictionaries(docs: DataFrame, sample_texts: int = 1000, dictionary_byt
     # At most `MOST_LANGUAGES` times `sample_texts` keys are broadcast.
     sample = texts.join(F.broadcast(chosen), ["lang", "key"], "left_semi").dropDuplicates(["lang", "key"])
     # Scripts without spaces yield stretches of 64 characters instead of words.
-    word = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"\S{1,64}"), 0)))
+    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\S{1,64}"), 0)))
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
     entries = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)
     dictionaries = (
@@ -57,7 +61,7 @@ def learn_dictionaries(docs: DataFrame, sample_texts: int = 1000, dictionary_byt
     return {lang: f" {content}".encode() for lang, content in sorted(dictionaries.collect())}
 
 
-def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
+def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.03) -> DataFrame:
     """Add `lang_pred`, the language whose dictionary compresses the text best, with `score` and `rejected`.
 
     The score is the margin, from 0 to 1: the share of the runner-up's bytes that the winner saves.
@@ -71,7 +75,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     def classify(batch: pa.RecordBatch) -> Columns:
         if not contents.value:
             return [[value] * len(batch) for value in (UNDETERMINED, 0.0, True)]
-        sizes = compressed_sizes(Texts.of(batch["text"]), (*contents.value, b""))
+        sizes = compressed_sizes(Texts.of(pc.utf8_lower(batch["text"])), (*contents.value, b""))
         winners, texts = sizes[:-1].argmin(axis=0), np.arange(len(batch))
         smallest = sizes[winners, texts]
         sizes[winners, texts] = sizes[-1]
@@ -79,14 +83,15 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
         margins = np.maximum(1 - smallest / np.maximum(sizes.min(axis=0), 1), 0) * has_letter
         return [languages[np.where(has_letter, winners, -1)], margins, ~has_letter | (margins < min_margin)]
 
-    return annotate(docs, ["text"], "lang_pred string, score double, rejected boolean", classify)
+    text = F.make_valid_utf8("text").alias("text")
+    return annotate(docs, [text], "lang_pred string, score double, rejected boolean", classify)
 
 
 def compressed_sizes(texts: Texts, dictionaries: tuple[bytes, ...]) -> np.ndarray:
     """The bytes that each text takes under each dictionary, as one row per dictionary."""
     data = texts.data.tobytes()
     blocks = [
-        data[block : min(block + _BLOCK_BYTES, end)]
+        b" " + data[block : min(block + _BLOCK_BYTES, end)] + _BLOCK_TAIL
         for start, end in pairwise(texts.offsets.tolist())
         for block in range(start, end, _BLOCK_BYTES)
     ]
@@ -99,7 +104,7 @@ def compressed_sizes(texts: Texts, dictionaries: tuple[bytes, ...]) -> np.ndarra
 def _compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompressor]:
     # Short matches matter here, and a frame's fixed overhead would only narrow the margins.
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        3,
+        _LEVEL,
         source_size=_BLOCK_BYTES,
         dict_size=max(map(len, dictionaries)),
         min_match=4,

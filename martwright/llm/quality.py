@@ -49,8 +49,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_class_distance: float = 0.27
+    max_word_distance: float = 0.22
 
 
 def learn_references(docs: DataFrame, common_words: int = 24) -> dict[str, Reference]:
