@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.execution import Columns, Store, batch_maker, map_groups
+from martwright.llm.execution import Columns, Store, map_groups
 from martwright.operators.components import with_component
 from martwright.operators.joins import find_hot_keys, join_on_keys
 
@@ -65,17 +65,16 @@ def link_components(members: DataFrame, compare: Compare, block_bytes: int, keep
         F.ceil(F.sum("size") / block_bytes).alias("columns"),
     )
     placed = join_on_keys(members, layouts.where("rows > 0"), ["group"], "inner", hot=find_hot_keys(members, "group"))
-    to_batch = batch_maker(members.sparkSession, LINKS)
 
-    def compare_tile(tile: pa.Table) -> pa.Table:
+    def compare_tile(tile: pa.Table) -> Columns:
         is_left, components = tile["is_left"].to_numpy(), tile["component"].to_numpy()
         if is_left.all() or not is_left.any():
-            return pa.table(to_batch([[], []]))
+            return [[], []]
         left, right = np.nonzero(compare(tile["content"].filter(is_left), tile["content"].filter(~is_left)))
-        return pa.table(to_batch(spanning_links(components[is_left][left], components[~is_left][right])))
+        return spanning_links(components[is_left][left], components[~is_left][right])
 
     tiled = placed.select("group", "component", "content", F.inline(_tiles()))
-    return tiled.groupBy("group", "row", "column").applyInArrow(compare_tile, LINKS).distinct()
+    return map_groups(tiled, ["group", "row", "column"], LINKS, compare_tile).distinct()
 
 
 def _tiles() -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martwright.llm.arrays import changes, offsets_of, run_offsets
+from martwright.llm.arrays import offsets_of, run_offsets
 from martwright.runtime import scratch_folder
 
 # The values of a schema's columns, in its order.
@@ -34,7 +34,7 @@ def annotate(
     rows: DataFrame, inputs: Sequence[str | Column], schema: str, compute: Compute, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Add or replace the columns of `schema`, computed from the `inputs`. Other columns stay in the JVM."""
-    to_batch = batch_maker(rows.sparkSession, schema)
+    to_batch = _batch_maker(rows.sparkSession, schema)
 
     def annotate_batches(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in _bounded(map(pa.RecordBatch.from_struct_array, inputs), batch_bytes):
@@ -49,34 +49,23 @@ def annotate(
 
 def map_batches(rows: DataFrame, schema: str, compute: Compute, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Turn each batch of about `batch_bytes` into any number of rows. With 1, each row is a batch."""
-    to_batch = batch_maker(rows.sparkSession, schema)
+    to_batch = _batch_maker(rows.sparkSession, schema)
     return rows.mapInArrow(lambda batches: (to_batch(compute(b)) for b in _bounded(batches, batch_bytes)), schema)
 
 
-def map_groups(
-    rows: DataFrame, keys: Sequence[str], schema: str, compute: Compute, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Like `map_batches`, but rows with the same integer `keys` share a batch. The caller bounds the groups."""
-    to_batch = batch_maker(rows.sparkSession, schema)
-    grouped = rows.repartition(*keys).sortWithinPartitions(*keys)
-    return grouped.mapInArrow(
-        lambda batches: (to_batch(compute(b)) for b in _whole_groups(batches, keys, batch_bytes)), schema
-    )
-
-
-def batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    """A function with which tasks give their results the types of `schema`."""
-    _let_workers_import(spark)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+def map_groups(rows: DataFrame, keys: Sequence[str], schema: str, compute: Callable[[pa.Table], Columns]) -> DataFrame:
+    """Turn the rows that share the `keys` into any number of rows. The caller has to bound their size."""
+    to_batch = _batch_maker(rows.sparkSession, schema)
+    return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(to_batch(compute(group))), schema)
 
-    def to_batch(columns: Columns) -> pa.RecordBatch:
-        arrays = [
-            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
-            for values, field in zip(columns, fields, strict=True)
-        ]
-        return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
-    return to_batch
+def map_cogroups(
+    left: DataFrame, right: DataFrame, key: str, schema: str, compute: Callable[[pa.Table, pa.Table], Columns]
+) -> DataFrame:
+    """Like `map_groups`, for the rows of two tables."""
+    to_batch = _batch_maker(left.sparkSession, schema)
+    grouped = left.groupBy(key).cogroup(right.groupBy(key))
+    return grouped.applyInArrow(lambda one, other: pa.table(to_batch(compute(one, other))), schema)
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -104,8 +93,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 def text_version() -> Column:
-    """Tells apart different texts that were given the same `doc_id`."""
-    return F.xxhash64("text")
+    """A hash of a document, which also tells apart different texts that were given the same `doc_id`."""
+    return F.xxhash64("doc_id", "text")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -116,6 +105,21 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
+    """A function with which tasks give their results the types of `schema`."""
+    _let_workers_import(spark)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def to_batch(columns: Columns) -> pa.RecordBatch:
+        arrays = [
+            values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
+            for values, field in zip(columns, fields, strict=True)
+        ]
+        return pa.RecordBatch.from_arrays(arrays, schema=fields)
+
+    return to_batch
+
+
 def _let_workers_import(spark: SparkSession) -> None:
     """Workers find an installed package by themselves, but not one that runs from a source folder."""
     environment = spark.sparkContext.environment
@@ -136,15 +140,3 @@ def _bounded(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
     for batch in batches:
         for start, end in pairwise(run_offsets(_row_offsets(batch)[:-1] // limit)):
             yield batch.slice(start, end - start)
-
-
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], limit: int) -> Iterator[pa.RecordBatch]:
-    unfinished = []
-    for batch in filter(len, batches):
-        batch = pa.concat_batches([*unfinished, batch])
-        group_starts = np.flatnonzero(changes(*(batch[key].to_numpy() for key in keys)))
-        cuts = group_starts[changes(_row_offsets(batch)[group_starts] // limit)]
-        for start, end in pairwise(cuts):
-            yield batch.slice(start, end - start)
-        unfinished = [batch.slice(cuts[-1])]
-    yield from unfinished

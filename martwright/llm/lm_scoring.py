@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import GOLDEN, changes, mix, pack, ranges, run_offsets, sums, unpack
 from martwright.llm.backoff_automaton import BackoffAutomaton, Ngrams, Smoothing
-from martwright.llm.execution import Columns, batch_maker, map_batches, store, temporary_tables
+from martwright.llm.execution import Columns, map_batches, map_cogroups, map_groups, store, temporary_tables
 from martwright.llm.texts import Texts
 
 _BLOCK = "doc_ids array<long>, in_training array<boolean>, texts array<binary>, n_tokens long, train_tokens long"
@@ -56,10 +56,8 @@ def score_documents(
         counts = [keep(_corpus_counts(blocks, length, shards)) for length in range(1, order + 1)]
         vocabulary = counts[0].select("shard", "n_seen").distinct().agg(F.sum("n_seen")).first()[0] or 0
 
-        to_batch = batch_maker(spark, _SCORES)
         score = partial(_score_block, order, smoothing, train_tokens + vocabulary + 1)
-        with_counts = blocks.groupBy("block").cogroup(reduce(DataFrame.union, counts).groupBy("block"))
-        scores = with_counts.applyInArrow(lambda block, replies: pa.table(to_batch(score(block, replies))), _SCORES)
+        scores = map_cogroups(blocks, reduce(DataFrame.union, counts), "block", _SCORES, score)
         return store(scores.withColumn("train_tokens", F.lit(train_tokens).cast("long")))
 
 
@@ -101,11 +99,9 @@ def _as_block(batch: pa.RecordBatch) -> Columns:
 
 def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
     """Per block and shard, the training `counts` of the block's n-grams in that shard, by ascending hash."""
-    to_batch = batch_maker(blocks.sparkSession, _REPLY)
     count = partial(_count_block, length, shards)
     requests = map_batches(blocks.select("block", "in_training", "texts"), _REQUEST, count, batch_bytes=1)
-    replies = requests.groupBy("shard").applyInArrow(lambda shard: pa.table(to_batch(_add_up(shard))), _REPLY)
-    return replies.withColumn("length", F.lit(length))
+    return map_groups(requests, ["shard"], _REPLY, _add_up).withColumn("length", F.lit(length))
 
 
 def _count_block(length: int, shards: int, block: pa.RecordBatch) -> Columns:

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import Fingerprints, mix, row_ids, sums
 from martwright.llm.execution import Columns
-from martwright.llm.repeats import GROUP_BYTES, SPANS_TYPE, Spans, annotate_repeats
+from martwright.llm.repeats import BIN_BYTES, SPANS_TYPE, Spans, annotate_repeats
 from martwright.llm.texts import Texts
 
 # Naming runs costs a window both of its outer symbols and seldom shortens prose, so pairs get more steps.
 _PAIR_STEPS_PER_RUN_STEP = 7
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, bin_bytes: int = BIN_BYTES) -> DataFrame:
     """Remove every word that lies in `window` consecutive words which a smaller `doc_id` has too.
 
     Words are what ASCII white space separates, and compare exactly. Windows are judged on the input.
@@ -38,7 +38,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, group_bytes: int
     `doc_id`, also in repeated rows, don't count.
     """
     schema = f"kept_text binary, removed_spans {SPANS_TYPE}, n_words long, n_removed long"
-    annotated = annotate_repeats(docs, Recompression(window), schema, _describe, group_bytes)
+    annotated = annotate_repeats(docs, Recompression(window), schema, _describe, bin_bytes)
     return annotated.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
@@ -65,7 +65,7 @@ class Recompression:
 
     @property
     def anchor_lengths(self) -> list[int]:
-        return sorted({max(self.window // 3, 1), max(self.window * 3 // 4, 1), self.window})
+        return sorted({max(self.window * 2 // 5, 1), max(self.window * 3 // 4, 1), self.window})
 
     def anchors(self, values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Each window's first symbol on the highest level, with as many following ones as make `length` words.

@@ -5,27 +5,30 @@ part of itself that depends on its content alone. Neighbouring windows mostly pi
 travel together as a *segment*. Equal windows have equal anchors, so:
 
 1. a segment whose anchor occurs nowhere else is never cut out of its text;
-2. the other segments are grouped by anchor, and a `Matcher` compares their windows exactly;
-3. a crowded anchor is dealt over many tasks. Its windows that find no earlier copy in their task
-   pick a longer anchor and meet again, until the anchor is the whole window.
+2. the other segments are dealt to bins by anchor, where a `Matcher` compares their windows exactly;
+3. a bin that a hot anchor has crowded is split over many tasks. Its windows that find no earlier copy
+   in their task pick a longer anchor and meet again, until the anchor is the whole window.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import (
     changes,
     first_places,
+    mix,
     offsets_of,
     owners_at,
     owners_of,
     pack,
+    row_ids,
     run_offsets,
     sums,
     window_starts,
@@ -34,22 +37,29 @@ from martwright.llm.execution import (
     Columns,
     annotate,
     map_batches,
+    map_cogroups,
     map_groups,
     store,
     temporary_tables,
     text_version,
     unused_name,
 )
+from martwright.llm.parcels import PARCELS, payload_in, records_in, wrap
 from martwright.llm.texts import Texts
 
-# The bytes of segments with one anchor that a task compares at once.
-GROUP_BYTES = 1 << 19
+# About how much text a task works on at once.
+BIN_BYTES = 8 << 20
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 # Small enough for the working arrays to stay in the processor's cache.
 _STRIDE = 1 << 16
+_COMPARED_BYTES = 1 << 18
 _MOST_WINDOWS_IN_SEGMENT = 1 << 12
-_SEGMENT = "doc_id long, version long, start int, end int, anchor long, segment binary"
+# A byte range of a document. Once an anchor is known to recur, a few bits of it are enough to group by.
+_SPAN = np.dtype(
+    [("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("end", "<i4"), ("anchor", "<u8"), ("recurs", "?")]
+)
+_GROUPING_BITS = np.uint64(0xFFFFFFFF)
 
 
 class Units(Protocol):
@@ -123,78 +133,157 @@ def annotate_repeats(
     matcher: Matcher,
     schema: str,
     describe: Callable[[Texts, Spans], Columns],
-    group_bytes: int = GROUP_BYTES,
+    bin_bytes: int = BIN_BYTES,
 ) -> DataFrame:
-    """Add the columns that `describe` makes of each text and the spans, which may overlap, of its repeats."""
+    """Add the columns that `describe` makes of each text and the merged spans of its repeats."""
     doc_id, version, spans = (unused_name(docs, name) for name in ("doc_id", "version", "spans"))
-    repeats = _find_repeats(docs, matcher, group_bytes).toDF(doc_id, version, spans)
+    repeats = _find_repeats(docs, matcher, bin_bytes).toDF(doc_id, version, spans)
     joined = docs.join(repeats, [F.col("doc_id") == F.col(doc_id), text_version() == F.col(version)], "left")
     annotated = annotate(joined, ["text", F.col(spans).alias("spans")], schema, lambda b: describe(*_read_spans(b)))
     return annotated.drop(doc_id, version, spans)
 
 
-def _find_repeats(docs: DataFrame, matcher: Matcher, group_bytes: int) -> DataFrame:
+def _find_repeats(docs: DataFrame, matcher: Matcher, bin_bytes: int) -> DataFrame:
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", text_version().alias("version"), "text")
+    doc_bins = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bin_bytes + 1
     with temporary_tables(docs.sparkSession) as keep:
-        shared = keep(_spans_with_shared_anchors(texts, matcher))
-        segments = keep(map_batches(texts.join(shared, ["doc_id", "version"]), _SEGMENT, _cut_segments))
+        anchors = map_batches(texts, PARCELS, partial(_list_anchors, matcher, doc_bins), bin_bytes)
+        shared = keep(map_groups(anchors, ["bin"], PARCELS, partial(_keep_shared, doc_bins)))
+        bins = (shared.agg(F.sum("size")).first()[0] or 0) // bin_bytes + 1
+        binned = texts.where(F.col("text") != "").withColumn("bin", F.pmod("version", F.lit(doc_bins)))
+        segments = keep(map_cogroups(binned, shared, "bin", PARCELS, partial(_cut_segments, bins)))
+
         found = []
-        for next_length in [*matcher.anchor_lengths[1:], None]:
-            crowds = keep(_crowded_anchors(segments, group_bytes))
-            compare = partial(_compare_windows, matcher, next_length)
-            outcome = keep(map_groups(_dealt(segments, crowds), ["anchor", "salt"], _SEGMENT, compare, 2 * _STRIDE))
-            found.append(outcome.where(F.isnull("anchor")))
-            segments = outcome.where(F.isnotnull("anchor"))
-            if crowds.isEmpty():
+        # After the pass with whole windows as anchors, each task has left at most one document per window.
+        for next_length in [*matcher.anchor_lengths[1:], matcher.window, None]:
+            sizes = segments.groupBy("bin").agg(F.ceil(F.sum("size") / bin_bytes).alias("ways"))
+            crowds = sizes.where("ways > 2")
+            is_last = next_length is None or crowds.isEmpty()
+            dealt = segments.withColumn("ways", F.lit(1)) if is_last else segments.join(keep(crowds), "bin", "left")
+            dealt = dealt.fillna({"ways": 1}).withColumn("salt", F.pmod(F.xxhash64("records"), "ways"))
+            compare = partial(_compare_bin, matcher, next_length, doc_bins, bins)
+            outcome = keep(map_groups(dealt, ["bin", "salt"], PARCELS, compare))
+            found.append(outcome.where(F.isnull("payload")))
+            segments = outcome.where(F.isnotnull("payload"))
+            if is_last:
                 break
-        spans = reduce(DataFrame.union, found).groupBy("doc_id", "version")
-        return store(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-
-
-def _spans_with_shared_anchors(texts: DataFrame, matcher: Matcher) -> DataFrame:
-    """For each text, the `spans` of its segments whose anchor occurs more than once in the corpus."""
-
-    def list_anchors(batch: pa.RecordBatch) -> Columns:
-        texts = Texts.of(batch["text"])
-        spans, anchors, recurs = _segments(matcher, texts, matcher.anchor_lengths[0])
-        first = first_places(pa.array(anchors).dictionary_encode().indices.to_numpy())
-        is_first = first == np.arange(len(first))
-        recurs |= np.bincount(first)[first] > 1
-        doc_ids, versions = (batch[name].take(spans.owners) for name in ("doc_id", "version"))
-        return [doc_ids, versions, *spans.within(texts), anchors, recurs, is_first]
-
-    schema = "doc_id long, version long, start int, end int, anchor long, recurs boolean, is_first boolean"
-    # Only one occurrence per batch has to meet those of other batches, which keeps a hot anchor's group small.
-    salt = F.when(F.col("is_first"), 0).otherwise(F.hash("doc_id", "start"))
-    occurrences = F.count("*").over(Window.partitionBy("anchor", "salt"))
-    return (
-        map_batches(texts, schema, list_anchors)
-        .withColumn("salt", salt)
-        .withColumn("recurs", F.col("recurs") | (occurrences > 1))
-        .where("recurs")
-        .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "anchor"))).alias("spans"))
-    )
-
-
-def _crowded_anchors(segments: DataFrame, group_bytes: int) -> DataFrame:
-    ways = F.ceil(F.sum(F.col("end") - F.col("start")) / group_bytes)
-    return segments.groupBy("anchor").agg(ways.alias("ways")).where("ways > 1")
-
-
-def _dealt(segments: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Salt the segments of crowded anchors, and give every salt a copy of the anchor's earliest segment."""
-    if crowds.isEmpty():
-        return segments.withColumns({"salt": F.lit(0), "crowded": F.lit(False)})
-    salt = F.zeroifnull(F.pmod(F.xxhash64("doc_id", "start"), "ways"))
-    salted = segments.join(crowds, "anchor", "left").withColumns({"salt": salt, "crowded": F.isnotnull("ways")})
-    earliest = (
-        segments.join(crowds, "anchor")
-        .groupBy("anchor", "ways")
-        .agg(F.min(F.struct(*segments.columns)).alias("earliest"))
-        .select("earliest.*", F.explode(F.sequence(F.lit(0), F.col("ways") - 1)).alias("salt"))
-    )
-    return salted.drop("ways").unionByName(earliest.withColumn("crowded", F.lit(False)))
+        schema = f"doc_id long, version long, spans {SPANS_TYPE}"
+        return store(map_groups(reduce(DataFrame.union, found), ["bin"], schema, _list_by_document))
+
+
+def _list_anchors(matcher: Matcher, bins: int, batch: pa.RecordBatch) -> Columns:
+    """Send the span of every segment to the bin of its anchor."""
+    texts = Texts.of(batch["text"])
+    spans, anchors, recurs = _segments(matcher, texts, matcher.anchor_lengths[0])
+    first, places = _first_with_anchor(anchors), np.arange(len(anchors))
+    records = _narrowed(_documents(batch), texts, spans)
+    records["anchor"], records["recurs"] = anchors, recurs | (np.bincount(first)[first] > 1)
+    # Only one occurrence per batch has to meet those of other batches. The rest of a hot anchor's may go anywhere.
+    return wrap(records, np.where(first == places, anchors, mix(anchors + places.astype(np.uint64))) % bins)
+
+
+def _keep_shared(doc_bins: int, parcels: pa.Table) -> Columns:
+    """Send the spans whose anchor occurs more than once to the bins of their documents."""
+    records = records_in(parcels, _SPAN)
+    first = _first_with_anchor(records["anchor"])
+    shared = records.compress(records["recurs"] | (np.bincount(first)[first] > 1))
+    shared["anchor"] &= _GROUPING_BITS
+    shared["recurs"] = True
+    return wrap(shared, shared["version"] % doc_bins)
+
+
+def _cut_segments(bins: int, docs: pa.Table, parcels: pa.Table) -> Columns:
+    """Send the spans back to the bins of their anchors, now with their text."""
+    texts, records = Texts.of(docs["text"]), records_in(parcels, _SPAN)
+    both = np.concatenate([_documents(docs), records])
+    origins = texts.offsets[first_places(row_ids(np.column_stack([both["doc_id"], both["version"]])))[len(docs) :]]
+    return wrap(records, records["anchor"] % bins, texts.slices(origins + records["start"], origins + records["end"]))
+
+
+def _compare_bin(matcher: Matcher, next_length: int | None, doc_bins: int, bins: int, parcels: pa.Table) -> Columns:
+    """Send the spans of repeats to their documents and, from a part of a split bin, the other windows onwards."""
+    records = records_in(parcels, _SPAN)
+    segments, is_split = payload_in(parcels, records), parcels["ways"][0].as_py() > 1
+    by_anchor = np.argsort(records["anchor"])
+    groups = run_offsets(records["anchor"][by_anchor])
+    filled = offsets_of(np.diff(segments.offsets)[by_anchor])[groups[:-1]]
+
+    removed, undecided, undecided_texts = [], [], []
+    for start, end in pairwise(groups[run_offsets(filled // _COMPARED_BYTES)]):
+        chosen = by_anchor[start:end]
+        chosen = chosen[np.lexsort([records[name][chosen] for name in ("start", "version", "doc_id")])]
+        some, texts = records.take(chosen), Texts.of(segments.slices(*(segments.offsets[chosen + n] for n in (0, 1))))
+        repeats, others = _compare_windows(matcher, some, texts)
+        removed.append(_narrowed(some, texts, repeats))
+        if is_split:
+            undecided.append(_narrowed(some, texts, others))
+            undecided_texts.append(texts.slices(others.starts, others.ends))
+    removed = np.concatenate(removed)
+    settled = wrap(removed, removed["version"] % doc_bins)
+    if not is_split:
+        return settled
+
+    texts = Texts.of(pa.concat_arrays(undecided_texts))
+    spans, anchors, _ = _segments(matcher, texts, next_length)
+    records = _narrowed(np.concatenate(undecided), texts, spans)
+    records["anchor"] = anchors & _GROUPING_BITS
+    again = wrap(records, records["anchor"] % bins, texts.slices(spans.starts, spans.ends))
+    return [one + other for one, other in zip(settled, again, strict=True)]
+
+
+def _compare_windows(matcher: Matcher, records: np.ndarray, texts: Texts) -> tuple[Spans, Spans]:
+    """The runs of windows that have an earlier copy among these segments, which are in corpus order, and the rest."""
+    # Copies of a segment are classified only once.
+    copies = pack(texts.data, texts.offsets).dictionary_encode()
+    distinct, originals = Texts.of(copies.dictionary), copies.indices.to_numpy()
+    units = matcher.units(distinct)
+    offsets = offsets_of(np.diff(units.offsets)[originals])
+    places = window_starts(offsets, matcher.window)
+    owners = owners_of(offsets - (matcher.window - 1) * np.arange(len(offsets)))
+    windows = places + (units.offsets[originals] - offsets[:-1])[owners]
+
+    if matcher.within_documents:
+        texts_before = np.cumsum(changes(records["doc_id"], records["version"])) << 32
+        origins = texts_before + records["start"] - distinct.offsets[originals]
+        time = origins[owners] + units.byte_ranges(windows, windows + 1)[0]
+    else:
+        time = records["doc_id"][owners]
+    repeated = time[first_places(units.window_classes(windows, matcher.window))] < time
+
+    runs = run_offsets(owners, repeated)
+    holders = owners[runs[:-1]]
+    shift = (texts.offsets[:-1] - distinct.offsets[originals])[holders]
+    starts, ends = units.byte_ranges(windows[runs[:-1]], windows[runs[1:] - 1] + matcher.window)
+    is_repeat = repeated[runs[:-1]]
+    return tuple(Spans(holders[of], (starts + shift)[of], (ends + shift)[of]) for of in (is_repeat, ~is_repeat))
+
+
+def _list_by_document(parcels: pa.Table) -> Columns:
+    records = records_in(parcels, _SPAN)
+    owners = row_ids(np.column_stack([records["doc_id"], records["version"]])).astype(np.int64)
+    documents = records.take(np.unique(owners, return_index=True)[1])
+    # Spans are merged on a line on which each document has room for the longest possible text.
+    room = Texts(np.empty(0, np.uint8), np.arange(len(documents) + 1) << 32)
+    spans = Spans(owners, room.offsets[owners] + records["start"], room.offsets[owners] + records["end"])
+    return [documents["doc_id"].copy(), documents["version"].copy(), spans.merged().listed(room)]
+
+
+def _documents(docs: pa.RecordBatch | pa.Table) -> np.ndarray:
+    records = np.zeros(len(docs), _SPAN)
+    records["doc_id"], records["version"] = docs["doc_id"].to_numpy(), docs["version"].to_numpy()
+    return records
+
+
+def _narrowed(records: np.ndarray, texts: Texts, spans: Spans) -> np.ndarray:
+    """Records for some `spans` within the `texts` of other records."""
+    narrowed = records.take(spans.owners)
+    narrowed["start"], narrowed["end"] = [narrowed["start"] + place for place in spans.within(texts)]
+    narrowed["anchor"] = 0
+    return narrowed
+
+
+def _first_with_anchor(anchors: np.ndarray) -> np.ndarray:
+    return first_places(pa.array(np.ascontiguousarray(anchors)).dictionary_encode().indices.to_numpy())
 
 
 def _read_spans(batch: pa.RecordBatch) -> tuple[Texts, Spans]:
@@ -204,12 +293,6 @@ def _read_spans(batch: pa.RecordBatch) -> tuple[Texts, Spans]:
     return texts, Spans(owners, *(listed.field(name).to_numpy() + texts.offsets[owners] for name in ("start", "end")))
 
 
-def _cut_segments(batch: pa.RecordBatch) -> Columns:
-    texts, spans = _read_spans(batch)
-    doc_ids, versions = (batch[name].take(spans.owners) for name in ("doc_id", "version"))
-    return [doc_ids, versions, *batch["spans"].flatten().flatten(), texts.slices(spans.starts, spans.ends)]
-
-
 def _segments(matcher: Matcher, texts: Texts, anchor_length: int) -> tuple[Spans, np.ndarray, np.ndarray]:
     """Each segment, its anchor, and whether that anchor recurs within it, as it does in periodic text."""
     units = matcher.units(texts)
@@ -227,44 +310,5 @@ def _segments(matcher: Matcher, texts: Texts, anchor_length: int) -> tuple[Spans
     owners = owners_at(units.offsets, firsts)
     ends = np.minimum(lasts + matcher.window, units.offsets[owners + 1])
     fits = ends - firsts >= matcher.window
-    return Spans(owners[fits], *units.byte_ranges(firsts[fits], ends[fits])), anchors[fits], recurs[fits] == 1
-
-
-def _compare_windows(matcher: Matcher, next_length: int | None, batch: pa.RecordBatch) -> Columns:
-    """The spans of repeated windows, as rows without an anchor, and new segments for the undecided windows."""
-    batch = batch.sort_by([(name, "ascending") for name in ("doc_id", "version", "start")])
-    doc_ids, versions, origins = (batch[name].to_numpy() for name in ("doc_id", "version", "start"))
-    texts = Texts.of(batch["segment"])
-    units = matcher.units(texts)
-    windows = window_starts(units.offsets, matcher.window)
-    owners = owners_of(units.offsets)[windows]
-
-    if matcher.within_documents:
-        texts_before = np.cumsum(changes(doc_ids, versions)) << 32
-        time = (texts_before + origins - texts.offsets[:-1])[owners] + units.byte_ranges(windows, windows + 1)[0]
-    else:
-        time = doc_ids[owners]
-    repeated = time[first_places(units.window_classes(windows, matcher.window))] < time
-
-    def runs_of(chosen: np.ndarray) -> Spans:
-        starts, holders = windows[chosen], owners[chosen]
-        runs = run_offsets(starts - np.arange(len(starts)), holders)
-        return Spans(holders[runs[:-1]], *units.byte_ranges(starts[runs[:-1]], starts[runs[1:] - 1] + matcher.window))
-
-    def rows(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, *payload: pa.Array) -> list[pa.Array]:
-        placed = (doc_ids[owners], versions[owners], origins[owners] + starts, origins[owners] + ends)
-        return [*map(pa.array, placed), *payload]
-
-    removed = runs_of(repeated)
-    blanks = (pa.nulls(len(removed.owners), kind) for kind in (pa.int64(), pa.large_binary()))
-    settled = rows(removed.owners, *removed.within(texts), *blanks)
-    crowded = batch["crowded"].to_numpy(zero_copy_only=False)
-    if next_length is None or not crowded.any():
-        return settled
-
-    undecided = runs_of(crowded[owners] & ~repeated)
-    rest = Texts.of(texts.slices(undecided.starts, undecided.ends))
-    spans, anchors, _ = _segments(matcher, rest, next_length)
-    starts, ends = (undecided.within(texts)[0][spans.owners] + position for position in spans.within(rest))
-    again = rows(undecided.owners[spans.owners], starts, ends, pa.array(anchors), rest.slices(spans.starts, spans.ends))
-    return [pa.concat_arrays(parts) for parts in zip(settled, again, strict=True)]
+    spans = Spans(owners[fits], *units.byte_ranges(firsts[fits], ends[fits]))
+    return spans, mix(anchors[fits].view(np.uint64)), recurs[fits] == 1

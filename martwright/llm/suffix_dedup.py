@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 
 from martwright.llm.arrays import Fingerprints, changes, sums
 from martwright.llm.execution import Columns
-from martwright.llm.repeats import GROUP_BYTES, SPANS_TYPE, Spans, annotate_repeats
+from martwright.llm.repeats import BIN_BYTES, SPANS_TYPE, Spans, annotate_repeats
 from martwright.llm.texts import Texts
 
 # The q of the initial q-gram buckets: as many bytes as one integer holds.
 _GRAM_BYTES = 8
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, bin_bytes: int = BIN_BYTES) -> DataFrame:
     """Remove every byte that lies in a string of `min_bytes` which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller `doc_id`, or further left in the same text. Strings are
@@ -31,7 +31,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, group_bytes: in
     without `doc_id`, loses nothing. A repeated row is not a copy of itself.
     """
     schema = f"kept binary, removed_spans {SPANS_TYPE}, n_bytes long, n_removed long"
-    return annotate_repeats(docs, _SuffixMatcher(min_bytes), schema, _describe, group_bytes)
+    return annotate_repeats(docs, _SuffixMatcher(min_bytes), schema, _describe, bin_bytes)
 
 
 def bucket_pointers(texts: Texts, depth: int) -> np.ndarray:
@@ -103,6 +103,5 @@ class _SuffixMatcher:
 
 
 def _describe(texts: Texts, spans: Spans) -> Columns:
-    spans = spans.merged()
     removed = sums(spans.ends - spans.starts, spans.offsets(texts))
     return [spans.cut_from(texts), spans.listed(texts), np.diff(texts.offsets), removed]

@@ -52,10 +52,7 @@ class Texts:
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Copies of any byte ranges, as a binary column."""
-        return pack(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
-
-    def disjoint_slices(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """A faster `slices` for ranges that ascend without overlapping."""
+        # Every other value of this column is a range. Those in between may run backwards, but are never read.
         with_gaps = pack(self.data, np.append(np.column_stack([starts, ends]), len(self.data)))
         return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
@@ -79,7 +76,7 @@ class Words:
 
     def numbered(self) -> tuple[np.ndarray, pa.Array]:
         """Each word's place in a vocabulary of this batch, and that vocabulary."""
-        encoded = self.texts.disjoint_slices(self.starts, self.ends).dictionary_encode()
+        encoded = self.texts.slices(self.starts, self.ends).dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
     def hashes(self) -> np.ndarray:
