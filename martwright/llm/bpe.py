@@ -4,7 +4,7 @@ import json
 import re
 from array import array
 from heapq import heapify, heappop, heappush
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from martwright.llm.arrays import pack, unpack
 from martwright.llm.execution import Columns, annotate
-from martwright.llm.pieces import ENCODING_BATCH_BYTES, ID_TYPE, PieceEncoder, share_tokenizer
+from martwright.llm.pieces import BYTE_LETTERS, ID_TYPE, PieceEncoder, is_one_word, share_tokenizer
 from martwright.llm.texts import Texts
 
 # Stands in the symbol list for the two ends, and for a symbol that was merged into its left neighbour.
 _NO_SYMBOL = -1
+# Larger batches hold each piece more often.
+_BATCH_BYTES = 4 << 20
 
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None, *, round_trip: bool = False) -> DataFrame:
@@ -35,7 +37,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, *, round_trip: bo
         return [*encoded, codec().decode(ids, offsets)] if round_trip else encoded
 
     schema = "ids binary, n_tokens long" + (", decoded binary" if round_trip else "")
-    encoded = annotate(docs, ["text"], schema, encode_batch, ENCODING_BATCH_BYTES)
+    encoded = annotate(docs, ["text"], schema, encode_batch, _BATCH_BYTES)
     return _decoded_as_text(encoded) if round_trip else encoded
 
 
@@ -56,16 +58,15 @@ class Codec:
     def __init__(self, definition: str) -> None:
         parsed = json.loads(definition)
         vocabulary = parsed["model"]["vocab"]
-        alphabet = _byte_alphabet()
-        self._byte_ids = [vocabulary[letter] for letter in alphabet]
+        self._byte_ids = [vocabulary[letter] for letter in BYTE_LETTERS]
         self._special_ids = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         # What counts as a letter or a digit has to follow the library's version of Unicode.
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._encoder = PieceEncoder(lambda pieces: map(self._encode_piece, pieces))
+        self._encoder = PieceEncoder(self._encode_piece)
 
-        to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
+        to_bytes = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
         strings = {number: token.translate(to_bytes).encode("latin-1") for token, number in vocabulary.items()}
         strings |= {number: token.encode() for token, number in self._special_ids.items()}
         # The empty last entry stands for every unknown id, and for `_NO_SYMBOL`.
@@ -122,7 +123,7 @@ class Codec:
         return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
     def _encode_piece(self, piece: str) -> bytes:
-        if piece.removeprefix(" ").isalpha() and not self._special.search(piece):
+        if is_one_word(piece):
             return array("I", self.merge(piece.encode())).tobytes()
         ids = array("I")
         for part in self._special.split(piece):
@@ -134,11 +135,5 @@ class Codec:
         return ids.tobytes()
 
 
-def _byte_alphabet() -> list[str]:
-    """The letter by which vocabularies write each byte: its own if visible in Latin-1, else one from U+0100 on."""
-    spare = count(0x100)
-    return [chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spare)) for byte in range(256)]
-
-
 def _decoded_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))

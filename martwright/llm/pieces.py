@@ -7,9 +7,9 @@ whose ids don't depend on their surroundings and can be remembered.
 
 import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
+from itertools import count, islice
 from typing import TypeVar
 
 import numpy as np
@@ -23,10 +23,12 @@ from martwright.llm.texts import Texts
 # In `ids` columns, a text's token ids lie end to end as little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Larger batches hold each piece more often.
-ENCODING_BATCH_BYTES = 2 << 20
 
-_REMEMBERED_PIECES = 600_000
+_SPARE_LETTERS = count(0x100)
+# The letter by which vocabularies write each byte: its own if that is visible in Latin-1, else one from U+0100 on.
+BYTE_LETTERS = "".join(chr(b if chr(b).isprintable() and b != ord(" ") else next(_SPARE_LETTERS)) for b in range(256))
+
+_REMEMBERED_PIECES = 1_000_000
 _LONGEST_REMEMBERED = 32
 # The last but one byte of each white-space character that takes several bytes in UTF-8.
 _INSIDE_WIDE_SPACE = [0xC2, 0x80, 0x81, 0x9A]
@@ -47,10 +49,10 @@ def share_tokenizer(spark: SparkSession, path: str | None, build: Callable[[str]
 
 
 class PieceEncoder:
-    """Encodes texts through a function that turns a list of pieces into the packed ids of each."""
+    """Encodes texts through a function that turns one piece into its packed ids."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]]) -> None:
-        self._encode_pieces = encode_pieces
+    def __init__(self, encode_piece: Callable[[str], bytes]) -> None:
+        self._encode_piece = encode_piece
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +62,7 @@ class PieceEncoder:
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         codes = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         new = ~codes.astype(bool)
-        codes[new] = np.fromiter(self._encode_pieces([p.decode(errors="replace") for p in distinct[new]]), object)
+        codes[new] = np.fromiter((self._encode_piece(p.decode("utf-8", "replace")) for p in distinct[new]), object)
 
         if len(self._known) > _REMEMBERED_PIECES:
             # Frequent pieces tend to be met early.
@@ -71,19 +73,33 @@ class PieceEncoder:
         return ids, offsets[np.searchsorted(cuts, texts.offsets)]
 
 
+def is_one_word(piece: str) -> bool:
+    """Whether the tokenizer's pattern is sure to leave a piece whole. Most pieces can thus skip the pattern."""
+    return piece.removeprefix(" ").isalpha()
+
+
 def piece_offsets(texts: Texts) -> np.ndarray:
-    """Cut where white space begins with a space or line feed, and between an ASCII letter and `,` or `.`."""
+    """Cut where white space begins, between a Latin letter and `,` or `.`, and between a lone line feed and a word."""
     data = texts.data
     places = np.flatnonzero((data == ord(" ")) | (data == ord("\n")) | (data == ord(",")) | (data == ord(".")))
-    before, two_before = (data[np.maximum(places - back, 0)] for back in (1, 2))
-    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    padded = np.pad(data, 2)
+    two_before, before, here, after = (padded[shift:][places] for shift in range(4))
+    # Apart from two signs, the characters from U+00C0 to U+00FF are letters.
+    after_letter = _is_ascii_letter(before) | ((two_before == 0xC3) & (before != 0x97) & (before != 0xB7))
     maybe_after_space = (before <= ord(" ")) | ((before >= 0x80) & np.isin(two_before, _INSIDE_WIDE_SPACE))
+    begins_space = (here <= ord(" ")) & ~maybe_after_space
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places] = after_letter | ((data[places] <= ord(" ")) & ~maybe_after_space)
+    is_cut[places] = after_letter | begins_space
+    is_cut[places[begins_space & (here == ord("\n")) & (_is_ascii_letter(after) | (after == 0xC3))] + 1] = True
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
 
 
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(ord("a")) < 26
+
+
 @lru_cache(maxsize=1)
 def _built(build: Callable[[str], Built], definition: str) -> Built:
     return build(definition)
@@ -98,6 +114,8 @@ def _require_byte_level_bpe(definition: dict) -> None:
         definition["normalizer"],
         *map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]),
         *(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")),
+        # An added token must neither hide inside one word nor be cut.
+        *(token["content"].isspace() or is_one_word(token["content"]) for token in added),
         len(piece_offsets(contents)) > len(contents.offsets),
     ]
     if any(unsupported):

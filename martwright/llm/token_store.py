@@ -11,10 +11,9 @@ failed task and is never read. A shard holds, as little-endian 64-bit integers:
     the token ids, as laid out in `addressable_codes`
 """
 
-import os
 import uuid
 from array import array
-from collections.abc import Iterator
+from codecs import charmap_decode
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -30,14 +29,13 @@ from tokenizers import Tokenizer
 from martwright.llm.addressable_codes import Codes, encode_codes
 from martwright.llm.arrays import pack, run_offsets
 from martwright.llm.execution import Columns, map_batches, temporary_tables, text_version
-from martwright.llm.pieces import PieceEncoder, share_tokenizer
+from martwright.llm.pieces import BYTE_LETTERS, PieceEncoder, is_one_word, share_tokenizer
 from martwright.llm.texts import Texts
 from martwright.operators.joins import find_hot_keys, join_on_keys
 
 _MAGIC = b"TOKDAC01"
 # Positions meet shards in an equi-join on stretches of this many tokens.
 _STRETCH_TOKENS = 1 << 20
-_PIECES_PER_CALL = 1024
 
 
 class Shard(NamedTuple):
@@ -120,19 +118,19 @@ class TokenStore:
 
 
 def _library_encoder(definition: str) -> PieceEncoder:
-    # Spark runs a task on every core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenize_word = tokenizer.model.tokenize
 
-    def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[start : start + _PIECES_PER_CALL]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def encode_piece(piece: str) -> bytes:
+        if is_one_word(piece):
+            ids = [token.id for token in tokenize_word(charmap_decode(piece.encode(), "strict", BYTE_LETTERS)[0])]
+        else:
+            ids = tokenizer.encode(piece, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
-    return PieceEncoder(encode_pieces)
+    return PieceEncoder(encode_piece)
 
 
 def _write_shard(folder: str, end_id: int, encoder: PieceEncoder, batch: pa.RecordBatch) -> Columns:
