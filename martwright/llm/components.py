@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.execution import Columns, Store, map_groups
 from martwright.operators.components import with_component
-from martwright.operators.joins import find_hot_keys, join_on_keys
+from martwright.operators.joins import HotKeys, join_on_keys
 
 LINKS = "one long, other long"
 
@@ -35,36 +35,46 @@ def spanning_links(one: np.ndarray, other: np.ndarray) -> Columns:
     return [nodes[linked], nodes[roots[linked]]]
 
 
-def lowest_linked(links: DataFrame, keep: Store, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
-    """Each `node` of the `LINKS` that can reach a lower one, with the `lowest` that it can reach.
+def lowest_linked(links: DataFrame, at_most: int, keep: Store, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+    """Each `node` of `at_most` so many `LINKS` that can reach a lower one, with the `lowest` that it can reach.
 
     Bounded shares of the links are first reduced to stars within tasks. That leaves the iterative
     algorithm only the chains that run between shares.
     """
-    links = keep(links)
-    shares = links.count() // links_per_task + 1
+    shares = at_most // links_per_task + 1
     dealt = links.withColumn("share", F.pmod(F.xxhash64("one", "other"), F.lit(shares)))
     stars = keep(map_groups(dealt, ["share"], LINKS, lambda b: spanning_links(b[0].to_numpy(), b[1].to_numpy())))
-    nodes = stars.select(F.explode(F.array("one", "other")).alias("node")).distinct()
-    return keep(with_component(nodes, "node", stars).toDF("node", "lowest").where("node != lowest"))
+    if shares > 1:
+        nodes = stars.select(F.explode(F.array("one", "other")).alias("node")).distinct()
+        stars = keep(with_component(nodes, "node", stars).where("node != component"))
+    return stars.toDF("node", "lowest")
 
 
-def link_components(members: DataFrame, compare: Compare, block_bytes: int, keep: Store) -> DataFrame:
+def link_components(
+    members: DataFrame, contents: DataFrame, compare: Compare, block_bytes: int, hot: HotKeys | None
+) -> DataFrame:
     """`LINKS` that join two components wherever `compare` links two of their members within a group.
 
-    `members` has `group`, `doc_id`, `component` and a binary `content`. The members of a group's
-    largest component needn't be compared with each other, so a crowd of linked documents with a few
-    outsiders costs little. Both the outsiders and the whole group are cut into blocks. A tile is one
-    block of each, and gives at most one link per component in it.
+    `members` has `group`, `doc_id`, `component` and the `size` of the document's binary `contents`.
+    The members of a group's largest component needn't be compared with each other, so a crowd of
+    linked documents with a few outsiders costs little. Both the outsiders and the whole group are cut
+    into blocks. A tile is one block of each, and gives at most one link per component in it.
     """
-    members = keep(members.withColumn("size", F.greatest(F.length("content"), F.lit(_LEAST_MEMBER_BYTES))))
-    sizes = members.groupBy("group", "component").agg(F.sum("size").alias("size"))
-    layouts = sizes.groupBy("group").agg(
+    sizes = members.groupBy("group", "component").agg(
+        F.sum(F.greatest("size", F.lit(_LEAST_MEMBER_BYTES))).alias("size"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+    )
+    layout = F.struct(
+        "group",
         F.max(F.struct("size", "component")).component.alias("largest"),
         F.ceil((F.sum("size") - F.max("size")) / block_bytes).alias("rows"),
         F.ceil(F.sum("size") / block_bytes).alias("columns"),
     )
-    placed = join_on_keys(members, layouts.where("rows > 0"), ["group"], "inner", hot=find_hot_keys(members, "group"))
+    divided = sizes.groupBy("group").agg(layout.alias("layout"), F.bit_xor("who").alias("who")).where("layout.rows > 0")
+    # Of groups with the same members, one is enough.
+    layouts = divided.groupBy("who").agg(F.min("layout").alias("layout")).select("layout.*")
+    placed = join_on_keys(members, layouts, ["group"], "inner", hot=hot)
+    placed = placed.join(contents.toDF("doc_id", "content"), "doc_id")
 
     def compare_tile(tile: pa.Table) -> Columns:
         is_left, components = tile["is_left"].to_numpy(), tile["component"].to_numpy()
@@ -74,7 +84,7 @@ def link_components(members: DataFrame, compare: Compare, block_bytes: int, keep
         return spanning_links(components[is_left][left], components[~is_left][right])
 
     tiled = placed.select("group", "component", "content", F.inline(_tiles()))
-    return map_groups(tiled, ["group", "row", "column"], LINKS, compare_tile).distinct()
+    return map_groups(tiled, ["group", "row", "column"], LINKS, compare_tile)
 
 
 def _tiles() -> Column:

@@ -34,16 +34,21 @@ class Forest:
     depth: int = 10
     miss_chance: float = 1e-6
 
+    @property
+    def signature_bytes(self) -> int:
+        return self.trees * self.depth * DIGIT_TYPE().itemsize
+
     def signatures(self, members: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The labels of each set of 64-bit hashes, end to end in one row. An empty set gets zeros."""
         digits = self.trees * self.depth
         multipliers = mix(np.arange(1, digits + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
         filled = np.flatnonzero(np.diff(offsets))
-        starts, values = offsets[filled], members.astype(np.uint32)
+        # Odd multipliers permute the odd numbers, and move each of them anywhere with equal chance.
+        starts, values = offsets[filled], members.astype(np.uint32) | 1
         permuted = np.empty_like(values)
         least = [np.minimum.reduceat(np.multiply(values, each, out=permuted), starts) for each in multipliers]
         signatures = np.zeros((len(offsets) - 1, digits), DIGIT_TYPE)
-        signatures[filled] = np.array(least).T.astype(DIGIT_TYPE)
+        signatures[filled] = (np.array(least).T >> 1).astype(DIGIT_TYPE)
         return signatures
 
     def region_depth(self, similarity: float) -> int:
@@ -73,7 +78,7 @@ class Forest:
         known; and the `depth` of that prefix. Equal labels are ordered differently in each tree, and
         may span many tasks.
         """
-        width = self.depth * DIGIT_TYPE().itemsize
+        width = self.signature_bytes // self.trees
         tree = F.col("tree")
         label = F.concat(F.unhex(F.lpad(F.hex(tree), 4, "0")), F.substring("signature", tree * width + 1, width))
         labels = signed.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))

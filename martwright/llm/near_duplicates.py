@@ -11,6 +11,7 @@ Signatures only propose. Every link is confirmed on the full shingle sets.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -31,11 +32,11 @@ from martwright.llm.arrays import (
     sums,
     unpack,
 )
-from martwright.llm.components import LINKS, link_components, lowest_linked
-from martwright.llm.execution import Columns, Store, map_batches, store, temporary_tables, text_version, unused_name
+from martwright.llm.components import LINKS, Compare, link_components, lowest_linked
+from martwright.llm.execution import Columns, map_batches, store, temporary_tables, text_version, unused_name
 from martwright.llm.lsh_forest import DIGIT_TYPE, Forest, nearest_neighbours
 from martwright.llm.texts import Texts
-from martwright.operators.joins import find_hot_keys, join_on_keys
+from martwright.operators.joins import HOT_KEY_ROWS, HotKeys, find_hot_keys, join_on_keys
 
 # How many of the shingles that two blocks of sets share are multiplied out at once.
 _SHINGLES_AT_ONCE = 4096
@@ -67,6 +68,11 @@ class Similarity:
     def holds(self, shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
         return 100 * shared >= self.percent * (sizes + other_sizes - shared)
 
+    def links(self, left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+        """For each pair from two columns of packed shingle sets, whether it is linked."""
+        left, right = unpack(left, np.uint64), unpack(right, np.uint64)
+        return self.holds(shared_counts(left, right), np.diff(left[1])[:, None], np.diff(right[1]))
+
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -78,8 +84,8 @@ def group_near_duplicates(
     """Add `component_id`, the smallest `doc_id` that a chain of links reaches, `kept` and `n_shingles`.
 
     `kept` marks the document whose id the component bears. A text that is null or has no words is
-    linked with nothing. Rows that share a `doc_id` are one document, whose text is the one with the
-    most shingles. A row without `doc_id` is kept, and its other two results are null.
+    linked with nothing. Rows that share a `doc_id` all get the lowest component and the largest number
+    of shingles of their texts. A row without `doc_id` is kept, and its other two results are null.
 
     The number of `neighbours` that each document tries first and the `block_bytes` that a task
     compares at once affect only the cost. See `Forest` for the chance of missing a link.
@@ -87,17 +93,30 @@ def group_near_duplicates(
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", text_version().alias("version"), "text")
     with temporary_tables(docs.sparkSession) as keep:
         sketches = keep(_sketches(texts, similarity, forest))
-        members = keep(_with_representatives(sketches))
-        representatives = members.where("doc_id = component AND n_shingles > 0").select("doc_id", "version")
-        signed = sketches.join(representatives, ["doc_id", "version"], "left_semi")
-        signed = keep(signed.select("doc_id", "version", "signature").dropDuplicates(["doc_id", "version"]))
-
-        leaves = keep(forest.leaves(signed, similarity.percent / 100))
-        candidates = keep(_with_sets(signed.join(leaves, "doc_id", "left_semi"), texts, similarity))
-        joined = lowest_linked(_confirmed(nearest_neighbours(leaves, neighbours), candidates, similarity), keep)
-        rest = lowest_linked(_remaining_links(leaves, candidates, joined, similarity, forest, block_bytes, keep), keep)
-        members = _relabelled(keep(_relabelled(members, "component", joined)), "component", rest)
-        members = store(members.select("doc_id", "n_shingles", "component"))
+        documents = sketches.count()
+        hot_keys = find_hot_keys if documents > HOT_KEY_ROWS else lambda *_: None
+        classes = keep(_representatives(sketches))
+        leaves = keep(forest.leaves(classes, similarity.percent / 100))
+        candidates = keep(_with_sets(classes, leaves, texts, similarity))
+
+        def relabelled(rows: DataFrame, label: str, merges: DataFrame) -> DataFrame:
+            joined = join_on_keys(rows, merges.toDF(label, "lowest"), [label], hot=hot_keys(rows, label))
+            return joined.withColumn(label, F.coalesce("lowest", label)).drop("lowest")
+
+        def merges_within(members: DataFrame, content: str, compare: Compare) -> DataFrame:
+            members, contents = keep(members), candidates.select("doc_id", content)
+            links = keep(link_components(members, contents, compare, block_bytes, hot_keys(members, "group")))
+            return lowest_linked(links, links.count(), keep)
+
+        confirmed = _confirmed(nearest_neighbours(leaves, neighbours), candidates, similarity)
+        labels = keep(_labels(candidates, lowest_linked(confirmed, neighbours * documents, keep)))
+
+        regions = leaves.select("doc_id", F.col("region").alias("group"), F.lit(forest.signature_bytes).alias("size"))
+        come_close = partial(_come_close, forest.least_agreement(similarity.percent / 100))
+        close = merges_within(regions.join(labels.drop("size"), "doc_id"), "signature", come_close)
+        neighbourhoods = relabelled(labels.withColumn("group", F.col("component")), "group", close)
+        labels = relabelled(labels, "component", merges_within(neighbourhoods, "shingles", similarity.links))
+        members = store(_members(sketches, classes, labels, hot_keys(sketches, "digest")))
 
     name = unused_name(docs, "member")
     member = F.col(name)
@@ -139,23 +158,23 @@ def _sketches(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataF
     return map_batches(texts, schema, sketch, 1 << 19)
 
 
-def _with_representatives(sketches: DataFrame) -> DataFrame:
-    """One row per `doc_id`, in the `component` of the first document with the same shingles."""
-    chosen = sketches.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "version", "digest")).alias("text"))
-    documents = chosen.select("doc_id", "text.*")
-    firsts = documents.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("component"))
-    joined = join_on_keys(documents, firsts, ["digest"], hot=find_hot_keys(sketches, "digest"))
-    return joined.withColumn("component", F.coalesce("component", "doc_id")).drop("digest")
+def _representatives(sketches: DataFrame) -> DataFrame:
+    """The first document with each set of shingles."""
+    first = F.min(F.struct("doc_id", "version", "signature")).alias("first")
+    return sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*")
 
 
-def _with_sets(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_sets(classes: DataFrame, leaves: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Most documents have no company in any tree, so shingles are made again for the others, not kept for all."""
 
     def add_sets(batch: pa.RecordBatch) -> Columns:
-        return [batch["doc_id"], batch["signature"], pack(*similarity.shingle_sets(batch["text"]))]
+        shingles, offsets = similarity.shingle_sets(batch["text"])
+        return [batch["doc_id"], batch["signature"], pack(shingles, offsets), np.diff(offsets) * shingles.itemsize]
 
-    with_texts = signed.join(texts, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
-    return map_batches(with_texts, "doc_id long, signature binary, shingles binary", add_sets)
+    accompanied = classes.join(leaves, "doc_id", "left_semi").withColumnRenamed("version", "chosen")
+    # Comparing the versions by XOR keeps them out of the join key, so both joins use the same shuffle.
+    with_texts = accompanied.join(texts, "doc_id").where("(version ^ chosen) = 0")
+    return map_batches(with_texts, "doc_id long, signature binary, shingles binary, size long", add_sets)
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -173,49 +192,24 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity)
     return map_batches(pairs, LINKS, confirm)
 
 
-def _remaining_links(
-    leaves: DataFrame,
-    candidates: DataFrame,
-    joined: DataFrame,
-    similarity: Similarity,
-    forest: Forest,
-    block_bytes: int,
-    keep: Store,
-) -> DataFrame:
-    """The links between the components that the nearest neighbours have `joined`."""
-    least_agreement = forest.least_agreement(similarity.percent / 100)
+def _labels(candidates: DataFrame, merges: DataFrame) -> DataFrame:
+    """Each candidate's `component` and the `size` of its shingles."""
+    sizes = candidates.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    merged = sizes.join(merges, F.col("doc_id") == F.col("node"), "left")
+    return merged.select("doc_id", "size", F.coalesce("lowest", "doc_id").alias("component"))
 
-    def come_close(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-        left, right = (unpack(side, DIGIT_TYPE)[0].reshape(len(side), -1) for side in (left, right))
-        return np.array([(right == signature).sum(axis=1, dtype=np.uint16) >= least_agreement for signature in left])
 
-    def are_linked(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-        left, right = unpack(left, np.uint64), unpack(right, np.uint64)
-        return similarity.holds(shared_counts(left, right), np.diff(left[1])[:, None], np.diff(right[1]))
-
-    def with_content(members: DataFrame, content: str) -> DataFrame:
-        return members.join(candidates.select("doc_id", F.col(content).alias("content")), "doc_id")
-
-    labels = candidates.join(joined, F.col("doc_id") == F.col("node"), "left")
-    labels = keep(labels.select("doc_id", F.coalesce("lowest", "doc_id").alias("component")))
-    regions = _divided(keep(leaves.select(F.col("region").alias("group"), "doc_id").join(labels, "doc_id")))
-    close = lowest_linked(link_components(with_content(regions, "signature"), come_close, block_bytes, keep), keep)
-    neighbourhoods = _divided(keep(_relabelled(labels.withColumn("group", F.col("component")), "group", close)))
-    return link_components(with_content(neighbourhoods, "shingles"), are_linked, block_bytes, keep)
-
-
-def _divided(members: DataFrame) -> DataFrame:
-    """The members of the groups that hold several components. Of groups with the same members, one is enough."""
-    divided = (
-        members.groupBy("group")
-        .agg((F.min("component") < F.max("component")).alias("divided"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
-        .where("divided")
-        .groupBy("who")
-        .agg(F.min("group").alias("group"))
-    )
-    return join_on_keys(members, divided, ["group"], "left_semi", hot=find_hot_keys(members, "group"))
+def _come_close(least_agreement: int, left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    left, right = (unpack(side, DIGIT_TYPE)[0].reshape(len(side), -1) for side in (left, right))
+    return np.array([(right == signature).sum(axis=1, dtype=np.uint16) >= least_agreement for signature in left])
 
 
-def _relabelled(rows: DataFrame, label: str, merges: DataFrame) -> DataFrame:
-    joined = join_on_keys(rows, merges.toDF(label, "lowest"), [label], hot=find_hot_keys(rows, label))
-    return joined.withColumn(label, F.coalesce("lowest", label)).drop("lowest")
+def _members(sketches: DataFrame, classes: DataFrame, labels: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Every document in the `component` of its representative."""
+    lowest = F.coalesce("component", "doc_id").alias("lowest")
+    labelled = classes.join(labels, "doc_id", "left").select("digest", lowest)
+    return (
+        join_on_keys(sketches.select("doc_id", "n_shingles", "digest"), labelled, ["digest"], hot=hot)
+        .groupBy("doc_id")
+        .agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("lowest", "doc_id")).alias("component"))
+    )
