@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.analytics.lookups import first_lines, has_status
 from martwright.columns import EXPORT_DATE, ROW_NO
-from martwright.functions.numbers import cents, sum_cents
+from martwright.functions.numbers import as_bigint, cents, sum_cents
 from martwright.functions.text import join_names
 from martwright.marketplace import ORDER_ITEMS, ORDERS
 from martwright.operators.cleaning import any_bad_time, clean_columns
@@ -59,7 +59,7 @@ def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
         .when(F.col("paid_cents") > F.col("due_cents"), "overpaid")
         .otherwise("balanced")
     )
-    return totals.withColumn("verdict", verdict)
+    return _with_bigints(totals.withColumn("verdict", verdict), "due_cents", "paid_cents")
 
 
 def lines_before_parents(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -93,8 +93,12 @@ def price_outliers(items: DataFrame, factor: int = 5, min_lines: int = 3) -> Dat
     medians = medians.where((F.col("group_size") >= min_lines) & (F.col("median") > 0))
     medians = medians.select("product_id", F.col("median").alias("median_cents"))
 
-    # Absurd prices are what this looks for, so the products must not overflow.
-    price, median = F.col("price_cents").cast("decimal(20, 0)"), F.col("median_cents").cast("decimal(20, 0)")
+    price, median = F.col("price_cents"), F.col("median_cents")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     compared = join_on_keys(priced, medians, ["product_id"], "inner", hot=hot)
-    return compared.withColumn("direction", direction).where(F.col("direction").isNotNull())
+    outliers = compared.withColumn("direction", direction).where(F.col("direction").isNotNull())
+    return _with_bigints(outliers, "price_cents", "median_cents")
+
+
+def _with_bigints(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.withColumns({name: as_bigint(F.col(name)) for name in names})

@@ -19,21 +19,26 @@ from martwright.operators.joins import find_hot_keys, join_on_keys
 from martwright.operators.ordering import lower_medians
 from martwright.runtime import concurrently, materialize
 
-# Longer promises come from mistyped dates, and would otherwise dominate the fit.
-_LONGEST_PROMISE_DAYS = 60
 _FEATURE_BUCKETS = 1 << 10
 _PREFIX = "geolocation_zip_code_prefix"
 
 
 def late_delivery_risk(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame, trained_until: date
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    trained_until: date,
+    longest_promise_days: float = 60,
 ) -> DataFrame:
     """Each order's probability of missing its promise, by logistic regression on what is known at purchase.
 
     It learns from the delivered orders exported before `trained_until` and scores all others. The
-    risk is null unless both late and timely orders were there to learn from.
+    risk is null unless both late and timely orders were there to learn from. A promise of more than
+    `longest_promise_days` is taken for a mistyped date. It counts as odd rather than by its length,
+    which would dominate the fit.
     """
-    features = materialize(_order_features(orders, customers, items, sellers))
+    features = materialize(_order_features(orders, customers, items, sellers, longest_promise_days))
     is_training = F.col("was_late").isNotNull() & (F.col(EXPORT_DATE) < trained_until)
     if features.where(is_training).select("was_late").distinct().count() < 2:
         unknown = F.lit(None).cast("double").alias("late_risk")
@@ -79,7 +84,9 @@ def delivery_zones(geolocation: DataFrame, zones: int, attempts: int = 4) -> Dat
     return places.select("*", F.inline(F.array(F.array_min(F.array(*choices))))).drop("distance")
 
 
-def _order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+def _order_features(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame, longest_promise_days: float
+) -> DataFrame:
     hot = {**find_hot_keys(items, "seller_id"), **find_hot_keys(orders, "customer_id")}
     times = ["purchased_at", "promised_at", "delivered_at"]
     purchased, promised, delivered = map(F.col, times)
@@ -101,7 +108,7 @@ def _order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, s
     )
     baskets = join_on_keys(baskets, states(sellers, "seller"), ["seller_id"], hot=hot)
     features = join_on_keys(promises, states(customers, "customer"), ["customer_id"], hot=hot)
-    plausible = F.col("days").between(0, _LONGEST_PROMISE_DAYS)
+    plausible = F.col("days").between(0, longest_promise_days)
     return join_on_keys(features, baskets, ["order_id"]).withColumns(
         {
             "promised_days": F.when(plausible, F.col("days")),

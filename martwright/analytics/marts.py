@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.analytics.lookups import first_lines, product_categories, with_category
 from martwright.columns import EXPORT_DATE, ROW_NO
 from martwright.functions.geo import great_circle_km, on_earth
-from martwright.functions.numbers import finite, sum_cents
+from martwright.functions.numbers import as_bigint, finite, sum_cents
 from martwright.functions.text import clean_text
 from martwright.functions.times import is_time, parse_time
 from martwright.marketplace import NOT_AVAILABLE
@@ -30,10 +30,10 @@ def order_facts(conformed: Tables) -> DataFrame:
     lines = conformed["order_items"].groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("seller_id").alias("seller_count"),
-        sum_cents(F.col("price")).alias("goods_cents"),
-        sum_cents(F.col("freight_value")).alias("freight_cents"),
+        as_bigint(sum_cents(F.col("price"))).alias("goods_cents"),
+        as_bigint(sum_cents(F.col("freight_value"))).alias("freight_cents"),
     )
-    paid = sum_cents(F.col("payment_value")).alias("paid_cents")
+    paid = as_bigint(sum_cents(F.col("payment_value"))).alias("paid_cents")
     payments = conformed["order_payments"].groupBy("order_id").agg(paid)
     reviews = conformed["order_reviews"].groupBy("order_id").agg(
         F.count("*").alias("review_count"), F.avg("review_score").alias("mean_score")
@@ -73,7 +73,7 @@ def revenue_rollup(items: DataFrame, orders: DataFrame, customers: DataFrame, pr
             (len(levels) - F.bit_count(F.grouping_id())).alias("group_depth"),
             F.sum("lines").alias("line_count"),
             F.count_distinct("order_id").alias("order_count"),
-            F.sum("cents").alias("revenue_cents"),
+            as_bigint(F.sum("cents")).alias("revenue_cents"),
         )
         .select("group_depth", *levels, "line_count", "order_count", "revenue_cents")
     )
@@ -107,7 +107,7 @@ def seller_scorecard(sellers: DataFrame, items: DataFrame, orders: DataFrame, re
         .groupBy("seller_id")
         .agg(
             F.sum("lines").alias("line_count"),
-            F.sum("cents").alias("revenue_cents"),
+            as_bigint(F.sum("cents")).alias("revenue_cents"),
             F.count("late").alias("order_count"),
             F.count_if("late").alias("late_orders"),
             F.sum("reviews").alias("review_count"),
@@ -153,7 +153,7 @@ def daily_category_revenue(lines: DataFrame, categories: DataFrame, grace_days:
         .groupBy("due_date", "category")
         .agg(
             F.count_if(timely).alias("line_count"),
-            sum_cents(F.when(timely, F.col("price"))).alias("revenue_cents"),
+            as_bigint(sum_cents(F.when(timely, F.col("price")))).alias("revenue_cents"),
             F.count_if(~timely).alias("late_lines"),
         )
     )

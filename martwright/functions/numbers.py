@@ -10,6 +10,8 @@ _NOTATIONS = {
     FractionalType: r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\z",
     BooleanType: r"\A(?i:true|false)\z",
 }
+# Larger amounts are added as this one, which is far beyond a bigint and leaves a decimal room for 1e12 of them.
+_LARGEST_AMOUNT = 1e23
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
@@ -28,13 +30,20 @@ def finite(number: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """Whole cents with halves rounded away from zero, or null if the amount is not finite.
+    """Whole cents as a double, with halves rounded away from zero, or null if the amount is not finite."""
+    return F.round(finite(amount) * 100)
 
-    Sums of cents are exact, so they don't depend on the order in which partitions are added.
+
+def sum_cents(amount: Column) -> Column:
+    """Aggregate: the total in cents as a decimal, where missing and infinite amounts count 0.
+
+    The sum is exact, so it doesn't depend on the order in which partitions are added.
     """
-    return F.round(finite(amount * 100)).try_cast("bigint")
+    bounded = F.when(F.abs(finite(amount)) > _LARGEST_AMOUNT, F.signum(amount) * _LARGEST_AMOUNT).otherwise(amount)
+    return F.zeroifnull(F.sum(cents(bounded).cast("decimal(28, 0)")))
 
 
-def sum_cents(amount: Column) -> Column:
-    """Aggregate: the total in cents, where missing and infinite amounts count 0."""
-    return F.coalesce(F.sum(cents(amount)), F.lit(0))
+def as_bigint(whole: Column) -> Column:
+    """A whole number for a result column. One beyond 64 bits shows as the highest or lowest bigint."""
+    limit = F.when(whole > 0, 2**63 - 1).when(whole < 0, -(2**63))
+    return F.coalesce(whole.try_cast("bigint"), limit)

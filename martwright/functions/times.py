@@ -16,9 +16,10 @@ _LEAP_YEAR = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]?\d"
 _VALID_TIME = rf"\A(?:{_COMMON_DAY}/(?!0000)\d{{4}}|0?2/29/{_LEAP_YEAR}) {_CLOCK}\z"
 
+_SECONDS = r"(:\d\d?):([0-5]\d)\z"
 # How to rewrite seconds, ISO order and two-digit years into the usual notation.
 _OTHER_NOTATIONS = {
-    r"(:\d\d?):[0-5]\d\z": "$1",
+    _SECONDS: "$1",
     r"\A(\d{4})-(\d\d)-(\d\d)[ Tt]": "$2/$3/$1 ",
     r"\A(\d+/\d+)/(\d\d) ": "$1/20$2 ",
 }
@@ -49,6 +50,7 @@ def parse_time(text: Column) -> Column:
 def parse_time_leniently(text: Column) -> Column:
     """Like `parse_time`, but also takes stray spaces, seconds, ISO order and two-digit years of this century."""
     text = squeeze_whitespace(text)
+    seconds = F.zeroifnull(F.regexp_extract(text, _SECONDS, 2).try_cast("int"))
     for notation, usual in _OTHER_NOTATIONS.items():
         text = F.regexp_replace(text, notation, usual)
-    return parse_time(text)
+    return F.timestamp_add("SECOND", seconds, parse_time(text))

@@ -14,16 +14,17 @@ from martwright.functions.times import is_bad_time, parse_time_leniently
 from martwright.operators.shaping import fan_out
 from martwright.runtime import materialize_as_parquet
 
-# A shorter beginning of an id is too likely to match another id by chance.
-SHORTEST_STUB = 16
+# Ids that share this many characters are few, so that a join on them is cheap.
+_BEGINNING = 16
 
 
 def suggest_parents(children: DataFrame, parents: DataFrame, id_column: str) -> DataFrame:
     """Per `unknown_id` that the children name: its `row_count`, and the parent it was probably meant to be.
 
     A parent is a candidate if its id equals the unknown one apart from case and padding, or starts
-    with it. `suggested_id` is set if there is exactly one of these `candidates`. Ids are never compared
-    in pairs: a parent is cut only to the lengths of the unknown ids that begin like it.
+    with it and it isn't blank. `suggested_id` is set if there is exactly one of these `candidates`.
+    Ids are never compared in pairs: a parent is cut only to the lengths of the unknown ids that begin
+    like it, and to the few lengths that are too short to tell.
     """
     named = children.select(col(id_column).alias("unknown_id")).dropna()
     known = parents.select(col(id_column).alias("parent_id")).dropna().distinct()
@@ -31,9 +32,12 @@ def suggest_parents(children: DataFrame, parents: DataFrame, id_column: str) ->
     unknown = counted.join(known, F.col("unknown_id") == F.col("parent_id"), "left_anti")
     unknown = materialize_as_parquet(unknown.withColumn("stub", fold_text(F.col("unknown_id"))))
 
-    lengths = unknown.select(_beginning("stub"), F.length("stub").alias("length")).distinct()
+    is_short = F.length("stub").between(1, _BEGINNING - 1)
+    short_lengths = [length for (length,) in unknown.where(is_short).select(F.length("stub")).distinct().collect()]
+    lengths = unknown.where(~is_short).groupBy(_beginning("stub")).agg(F.collect_set(F.length("stub")).alias("lengths"))
     folded = known.withColumn("folded", fold_text(F.col("parent_id")))
-    stubs = folded.select("*", _beginning("folded")).join(lengths, "beginning")
+    length = F.explode(F.concat(F.coalesce("lengths", F.array()), F.lit(short_lengths)))
+    stubs = folded.select("*", _beginning("folded")).join(lengths, "beginning", "left").withColumn("length", length)
     stubs = stubs.where(F.length("folded") >= F.col("length"))
     matches = stubs.groupBy(F.left("folded", "length").alias("stub")).agg(
         F.count("*").alias("candidates"), F.when(F.count("*") == 1, F.min("parent_id")).alias("suggested_id")
@@ -49,4 +53,4 @@ def suggest_times(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _beginning(id_column: str) -> Column:
-    return F.left(id_column, F.lit(SHORTEST_STUB)).alias("beginning")
+    return F.left(id_column, F.lit(_BEGINNING)).alias("beginning")

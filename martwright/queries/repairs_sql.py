@@ -2,7 +2,6 @@
 
 from martwright.marketplace import MARKETPLACE
 from martwright.model import id_owners
-from martwright.operators.repairs import SHORTEST_STUB
 from martwright.queries.common_sql import squeezed, time, union
 
 _REFERENCES = union(
@@ -23,7 +22,7 @@ SELECT u.id_column, u.id AS unknown_id, row_count, count(p.id) AS candidates,
     CASE WHEN count(p.id) = 1 THEN min(p.id) END AS suggested_id
 FROM unknown_ids u
 LEFT JOIN parents p ON p.id_column = u.id_column
-    AND (p.folded = u.folded OR length(u.folded) >= {SHORTEST_STUB} AND starts_with(p.folded, u.folded))
+    AND (p.folded = u.folded OR u.folded <> '' AND starts_with(p.folded, u.folded))
 GROUP BY u.id_column, u.id, row_count
 """
 
@@ -43,5 +42,7 @@ rewritten AS (
         WHEN text LIKE '%/__ %' THEN regexp_replace(text, '^(\d+/\d+)/(\d\d) {_CLOCK}$', '\1/20\2 \3')
         ELSE regexp_replace(text, ' {_CLOCK}$', ' \1') END AS usual
     FROM invalid)
-SELECT source_name, row_no, column_name, raw_value, {time("usual")} AS suggested_time FROM rewritten
+SELECT source_name, row_no, column_name, raw_value,
+    {time("usual")} + to_seconds(coalesce(try_cast(split_part(text, ':', 3) AS INT), 0)) AS suggested_time
+FROM rewritten
 """

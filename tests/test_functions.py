@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
 from martwright.functions.geo import great_circle_km
-from martwright.functions.numbers import cents, parse_as
+from martwright.functions.numbers import as_bigint, cents, parse_as, sum_cents
 from martwright.functions.text import clean_text, lowercase, squeeze_whitespace, title_case
 from martwright.functions.times import is_time, parse_time, parse_time_leniently
 from tests import brute_force
@@ -84,9 +84,9 @@ def test_other_notations_are_not_times(spark):
 
 
 def test_lenient_parsing_takes_other_notations_but_guesses_nothing(spark):
-    readable = ["3/7/2024 9:05", " 3/7/2024  9:05\n", "3/7/2024 9:05:33", "2024-03-07T09:05:00", "3/7/24 9:05"]
+    readable = ["3/7/2024 9:05", " 3/7/2024  9:05\n", "3/7/2024 9:05:45", "2024-03-07T09:05:00", "3/7/24 9:05"]
     unreadable = ["3/7/2024", "2024-02-30 09:05", "13/7/2024 9:05", "3/7/2024 9:05:60", "", None]
-    expected = [datetime(2024, 3, 7, 9, 5)] * len(readable) + [None] * len(unreadable)
+    expected = [datetime(2024, 3, 7, 9, 5, seconds) for seconds in (0, 0, 45, 0, 0)] + [None] * len(unreadable)
     assert evaluate(spark, parse_time_leniently, readable + unreadable) == expected
 
 
@@ -112,6 +112,12 @@ def test_cents_round_halves_away_from_zero(spark):
     assert evaluate(spark, cents, amounts, "double") == [13, -13, 1999, 29, None, None, None, None]
 
 
+def test_huge_amounts_are_added_exactly_and_shown_as_the_largest_bigint(spark):
+    amounts = spark.sql("VALUES (1, 1e17), (1, -1e17), (1, 0.07D), (2, 1e17), (3, -1e308), (4, double('inf')) t(no, x)")
+    totals = amounts.groupBy("no").agg(as_bigint(sum_cents(amounts.x)))
+    assert dict(totals.collect()) == {1: 7, 2: 2**63 - 1, 3: -(2**63), 4: 0}
+
+
 def test_great_circle(spark):
     points = [[-22.1, 40.3, -22.1, 40.3], [8.0, 0.0, -8.0, 180.0], [0.0, 179.5, 0.0, -179.5], [None, 0.0, 0.0, 0.0]]
     distances = evaluate(spark, lambda point: great_circle_km(*[point[no] for no in range(4)]), points, "array<double>")

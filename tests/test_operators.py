@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.analytics.checks import price_outliers
 from martwright.operators import dedup, keys, matching, ordering, shaping, sketches
 from martwright.operators.cleaning import clean_table, voted_times
 from martwright.operators.components import with_component
@@ -77,19 +78,27 @@ def test_later_copies_never_sway_the_time_vote(spark):
     assert voted_times(rows.limit(0), names, ["k"]) is None
 
 
+def test_a_price_beyond_a_bigint_of_cents_is_an_outlier(spark):
+    prices = [(no, "o", no, "p", price) for no, price in enumerate([10.0, 10.0, 11.0, 1e16, 1e17])]
+    items = spark.createDataFrame(prices, ["row_no", "order_id", "order_item_id", "product_id", "price"])
+    assert_rows(price_outliers(items), [(3, "p", 10**18, 1100, "high"), (4, "p", 2**63 - 1, 1100, "high")])
+
+
 def test_a_parent_is_suggested_only_if_it_is_the_one_candidate(spark):
     stem, other = "0123456789abcdef", "f" * 32
     parents = spark.createDataFrame([(id_,) for id_ in [stem + "a1", stem + "b2", other, other, None]], "id string")
     # The damaged ids are made up for the test.
     damaged = [other.upper(), f" {other}\t", other[:20], other[:20], other[:15], stem, stem + "a", stem + "a1x"]
-    children = spark.createDataFrame([(id_,) for id_ in [*damaged, other, None]], "id string")
+    children = spark.createDataFrame([(id_,) for id_ in [*damaged, "0", " ", other, None]], "id string")
     assert_rows(
         suggest_parents(children, parents, "id"),
         [
             (other.upper(), 1, 1, other),
             (f" {other}\t", 1, 1, other),
             (other[:20], 2, 1, other),
-            (other[:15], 1, 0, None),
+            (other[:15], 1, 1, other),
+            ("0", 1, 2, None),
+            (" ", 1, 0, None),
             (stem, 1, 2, None),
             (stem + "a", 1, 1, stem + "a1"),
             (stem + "a1x", 1, 0, None),
