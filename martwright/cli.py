@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.columns import ROW_NO
 from martwright.marketplace import MARKETPLACE
+from martwright.model import id_owners
 from martwright.operators.shaping import require_columns
+from martwright.plans import maintenance
 from martwright.plans.conform import TimeColumns, declared_times
 from martwright.plans.key_maps import KeyStore
 from martwright.plans.load import Warehouse
 from martwright.plans.refresh import TableReport, load_staged, refresh
 from martwright.plans.stage import Sources, read_staged, stage_sources
-from martwright.runtime import build_session
+from martwright.runtime import build_session, concurrently
 from martwright.sources.databases import Connection
-from martwright.sources.parquet_tables import Folder
+from martwright.sources.parquet_tables import Folder, ParquetTable
 from martwright.sources.sql_tables import Database
-from martwright.sources.tables import Table, Zone
+from martwright.sources.tables import Zone
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,7 +41,7 @@ class _Commands:
 
     def refresh(self) -> dict:
         """Stage, conform and load the marketplace's tables."""
-        places = self._sources(), self._staging(), self._quarantine(), self._warehouse()
+        places = self._sources(self._options.evolve_schema), self._staging(), self._quarantine(), self._warehouse()
         return _as_json(refresh(*places, self._options.run_no, **self._load_options()))
 
     def stage(self) -> dict:
@@ -56,15 +58,38 @@ class _Commands:
         changes = self._warehouse().preview(read_staged(MARKETPLACE, self._staging()), times=self._times())
         return {name: dict(zip(changes.columns[1:], counts)) for name, *counts in changes.collect()}
 
-    def _sources(self) -> Sources:
+    def compact(self) -> dict:
+        """Merge the warehouse's small files, and list the folders that can be deleted."""
+        warehouse, staging = self._warehouse(), self._staging()
+        report = {name: done._asdict() for name, done in maintenance.compact(warehouse).items()}
+        key_maps = [table for table in map(warehouse.keys.folder.table, id_owners(MARKETPLACE)) if table.schema()]
+        concurrently(ParquetTable.compact, key_maps)
+        staged = [staging.table(spec.staging_name) for spec in MARKETPLACE] if isinstance(staging, Folder) else []
+        obsolete = [folder for done in report.values() for folder in done.pop("obsolete_folders")]
+        obsolete += [path for table in [*key_maps, *staged, self._quarantine()] for path in table.obsolete_folders()]
+        return {"tables": report, "obsolete_folders": obsolete}
+
+    def retract(self) -> dict:
+        """Take one run back out of the warehouse, restoring the rows that it replaced."""
+        maintenance.retract(self._warehouse(), self._options.run_no)
+        return self._warehouse().row_counts()
+
+    def recover_keys(self) -> dict:
+        """Rebuild lost or outdated key maps from the warehouse and the staging tables that it was loaded from."""
+        return maintenance.recover_key_maps(self._warehouse(), read_staged(MARKETPLACE, self._staging()))
+
+    def _sources(self, evolving: bool = False) -> Sources:
         options = self._options
         tables = {spec.name: self._source_table(spec.name) for spec in MARKETPLACE if spec.file_format is None}
-        return Sources(options.landing, tables, infer_types=options.infer_types, multiline=not options.single_line)
+        reading = {"infer_types": options.infer_types, "evolving": evolving, "multiline": not options.single_line}
+        return Sources(options.landing, tables, options.optional, **reading)
 
     def _source_table(self, name: str) -> DataFrame:
         source, order = self._zone(self._options.source), self._options.source_order
         if isinstance(source, Database):
             rows = source.table(name).read()
+            if order is None and ROW_NO not in rows.columns:
+                raise ValueError(f"A database doesn't say which copy in {name} came first. Pass --source-order")
         else:
             rows = self._spark.read.parquet(f"{self._options.source}/{name}")
         if order is None:
@@ -75,7 +100,7 @@ class _Commands:
     def _staging(self) -> Zone:
         return self._zone(self._options.staging)
 
-    def _quarantine(self) -> Table:
+    def _quarantine(self) -> ParquetTable:
         return Folder(self._spark, self._options.state).table("quarantine")
 
     def _warehouse(self) -> Warehouse:
@@ -100,7 +125,7 @@ def _as_json(report: dict[str, TableReport]) -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, extract, transform, load = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, extract, target, transform, run, load, evolve = (argparse.ArgumentParser(add_help=False) for _ in range(7))
 
     add = common.add_argument
     add("--staging", required=True, help="folder or JDBC URL of the staging tables")
@@ -111,26 +136,34 @@ def _parser() -> argparse.ArgumentParser:
     add("--landing", required=True, help="folder of CSV and JSON exports")
     add("--source", required=True, help="JDBC URL, or folder of plain Parquet, with the table `sellers`")
     add("--source-order", help="unique integer column that orders that table, if it isn't called row_no")
+    exported = [spec.name for spec in MARKETPLACE if spec.file_format]
+    add("--optional", nargs="+", default=(), choices=exported, help="sources that may have delivered no file")
     add("--infer-types", action="store_true", help="let the files name and type their columns")
-    add("--single-line", action="store_true", help="no CSV field holds a line break, so files can be split")
+    add("--single-line", action="store_true", help="no CSV field holds a line break, so large files are cheaper")
+
+    target.add_argument("--warehouse", required=True, help="folder or JDBC URL of the final tables")
+    run.add_argument("--run-no", required=True, type=int, help="stored with each row, for example 20240807")
+    evolve.add_argument("--evolve-schema", action="store_true", help="let CSV exports gain and lose columns")
 
     add = transform.add_argument
-    add("--warehouse", required=True, help="folder or JDBC URL of the final tables")
     add("--vote-on-times", action="store_true", help="let the values decide a new table's time columns")
 
     add = load.add_argument
-    add("--run-no", required=True, type=int, help="stored with each row, for example 20240807")
     add("--upsert", action="store_true", help="replace stored rows by delivered ones instead of skipping them")
     add("--strict", action="store_true", help="load no row whose parent was dropped")
 
     parser = argparse.ArgumentParser(prog="martwright")
     commands = parser.add_subparsers(required=True)
     for command, steps in [
-        (_Commands.refresh, [extract, transform, load]),
+        (_Commands.refresh, [extract, target, transform, run, load, evolve]),
         (_Commands.stage, [extract]),
-        (_Commands.load, [transform, load]),
-        (_Commands.preview, [transform]),
+        (_Commands.load, [target, transform, run, load]),
+        (_Commands.preview, [target, transform]),
+        (_Commands.compact, [target]),
+        (_Commands.retract, [target, run]),
+        (_Commands.recover_keys, [target]),
     ]:
-        subparser = commands.add_parser(command.__name__, help=command.__doc__, parents=[common, *steps])
+        name = command.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=command.__doc__, parents=[common, *steps])
         subparser.set_defaults(command=command)
     return parser

@@ -12,8 +12,10 @@ ROW_NO = "row_no"
 RUN_NO = "run_no"
 # The day on which the source exported a row.
 EXPORT_DATE = "export_date"
+# The data columns that a row's export didn't have at all, as a JSON array. Their nulls are no gaps.
+ABSENT = "_absent_columns"
 
-LINEAGE = (ROW_NO, RUN_NO, EXPORT_DATE)
+LINEAGE = (ROW_NO, RUN_NO, EXPORT_DATE, ABSENT)
 
 
 def quoted(name: str) -> str:

@@ -1,10 +1,10 @@
 """The rules by which a source table becomes a warehouse table."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,6 +20,7 @@ class TableSpec:
         foreign_keys: Hashed ids that other tables own, under the same column names.
         defaults: Values for gaps. A row with a gap in any other column is dropped.
         time_columns: The text columns that hold times, for jobs that don't let the data decide.
+        time_suffix: A column that an export adds holds times if its name ends in this.
         withheld: Columns that must not reach the warehouse.
         identity: A column that the warehouse generates.
         file_format: How the source is exported, or None if it is a table.
@@ -36,6 +37,7 @@ class TableSpec:
     foreign_keys: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     time_columns: tuple[str, ...] = ()
+    time_suffix: str = "_at"
     withheld: tuple[str, ...] = ()
     identity: str | None = None
     file_format: Literal["csv", "json"] | None = None
@@ -61,6 +63,15 @@ class TableSpec:
         named = [*self.load_key, *self.dedup_key, *self.id_columns, *self.defaults, *self.time_columns, *self.withheld]
         return tuple(dict.fromkeys(named))
 
+    def added_times(self, names: Iterable[str]) -> list[str]:
+        """Those of these columns that the schema lacks and that hold times."""
+        return [name for name in names if name not in self.schema.names and name.endswith(self.time_suffix)]
+
+    def with_columns(self, columns: Iterable[StructField]) -> "TableSpec":
+        """These rules with the columns that the schema lacks added at its end."""
+        schema = StructType([*self.schema, *(column for column in columns if column.name not in self.schema.names)])
+        return replace(self, schema=schema, time_columns=(*self.time_columns, *self.added_times(schema.names)))
+
 
 # The tables of a warehouse in load order: each comes after the owners of its foreign keys.
 Model = Sequence[TableSpec]

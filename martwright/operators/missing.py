@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from martwright.columns import col, data_columns
+from martwright.columns import ABSENT, col, data_columns
 from martwright.operators.shaping import require_columns
 
 
@@ -24,9 +24,13 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 
 
 def is_complete(rows: DataFrame, names: Iterable[str] | None = None) -> Column:
-    """Whether a row has a value in each named column; by default in each data column."""
+    """Whether a row has a value in each named column that its export had; by default in each data column."""
     names = data_columns(rows) if names is None else names
-    return reduce(operator.and_, [F.isnotnull(value_of(rows, name)) for name in names], F.lit(True))
+    filled = {name: F.isnotnull(value_of(rows, name)) for name in names}
+    if ABSENT in rows.columns:
+        absent = F.from_json(ABSENT, "array<string>")
+        filled = {name: has_value | F.array_contains(absent, name) for name, has_value in filled.items()}
+    return reduce(operator.and_, filled.values(), F.lit(True))
 
 
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

@@ -13,6 +13,7 @@ from martwright.runtime import materialize
 
 # `monotonically_increasing_id` keeps a row's position in its low bits and the partition above them.
 POSITION_BITS = 33
+_MOST_PARTITIONS = 1 << 20
 
 
 class Numbered(NamedTuple):
@@ -40,6 +41,17 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str | Column] = (),
     return Numbered(placed.withColumn(name, start_of[partition] + position), starts[-1])
 
 
+def unique_numbers(start: int) -> Column:
+    """A different number for each row, from `start` on, that needs no pass to count the rows first.
+
+    The partitions take turns, which uses up far less of the range than giving each a stretch of its own.
+    """
+    partition = F.spark_partition_id()
+    position = F.monotonically_increasing_id().bitwiseAND((1 << POSITION_BITS) - 1)
+    too_many = F.raise_error(F.lit(f"Rows in more than {_MOST_PARTITIONS} partitions can't be numbered"))
+    return position * _MOST_PARTITIONS + F.when(partition < _MOST_PARTITIONS, partition).otherwise(too_many) + start
+
+
 def sorted_distinct(rows: DataFrame, column: str) -> DataFrame:
     """The distinct values of a column with their place, `sort_no`, from 1 upwards. Null comes last."""
     values = rows.select(col(column)).distinct()

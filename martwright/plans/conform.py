@@ -10,17 +10,17 @@ The order of the steps decides which rows survive, so it is part of the job's de
 6. Deduplicate again, as cleaning can make different rows equal.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from martwright.columns import EXPORT_DATE, RUN_NO, col, data_columns, text_columns
+from martwright.columns import ABSENT, EXPORT_DATE, RUN_NO, col, data_columns, text_columns
 from martwright.model import Model, TableSpec, id_owners
 from martwright.operators.cleaning import clean_columns, drop_bad_times, voted_times
 from martwright.operators.dedup import keep_first
 from martwright.operators.joins import find_hot_keys
 from martwright.operators.keys import HASHED_ID, SURROGATE_ID, KeyMaps, ids_as_text, remap_keys
-from martwright.operators.matching import known_rows
+from martwright.operators.matching import first_new_rows, known_rows, new_rows
 from martwright.operators.missing import drop_incomplete, fill_defaults, nan_as_null
 from martwright.operators.shaping import stack
 from martwright.runtime import concurrently, materialize
@@ -77,35 +77,51 @@ def conform_table(
     times: Sequence[str],
     *,
     run_by_run: bool = False,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """One table after all six steps, with the `row_no` of each surviving row.
 
     With `run_by_run`, the rows of each `run_no` are conformed as if they had come alone and knew only
-    the ids seen by then.
+    the ids seen by then. Rows whose load key is among the `stored` ones are left out.
 
     Steps are moved wherever that can't change the result. Ids and times become numbers before copies
     are grouped, which narrows the rows that are shuffled. Text, the dearest to clean, waits until
     the incomplete rows are gone. Rows that are equal in every column share their whole fate, so a
-    table without a key is deduplicated only at the end.
+    table without a key is deduplicated only at the end. Stored rows, which are most of a full snapshot,
+    leave as soon as their load key is known, before their other ids are looked up.
     """
     key = [*([RUN_NO] if run_by_run else []), *dedup_columns(rows, spec)]
     rows = nan_as_null(ids_as_text(rows.drop(EXPORT_DATE), spec.id_columns))
     dedup_again = not spec.dedup_key or cleaning_can_merge(rows, spec)
+    if stored is not None and len(spec.load_key) == 1 and (name := spec.load_key[0]) in spec.id_columns:
+        loaded = stored.select(col(name).alias(SURROGATE_ID))
+        key_maps, stored = {**key_maps, name: new_rows(key_maps[name], loaded, [SURROGATE_ID], nulls_match=False)}, None
+    skips_stored_early = stored is not None and key == list(spec.load_key) and not dedup_again
 
     is_keyed_by_id = key == [spec.own_id]
     joined_ids = spec.foreign_keys if is_keyed_by_id else sorted(spec.id_columns, key=lambda name: name in key)
     hot = find_hot_keys(rows, *joined_ids)
-    if is_keyed_by_id:
-        rows = _first_copies_by_id(rows, spec.own_id, key_maps[spec.own_id])
-    rows = remap_keys(rows, {name: key_maps[name] for name in joined_ids}, hot=hot, as_of_run=run_by_run)
-    if spec.dedup_key and not is_keyed_by_id:
-        early = [name for name in cleanable_columns(rows, spec) if name in times and name not in [*key, *spec.defaults]]
-        rows = keep_first(clean_columns(rows, early, times), key)
 
-    rows = drop_incomplete(fill_defaults(rows, spec.defaults))
+    def remapped(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+        return remap_keys(rows, {name: key_maps[name] for name in names}, hot=hot, as_of_run=run_by_run)
+
+    if is_keyed_by_id:
+        rows = remapped(_first_copies_by_id(rows, spec.own_id, key_maps[spec.own_id]), joined_ids)
+    elif skips_stored_early:
+        rows = first_new_rows(remapped(rows, [name for name in joined_ids if name in key]), stored, key)
+        rows, stored = remapped(rows, [name for name in joined_ids if name not in key]), None
+    else:
+        rows = remapped(rows, joined_ids)
+        # Of two equal rows, one may have a gap where the other's export had no such column.
+        if spec.dedup_key or ABSENT in rows.columns:
+            early = set(times).intersection(cleanable_columns(rows, spec)).difference(key, spec.defaults)
+            rows = keep_first(clean_columns(rows, sorted(early), times), key)
+
+    rows = drop_incomplete(fill_defaults(rows, spec.defaults)).drop(ABSENT)
     texts = cleanable_columns(rows, spec)
     rows = clean_columns(drop_bad_times(rows, [name for name in texts if name in times]), texts, times)
-    return keep_first(rows, key) if dedup_again else rows
+    rows = keep_first(rows, key) if dedup_again else rows
+    return rows if stored is None else new_rows(rows, stored, spec.load_key, nulls_match=False)
 
 
 def conform_tables(

@@ -4,18 +4,28 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from martwright.columns import ROW_NO, RUN_NO, col
 from martwright.operators.keys import HASHED_ID, SURROGATE_ID, number_ids
-from martwright.operators.matching import known_rows
+from martwright.operators.matching import known_rows, new_rows
 from martwright.operators.shaping import align, no_rows, stack
 from martwright.runtime import concurrently, materialize_as_parquet
 from martwright.sources.parquet_tables import Folder
+from martwright.sources.tables import Table
 
 _KEY_MAP = StructType().add(SURROGATE_ID, LongType()).add(HASHED_ID, StringType()).add(RUN_NO, IntegerType())
 
 
+class StaleKeyMaps(RuntimeError):
+    """The maps of some `id_columns` lack numbers that are in use, which a load would give out a second time."""
+
+    def __init__(self, id_columns: Sequence[str]) -> None:
+        super().__init__(f"The key maps of {', '.join(id_columns)} don't cover the warehouse. Restore or recover them")
+        self.id_columns = tuple(id_columns)
+
+
 def build_key_maps(owners: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """A key map for each id column, from the rows of the table that owns it."""
     return concurrently(lambda id_column: number_ids(owners[id_column], id_column), owners)
@@ -58,7 +68,8 @@ class KeyStore:
         `only_for` is as in `read`, and must include `rows`.
         """
         table, known = self.folder.table(id_column), self.read(id_column, only_for)
-        added = align(number_ids(rows, id_column, order=order, known=known, start=table.count()), _KEY_MAP)
+        start = self._next_number(id_column)
+        added = align(number_ids(rows, id_column, order=order, known=known, start=start), _KEY_MAP)
         if not dry_run:
             table.append(added)
         return known.unionByName(added) if only_for or dry_run else table.read()
@@ -66,3 +77,33 @@ class KeyStore:
     def extend_all(self, owners: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Extend the map of each id column by the rows of the table that owns it."""
         return concurrently(lambda id_column: self.extend(id_column, owners[id_column]), owners)
+
+    def covers(self, id_column: str, tables: Sequence[Table]) -> bool:
+        """Whether the map has every number that these tables hold in the column.
+
+        Numbers are given out without gaps, so comparing the highest ones is usually proof enough. Only
+        if that fails, or a recovery has left gaps, are the numbers looked up.
+        """
+        size = self.folder.table(id_column).count()
+        proven_below = size if size == self._next_number(id_column) else 0
+        doubtful = [table for table in tables if (top := table.highest(id_column)) is not None and top >= proven_below]
+        if not doubtful:
+            return True
+        used = stack(table.read().select(col(id_column).alias(SURROGATE_ID)) for table in doubtful)
+        return new_rows(used.dropna().distinct(), self.read(id_column), [SURROGATE_ID]).isEmpty()
+
+    def lacking(self, id_column: str, entries: DataFrame) -> DataFrame:
+        """Those of these map entries that the map lacks. Raises if any contradicts the map or another."""
+        both = align(entries, _KEY_MAP).withColumn("known", F.lit(False))
+        both = both.unionByName(self.read(id_column).withColumn("known", F.lit(True)))
+        pairs = materialize_as_parquet(
+            both.groupBy(SURROGATE_ID, HASHED_ID).agg(F.min(RUN_NO).alias(RUN_NO), F.bool_or("known").alias("known"))
+        )
+        for side in (SURROGATE_ID, HASHED_ID):
+            if clash := pairs.groupBy(side).count().where("count > 1").first():
+                raise ValueError(f"The {side} {clash[side]!r} would be in the key map of {id_column} twice")
+        return pairs.where("NOT known").drop("known")
+
+    def _next_number(self, id_column: str) -> int:
+        highest = self.folder.table(id_column).highest(SURROGATE_ID)
+        return 0 if highest is None else highest + 1

@@ -3,18 +3,25 @@
 from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from martwright.columns import EXPORT_DATE, LINEAGE, ROW_NO, RUN_NO, col, cols
 from martwright.model import Model, TableSpec, id_owners
 from martwright.operators.dedup import keep_first
 from martwright.operators.joins import find_hot_keys, join_on_keys
 from martwright.operators.keys import SURROGATE_ID, KeyMaps
-from martwright.operators.matching import count_changes, known_rows, new_rows
+from martwright.operators.matching import count_changes, known_rows
 from martwright.operators.shaping import drop_columns, stack_named
 from martwright.plans.conform import (
     Tables,
@@ -25,7 +32,7 @@ from martwright.plans.conform import (
     owner_rows,
     surviving_key_maps,
 )
-from martwright.plans.key_maps import KeyStore
+from martwright.plans.key_maps import KeyStore, StaleKeyMaps
 from martwright.runtime import commit_in_order, concurrently, materialize
 from martwright.sources.parquet_tables import Folder
 from martwright.sources.tables import Table, Zone
@@ -63,6 +70,29 @@ class Warehouse:
         counts = self.zone.row_counts([spec.warehouse_name for spec in self.model])
         return {spec.name: counts[spec.warehouse_name] for spec in self.model}
 
+    def evolved_model(self) -> Model:
+        """The model with the columns that the tables have gained since, typed as exports must deliver them."""
+
+        def evolved(spec: TableSpec) -> TableSpec:
+            stored = [field for field in self.table(spec).schema() or [] if field.name not in (*LINEAGE, spec.identity)]
+            return spec.with_columns(
+                StructField(field.name, StringType() if isinstance(field.dataType, _TIME_TYPES) else field.dataType)
+                for field in stored
+            )
+
+        return [evolved(spec) for spec in self.model]
+
+    def require_key_maps(self) -> None:
+        """Raise `StaleKeyMaps` if a stored id is missing from its map, as after losing the maps' folder."""
+        tables = {spec: table for spec in self.model if (table := self.table(spec)).schema()}
+
+        def is_covered(name: str) -> bool:
+            return self.keys.covers(name, [table for spec, table in tables.items() if name in spec.id_columns])
+
+        stale = [name for name, covered in concurrently(is_covered, id_owners(self.model)).items() if not covered]
+        if stale:
+            raise StaleKeyMaps(stale)
+
     def create(self, times: TimeColumns) -> None:
         """Make the missing tables ahead of the first load, from the declared schemas."""
         for spec in self.model:
@@ -81,6 +111,7 @@ class Warehouse:
         upsert: bool = False,
         strict: bool = False,
         delta: bool = False,
+        evolving: bool = False,
     ) -> None:
         """Conform some or all staged tables and append the rows whose load key is not stored yet.
 
@@ -90,6 +121,7 @@ class Warehouse:
             strict: Load no row without its parents.
             delta: The staged tables hold only recent rows rather than a full snapshot. The result is the
                 same, but the stored keys are searched for the delivered ones instead of being shuffled.
+            evolving: Add the staged columns that a table lacks, instead of refusing them.
         """
         staged = {name: rows.withColumn(RUN_NO, F.lit(run_no)) for name, rows in staged.items()}
         key_maps, times = self._key_maps(staged, delta=delta), self._times(staged, times)
@@ -97,10 +129,10 @@ class Warehouse:
             key_maps = surviving_key_maps(self.model, staged, key_maps, times, self.read())
 
         def rows_to_store(spec: TableSpec) -> DataFrame:
-            conform = partial(conform_table, staged[spec.name], spec, times=times[spec.name])
-            return conform(key_maps) if upsert else self._unloaded(spec, conform, key_maps, delta)
+            stored = None if upsert else self._stored_rows(spec, key_maps, delta)
+            return conform_table(staged[spec.name], spec, key_maps, times[spec.name], stored=stored)
 
-        self._store(staged, rows_to_store, upsert)
+        self._store(staged, rows_to_store, upsert=upsert, evolving=evolving)
 
     def catch_up(self, staged: Tables, *, times: TimeColumns | None = None, delta: bool = False) -> None:
         """Load rows by their `export_date`, as if each day's rows had been loaded alone and in turn.
@@ -112,10 +144,11 @@ class Warehouse:
         key_maps, times = self._key_maps(staged, F.struct(RUN_NO, ROW_NO), delta=delta), self._times(staged, times)
 
         def rows_to_store(spec: TableSpec) -> DataFrame:
-            conform = partial(conform_table, staged[spec.name], spec, times=times[spec.name], run_by_run=True)
-            return _of_earliest_runs(self._unloaded(spec, conform, key_maps, delta), spec)
+            stored = self._stored_rows(spec, key_maps, delta)
+            rows = conform_table(staged[spec.name], spec, key_maps, times[spec.name], run_by_run=True, stored=stored)
+            return _of_earliest_runs(rows, spec)
 
-        self._store(staged, rows_to_store, upsert=False)
+        self._store(staged, rows_to_store)
 
     def preview(self, staged: Tables, *, times: TimeColumns | None = None) -> DataFrame:
         """Per staged table, what loading it would do. See `count_changes` for the columns. Nothing is stored."""
@@ -132,6 +165,7 @@ class Warehouse:
         self, staged: Tables, order: str | Column = ROW_NO, *, delta: bool = False, dry_run: bool = False
     ) -> KeyMaps:
         """All key maps, extended by the staged ids."""
+        self.require_key_maps()
         owners, delivered = owner_rows(self.model, staged), [spec for spec in self.model if spec.name in staged]
 
         def key_map(name: str) -> DataFrame:
@@ -147,33 +181,36 @@ class Warehouse:
         for spec in self.model:
             if schema := self.table(spec).schema():
                 pinned[spec.name] = [field.name for field in schema if isinstance(field.dataType, _TIME_TYPES)]
+            if spec.name in pinned and spec.name in staged:
+                unstored = [name for name in staged[spec.name].columns if not schema or name not in schema.names]
+                pinned[spec.name] = [*pinned[spec.name], *spec.added_times(unstored)]
         return choose_times(self.model, staged, pinned)
 
-    def _unloaded(
-        self, spec: TableSpec, conform: Callable[[KeyMaps], DataFrame], key_maps: KeyMaps, delta: bool
-    ) -> DataFrame:
-        """The conformed rows whose load key is not stored.
-
-        Where that key is an id, the stored ones are taken out of its key map. Most of a full snapshot
-        then falls away at its first shuffle, before it is cleaned.
-        """
+    def _stored_rows(self, spec: TableSpec, key_maps: KeyMaps, delta: bool) -> DataFrame | None:
+        """The stored rows that a delivery may repeat, if there is a table."""
         table, leading = self.table(spec), spec.load_key[0]
         if table.schema() is None:
-            return conform(key_maps)
+            return None
         stored = table.read()
         if delta and leading in spec.id_columns:
             delivered = key_maps[leading].select(col(SURROGATE_ID).alias(leading))
             stored = known_rows(stored, delivered, [leading], nulls_match=False, hot=find_hot_keys(stored, leading))
-        if len(spec.load_key) > 1 or leading not in spec.id_columns:
-            return new_rows(conform(key_maps), stored, spec.load_key, nulls_match=False)
-        loaded = stored.select(col(leading).alias(SURROGATE_ID))
-        return conform({**key_maps, leading: new_rows(key_maps[leading], loaded, [SURROGATE_ID], nulls_match=False)})
+        return stored
 
-    def _store(self, staged: Tables, rows_to_store: Callable[[TableSpec], DataFrame], upsert: bool) -> None:
+    def _store(
+        self,
+        staged: Tables,
+        rows_to_store: Callable[[TableSpec], DataFrame],
+        *,
+        upsert: bool = False,
+        evolving: bool = False,
+    ) -> None:
         def adding(spec: TableSpec) -> AbstractContextManager:
             table, rows = self.table(spec), drop_columns(rows_to_store(spec), *spec.withheld)
             table.create(rows.schema, spec.identity)
             rows = rows.drop(*set(LINEAGE).difference(table.schema().names))
+            if evolving:
+                table.add_columns(rows.schema.fields)
             return table.adding(rows, replacing=spec.load_key if upsert else ())
 
         commit_in_order(adding, [spec for spec in self.model if spec.name in staged])

@@ -24,10 +24,12 @@ def refresh(
 ) -> dict[str, TableReport]:
     """Stage all sources, conform them and load what the warehouse lacks. `options` go to `Warehouse.load`.
 
-    Running it again on the same input adds nothing, so a scheduler may retry it freely.
+    Running it again on the same input adds nothing, so a scheduler may retry it freely. With evolving
+    sources, a new column keeps the type of the run that first brought it. Later records whose value
+    doesn't fit that type go to the quarantine.
     """
-    stage_sources(warehouse.model, sources, staging, quarantine)
-    return load_staged(staging, warehouse, run_no, **options)
+    stage_sources(warehouse.evolved_model() if sources.evolving else warehouse.model, sources, staging, quarantine)
+    return load_staged(staging, warehouse, run_no, evolving=sources.evolving, **options)
 
 
 def load_staged(staging: Zone, warehouse: Warehouse, run_no: int, **options: object) -> dict[str, TableReport]:

@@ -1,75 +1,103 @@
 """Extract: land every source in a typed staging table, as a full refresh."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.columns import ROW_NO, cols, data_columns
+from martwright.columns import ABSENT, ROW_NO, cols, data_columns
 from martwright.model import Model, TableSpec
 from martwright.operators.missing import nan_as_null
 from martwright.operators.ordering import number_rows
 from martwright.operators.shaping import stack_named
 from martwright.runtime import concurrently
 from martwright.sources.csv_files import csv_records, header_schema, with_inferred_types
+from martwright.sources.csv_pieces import LARGEST_WHOLE_FILE, read_pieces
 from martwright.sources.filesystem import Location
-from martwright.sources.json_files import infer_json_schema, json_records
-from martwright.sources.large_csv import has_file_over, store_in_pieces
-from martwright.sources.scans import Delivery, FileReader, files_at, receive, store
+from martwright.sources.json_files import infer_json_schema, json_records, json_texts
+from martwright.sources.scans import Delivery, files_at, receive, store
 from martwright.sources.tables import Table, Zone
 
 
+class AbsentExports(FileNotFoundError):
+    """Some `sources` have delivered no file. Staging them as empty would make orphans of their children."""
+
+    def __init__(self, landing: str, sources: Sequence[str]) -> None:
+        super().__init__(f"{landing} has no export of {', '.join(sources)}")
+        self.sources = tuple(sources)
+
+
 @dataclass(frozen=True)
 class Sources:
     """Where one run finds its input.
 
     Attributes:
         landing: The folder of exports. See `entry_names` for what belongs to which source.
-        tables: The sources that are tables rather than files, by name.
+        tables: The sources that are tables rather than files, by name. Each needs a `row_no`, unless
+            it is read straight from Parquet files, which then count in the order of their paths.
+        optional: The sources that may deliver no file. A file without records is a delivery.
         infer_types: Whether to ignore the declared schemas and let the files name and type their columns.
-        multiline: Whether CSV fields may hold line breaks. If not, files are split over tasks at no cost.
-        largest_whole_file: If they may, a source with a file of more bytes is first cut into pieces.
+        evolving: Whether CSV files may lack declared columns, and have others, which their values type.
+        multiline: Whether CSV fields may hold line breaks. If not, large files are cheaper to split.
+        largest_whole_file: A CSV file of more bytes is read by many tasks.
     """
 
     landing: str | None = None
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    optional: Collection[str] = ()
     infer_types: bool = False
+    evolving: bool = False
     multiline: bool = True
-    largest_whole_file: int = 2 * 1024**3
+    largest_whole_file: int = LARGEST_WHOLE_FILE
 
     def paths(self, spark: SparkSession, spec: TableSpec) -> list[str]:
-        """The files and folders that one source has delivered."""
+        """The files, and folders with files, that one source has delivered."""
         landing = Location(spark, self.landing) if self.landing else None
         if landing is None or not landing.exists():
             raise FileNotFoundError(f"There is no landing folder {self.landing}")
-        return [entry.path for entry in (landing / name for name in entry_names(spec)) if entry.exists()]
+        return [entry.path for entry in (landing / name for name in entry_names(spec)) if entry.has_files()]
+
+    def require_exports(self, spark: SparkSession, model: Model) -> None:
+        """Raise `AbsentExports` unless every source has delivered or is optional."""
+        absent = [spec.name for spec in model if spec.name not in self.optional and not self.paths(spark, spec)]
+        if absent:
+            raise AbsentExports(self.landing, absent)
 
     def scan(self, spark: SparkSession, model: Model) -> Delivery:
         """All exports of the model's sources. One that has delivered nothing has its declared columns."""
         delivery = self.read(spark, model)
-        untyped = [spec for spec in model if self.infer_types and spec.file_format == "csv"]
-        return with_inferred_types(delivery, [spec.name for spec in untyped if self.paths(spark, spec)])
 
-    def read(self, spark: SparkSession, model: Model) -> Delivery:
-        """Like `scan`, but CSV columns whose types are to be inferred are still text."""
-        specs = {spec.name: spec for spec in model}
-        schemas = concurrently(lambda name: self._schema(spark, specs[name]), specs)
-        records = concurrently(lambda name: self._stored_records(spark, specs[name], schemas[name]), specs)
-        return receive(stack_named(records), schemas)
+        def untyped(spec: TableSpec) -> list[str]:
+            names = delivery.schemas[spec.name].names
+            if self.infer_types:
+                return names if self.paths(spark, spec) else []
+            return [name for name in names if name not in [*spec.schema.names, *spec.added_times(names)]]
 
-    def _schema(self, spark: SparkSession, spec: TableSpec) -> StructType:
-        if not self.infer_types or not (paths := self.paths(spark, spec)):
-            return spec.schema
-        if spec.file_format == "csv":
-            return header_schema(spark, paths) or spec.schema
-        return _with_named_columns(infer_json_schema(files_at(spark, paths)), spec)
+        return with_inferred_types(delivery, {spec.name: untyped(spec) for spec in model if spec.file_format == "csv"})
 
-    def _stored_records(self, spark: SparkSession, spec: TableSpec, schema: StructType) -> DataFrame:
-        paths = self.paths(spark, spec)
-        if spec.file_format == "csv" and self.multiline and has_file_over(spark, paths, self.largest_whole_file):
-            return store_in_pieces(spark, paths, schema)
-        return store(file_records(files_at(spark, paths), spec, schema, self.multiline))
+    def read(self, spark: SparkSession, model: Model) -> Delivery:
+        """Like `scan`, but CSV columns whose types are to be inferred are still text."""
+        readers = {"csv": self._read_csv, "json": self._read_json}
+        parsed = concurrently(lambda spec: readers[spec.file_format](spark, spec), model).items()
+        records = stack_named({spec.name: records for spec, (records, _) in parsed})
+        return receive(records, {spec.name: schema for spec, (_, schema) in parsed})
+
+    def _read_csv(self, spark: SparkSession, spec: TableSpec) -> tuple[DataFrame, StructType]:
+        pieces = read_pieces(spark, self.paths(spark, spec), self.multiline, self.largest_whole_file)
+        schema = spec.schema
+        if self.infer_types:
+            schema = header_schema(pieces) or schema
+        elif self.evolving:
+            schema = spec.with_columns(header_schema(pieces)).schema
+        return store(csv_records(pieces, schema, self.evolving)), schema
+
+    def _read_json(self, spark: SparkSession, spec: TableSpec) -> tuple[DataFrame, StructType]:
+        texts = json_texts(files_at(spark, self.paths(spark, spec)))
+        schema = _with_named_columns(infer_json_schema(texts), spec) if self.infer_types else spec.schema
+        return store(json_records(texts, schema)), schema
 
 
 def entry_names(spec: TableSpec) -> list[str]:
@@ -77,26 +105,24 @@ def entry_names(spec: TableSpec) -> list[str]:
     return [spec.name, f"source_name={spec.name}", *([spec.file_name] if spec.file_name else [])]
 
 
-def file_records(read: FileReader, spec: TableSpec, schema: StructType, multiline: bool = True) -> DataFrame:
-    """The records of one source's files, in its format."""
-    return json_records(read, schema) if spec.file_format == "json" else csv_records(read, schema, multiline)
-
-
 def stage_sources(model: Model, sources: Sources, staging: Zone, quarantine: Table) -> None:
     """Replace all staging tables, and the `quarantine` of the records that can't be typed.
 
-    Repeats, case, spacing and time text are kept as delivered.
+    Repeats, case, spacing and time text are kept as delivered. If an export is absent, nothing is written.
     """
     from_files = [spec for spec in model if spec.name not in sources.tables]
     absent = [spec.name for spec in from_files if not spec.file_format]
     if absent:
         raise ValueError(f"The sources {absent} are tables, and must be passed in `Sources.tables`")
+    sources.require_exports(staging.spark, from_files)
 
     tables = {spec.name: staging.table(spec.staging_name) for spec in model}
     writes = {table: _numbered(sources.tables[name]) for name, table in tables.items() if name in sources.tables}
     if from_files:
         delivery = sources.scan(staging.spark, from_files)
-        writes |= {tables[spec.name]: delivery[spec.name].accepted() for spec in from_files}
+        # As text, because a staging table in a database can't hold an array.
+        lineage = [ROW_NO, F.to_json(ABSENT).alias(ABSENT)] if sources.evolving else [ROW_NO]
+        writes |= {tables[spec.name]: delivery[spec.name].accepted(*lineage) for spec in from_files}
         writes[quarantine] = delivery.rejected()
     concurrently(lambda table: table.replace(writes[table]), writes)
 
@@ -107,9 +133,13 @@ def read_staged(model: Model, staging: Zone) -> dict[str, DataFrame]:
 
 
 def _numbered(table: DataFrame) -> DataFrame:
-    """A source table as staging keeps it. Without a `row_no`, its order is that in which it is read."""
+    """A source table as staging keeps it. The order in which Spark happens to read it plays no part."""
     if ROW_NO not in table.columns:
-        table = number_rows(table, ROW_NO).rows
+        try:
+            placed = table.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(ROW_NO))
+        except AnalysisException:
+            raise ValueError(f"A source table that isn't Parquet needs a column {ROW_NO} to order it") from None
+        table = number_rows(placed, ROW_NO, [ROW_NO]).rows
     return nan_as_null(table.select(ROW_NO, *cols(data_columns(table))))
 
 

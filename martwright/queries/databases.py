@@ -19,7 +19,7 @@ from martwright.plans.key_maps import KeyStore
 from martwright.plans.load import Warehouse
 from martwright.plans.refresh import refresh
 from martwright.plans.stage import Sources, stage_sources
-from martwright.queries.inputs import earlier, land_files, later, read_raw, undated, workspace
+from martwright.queries.inputs import earlier, land_files, later, read_raw, sources_in, undated, workspace
 from martwright.queries.summaries import id_sum
 from martwright.runtime import materialize
 from martwright.sources.databases import Connection, embedded_database
@@ -59,7 +59,7 @@ def refresh_sql_warehouse(
     with _databases(spark, open_database, 3) as (source, staging, final):
         sellers = source.table(SELLERS.name)
         sellers.replace(undated(read_raw(spark, data_dir, SELLERS)))
-        sources = Sources(landing, {SELLERS.name: sellers.read()})
+        sources = sources_in(landing, {SELLERS.name: sellers.read()})
         warehouse = Warehouse(MARKETPLACE, final, KeyStore(folder / "key_maps"))
         warehouse.create(_voted_times(spark, sources))
         for run_no in (1, 2):

@@ -1,16 +1,14 @@
 """Reading the export files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from martwright.columns import col, data_columns
 from martwright.marketplace import MARKETPLACE, ORDER_REVIEWS, PRODUCTS, SELLERS
 from martwright.model import Model
-from martwright.operators.shaping import fan_out, stack_named
+from martwright.operators.shaping import stack_named
 from martwright.plans import stage
 from martwright.plans.stage import Sources
-from martwright.queries.inputs import land_files, read_raw, workspace
+from martwright.queries.inputs import land_files, read_raw, sources_in, workspace
+from martwright.queries.summaries import column_totals
 from martwright.sources.archive import file_no
 from martwright.sources.csv_files import column_types
 from martwright.sources.scans import Delivery
@@ -44,26 +42,11 @@ def csv_faulty_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all eight sources, and give each staged column's type, counts and a sum to check it by."""
-    sources = Sources(land_files(spark, data_dir), {SELLERS.name: read_raw(spark, data_dir, SELLERS)})
+    sources = sources_in(land_files(spark, data_dir), {SELLERS.name: read_raw(spark, data_dir, SELLERS)})
     folder = workspace(spark, "staging")
     stage.stage_sources(MARKETPLACE, sources, folder, folder.table("quarantine"))
-    return stack_named({name: _column_totals(rows) for name, rows in stage.read_staged(MARKETPLACE, folder).items()})
+    return stack_named({name: column_totals(rows) for name, rows in stage.read_staged(MARKETPLACE, folder).items()})
 
 
 def _scan(spark: SparkSession, data_dir: str, model: Model) -> Delivery:
     return Sources(land_files(spark, data_dir, model)).scan(spark, model)
-
-
-def _column_totals(rows: DataFrame) -> DataFrame:
-    def totals(name: str) -> dict[str, object]:
-        data_type = rows.schema[name].dataType
-        measure = F.length(col(name)) if data_type == StringType() else col(name)
-        return {
-            "column_name": name,
-            "data_type": data_type.simpleString(),
-            "row_count": F.count("*"),
-            "null_count": F.count_if(col(name).isNull()),
-            "value_sum": F.coalesce(F.sum(measure.cast("double")), F.lit(0.0)),
-        }
-
-    return rows.select(fan_out(totals(name) for name in data_columns(rows)))

@@ -9,6 +9,8 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from martwright.columns import EXPORT_DATE, ROW_NO
 from martwright.marketplace import MARKETPLACE
 from martwright.model import Model, TableSpec
+from martwright.plans.conform import Tables
+from martwright.plans.stage import Sources
 from martwright.runtime import scratch_folder
 from martwright.sources.archive import unpack
 from martwright.sources.parquet_tables import Folder
@@ -29,19 +31,30 @@ def read_all_raw(spark: SparkSession, data_dir: str, model: Model = MARKETPLACE)
     return {spec.name: read_raw(spark, data_dir, spec) for spec in model}
 
 
-def read_archive(spark: SparkSession, data_dir: str, model: Model = MARKETPLACE) -> DataFrame:
+def read_archive(
+    spark: SparkSession, data_dir: str, model: Model = MARKETPLACE, table: str = "source_files"
+) -> DataFrame:
     """The archived export files of the model's sources."""
-    archive = spark.read.schema(_ARCHIVE).parquet(f"{data_dir}/source_files.parquet")
+    archive = spark.read.schema(_ARCHIVE).parquet(f"{data_dir}/{table}.parquet")
     return archive.where(F.col("source_name").isin([spec.name for spec in model]))
 
 
-def land_files(spark: SparkSession, data_dir: str, model: Model = MARKETPLACE) -> str:
-    """Unpack the archived exports of the model's sources into a new landing folder, and return its path."""
-    landing = scratch_folder(spark, "landing")
-    unpack(read_archive(spark, data_dir, model), landing)
+def land(archive: DataFrame) -> str:
+    """Unpack archived exports into a new landing folder, and return its path."""
+    landing = scratch_folder(archive.sparkSession, "landing")
+    unpack(archive, landing)
     return landing
 
 
+def land_files(spark: SparkSession, data_dir: str, model: Model = MARKETPLACE) -> str:
+    return land(read_archive(spark, data_dir, model))
+
+
+def sources_in(landing: str, tables: Tables, **options: bool) -> Sources:
+    """Whatever an archive held. A source of which it had no file is staged as empty."""
+    return Sources(landing, tables, optional=[spec.name for spec in MARKETPLACE], **options)
+
+
 def earlier(rows: DataFrame) -> DataFrame:
     """The initial load."""
     return rows.where(F.col(EXPORT_DATE) < GO_LIVE)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, TimestampNTZType
 
-from martwright.columns import ROW_NO
-from martwright.operators.shaping import stack_named
+from martwright.columns import ROW_NO, col, data_columns
+from martwright.operators.shaping import fan_out, stack_named
 from martwright.plans.conform import Tables
 
 ID_COLUMNS = ("customer_id", "order_id", "product_id", "seller_id", "review_id")
@@ -25,6 +26,26 @@ def id_sum(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(per_row), F.lit(0)).alias("id_sum")
 
 
+def column_totals(rows: DataFrame) -> DataFrame:
+    """Per data column: its type, its counts, and a sum of its numbers, text lengths or minutes since 1970."""
+
+    def totals(name: str) -> dict[str, object]:
+        data_type, measure = rows.schema[name].dataType, col(name)
+        if data_type == StringType():
+            measure = F.length(measure)
+        elif data_type == TimestampNTZType():
+            measure = F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast(data_type), measure)
+        return {
+            "column_name": name,
+            "data_type": data_type.simpleString(),
+            "row_count": F.count("*"),
+            "null_count": F.count_if(col(name).isNull()),
+            "value_sum": F.coalesce(F.sum(measure.cast("double")), F.lit(0.0)),
+        }
+
+    return rows.select(fan_out(totals(name) for name in data_columns(rows)))
+
+
 def table_totals(tables: Tables) -> DataFrame:
     """Per table, even an empty one: `stored_rows` and `id_sum`."""
     stored_rows = F.count("*").alias("stored_rows")

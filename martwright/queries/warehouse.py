@@ -8,14 +8,13 @@ from martwright.operators.shaping import listed_rows
 from martwright.plans.conform import declared_times
 from martwright.plans.load import Warehouse
 from martwright.plans.refresh import refresh
-from martwright.plans.stage import Sources
-from martwright.queries.inputs import earlier, land_files, later, read_all_raw, workspace
+from martwright.queries.inputs import earlier, land_files, later, read_all_raw, sources_in, workspace
 from martwright.queries.summaries import row_ids, table_totals
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job twice on the export files and the sellers table. The second run adds nothing."""
-    sources = Sources(land_files(spark, data_dir), read_all_raw(spark, data_dir, [SELLERS]))
+    sources = sources_in(land_files(spark, data_dir), read_all_raw(spark, data_dir, [SELLERS]))
     folder = workspace(spark, "refresh")
     warehouse = Warehouse.in_folder(MARKETPLACE, folder / "warehouse")
     first, second = (refresh(sources, folder / "staging", folder.table("quarantine"), warehouse, no) for no in (1, 2))
@@ -30,7 +29,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job without declared schemas, and list the type that each warehouse column got."""
-    sources = Sources(land_files(spark, data_dir), read_all_raw(spark, data_dir, [SELLERS]), infer_types=True)
+    sources = sources_in(land_files(spark, data_dir), read_all_raw(spark, data_dir, [SELLERS]), infer_types=True)
     folder = workspace(spark, "refresh")
     warehouse = Warehouse.in_folder(MARKETPLACE, folder / "warehouse")
     report = refresh(sources, folder / "staging", folder.table("quarantine"), warehouse, run_no=1)

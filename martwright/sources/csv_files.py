@@ -1,23 +1,23 @@
-"""CSV exports with a header, quoted line breaks and many spellings of null, read by Spark's CSV reader."""
+"""CSV exports with a header, quoted line breaks and many spellings of null. Columns are matched by name."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from martwright.columns import ABSENT
 from martwright.functions.numbers import parse_as
 from martwright.operators.shaping import listed_rows, stack_named
+from martwright.sources.csv_pieces import FIELD, LARGEST_WHOLE_FILE, RECORD, read_pieces
 from martwright.sources.scans import (
     INFERABLE_TYPES,
     PLACE,
     TOO_FEW_FIELDS,
     TOO_MANY_FIELDS,
     Delivery,
-    FileReader,
     Scan,
-    files_at,
     judge,
     receive,
     schema_of,
@@ -30,55 +30,67 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Left to detect line ends, the reader would trust a file's first one and rewrite those inside quotes.
-_DIALECT = {"format": "csv", "lineSep": "\n", "escape": '"'}
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
-_BYTE_ORDER_MARK = "\ufeff"
-
 
 def scan_csv(
-    spark: SparkSession, paths: Sequence[str], schema: StructType | None = None, *, multiline: bool = True
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType | None = None,
+    *,
+    multiline: bool = True,
+    largest_whole_file: int = LARGEST_WHOLE_FILE,
 ) -> Scan:
-    """Read files and folders of CSV. Without a `schema`, the header names the columns and all values type them.
+    """Read files and folders of CSV. Without a `schema`, the headers name the columns and all values type them.
 
-    A file whose header names other columns stops the job, as its values would land in the wrong ones.
-    A file that may hold quoted line breaks has to be streamed by one task. Pass `multiline=False`
-    where there are none, and large files are split over many; otherwise see `large_csv`.
+    Each file may order its columns as it likes. A file of more than `largest_whole_file` bytes is read
+    by many tasks. That is cheaper with `multiline=False`, which promises that no field has a line break.
     """
-    read_as = schema or header_schema(spark, paths)
-    records = stack_named({"csv": store(csv_records(files_at(spark, paths), read_as, multiline))})
-    return with_inferred_types(receive(records, {"csv": read_as}), [] if schema else ["csv"])["csv"]
+    pieces = read_pieces(spark, paths, multiline, largest_whole_file)
+    read_as = schema or header_schema(pieces)
+    records = stack_named({"csv": store(csv_records(pieces, read_as, may_lack_columns=not schema))})
+    return with_inferred_types(receive(records, {"csv": read_as}), {} if schema else {"csv": read_as.names})["csv"]
+
 
+def csv_records(pieces: DataFrame, schema: StructType, may_lack_columns: bool = False) -> DataFrame:
+    """The records in pieces of CSV files. See `csv_pieces` and `scans` for the columns of each.
+
+    A header that repeats a name, or names a column beyond the schema, stops the job, as values would be
+    lost. So does one that lacks a column, unless it `may_lack_columns`, which are then null.
+    """
+    names, wanted = F.col("names"), F.lit(schema.names).cast("array<string>")
+    fits = F.size(F.array_intersect(names, wanted)) == F.size(names)
+    if not may_lack_columns:
+        fits &= F.size(names) == len(schema)
+    refusal = F.raise_error(F.concat(F.lit("Unexpected columns in the header of "), "file_path"))
+    texts = _with_names(pieces).select(
+        *PLACE,
+        F.when(fits, F.size(names)).otherwise(refusal).alias("width"),
+        F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1).alias("places"),
+        F.array_except(wanted, names).alias(ABSENT),
+        F.regexp_extract_all("text", F.lit(RECORD), 0).alias("records"),
+    )
+    records = texts.withColumn("record", F.explode_outer("records")).drop("records").where("record IS NOT NULL")
 
-def csv_records(read: FileReader, schema: StructType, multiline: bool = True) -> DataFrame:
-    """The records of CSV files, headers included. See `scans` for their columns."""
     slots = [f"field_{no}" for no in range(len(schema))]
-    # The reader keeps the `raw_text` of a record with a wrong number of fields, from which they are counted.
-    layout = schema_of(dict.fromkeys([*slots, "raw_text"], "string"))
-    parsed = read(**_DIALECT, schema=layout, multiLine=multiline, columnNameOfCorruptRecord="raw_text")
-    commas = F.regexp_count(F.regexp_replace("raw_text", _QUOTED_FIELD, ""), F.lit(","))
-    parsed = parsed.where("raw_text IS DISTINCT FROM ''").withColumn("width", F.coalesce(commas + 1, F.lit(len(slots))))
-
-    # Records are cut at LF, which leaves the CR of a CRLF on their last field.
-    without_cr = [
-        f"IF(width = {no} AND endswith({slot}, char(13)), left({slot}, length({slot}) - 1), {slot}) AS {slot}"
-        for no, slot in enumerate(slots, 1)
-    ]
-    parsed = parsed.selectExpr(*PLACE, "raw_text", "width", *without_cr)
-
-    line = F.ltrim(F.concat_ws(",", *slots), F.lit(_BYTE_ORDER_MARK))
-    is_header = F.endswith(slots[0], F.lit(schema.names[0])) & (line == ",".join(schema.names))
+    split = records.withColumn("cells", _cells(F.col("record")))
+    split = split.selectExpr("*", *[f"{_unquoted(f'get(cells, places[{no}])')} AS {s}" for no, s in enumerate(slots)])
     markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
     values = ", ".join(f"IF({slot} IN ({markers}), NULL, {slot})" for slot in slots)
-    fault = f"CASE sign(width - {len(slots)}) WHEN 1 THEN '{TOO_MANY_FIELDS}' WHEN -1 THEN '{TOO_FEW_FIELDS}' END"
-    parsed = parsed.select("*", is_header.alias("is_header"))
-    return judge(parsed.selectExpr("*", f"array({values}) AS fields", f"{fault} AS layout_fault"), schema)
+    parsed = split.selectExpr(
+        *PLACE,
+        ABSENT,
+        f"CAST(array({values}) AS array<string>) AS fields",
+        f"CASE sign(size(cells) - width) WHEN 1 THEN '{TOO_MANY_FIELDS}' WHEN -1 THEN '{TOO_FEW_FIELDS}' END"
+        " AS layout_fault",
+        "IF(size(cells) = width, NULL, record) AS raw_text",
+    )
+    return judge(parsed, schema)
 
 
-def header_schema(spark: SparkSession, paths: Sequence[str]) -> StructType:
-    """The columns that the files' header names, all as text."""
-    names = spark.read.load(list(paths), **_DIALECT, header=True, multiLine=True, recursiveFileLookup=True).columns
-    return schema_of({name.strip("\r" + _BYTE_ORDER_MARK): "string" for name in names})
+def header_schema(pieces: DataFrame) -> StructType:
+    """The columns that any of the files' headers names, in order of first appearance and all as text."""
+    named = _with_names(pieces).select("file_path", F.posexplode("names").alias("place", "name"))
+    columns = named.groupBy("name").agg(F.min(F.struct("file_path", "place")).alias("first")).collect()
+    return schema_of({column.name: "string" for column in sorted(columns, key=lambda column: column.first)})
 
 
 def column_types(delivery: Delivery, sources: Collection[str]) -> DataFrame:
@@ -112,11 +124,33 @@ def column_types(delivery: Delivery, sources: Collection[str]) -> DataFrame:
     )
 
 
-def with_inferred_types(delivery: Delivery, sources: Collection[str]) -> Delivery:
-    """The delivery with `column_types` as the schemas of these sources, which were read as text."""
-    columns = sorted(column_types(delivery, sources).collect(), key=lambda found: found.column_no) if sources else []
+def with_inferred_types(delivery: Delivery, untyped: Mapping[str, Collection[str]]) -> Delivery:
+    """The delivery with `column_types` for some columns of some sources, which were read as text."""
+    sources = [source for source, names in untyped.items() if names]
+    types = {
+        (found.source_name, found.column_name): INFERABLE_TYPES[found.data_type]
+        for found in (column_types(delivery, sources).collect() if sources else [])
+        if found.column_name in untyped[found.source_name]
+    }
     schemas = {
-        source: schema_of({found.column_name: found.data_type for found in columns if found.source_name == source})
-        for source in sources
+        source: StructType([StructField(each.name, types.get((source, each.name), each.dataType)) for each in schema])
+        for source, schema in delivery.schemas.items()
     }
-    return replace(delivery, schemas={**delivery.schemas, **schemas})
+    return replace(delivery, schemas=schemas)
+
+
+def _with_names(pieces: DataFrame) -> DataFrame:
+    """Add the `names` in each piece's header. A file without a header has no records either."""
+    cells = F.coalesce(_cells(F.col("header")), F.array())
+    return pieces.withColumn("names", cells).withColumn("names", F.expr(f"transform(names, n -> {_unquoted('n')})"))
+
+
+def _cells(record: Column) -> Column:
+    """The fields of a record as they are written."""
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+
+
+def _unquoted(cell: str) -> str:
+    """SQL for a field without its enclosing quotes, and with doubled ones made single."""
+    return rf"""IF(startswith({cell}, '"'), regexp_replace({cell}, r'\A"|"("?)', '$1'), {cell})"""

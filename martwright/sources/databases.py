@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DataType
 
 from martwright.runtime import is_single_machine
 
@@ -17,11 +18,13 @@ class Dialect:
     """SQL fragments for one kind of database. The defaults are standard SQL.
 
     Attributes:
-        add_identity: The `ALTER TABLE` action that adds a generated column.
+        add_column: The `ALTER TABLE` action that adds a column.
+        add_identity: The same for a generated column.
         same_text: A comparison of text that heeds case and trailing spaces.
         text_is_lob: Whether Spark's text columns can't be compared or indexed without a cast.
     """
 
+    add_column: str = "ADD COLUMN {column} {type}"
     add_identity: str = "ADD COLUMN {column} BIGINT GENERATED ALWAYS AS IDENTITY"
     same_text: str = "{key} = {stored}"
     text_is_lob: bool = False
@@ -33,6 +36,7 @@ _DIALECTS = {
         text_is_lob=True,
     ),
     "sqlserver": Dialect(
+        add_column="ADD {column} {type}",
         add_identity="ADD {column} BIGINT IDENTITY(1, 1)",
         same_text="{key} + N'|' = ({stored} + N'|') COLLATE Latin1_General_100_BIN2",
     ),
@@ -61,6 +65,12 @@ class Connection:
     def dialect(self) -> Dialect:
         return _DIALECTS.get(self.url.split(":")[1], Dialect())
 
+    def type_name(self, spark: SparkSession, data_type: DataType) -> str:
+        """The SQL type that Spark gives such a column when it creates a table in this database."""
+        sql = spark._jvm.org.apache.spark.sql
+        arguments = sql.types.DataType.fromJson(data_type.json()), sql.jdbc.JdbcDialects.get(self.url)
+        return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(*arguments).databaseTypeDefinition()
+
     def open(self, spark: SparkSession) -> "closing[JavaObject]":
         """A `java.sql.Connection` for statements that Spark can't send. Rows never travel over it."""
         settings = spark._jvm.java.util.Properties()

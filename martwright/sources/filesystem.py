@@ -1,7 +1,7 @@
 """Listing and small control files, through Hadoop, so that any path Spark can read works here too."""
 
+import copy
 import uuid
-from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,7 +17,9 @@ class Location:
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -31,12 +33,11 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The names of this folder's entries that match a glob pattern, in ascending order."""
-        return [entry.getPath().getName() for entry in self._entries(pattern)]
+        return [entry.getPath().getName() for entry in self._system.globStatus(self._path.suffix(f"/{pattern}")) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
-        found = self._entries(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+    def has_files(self) -> bool:
+        """Whether this is a file, or a folder with one somewhere below it that Spark's readers wouldn't skip."""
+        return self.exists() and self._has_files(self._system.getFileStatus(self._path))
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -59,5 +60,12 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"Could not move {self.path} to {target.path}")
 
-    def _entries(self, pattern: str) -> Sequence[JavaObject]:
-        return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+    def _has_files(self, entry: JavaObject) -> bool:
+        if entry.isFile():
+            return True
+        children = self._system.listStatusIterator(entry.getPath())
+        while children.hasNext():
+            child = children.next()
+            if not child.getPath().getName().startswith((".", "_")) and self._has_files(child):
+                return True
+        return False

@@ -1,78 +1,86 @@
 """JSON exports of a flat table, in any of four layouts.
 
 A `.jsonl` file has one record per line and is split over tasks like any text. Any other file is one
-document, which one task must hold, and whose layout is told from its content:
+document, whose layout is told from its content:
 
     [{"id": "a", "size": 1}, {"id": "b", "size": 2}]        records
     {"id": ["a", "b"], "size": [1, 2]}                      column arrays
     {"id": {"0": "a", "1": "b"}, "size": {"0": 1, "1": 2}}  columns by row label
 
-A document or line that is not valid JSON holds no records, not even its readable beginning.
+One task has to hold a document and check its syntax. Its cells are then put together, sorted and typed
+by many. A document or line that is not valid JSON holds no records, not even its readable beginning.
+In a valid one, a value that is neither a record nor a column is set aside alone.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
+from martwright.columns import ABSENT
 from martwright.operators.shaping import stack_named
-from martwright.sources.scans import INVALID_JSON, PLACE, FileReader, Scan, files_at, judge, receive, schema_of, store
+from martwright.sources.scans import (
+    INVALID_JSON,
+    NOT_A_RECORD,
+    PLACE,
+    FileReader,
+    Scan,
+    files_at,
+    judge,
+    receive,
+    schema_of,
+    store,
+)
 
 # A file of that name, or a folder of that name that Spark wrote.
 _JSON_LINES = r"\.jsonl(\.\w+)?(/[^/]*)?$"
 # From narrow to wide: a column takes the widest type that any of its values needs.
 _WIDENING = ["bigint", "double", "string"]
 _OBJECT = "map<string, variant>"
-_MEMBERS = "array<struct<key: string, value: variant>>"
-
-# Turns an `object` of columns into a map from row label to members, one column after the other. An
-# array's labels are its positions. The result is null if any member of the object is no column.
-_MEMBERS_BY_LABEL = f"""
-    aggregate(
-        map_entries(object),
-        CAST(map() AS map<string, {_MEMBERS}>),
-        (rows, column) -> map_zip_with(
-            rows,
-            coalesce(
-                try_cast(column.value AS {_OBJECT}),
-                map_from_entries(transform(try_cast(column.value AS array<variant>), (cell, no) -> (string(no), cell)))
-            ),
-            (label, members, cell) -> array_append(coalesce(members, array()), (column.key AS key, cell AS value))
-        )
-    )"""
+# Python writes a missing number as a bare NaN. The group is all that precedes the next one outside a string.
+_UP_TO_NAN = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"N]++)*+)NaN'
+_STRICT = {"allowSingleQuotes": "false"}
+# Records whose row labels differ only in their lowest bits are put together by the same task.
+_LABEL_BITS = 14
 
 
 def scan_json(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> Scan:
     """Read files and folders of JSON. Without a `schema`, members name the columns and all values type them."""
-    read = files_at(spark, paths)
-    schema = schema or infer_json_schema(read)
-    return receive(stack_named({"json": store(json_records(read, schema))}), {"json": schema})["json"]
+    texts = json_texts(files_at(spark, paths))
+    schema = schema or infer_json_schema(texts)
+    return receive(stack_named({"json": store(json_records(texts, schema))}), {"json": schema})["json"]
 
 
-def json_records(read: FileReader, schema: StructType) -> DataFrame:
-    """The records of JSON files, and a row for each invalid document or line. See `scans` for their columns."""
+def json_texts(read: FileReader) -> DataFrame:
+    """Each line of the `.jsonl` files and the whole of each other file, as a `value`."""
+    lines, documents = (read(format="text", schema="value string", wholetext=whole) for whole in (False, True))
+    return lines.where(_is_line()).unionByName(documents.where(~_is_line()))
+
+
+def json_records(texts: DataFrame, schema: StructType) -> DataFrame:
+    """The records of `json_texts`, and a row for each text that holds none. See `scans` for their columns."""
     # Reversed, so that a repeated member is found with its last value.
-    parsed = _members(read).withColumns({"members": F.reverse("members"), "names": F.lit(schema.names)})
+    parsed = _members(texts).withColumns({"members": F.reverse("members"), "names": F.lit(schema.names)})
     lookup = "get(members.value, int(array_position(members.key, names[{no}])) - 1) AS value_{no}"
     parsed = parsed.selectExpr("*", *[lookup.format(no=no) for no in range(len(schema))])
     parsed = parsed.selectExpr("*", *[f"string(value_{no}) AS text_{no}" for no in range(len(schema))])
     fields = [_as_written(f"value_{no}", f"text_{no}", field.dataType) for no, field in enumerate(schema)]
     parsed = parsed.selectExpr(
         "*",
-        "boolean(NULL) AS is_header",
+        f"CAST(array() AS array<string>) AS {ABSENT}",
         f"IF(raw_text IS NULL, CAST(array({', '.join(fields)}) AS array<string>), NULL) AS fields",
-        f"IF(raw_text IS NULL, NULL, '{INVALID_JSON}') AS layout_fault",
     )
     return judge(parsed, schema)
 
 
-def infer_json_schema(read: FileReader) -> StructType:
+def infer_json_schema(texts: DataFrame) -> StructType:
     """The members in order of first appearance, typed by how all their values are written. It costs one pass."""
-    members = _members(read).select(*PLACE, F.inline("members"))
+    members = _members(texts).select(*PLACE, F.inline("members"))
     members = members.selectExpr("*", "monotonically_increasing_id() AS read_no", "schema_of_variant(value) AS kind")
     width = F.expr(
-        """CASE WHEN kind IS NULL OR kind = 'VOID' OR kind = 'DOUBLE' AND string(value) = 'NaN' THEN NULL
+        """CASE WHEN kind IS NULL OR kind = 'VOID' THEN NULL
                 WHEN kind = 'BIGINT' THEN 0
                 WHEN kind = 'DOUBLE' OR kind LIKE 'DECIMAL%' THEN 1
                 ELSE 2 END"""
@@ -82,50 +90,94 @@ def infer_json_schema(read: FileReader) -> StructType:
     return schema_of({name: "double" if width is None else _WIDENING[width] for name, _, width in in_order})
 
 
-def _members(read: FileReader) -> DataFrame:
-    """One row per record with its `members`, or per invalid document or line with its `raw_text`."""
-    lines = _parse(_texts(read, whole=False).where(F.col("value").rlike(r"\S")), F.lit("object"))
-    lines = lines.selectExpr(*PLACE, "IF(object IS NULL, value, NULL) AS raw_text", "map_entries(object) AS members")
+def _is_line() -> Column:
+    return F.col("file_path").rlike(_JSON_LINES)
+
+
+def _members(texts: DataFrame) -> DataFrame:
+    """In order within each `PLACE`, a row per record with its `members`, or else a `layout_fault` and `raw_text`."""
+    lines = texts.where(_is_line() & F.col("value").rlike(r"\S"))
+    lines = lines.withColumn("members", F.map_entries(_parsed(F.col("value"), _OBJECT))).selectExpr(
+        *PLACE,
+        "members",
+        f"IF(members IS NULL, '{INVALID_JSON}', NULL) AS layout_fault",
+        "IF(members IS NULL, value, NULL) AS raw_text",
+    )
+
+    # Row labels sort as numbers, so that '10' follows '9'. Other labels come first.
+    number = F.col("label").try_cast("bigint")
+    part = F.coalesce(F.shiftright(number, _LABEL_BITS), F.lit(-(2**62)))
+    cells = F.collect_list(F.struct("part_no", "members"))
+    in_order = F.array_sort(cells, lambda one, other: one.part_no - other.part_no)
+    records = (
+        _cells(texts.where(~_is_line()))
+        .withColumn("split_start", part)
+        .repartition(*PLACE)
+        .groupBy(*PLACE, "label", "layout_fault", "raw_text")
+        .agg(F.flatten(in_order.members).alias("members"))
+        .sortWithinPartitions(*PLACE, number, "label")
+    )
+    return lines.unionByName(records.drop("label"))
+
 
-    is_array = F.col("value").rlike(r"\A\s*\[")
-    documents = _parse(_texts(read, whole=True), F.when(is_array, "array").otherwise("object"))
-    by_column = F.array_sort(F.map_entries(F.expr(_MEMBERS_BY_LABEL)), _compare_labels)["value"]
-    documents = (
-        documents.withColumn("records", F.coalesce(F.transform("array", F.map_entries), by_column))
-        .selectExpr(*PLACE, "IF(records IS NULL, value, NULL) AS raw_text", "records")
-        .selectExpr(*PLACE, "raw_text", "posexplode_outer(records) AS (no, members)")
-        .where("no IS NOT NULL OR raw_text IS NOT NULL")
+def _cells(documents: DataFrame) -> DataFrame:
+    """The `members` that each element or column of a document gives to the record with a `label`."""
+    document, text = F.col("value"), F.col("part.value")
+    elements = F.transform(
+        _parsed(document, "array<string>"), lambda each: F.struct(F.lit(None).alias("key"), each.alias("value"))
+    )
+    columns = F.map_entries(_parsed(document, "map<string, string>"))
+    parts = (
+        documents.withColumn("parts", F.when(document.rlike(r"\A\s*\["), elements).otherwise(columns))
+        .withColumn("invalid", F.when(F.isnull("parts"), document))
+        .select("file_path", "invalid", F.posexplode_outer("parts").alias("part_no", "part"))
     )
-    return lines.unionByName(documents.drop("no"))
 
+    def labelled(label: Column, members: Column) -> Column:
+        return F.struct(label.cast("string").alias("label"), members.alias("members"))
 
-def _texts(read: FileReader, whole: bool) -> DataFrame:
-    texts = read(format="text", schema="value string", wholetext=whole)
-    return texts.where(F.col("file_path").rlike(_JSON_LINES) != whole)
+    def in_column(label: Column, value: Column) -> Column:
+        return labelled(label, F.array(F.struct(F.col("part.key").alias("key"), value.alias("value"))))
+
+    entries, is_element = F.map_entries(F.from_json(text, _OBJECT)), F.isnull("part.key")
+    listed = F.transform(F.from_json(text, "array<variant>"), lambda value, no: in_column(no, value))
+    cells = (
+        F.when(is_element & text.startswith("{"), F.array(labelled(F.col("part_no"), entries)))
+        .when(text.startswith("{"), F.transform(entries, lambda entry: in_column(entry.key, entry.value)))
+        .when(~is_element & text.startswith("["), listed)
+    )
+    # A column that is null has no cells, which is no fault.
+    stray = F.when(F.isnull("cells") & F.isnotnull("part"), F.coalesce(text, F.when(is_element, "null")))
+    fault = F.when(F.isnotnull("invalid"), INVALID_JSON).when(F.isnotnull(stray), NOT_A_RECORD)
+    return (
+        parts.withColumn("cells", cells)
+        .withColumns({"layout_fault": fault, "raw_text": F.coalesce("invalid", stray)})
+        .select("file_path", "part_no", "layout_fault", "raw_text", F.inline_outer("cells"))
+        .where("label IS NOT NULL OR raw_text IS NOT NULL")
+        .withColumn("label", F.coalesce("label", F.col("part_no").cast("string")))
+    )
 
 
-def _parse(texts: DataFrame, expected: Column) -> DataFrame:
-    """Add the text's `array` or `object`, whichever is `expected`. Both are null if it is not that.
+def _parsed(text: Column, data_type: str) -> Column:
+    """The text as a map or array of `data_type`, or null unless it is one such JSON value and nothing else.
 
-    The text is parsed as a member of an enclosing object, because on its own the parser would stop
-    after the first complete value and overlook anything that follows.
+    On its own, the parser would stop after the first complete value. So the text is made the first of
+    two elements of an array, and the second, which no text can guess, must be found right behind it.
     """
-    enclosed = F.concat(F.lit('{"'), expected, F.lit('":'), "value", F.lit(',"complete":true}'))
-    layout = f"array array<{_OBJECT}>, object {_OBJECT}, complete boolean, error string"
-    json = F.from_json(enclosed, layout, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"})
-    if_valid = [f"IF(complete AND error IS NULL, {shape}, NULL) AS {shape}" for shape in ("array", "object")]
-    return texts.select("*", F.inline(F.array(json))).selectExpr(*PLACE, "value", *if_valid)
+    mark = uuid.uuid4().hex
+    is_map = data_type.startswith("map")
+    text = F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_NAN, "$1null")).otherwise(text)
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{mark}":0}}]' if is_map else f',["{mark}"]]'))
 
+    def first_if_complete(pair: Column) -> Column:
+        second = F.map_keys(F.get(pair, 1)) if is_map else F.get(pair, 1)
+        return F.when(F.get(second, 0) == mark, pair[0])
 
-def _compare_labels(one: Column, other: Column) -> Column:
-    """Row labels sort as numbers, so that '10' follows '9'."""
-    left, right = (F.struct(row["key"].try_cast("bigint"), row["key"].alias("label")) for row in (one, other))
-    return F.when(left < right, -1).when(left > right, 1).otherwise(0)
+    return F.transform(F.array(F.from_json(enclosed, f"array<{data_type}>", _STRICT)), first_if_complete)[0]
 
 
 def _as_written(value: str, text: str, wanted: DataType) -> str:
-    """SQL that corrects a value's cast to text: a bare NaN is missing, and 4.0 mustn't pass for the integer 4."""
-    is_nan = f"{text} = 'NaN' AND schema_of_variant({value}) = 'DOUBLE'"
-    if isinstance(wanted, IntegralType):
-        text = f"IF({text} NOT LIKE '%.%' AND schema_of_variant({value}) LIKE 'DECIMAL%', {text} || '.0', {text})"
-    return f"IF({is_nan}, NULL, {text})"
+    """SQL that corrects a value's cast to text, so that 4.0 doesn't pass for the integer 4."""
+    if not isinstance(wanted, IntegralType):
+        return text
+    return f"IF({text} NOT LIKE '%.%' AND schema_of_variant({value}) LIKE 'DECIMAL%', {text} || '.0', {text})"

@@ -1,46 +1,79 @@
 """Parquet tables that can be appended to, upserted and deleted from without ever being half changed.
 
 Plain Parquet has no commit: a failed append leaves files behind, and an overwrite destroys its own
-input. So every write here goes to a new folder, and then a small version file lists the folders and
-files that now make up the table. Whatever the latest version doesn't list is invisible to readers.
+input. So every write here goes to a new folder, and then a small version file lists the writes that
+now make up the table. Whatever the latest version doesn't list is invisible to readers.
 
     <table>/versions/00000002.json
     <table>/data/<write id>/part-*.parquet
+
+An upsert or delete writes only what it was given. Readers leave out the older rows with those keys,
+until a compaction does so for good.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, IntegralType, LongType, StructField, StructType
 
-from martwright.columns import cols
-from martwright.operators.joins import find_hot_keys, join_on_keys
-from martwright.operators.ordering import number_rows
-from martwright.operators.shaping import align, no_rows, stack_named
-from martwright.runtime import materialize_as_parquet
+from martwright.columns import cols, quoted
+from martwright.operators.joins import HOT_KEY_ROWS, find_hot_keys, join_on_keys
+from martwright.operators.ordering import unique_numbers
+from martwright.operators.shaping import align, no_rows
 from martwright.sources.filesystem import Location
 from martwright.sources.tables import Table
 
+FILE_BYTES = 128 << 20
+
+# Stored with every row: the number of the version that its write made.
+_WRITE_NO = "_write_no"
+# Nobody is there to compact a stream's table, so it does that itself after this many writes.
+_MOST_STREAMED_WRITES = 200
+
+
+class Storage(NamedTuple):
+    files: int
+    bytes: int
+
+
+@dataclass(frozen=True)
+class _Write:
+    """A folder of rows that replace the older ones with the same `key`. A deletion's rows only do that."""
+
+    number: int
+    folder: str
+    rows: int
+    key: Sequence[str] = ()
+    is_deletion: bool = False
+    is_compaction: bool = False
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int
     columns: dict
-    paths: Sequence[str] = ()
+    writes: Sequence[_Write] = ()
     identity: str | None = None
-    next_identity: int = 1
+    # The highest value ever written to each integer column.
+    highest: Mapping[str, int] = field(default_factory=dict)
     last_batch: int = -1
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns).toNullable()
 
+    @property
+    def removals(self) -> list[_Write]:
+        """The writes that may hide older rows."""
+        return [write for write in self.writes[1:] if write.key]
+
 
 class ParquetTable(Table):
     """A table in a folder. What `read` returns is a snapshot that later writes don't change."""
@@ -60,27 +93,41 @@ class ParquetTable(Table):
         return version.schema if version else None
 
     def read(self) -> DataFrame:
-        version = self._existing()
-        return self._scan(version.schema, version.paths)
+        return self._rows(self._existing())
 
     def count(self) -> int:
         version = self._latest()
-        return self._scan(version.schema, version.paths).count() if version and version.paths else 0
+        if version is None:
+            return 0
+        if version.removals:
+            return self._rows(version).count()
+        return sum(write.rows for write in version.writes if not write.is_deletion)
+
+    def highest(self, column: str) -> int | None:
+        version = self._latest()
+        return version.highest.get(column) if version else None
 
     def create(self, schema: StructType, identity: str | None = None) -> None:
         if self._latest() is None:
             generated = [StructField(identity, LongType())] if identity else []
             self._publish(_Version(1, StructType([*generated, *schema]).jsonValue(), identity=identity))
 
+    def add_columns(self, columns: Sequence[StructField]) -> None:
+        version = self._existing()
+        if added := [column for column in columns if column.name not in version.schema.names]:
+            self._commit(replace(version, columns=StructType([*version.schema, *added]).jsonValue()))
+
     def replace(self, rows: DataFrame) -> None:
         version = self._latest() or _Version(0, {})
         if not self._is_replay(version):
-            self._commit(replace(version, columns=rows.schema.jsonValue(), paths=[self._write(rows)], identity=None))
+            emptied = _Version(version.number, rows.schema.jsonValue(), last_batch=version.last_batch)
+            self._commit(self._write(emptied, rows))
 
     def delete(self, keys: DataFrame) -> None:
         version = self._existing()
         if not self._is_replay(version):
-            self._commit(replace(version, paths=self._paths_without(version, keys.dropna())))
+            keys = align(keys, StructType([version.schema[name] for name in keys.columns])).dropna()
+            self._commit_if_changed(version, self._write(version, keys, key=keys.columns, is_deletion=True))
 
     @contextmanager
     def adding(self, rows: DataFrame, replacing: Sequence[str] = ()) -> Iterator[None]:
@@ -88,64 +135,104 @@ class ParquetTable(Table):
         if self._is_replay(version):
             yield
             return
-        paths, next_identity = version.paths, version.next_identity
         if version.identity:
-            rows, next_identity = number_rows(rows, version.identity, start=next_identity)
-        added = self._write(align(rows, version.schema))
-        if replacing:
-            paths = self._paths_without(version, self._scan(version.schema, [added]).select(cols(replacing)))
+            rows = rows.withColumn(version.identity, unique_numbers(version.highest.get(version.identity, 0) + 1))
+        changed = self._write(version, align(rows, version.schema), key=list(replacing))
         yield
-        self._commit(replace(version, paths=[*paths, added], next_identity=next_identity))
+        self._commit_if_changed(version, changed)
+
+    def undo(self, rows: Column) -> None:
+        """Take back the writes of the rows that meet a condition, as if they had never happened.
 
-    def compact(self) -> None:
-        """Rewrite the many small files of a long run of appends into evenly sized ones."""
+        The rows that those writes replaced come back, unless a later write replaced them too. That is
+        only possible until the next compaction, and if the writes hold no other rows.
+        """
         version = self._existing()
-        rows = self._scan(version.schema, version.paths).hint("rebalance")
-        self._commit(replace(version, paths=[self._write(rows)]))
+        matches = dict(self._written(version).where(rows).groupBy(_WRITE_NO).count().collect())
+        undone = [write for write in version.writes if write.number in matches]
+        if any(write.is_compaction or matches[write.number] < write.rows for write in undone):
+            raise ValueError(f"These rows of {self.path} have been merged with others, and can't be undone alone")
+        if undone:
+            self._commit(replace(version, writes=[write for write in version.writes if write not in undone]))
+
+    def compact(self, order: Sequence[str] = (), file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite the table into files of about `file_bytes`, if it has hidden rows or its files are small.
+
+        With an `order`, each file holds one range of it, so that a search by those columns skips the rest.
+        """
+        while True:
+            version, (files, size) = self._existing(), self.storage()
+            if not version.removals and files <= 1 + 4 * size // file_bytes:
+                return
+            rows, wanted = self._rows(version), max(round(size / file_bytes), 1)
+            if order:
+                rows = rows.repartitionByRange(wanted, *cols(order)).sortWithinPartitions(*cols(order))
+            else:
+                rows = rows.repartition(wanted)
+            self._commit(self._write(replace(version, writes=()), rows, is_compaction=True))
+
+    def storage(self) -> Storage:
+        """The data files that make up the table now."""
+        version = self._latest()
+        if version is None or not version.writes:
+            return Storage(0, 0)
+        files = self.spark.read.load(self._folders(version.writes), format="binaryFile")
+        return Storage(*files.agg(F.count("*"), F.sum("length")).first())
 
     def obsolete_folders(self) -> list[str]:
-        """The data folders that only older versions or failed writes use.
+        """The data folders that only older versions, or failed or empty writes, use.
 
         Nothing here deletes them. That is safe to do while no job reads or writes the table.
         """
         version, data = self._latest(), Location(self.spark, f"{self.path}/data")
-        used = {path.split("/")[0] for path in version.paths} if version else set()
+        used = {write.folder for write in version.writes} if version else set()
         return [f"{data.path}/{name}" for name in data.names("*") if name not in used]
 
-    def _paths_without(self, version: _Version, keys: DataFrame) -> Sequence[str]:
-        """The table's paths once the rows with these keys are gone. Only files that hold one are rewritten."""
-        if not version.paths:
-            return ()
-        keys, stored = materialize_as_parquet(keys.distinct()), self._scan(version.schema, version.paths)
-        matching = partial(join_on_keys, table=keys, keys=keys.columns, nulls_match=True)
-        hot = find_hot_keys(stored, keys.columns)
-
-        # What is collected is a part of the table's file listing.
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        holders = matching(stored.select(*cols(keys.columns), file, "_metadata.row_index"), how="left_semi", hot=hot)
-        touched = sorted(found["_file"] for found in holders.select("_file").distinct().collect())
-        if not touched:
-            return version.paths
-        rewritten = self._write(matching(self._scan(version.schema, touched), how="left_anti", hot=hot))
-
-        # A folder that loses a file is from now on listed by its other files.
-        broken_up = sorted({path.split("/")[0] for path in touched}.intersection(version.paths))
-        files = {"/".join(uri.split("/")[-2:]) for uri in self._scan(version.schema, broken_up).inputFiles()}
-        return [*sorted(files.union(version.paths).difference(broken_up, touched)), rewritten]
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        return folder
-
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{path}" for path in paths])
+    def _rows(self, version: _Version) -> DataFrame:
+        rows = self._written(version)
+        keys = list(dict.fromkeys(tuple(write.key) for write in version.removals))
+        hot = find_hot_keys(rows, *keys) if sum(write.rows for write in version.writes) > HOT_KEY_ROWS else None
+        for key in keys:
+            removals = self._scan(version, [write for write in version.removals if tuple(write.key) == key])
+            latest = removals.groupBy(cols(key)).agg(F.max(_WRITE_NO).alias("_replaced_by"))
+            rows = join_on_keys(rows, latest, key, nulls_match=True, hot=hot)
+            rows = rows.where(F.col(_WRITE_NO) >= F.zeroifnull("_replaced_by")).drop("_replaced_by")
+        return rows.drop(_WRITE_NO)
+
+    def _written(self, version: _Version) -> DataFrame:
+        return self._scan(version, [write for write in version.writes if not write.is_deletion])
+
+    def _scan(self, version: _Version, writes: Sequence[_Write]) -> DataFrame:
+        schema = version.schema.add(_WRITE_NO, IntegerType())
+        return self.spark.read.schema(schema).parquet(*self._folders(writes)) if writes else no_rows(self.spark, schema)
+
+    def _folders(self, writes: Sequence[_Write]) -> list[str]:
+        return [f"{self.path}/data/{write.folder}" for write in writes]
+
+    def _write(self, version: _Version, rows: DataFrame, **kind: object) -> _Version:
+        """Write rows out of sight, counting them on the way, and give the version that would list them."""
+        number, folder, seen = version.number + 1, uuid.uuid4().hex, Observation()
+        integers = [quoted(column.name) for column in rows.schema if isinstance(column.dataType, IntegralType)]
+        observed = rows.observe(seen, F.count("*").alias(_WRITE_NO), *[F.expr(f"max({n}) AS {n}") for n in integers])
+        observed.withColumn(_WRITE_NO, F.lit(number)).write.parquet(f"{self.path}/data/{folder}")
+
+        maxima = seen.get
+        if not (count := maxima.pop(_WRITE_NO)):
+            return version
+        raised = {name: max(top, version.highest.get(name, top)) for name, top in maxima.items() if top is not None}
+        writes = [*version.writes, _Write(number, folder, count, **kind)]
+        return replace(version, writes=writes, highest={**version.highest, **raised})
 
     def _latest(self) -> _Version | None:
-        name = self._versions.last_name("*.json")
-        return _Version(**json.loads((self._versions / name).read_text())) if name else None
+        """Versions are numbered without gaps, so the last is found by bisection rather than by listing all."""
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 4
+        number = bisect_left(range(beyond), True, beyond // 4 + 1, key=lambda no: not self._file(no).exists()) - 1
+        if not number:
+            return None
+        stored = json.loads(self._file(number).read_text())
+        return _Version(**{**stored, "writes": [_Write(**write) for write in stored["writes"]]})
 
     def _existing(self) -> _Version:
         version = self._latest()
@@ -156,12 +243,21 @@ class ParquetTable(Table):
     def _is_replay(self, version: _Version) -> bool:
         return self._batch_id is not None and self._batch_id <= version.last_batch
 
+    def _commit_if_changed(self, version: _Version, changed: _Version) -> None:
+        if changed != version or not version.number:
+            self._commit(changed)
+        if self._batch_id is not None and len(changed.writes) > _MOST_STREAMED_WRITES:
+            self.compact()
+
     def _commit(self, changed: _Version) -> None:
         last_batch = changed.last_batch if self._batch_id is None else self._batch_id
         self._publish(replace(changed, number=changed.number + 1, last_batch=last_batch))
 
     def _publish(self, version: _Version) -> None:
-        (self._versions / f"{version.number:08d}.json").publish_text(json.dumps(asdict(version)))
+        self._file(version.number).publish_text(json.dumps(asdict(version)))
+
+    def _file(self, number: int) -> Location:
+        return self._versions / f"{number:08d}.json"
 
 
 @dataclass(frozen=True)
@@ -175,9 +271,7 @@ class Folder:
         return ParquetTable(self.spark, f"{self.path}/{name}")
 
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:
-        present = {name: table.read().select() for name in names if (table := self.table(name)).schema()}
-        counted = stack_named(present).groupBy("source_name").count().collect() if present else []
-        return dict.fromkeys(names, 0) | dict(counted)
+        return {name: self.table(name).count() for name in names}
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")

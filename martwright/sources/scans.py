@@ -1,10 +1,10 @@
 """What reading CSV and JSON files has in common: the fate of bad records, source order and typing.
 
-Each format first turns files into *records*, row by row, so that step works on streams too. Records
-have the same columns whatever their source, which lets all sources of a delivery be numbered together:
+Each format first turns files into *records*. They have the same columns whatever their source, which
+lets all sources of a delivery be numbered together:
 
-    file_path, split_start   which part of which file the record is from
-    is_header                whether it reads like the header; null in a format that has none
+    file_path, split_start   which part of which file the record is from; one task reads a part, in order
+    _absent_columns          the columns that its file's header lacks
     fields                   its values as text, in schema order; null for text that holds no record
     fault, column_name       the first thing that is wrong with it, and in which column
     rejected                 whether it can't be typed
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from martwright.columns import ROW_NO, quoted
+from martwright.columns import ABSENT, ROW_NO, quoted
 from martwright.functions.numbers import parse_as
 from martwright.operators.ordering import POSITION_BITS, number_rows
 from martwright.runtime import materialize, materialize_as_parquet
@@ -27,6 +27,7 @@ TOO_MANY_FIELDS = "too_many_fields"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
 INVALID_JSON = "invalid_json"
+NOT_A_RECORD = "not_a_record"
 
 # The types that inference can choose, from narrow to wide.
 INFERABLE_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
@@ -35,8 +36,8 @@ INFERABLE_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": Bool
 FileReader = Callable[..., DataFrame]
 PLACE = ["file_path", "split_start"]
 
-# At about 200 bytes per split this is 200 MB, and covers 128 TB of files in splits of the default size.
-_MOST_BROADCAST_SPLITS = 1_000_000
+# At about 200 bytes per split this is 50 MB.
+_MOST_BROADCAST_SPLITS = 250_000
 _FEWEST_ROWS_PER_TASK = 100_000
 
 
@@ -69,7 +70,7 @@ class Scan:
 class Delivery:
     """The records of several sources, parsed once. Index it by a source's name to get its `Scan`.
 
-    `sizes` counts the records and headers of each source that has any.
+    `sizes` counts the records of each source that has any, or has a fault.
     """
 
     records: DataFrame
@@ -88,9 +89,9 @@ class Delivery:
         return self.faulty().where("rejected").drop("rejected").hint("rebalance")
 
 
-def files_at(spark: SparkSession, paths: Sequence[str]) -> FileReader:
-    """The files at and below these paths."""
-    return lambda **options: _placed(spark.read.load(list(paths), recursiveFileLookup=True, **options))
+def files_at(spark: SparkSession, paths: Sequence[str], chosen: Column | str = "true") -> FileReader:
+    """The files at and below these paths, or those of them that are `chosen` by their `_metadata`."""
+    return lambda **options: _placed(spark.read.load(list(paths), recursiveFileLookup=True, **options).where(chosen))
 
 
 def files_landing_at(spark: SparkSession, pattern: str, **pace: object) -> FileReader:
@@ -110,7 +111,7 @@ def judge(parsed: DataFrame, schema: StructType) -> DataFrame:
             failures.append(F.when(F.isnotnull(text) & F.isnull(parse_as(text, field.dataType)), field.name))
     return parsed.withColumn("unreadable", F.coalesce(*failures, F.lit(None).cast("string"))).selectExpr(
         *PLACE,
-        "is_header",
+        ABSENT,
         "fields",
         f"coalesce(layout_fault, IF(unreadable IS NULL, NULL, '{BAD_NUMBER}')) AS fault",
         "IF(layout_fault IS NULL, unreadable, NULL) AS column_name",
@@ -133,18 +134,18 @@ def receive(records: DataFrame, schemas: Mapping[str, StructType]) -> Delivery:
 
     `record_no` counts within a file, and `row_no` rises with the file's path and the record. Records
     are never sorted or grouped by file for that: only one summary row per file split is, and its
-    offsets are joined back. Headers are dropped, and a file that should have one but doesn't stops the job.
+    offsets are joined back.
     """
     splits, split_count = number_rows(_splits(records), "split_no", PLACE)
     sizes = dict(splits.groupBy("source_name").sum("size").collect())
-    offsets = broadcast_if_few(splits.drop("size", "has_header"), split_count)
+    offsets = broadcast_if_few(splits.drop("size"), split_count)
 
     numbered = records.join(offsets, ["source_name", *PLACE]).selectExpr(
-        "* EXCEPT (split_start, is_header, read_no, split_no, first_read_no, earlier)",
-        "earlier + (read_no - first_read_no) + IF(is_header IS NULL, 1, 0) AS record_no",
+        "* EXCEPT (split_start, read_no, split_no, first_read_no, earlier)",
+        "earlier + (read_no - first_read_no) + 1 AS record_no",
         f"shiftleft(split_no, {POSITION_BITS}) + (read_no - first_read_no) AS {ROW_NO}",
     )
-    return Delivery(numbered.where("record_no IS DISTINCT FROM 0"), schemas, sizes)
+    return Delivery(numbered, schemas, sizes)
 
 
 def broadcast_if_few(splits: DataFrame, count: int) -> DataFrame:
@@ -164,14 +165,10 @@ def _placed(rows: DataFrame) -> DataFrame:
 def _splits(records: DataFrame) -> DataFrame:
     """Per file split: its `size`, its `first_read_no`, and how many records of its file come `earlier`."""
     splits = records.groupBy("source_name", *PLACE).agg(
-        F.count("read_no").alias("size"),
-        F.min("read_no").alias("first_read_no"),
-        F.min_by("is_header", "read_no").alias("has_header"),
+        F.count("read_no").alias("size"), F.min("read_no").alias("first_read_no")
     )
     earlier = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("size")
-    return splits.withColumn("earlier", earlier).where(
-        "IF(earlier = 0 AND NOT has_header, raise_error('Unexpected columns in the header of ' || file_path), true)"
-    )
+    return splits.withColumn("earlier", earlier)
 
 
 def _faulty(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from martwright.columns import ROW_NO, cols
 from martwright.operators.shaping import align, no_rows
@@ -85,6 +85,9 @@ class SqlTable(Table):
     def count(self) -> int:
         return self.database.first_row(f"SELECT COUNT(*) FROM {self._sql_name}")[0] if self._exists() else 0
 
+    def highest(self, column: str) -> int | None:
+        return self.database.first_row(f"SELECT MAX({_quote(column)}) FROM {self._sql_name}")[0]
+
     def create(self, schema: StructType, identity: str | None = None) -> None:
         if self._exists():
             return
@@ -93,6 +96,17 @@ class SqlTable(Table):
             action = self._connection.dialect.add_identity.format(column=_quote(identity))
             self.database.execute(f"ALTER TABLE {self._sql_name} {action}")
 
+    def add_columns(self, columns: Sequence[StructField]) -> None:
+        spark, present = self.database.spark, self.schema().names
+        actions = [
+            self._connection.dialect.add_column.format(
+                column=_quote(column.name), type=self._connection.type_name(spark, column.dataType)
+            )
+            for column in columns
+            if column.name not in present
+        ]
+        self.database.execute(*[f"ALTER TABLE {self._sql_name} {action}" for action in actions])
+
     def replace(self, rows: DataFrame, **options: str) -> None:
         """Drop, recreate and fill the table. `options` go to Spark's JDBC writer.
 

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 class Table(ABC):
@@ -28,14 +28,22 @@ class Table(ABC):
     def count(self) -> int:
         """The number of rows; 0 if there is no such table."""
 
+    @abstractmethod
+    def highest(self, column: str) -> int | None:
+        """A number that no value of an integer column exceeds, or None if the column has never had one."""
+
     @abstractmethod
     def create(self, schema: StructType, identity: str | None = None) -> None:
         """Make an empty table unless there is one.
 
         `identity` adds a column that the table fills itself. Its values are positive and are never
-        used twice, and those of a later write exceed all earlier ones.
+        used twice, and those of a later write exceed all earlier ones. They may have wide gaps.
         """
 
+    @abstractmethod
+    def add_columns(self, columns: Sequence[StructField]) -> None:
+        """Add those of these columns that the table lacks. They are null in the stored rows."""
+
     @abstractmethod
     def replace(self, rows: DataFrame) -> None:
         """Make the table hold these rows and this schema, whatever it held before."""

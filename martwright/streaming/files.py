@@ -1,10 +1,12 @@
 """Staging and loading export files as they land.
 
 The `inbox` is laid out like a landing folder, or is a glob pattern for many of them. Each source is a
-file stream with its declared schema, read by the same code as in the batch jobs.
+file stream with its declared schema. The stream carries plain text, which each batch turns into records
+by the same code as the batch jobs, so that large files are split over tasks here too.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.columns import EXPORT_DATE, ROW_NO
@@ -12,8 +14,11 @@ from martwright.model import Model, TableSpec
 from martwright.operators.shaping import stack_named
 from martwright.plans.conform import declared_times
 from martwright.plans.load import Warehouse, is_delta
-from martwright.plans.stage import entry_names, file_records
-from martwright.runtime import concurrently
+from martwright.plans.stage import entry_names
+from martwright.runtime import concurrently, materialize, materialize_as_parquet
+from martwright.sources.csv_files import csv_records
+from martwright.sources.csv_pieces import cut_into_pieces, read_lines
+from martwright.sources.json_files import json_records, json_texts
 from martwright.sources.parquet_tables import Folder, ParquetTable
 from martwright.sources.scans import Delivery, files_landing_at, receive, store
 
@@ -30,7 +35,7 @@ def stage_files(
         writes[quarantine] = delivery.rejected()
         concurrently(lambda table: table.in_batch(batch_id).append(writes[table]), writes)
 
-    return _records(staging.spark, model, inbox, maxFilesPerTrigger=files_per_batch).writeStream.foreachBatch(stage)
+    return _texts(staging.spark, model, inbox, maxFilesPerTrigger=files_per_batch).writeStream.foreachBatch(stage)
 
 
 def load_files(warehouse: Warehouse, inbox: str, export_date: Column) -> DataStreamWriter:
@@ -46,22 +51,33 @@ def load_files(warehouse: Warehouse, inbox: str, export_date: Column) -> DataStr
         staged = {name: delivery[name].accepted(ROW_NO, export_date.alias(EXPORT_DATE)) for name in delivery.sizes}
         warehouse.catch_up(staged, delta=is_delta(delivery.sizes, warehouse.row_counts()))
 
-    return _records(warehouse.zone.spark, warehouse.model, inbox).writeStream.foreachBatch(load)
+    return _texts(warehouse.zone.spark, warehouse.model, inbox).writeStream.foreachBatch(load)
 
 
 def _file_sources(model: Model) -> list[TableSpec]:
     return [spec for spec in model if spec.file_format]
 
 
-def _records(spark: SparkSession, model: Model, inbox: str, **pace: object) -> DataFrame:
-    """One stream of the records of all sources."""
+def _texts(spark: SparkSession, model: Model, inbox: str, **pace: object) -> DataFrame:
+    """One stream of the lines and JSON documents of all sources."""
 
     def of_source(spec: TableSpec) -> DataFrame:
         any_name = "{" + ",".join(entry_names(spec)) + "}"
-        return file_records(files_landing_at(spark, f"{inbox}/{any_name}", **pace), spec, spec.schema)
+        read = files_landing_at(spark, f"{inbox}/{any_name}", **pace)
+        return json_texts(read) if spec.file_format == "json" else read_lines(read)
 
     return stack_named({spec.name: of_source(spec) for spec in _file_sources(model)})
 
 
 def _delivery(model: Model, batch: DataFrame) -> Delivery:
-    return receive(store(batch, mixed=True), {spec.name: spec.schema for spec in _file_sources(model)})
+    texts, source = materialize(batch), F.col("source_name")
+    lines = texts.where(source.isin([spec.name for spec in model if spec.file_format == "csv"]))
+    pieces = materialize_as_parquet(cut_into_pieces(lines), "source_name")
+
+    def records(spec: TableSpec) -> DataFrame:
+        if spec.file_format == "json":
+            return json_records(texts.where(source == spec.name), spec.schema)
+        return csv_records(pieces.where(source == spec.name), spec.schema)
+
+    stored = store(stack_named({spec.name: records(spec) for spec in _file_sources(model)}), mixed=True)
+    return receive(stored, {spec.name: spec.schema for spec in _file_sources(model)})

@@ -51,7 +51,8 @@ def write(folder: Path, rows: int = 150, seed: int = 7) -> str:
         | dict.fromkeys(["source_name", "file_name", "file_text"], pa.string())
     )
     table = pa.Table.from_pylist([dict(zip(schema.names, file)) for file in archive], schema)
-    pq.write_table(table, folder / "source_files.parquet")
+    for name in ("source_files", "drifting_files"):
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -6,7 +6,7 @@ import json
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 from typing import NamedTuple
 
@@ -59,15 +59,16 @@ def components(nodes, links) -> dict:
     return groups
 
 
-def records(data_dir: str, spec: TableSpec) -> Iterator[Record]:
-    for file in read_table(data_dir, "source_files"):
+def records(data_dir: str, spec: TableSpec, table: str = "source_files") -> Iterator[Record]:
+    for file in read_table(data_dir, table):
         if file["source_name"] != spec.name:
             continue
         if spec.file_format == "json":
             for no, values in enumerate(_json_records(file), 1):
                 yield Record(file, no, {name: _present(values.get(name)) for name in spec.schema.names})
         else:
-            header, *lines = filter(None, csv.reader(io.StringIO(file["file_text"], newline="")))
+            text = file["file_text"].removeprefix("\N{BYTE ORDER MARK}")
+            header, *lines = filter(None, csv.reader(io.StringIO(text, newline="")))
             for no, fields in enumerate(lines, 1):
                 present = {name: text for name, text in zip(header, fields) if text not in ("", *MISSING_MARKERS)}
                 yield Record(file, no, {name: present.get(name) for name in header}, len(fields) - len(header))
@@ -76,6 +77,8 @@ def records(data_dir: str, spec: TableSpec) -> Iterator[Record]:
 def fits(value, data_type: str) -> bool:
     if value is None or data_type == "string":
         return True
+    if data_type == "boolean":
+        return value.lower() in ("true", "false")
     if data_type == "bigint":
         return bool(re.fullmatch(r"[+-]?[0-9]+", str(value))) and -(2**63) <= int(value) < 2**63
     return bool(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", str(value)))
@@ -101,7 +104,7 @@ def inferred_types(data_dir: str, spec: TableSpec) -> dict[str, str]:
 
 
 def unreadable_columns(record: Record, types: dict[str, str]) -> list[str]:
-    return [name for name, data_type in types.items() if not fits(record.values[name], data_type)]
+    return [name for name, data_type in types.items() if not fits(record.values.get(name), data_type)]
 
 
 def raw(data_dir: str, spec: TableSpec) -> list[Record]:
@@ -114,15 +117,18 @@ def staged(data_dir: str, spec: TableSpec, types: dict[str, str] | None = None)
     """The accepted records with typed values, in source order."""
     if spec is SELLERS:
         return raw(data_dir, spec)
-    types = types or declared_types(spec)
-    convert = {"string": str, "bigint": int, "double": float}
+    return typed(records(data_dir, spec), types or declared_types(spec))
+
+
+def typed(delivery: Iterable[Record], types: dict[str, str]) -> list[Record]:
+    convert = {"string": str, "bigint": int, "double": float, "boolean": lambda text: text.lower() == "true"}
     return [
         record._replace(
             values={
                 name: None if value is None else convert[types[name]](value) for name, value in record.values.items()
             }
         )
-        for record in records(data_dir, spec)
+        for record in delivery
         if record.surplus <= 0 and not unreadable_columns(record, types)
     ]
 
@@ -137,7 +143,8 @@ class Warehouse:
 
     def load(self, spec: TableSpec, delivery: list[Record], types: dict | None = None, vote: bool = True) -> None:
         types = dict(types or declared_types(spec))
-        rows = _first_copies(spec, [dict(record.values) for record in delivery])
+        key = spec.dedup_key or types
+        rows = _first_copies(key, [dict(record.values) for record in delivery])
         for name, default in spec.defaults.items():
             for row in rows:
                 row[name] = row[name] if row[name] is not None else str(default) if types[name] == "string" else default
@@ -154,9 +161,10 @@ class Warehouse:
             else:
                 convert = clean_text
             for row in rows:
-                row[name] = convert(row[name])
+                if name in row:
+                    row[name] = convert(row[name])
 
-        rows = _first_copies(spec, [row for row in rows if None not in row.values()])
+        rows = _first_copies(key, [row for row in rows if None not in row.values()])
         loaded = {_key(row, spec.load_key) for row in self.tables[spec.name]}
         self.tables[spec.name] += [row for row in rows if _key(row, spec.load_key) not in loaded]
         self.types[spec.name] = {name: kind for name, kind in types.items() if name not in spec.withheld}
@@ -179,7 +187,8 @@ class Warehouse:
 
 
 def value_sum(values: list) -> float:
-    return math.fsum(len(value) if isinstance(value, str) else value for value in values if value is not None)
+    measures = {str: len, datetime: lambda time: (time - datetime(1970, 1, 1)).total_seconds() / 60}
+    return math.fsum(measures.get(type(value), float)(value) for value in values if value is not None)
 
 
 def _present(value):
@@ -191,13 +200,13 @@ def _wins_vote(texts: list[str | None]) -> bool:
 
 
 def _key(row: dict, names) -> tuple:
-    return tuple(row[name] for name in names)
+    return tuple(map(row.get, names))
 
 
-def _first_copies(spec: TableSpec, rows: list[dict]) -> list[dict]:
+def _first_copies(key: Iterable[str], rows: list[dict]) -> list[dict]:
     firsts = {}
     for row in rows:
-        firsts.setdefault(_key(row, spec.dedup_key or row), row)
+        firsts.setdefault(_key(row, key), row)
     return list(firsts.values())
 
 

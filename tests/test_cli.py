@@ -6,7 +6,11 @@ import pytest
 
 from martwright import cli
 from martwright.marketplace import CUSTOMERS, MARKETPLACE, PRODUCTS, SELLERS
+from martwright.plans.key_maps import StaleKeyMaps
 from martwright.plans.load import Warehouse
+from martwright.plans.stage import AbsentExports
+from martwright.sources.databases import embedded_database
+from martwright.sources.sql_tables import Database
 from tests.support import assert_rows, write_files
 
 
@@ -23,6 +27,8 @@ def run(spark, tmp_path, capsys):
     spark.createDataFrame([("s", 1037, None, "sp")], SELLERS.schema).write.parquet(str(tmp_path / "source/sellers"))
 
     def command(words: str, *folders: str) -> dict:
+        if "landing" in folders and "--optional" not in words:
+            words += " --optional geolocation orders order_items order_payments order_reviews"
         cli.main([*words.split(), *[f"--{name}={tmp_path / name}" for name in ("staging", "state", *folders)]])
         return json.loads(capsys.readouterr().out)
 
@@ -51,6 +57,24 @@ def test_the_steps_can_run_one_by_one(run):
     assert run("preview", "warehouse")["customers"]["unchanged_keys"] == 2
 
 
+def test_an_absent_export_or_an_unordered_database_table_is_refused(spark, run):
+    with pytest.raises(AbsentExports, match="of orders, order_items, order_payments, order_reviews$"):
+        run("stage --optional geolocation", "landing", "source")
+    with embedded_database(spark) as connection, pytest.raises(ValueError, match="--source-order"):
+        Database(spark, connection).table(SELLERS.name).create(SELLERS.schema)
+        run(f"stage --source={connection.url}", "landing")
+
+
+def test_lost_key_maps_stop_the_load_until_they_are_recovered(run, folder):
+    run("refresh --run-no=1", "landing", "source", "warehouse")
+    key_map = (folder / "state/key_maps").table("customer_id")
+    key_map.replace(key_map.read().limit(0))
+    with pytest.raises(StaleKeyMaps, match="customer_id"):
+        run("load --run-no=2", "warehouse")
+    assert run("recover-keys", "warehouse")["customer_id"] == 1
+    assert run("compact", "warehouse")["tables"]["customers"]["files_after"] == 1
+
+
 def test_a_column_can_give_the_source_tables_order(spark, run, folder):
     sellers = [("s", 1, "late", "sp", 9), ("s", 1, "early", "sp", 2)]
     spark.createDataFrame(sellers, [*SELLERS.schema.names, "no"]).write.parquet(f"{folder.path}/ordered/sellers")

@@ -5,6 +5,7 @@ import gzip
 import io
 import json
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -20,14 +21,30 @@ def schema(spark) -> StructType:
     return StructType.fromDDL("id string, size bigint, note string")
 
 
+@pytest.fixture(params=["whole", "cut"])
+def either_way(request, spark):
+    """`scan_csv` with files read whole, and with all of them cut into many pieces."""
+    if request.param == "whole":
+        yield scan_csv
+        return
+
+    def cut(spark, paths, *schema):
+        size = sum(file.stat().st_size for file in Path(paths[0]).iterdir())
+        spark.conf.set("spark.sql.files.maxPartitionBytes", max(size // 12, 2000))
+        return scan_csv(spark, paths, *schema, largest_whole_file=0)
+
+    yield cut
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def in_order(scan) -> list[tuple]:
     return [row[1:] for row in sorted(scan.accepted().collect())]
 
 
-def test_csv_rules(spark, tmp_path, schema):
+def test_csv_rules(spark, tmp_path, schema, either_way):
     text = '\ufeffid,size,note\r\na,01,"x\r\ny, ""z"""\r\n\r\n\n  \nb\\,NA, \r\n#c,"null",\r\n'
     text += 'd,2\r\ne,3,,\nf,4.5,x\ng,3x\nh,4,"NA"'
-    scan = scan_csv(spark, write_files(tmp_path, {"a.csv": text}), schema)
+    scan = either_way(spark, write_files(tmp_path, {"a.csv": text}), schema)
     expected = [(1, "a", 1, 'x\r\ny, "z"'), (2, "  ", None, None), (3, "b\\", None, " "), (4, "#c", None, None)]
     assert_rows(scan.accepted("record_no"), [*expected, (5, "d", 2, None), (9, "h", 4, None)])
     assert_rows(
@@ -47,10 +64,16 @@ def test_every_marker_is_null(spark, tmp_path, schema):
     assert in_order(scan_csv(spark, write_files(tmp_path, {"a.csv": text}), schema)) == [(None,) * 3] * 18
 
 
-def test_random_csv_agrees_with_python(spark, tmp_path):
-    """The file is larger than the reader's buffer, and a third of its records have a wrong number of fields."""
+def test_a_quoted_carriage_return_is_data(spark, tmp_path, schema):
+    text = 'id,size,note\na,1,"x\r"\nb,2,"\r"\r\nc,3,"NA\r"'
+    expected = [("a", 1, "x\r"), ("b", 2, "\r"), ("c", 3, "NA\r")]
+    assert in_order(scan_csv(spark, write_files(tmp_path, {"a.csv": text}), schema)) == expected
+
+
+def test_random_csv_agrees_with_python(spark, tmp_path, either_way):
+    """A third of the records have a wrong number of fields."""
     chance, text = random.Random(6), io.StringIO()
-    pieces = ["a", "é", "📦", " ", "\t", ",", '"', "\n", "\r\n", "\\", "#", "word " * 30]
+    pieces = ["a", "é", "📦", " ", "\t", ",", '"', "\n", "\r", "\r\n", "\\", "#", "word " * 30]
     records = [
         ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(chance.choice([1, 2, *[3] * 8, 4, 5]))]
         for _ in range(30_000)
@@ -60,7 +83,7 @@ def test_random_csv_agrees_with_python(spark, tmp_path):
         csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]), quoting=quoting).writerow(record)
 
     paths = write_files(tmp_path, {"a.csv": text.getvalue()})
-    scan = scan_csv(spark, paths, StructType.fromDDL("a string, b string, c string"))
+    scan = either_way(spark, paths, StructType.fromDDL("a string, b string, c string"))
     faults = {1: "too_few_fields", 2: "too_few_fields", 3: None, 4: "too_many_fields", 5: "too_many_fields"}
     expected = [
         (no, faults[len(record)], *[field or None for field in [*record, "", ""][:3]])
@@ -75,15 +98,22 @@ def test_source_order_survives_splitting_and_compression(spark, tmp_path, schema
 
     paths = write_files(tmp_path, {"1.csv": export(range(1000)), "3/later.csv": export(range(1100, 2000))})
     (tmp_path / "2.csv.gz").write_bytes(gzip.compress(export(range(1000, 1100)).encode()))
-    scan = scan_csv(spark, paths, schema, multiline=False)
+    scan = scan_csv(spark, paths, schema, multiline=False, largest_whole_file=1000)
     assert scan.records.rdd.getNumPartitions() > 10
     assert in_order(scan) == [("x", no, "some text") for no in range(2000)]
     assert_rows(scan.accepted("record_no").where("size < 1000"), [(no + 1, "x", no, "some text") for no in range(1000)])
 
 
-def test_a_header_with_other_columns_stops_the_job(spark, tmp_path, schema):
-    with pytest.raises(PySparkException, match="header of .*swapped.csv"):
-        scan_csv(spark, write_files(tmp_path, {"swapped.csv": "note,size,id\na,1,b\n"}), schema).accepted().collect()
+def test_columns_are_matched_by_their_names(spark, tmp_path, schema):
+    files = {"1.csv": '\n"note",size,id\na,1,b\nc,2\n', "2.csv": "id,size,note\nd,3,e", "3.csv": ""}
+    expected = [("b", 1, "a"), (None, 2, "c"), ("d", 3, "e")]
+    assert in_order(scan_csv(spark, write_files(tmp_path, files), schema)) == expected
+
+
+@pytest.mark.parametrize("header", ["id,size,remark", "id,size", "id,size,size"])
+def test_a_header_with_other_columns_stops_the_job(spark, tmp_path, schema, header):
+    with pytest.raises(PySparkException, match="header of .*other.csv"):
+        scan_csv(spark, write_files(tmp_path, {"other.csv": f"{header}\na,1,b\n"}), schema).accepted().collect()
 
 
 def test_csv_types_come_from_all_values(spark, tmp_path):
@@ -114,15 +144,36 @@ def test_all_json_layouts_give_the_same_records(spark, tmp_path, schema, small_s
 
 def test_invalid_json_holds_no_records(spark, tmp_path, schema):
     invalid = ['[{"id": "a"}, {"id": "b"', '[{"id": "a"}] x', "[{'id': 'a'}]"]
-    invalid += ['{"id": ["a"], "size": [1', '{"id": ["a"],}']
+    invalid += ['{"id": ["a"], "size": [1', '{"id": ["a"],}', '[{"id":"doc"}],"y":2', '[{"id":"a"}],["b"]]']
     files = {f"{no}.json": text for no, text in enumerate(invalid)}
     files |= {"empty.json": "[]", "bare.json": "{}", "hollow.json": '{"id": [], "size": {}}'}
     files["lines.jsonl"] = (
         '{"id": "a"}\n{"id": "cut\n\n{"id": "b"}{"id": "c"}\n{"size": 4.0}\n{}\n{"id": "d", "size": NaN}\n'
+        '{"id":"tail"},"x":1\n{"id":"one"},{"id":"two"}\n'
     )
     scan = scan_json(spark, write_files(tmp_path, files), schema)
     assert_rows(scan.accepted("record_no"), [(1, "a", None, None), (3, None, None, None), (4, "d", None, None)])
-    assert_rows(scan.faulty().groupBy("fault").count(), [("invalid_json", 7), ("bad_number", 1)])
+    assert_rows(scan.faulty().groupBy("fault").count(), [("invalid_json", 11), ("bad_number", 1)])
+
+
+def test_an_odd_value_doesnt_discard_its_document(spark, tmp_path, schema):
+    files = {"1.json": '[{"id":"p"},5,null,{"id":"q"}]', "2.json": '{"id":["c1","c2"],"note":null,"size":7}'}
+    scan = scan_json(spark, write_files(tmp_path, files), schema)
+    assert_rows(scan.accepted("record_no").drop("size", "note"), [(1, "p"), (2, "q"), (1, "c1"), (2, "c2")])
+    assert_rows(scan.faulty().select("fault", "raw_text"), [("not_a_record", text) for text in ("5", "null", "7")])
+
+
+def test_a_large_document_is_put_together_by_several_tasks(spark, tmp_path, schema, like_large_data):
+    sizes = range(100_000)
+    scan = scan_json(spark, write_files(tmp_path, {"a.json": json.dumps({"size": list(sizes)})}), schema)
+    assert scan.records.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert in_order(scan) == [(None, size, None) for size in sizes]
+
+
+def test_a_bare_nan_is_missing_but_a_quoted_one_is_text(spark, tmp_path, schema):
+    files = {"1.json": r'{"id": ["NaN", "\\\" NaN"], "size": [NaN, 1], "note": [NaN, NaN]}'}
+    expected = [("NaN", None, None), ('\\" NaN', 1, None)]
+    assert in_order(scan_json(spark, write_files(tmp_path, files), schema)) == expected
 
 
 def test_a_repeated_member_keeps_its_last_value(spark, tmp_path, schema):

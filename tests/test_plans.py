@@ -4,11 +4,16 @@ import re
 
 import pytest
 
-from martwright.marketplace import CUSTOMERS, ORDER_ITEMS
+from martwright.marketplace import CUSTOMERS, ORDER_ITEMS, PRODUCTS
 from martwright.operators.matching import new_rows
+from martwright.plans.conform import conform_table
 from martwright.queries import cleaning, conforming, files, keys, profiles, reports
 from martwright.queries.inputs import read_raw
-from tests.support import final_plan
+from martwright.sources.csv_files import csv_records
+from martwright.sources.csv_pieces import read_pieces
+from martwright.sources.json_files import json_records, json_texts
+from martwright.sources.scans import files_at
+from tests.support import final_plan, write_files
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
 
@@ -51,3 +56,21 @@ def test_order_lines_are_grouped_as_numbers_and_meet_the_stored_keys_in_place(sp
     unloaded = new_rows(conformed, stored, ORDER_ITEMS.load_key, nulls_match=False)
     assert "SortAggregate" not in final_plan(conformed)
     assert shuffles(final_plan(unloaded)) == shuffles(final_plan(conformed)) + 1
+
+
+def test_parsing_shuffles_only_the_cells_of_json_documents(spark, tmp_path):
+    exports = write_files(tmp_path / "csv", {"a.csv": ",".join(CUSTOMERS.schema.names) + "\nc,p,1,x,y\n"})
+    assert shuffles(final_plan(csv_records(read_pieces(spark, exports), CUSTOMERS.schema))) == 0
+    texts = json_texts(files_at(spark, write_files(tmp_path / "json", {"a.json": '{"product_id": ["p"]}'})))
+    assert shuffles(final_plan(json_records(texts, PRODUCTS.schema))) == 1
+
+
+def test_stored_order_lines_leave_before_their_product_and_seller_are_looked_up(spark, sample_dir):
+    def key_map(size: int):
+        return spark.range(size).selectExpr("string(id) AS hashed_id", "id AS surrogate_id")
+
+    key_maps = {"order_id": key_map(101), "product_id": key_map(102), "seller_id": key_map(103)}
+    stored = spark.range(104).selectExpr("id AS order_id", "id AS order_item_id")
+    unloaded = conform_table(read_raw(spark, sample_dir, ORDER_ITEMS), ORDER_ITEMS, key_maps, (), stored=stored)
+    plan = unloaded._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Range \(0, (\d+)", plan) == ["101", "104", "102", "103"]

@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 from martwright import queries
+from tests.result_shapes import rows_in_shape
 from tests.support import assert_rows, run_sql
 
 
@@ -32,4 +33,4 @@ def test_the_statements_are_found():
 def test_result_matches_sql(spark, data_dir, run, statement):
     result, expected = run(spark, data_dir), run_sql(data_dir, statement)
     assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
+    assert_rows(rows_in_shape(run.__name__, result), expected.fetchall())

@@ -7,18 +7,22 @@ import pkgutil
 import pytest
 
 from martwright import queries
+from tests.result_shapes import rows_in_shape
 
 # The runs that report on every table, column or pair of columns, even an empty one.
 FIXED_ROWS = {
     "approx_key_containment": 120,
     "column_profile": 47,
+    "compact_warehouse": 8,
     "dangling_references": 6,
     "date_vote": 30,
+    "evolve_warehouse_schema": 92,
     "preview_load": 8,
     "refresh_sql_warehouse": 8,
     "refresh_warehouse": 8,
     "refresh_with_inferred_types": 46,
     "stage_sources": 47,
+    "stop_on_absent_export": 24,
     "stream_refresh_warehouse": 8,
 }
 
@@ -37,4 +41,4 @@ def _runs() -> list:
 
 @pytest.mark.parametrize("run", _runs())
 def test_run_on_empty_tables(spark, empty_dir, run):
-    assert len(run(spark, empty_dir).collect()) == FIXED_ROWS.get(run.__name__, 0)
+    assert len(rows_in_shape(run.__name__, run(spark, empty_dir))) == FIXED_ROWS.get(run.__name__, 0)

@@ -4,11 +4,12 @@ import csv
 import io
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 
 from martwright.marketplace import ORDER_REVIEWS, PRODUCTS, SELLERS
-from martwright.plans.stage import Sources, stage_sources
+from martwright.plans.stage import AbsentExports, Sources, stage_sources
 from tests.support import assert_rows, write_files
 
 
@@ -31,19 +32,32 @@ def test_a_large_file_is_cut_into_pieces_without_changing_a_record(spark, tmp_pa
     whole, cut = (
         Sources(str(tmp_path), largest_whole_file=size).scan(spark, [ORDER_REVIEWS]).records for size in (10**6, 10**4)
     )
-    assert cut.rdd.getNumPartitions() > 10 * whole.rdd.getNumPartitions()
+    assert cut.selectExpr("shiftright(row_no, 33)").distinct().count() > 20
     expected = whole.orderBy("row_no").drop("row_no")
     assert cut.orderBy("row_no").select(expected.columns).collect() == expected.collect()
     assert expected.count() == 903
 
 
 @pytest.mark.usefixtures("small_splits")
-@pytest.mark.parametrize("lines", [['r,o,5,a 5" disk,t,n'], ['r,o,5,5",t,n', 'r,o,5,7",t,n']], ids=["one", "two"])
-def test_stray_quotes_never_mislead_the_cutting(spark, tmp_path, lines):
-    text = "\n".join([",".join(ORDER_REVIEWS.schema.names), *lines, *["r,o,5,plain,t,n"] * 500])
+def test_stray_quotes_and_fields_longer_than_a_split_never_mislead_the_cutting(spark, tmp_path):
+    comments = ['a 5" disk', '5"', '7"', "plain", '"\n"', '"a,\n"', '"x\n,""\n"']
+    comments = random.Random(9).choices(comments, k=400) + ['"' + "long\n" * 1500 + '"', "last"]
+    text = "\n".join([",".join(ORDER_REVIEWS.schema.names), *[f"r,o,5,{comment},t,n" for comment in comments]])
     write_files(tmp_path, {ORDER_REVIEWS.file_name: text})
-    with pytest.raises(PySparkException, match="stray or unclosed quote"):
-        Sources(str(tmp_path), largest_whole_file=1000).scan(spark, [ORDER_REVIEWS])
+    expected = [(no, fields[3]) for no, fields in enumerate(csv.reader(io.StringIO(text))) if no]
+    for size in (10**6, 1000):
+        scan = Sources(str(tmp_path), largest_whole_file=size).scan(spark, [ORDER_REVIEWS])[ORDER_REVIEWS.name]
+        assert_rows(scan.accepted("record_no").select("record_no", "review_comment"), expected)
+
+
+@pytest.mark.parametrize("sizes", [(1, 2000), (2000, 1)])
+def test_parquet_files_count_in_the_order_of_their_paths(spark, tmp_path, folder, sizes):
+    for no, size in enumerate(sizes):
+        pq.write_table(pa.table({"file": [no] * size, "place": range(size)}), tmp_path / f"part-{no}.parquet")
+    sources = Sources(tables={SELLERS.name: spark.read.parquet(str(tmp_path))})
+    stage_sources([SELLERS], sources, folder, folder.table("quarantine"))
+    staged = [row[1:] for row in sorted(folder.table(SELLERS.staging_name).read().collect())]
+    assert staged == [(no, place) for no, size in enumerate(sizes) for place in range(size)]
 
 
 def test_inference_supplies_a_ruled_column_that_the_json_leaves_out(spark, tmp_path):
@@ -59,3 +73,12 @@ def test_missing_inputs_are_errors(folder):
         stage_sources([PRODUCTS], Sources(f"{folder.path}/nowhere"), folder, quarantine)
     with pytest.raises(ValueError, match="sellers"):
         stage_sources([SELLERS], Sources(folder.path), folder, quarantine)
+    with pytest.raises(ValueError, match="row_no"):
+        stage_sources([SELLERS], Sources(tables={SELLERS.name: folder.spark.range(3)}), folder, quarantine)
+
+
+def test_all_absent_exports_are_named_before_anything_is_written(tmp_path, folder):
+    write_files(tmp_path, {"products/today/_SUCCESS": ""})
+    with pytest.raises(AbsentExports, match="products, order_reviews"):
+        stage_sources([PRODUCTS, ORDER_REVIEWS], Sources(folder.path), folder / "staging", folder.table("quarantine"))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["products"]

@@ -53,9 +53,19 @@ def test_append_matches_columns_by_name(spark, table, rows):
 def test_identities_are_generated_and_never_reused(table, rows):
     table.create(rows().schema, identity="no")
     table.append(rows(("a", 1, "x"), ("b", 1, "x")))
+    first, second = sorted(row.no for row in table.read().collect())
     table.delete(rows(("a", 1, ""), ("b", 1, "")).select("k"))
     table.append(rows(("c", 1, "x"), ("d", 1, "x")).withColumn("no", F.lit(1)))
-    assert_rows(table.read().select("no"), [(3,), (4,)])
+    third, fourth = sorted(row.no for row in table.read().collect())
+    assert 0 < first < second < third < fourth == table.highest("no")
+
+
+def test_added_columns_are_null_in_stored_rows(spark, table, rows):
+    table.append(rows(("a", 1, "x")))
+    wider = spark.sql("SELECT 'b' AS k, true AS `is new`, timestamp_ntz'2024-03-07 09:05' AS at")
+    table.add_columns(wider.schema.fields)
+    table.append(wider)
+    assert_rows(table.read(), [("a", 1, "x", None, None), ("b", None, None, True, datetime(2024, 3, 7, 9, 5))])
 
 
 def test_delete_compares_whole_keys_exactly_and_spares_nulls(table, rows):
@@ -87,31 +97,41 @@ def test_a_failed_write_changes_nothing(spark, table, rows):
     assert_rows(table.read(), [("0", 0, "old")])
 
 
-def test_parquet_upsert_rewrites_only_the_files_it_must(folder, rows):
+def test_a_small_parquet_upsert_writes_little_and_leaves_snapshots_alone(spark, folder):
     table = (folder / "a space").table("t")
-    table.append(rows(("a", 1, "old")).coalesce(1))
-    untouched = set(table.read().inputFiles())
-    table.append(rows(("b", 1, "old"), ("c", 1, "old")).coalesce(1))
-    snapshot = table.read()
-    table.upsert(rows(("b", 1, "new")), ["k"])
-    assert set(table.read().inputFiles()) & set(snapshot.inputFiles()) == untouched
-    assert_rows(snapshot.select("v"), [("old",)] * 3)
-
-    table.compact()
-    assert len(table.read().inputFiles()) == 1
-    assert_rows(table.read(), [("a", 1, "old"), ("b", 1, "new"), ("c", 1, "old")])
+    table.append(spark.range(0, 50_000, 1, 10).selectExpr("md5(string(id)) AS k", "id AS n", "'old' AS v"))
+    snapshot, before = table.read(), table.storage()
+    table.upsert(snapshot.where("n % 1000 = 0").withColumn("v", F.lit("new")), ["k"])
+    assert table.storage().bytes < 1.05 * before.bytes and not table.obsolete_folders()
+    assert_rows(snapshot.groupBy("v").count(), [("old", 50_000)])
+    for _ in range(2):
+        assert_rows(table.read().groupBy("v").count(), [("old", 49_950), ("new", 50)])
+        assert table.count() == 50_000
+        table.compact(order=["k"])
+        assert table.storage().files == 1 and len(table.obsolete_folders()) == 2
 
 
-def test_obsolete_folders_are_those_that_no_current_row_lies_in(spark, folder, rows):
+def test_obsolete_folders_are_those_that_the_table_no_longer_reads(spark, folder, rows):
     table = folder.table("t")
-    table.append(rows(("gone", 1, "x")).coalesce(1))
-    table.append(rows(("a", 1, "x"), ("b", 1, "x"), ("c", 1, "x")).repartitionByRange(3, "k"))
+    table.append(rows(("gone", 1, "x")))
+    table.replace(rows(("a", 1, "x"), ("b", 2, "x"), ("c", 3, "x")))
     with pytest.raises(InterruptedError), table.adding(rows(("failed", 1, "x"))):
         raise InterruptedError
-    for key in ("gone", "a", "b"):
-        table.delete(rows((key, 1, "")).select("k"))
+    for column in ("k", "n"):
+        table.delete(rows(("a", 2, "")).select(column))
+    table.append(rows(("a", 2, "again")))
     assert_rows(spark.read.parquet(*table.obsolete_folders()).select("k"), [("gone",), ("failed",)])
-    assert_rows(table.read(), [("c", 1, "x")])
+    assert_rows(table.read(), [("c", 3, "x"), ("a", 2, "again")])
+
+
+def test_a_write_of_no_rows_commits_no_version(folder, tmp_path, rows):
+    table = folder.table("t")
+    for _ in range(6):
+        table.append(folder.spark.sql("SELECT 'a' AS k"))
+    table.append(rows().select("k"))
+    table.upsert(table.read().limit(0), ["k"])
+    table.delete(table.read().distinct().where("k = 'b'"))
+    assert len(list(tmp_path.glob("t/versions/*.json"))) == table.count() == 6
 
 
 def test_a_second_parquet_writer_is_refused(folder, rows):
@@ -154,6 +174,25 @@ def test_sql_reads_are_divided_without_losing_rows(spark, database):
     assert_rows(table.read(), uneven)
 
 
+def test_the_statements_for_sql_server(spark, rows, monkeypatch):
+    sent = []
+    monkeypatch.setattr(Database, "execute", lambda _, *statements: sent.extend(statements))
+    monkeypatch.setattr(SqlTable, "_exists", lambda _: False)
+    monkeypatch.setattr(SqlTable, "_save", lambda *_: None)
+    monkeypatch.setattr(SqlTable, "_work_table", lambda *_: '"work"')
+    monkeypatch.setattr(SqlTable, "schema", lambda _: rows().drop("n").schema)
+    table = Database(spark, Connection("jdbc:sqlserver://nowhere")).table("t")
+    table.create(table.schema(), identity="no")
+    table.add_columns(rows().schema.fields)
+    table.delete(rows(("a", 1, "")).select("k"))
+    assert sent == [
+        'ALTER TABLE "t" ADD "no" BIGINT IDENTITY(1, 1)',
+        'ALTER TABLE "t" ADD "n" BIGINT',
+        """DELETE FROM "t" WHERE EXISTS (SELECT 1 FROM "work" k WHERE k."key_0" + N'|' = """
+        """("t"."k" + N'|') COLLATE Latin1_General_100_BIN2)""",
+    ]
+
+
 def test_connections_dont_show_their_secrets():
     # These credentials are made up for the test.
     assert "hunter" not in repr(Connection("jdbc:x://host;password=hunter", {"password": "hunter"}))
