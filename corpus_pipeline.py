@@ -19,11 +19,10 @@ from martwright.llm.recompression import remove_repeated_passages
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the labelled documents, and drop the texts that no language clearly fits.
 
-    Null texts and those without a letter go too, and all texts if none is labelled. A missing label
-    is filled with the prediction.
+    Null texts and those without a letter go too, and all texts if none is labelled.
     """
     predicted = identify_languages(_wrapped(docs), learn_dictionaries(docs))
-    return _unwrapped(predicted.where("NOT rejected"), docs, lang=F.coalesce("others.lang", "lang_pred"))
+    return _unwrapped(predicted.where("NOT rejected"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -147,7 +147,9 @@ def _find_repeats(docs: DataFrame, matcher: Matcher, bin_bytes: int) -> DataFram
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", text_version().alias("version"), "text")
     doc_bins = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bin_bytes + 1
     with temporary_tables(docs.sparkSession) as keep:
-        anchors = map_batches(texts, PARCELS, partial(_list_anchors, matcher, doc_bins), bin_bytes)
+        # Where a span goes depends on its batch, so a task that is run again has to form the same batches.
+        in_order = texts.sortWithinPartitions("doc_id", "version")
+        anchors = map_batches(in_order, PARCELS, partial(_list_anchors, matcher, doc_bins), bin_bytes)
         shared = keep(map_groups(anchors, ["bin"], PARCELS, partial(_keep_shared, doc_bins)))
         bins = (shared.agg(F.sum("size")).first()[0] or 0) // bin_bytes + 1
         binned = texts.where(F.col("text") != "").withColumn("bin", F.pmod("version", F.lit(doc_bins)))
