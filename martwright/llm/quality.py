@@ -7,7 +7,7 @@ histograms by the Jensen-Shannon distance. A short text's histograms mean little
 
 import sys
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -29,6 +29,10 @@ CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "line_break", "punct
 _MARKUP = "#%&*/@[\\]_{}"
 _COUNTED_SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
+_CANDIDATES_PER_WORD = 3
+# Counts are kept by distance in this many steps, so that the closer half can be added up without another pass.
+_RINGS = 50
+_TALLY_BYTES = 4 << 20
 
 
 class Reference(NamedTuple):
@@ -49,32 +53,34 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.27
+    max_class_distance: float = 0.18
     max_word_distance: float = 0.22
 
 
 def learn_references(docs: DataFrame, common_words: int = 24) -> dict[str, Reference]:
-    """The reference of each `lang`, counted over all rows that have a label and a text."""
-    counts = (
-        map_batches(labelled_texts(docs), "lang string, is_word boolean, item string, n long", _tally, 4 << 20)
-        .groupBy("lang", "is_word", "item")
-        .agg(F.sum("n").alias("n"))
-    )
-    # Spark applies a limit on the rank within each task before it shuffles, so no language meets in one task.
-    rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "item"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= max(common_words, len(CHARACTER_CLASSES) + 1))
-    totals, words = {}, {}
-    for row in sorted(top.collect(), key=lambda row: (row.lang, row.rank)):
-        if not row.is_word or row.rank <= common_words:
-            (words if row.is_word else totals).setdefault(row.lang, {})[row.item] = row.n
-    return {
-        lang: Reference(
-            np.array([totals[lang][name] for name in CHARACTER_CLASSES]),
-            list(common),
-            np.array([*common.values(), totals[lang]["words"] - sum(common.values())]),
-        )
-        for lang, common in words.items()
-    }
+    """The reference of each `lang`, from all rows that have a label and a text.
+
+    Junk and stuffed phrases would distort plain totals. So every text is measured against those totals,
+    and the reference is that of the closer half of the language's text.
+    """
+    texts = labelled_texts(docs)
+    pooled = docs.sparkSession.sparkContext.broadcast(_pooled_references(texts, _CANDIDATES_PER_WORD * common_words))
+    schema = "lang string, ring long, bin long, n long"
+    tallies = map_batches(texts, schema, lambda batch: _tally_by_distance(pooled.value, batch), _TALLY_BYTES)
+    cells = tallies.groupBy("lang", "ring", "bin").agg(F.sum("n").alias("n")).toArrow()
+
+    references = {}
+    for lang, candidates in pooled.value.items():
+        _, rings, bins, amounts = map(np.asarray, cells.filter(pc.field("lang") == lang).columns)
+        counts = np.zeros((_RINGS + 1, len(CHARACTER_CLASSES) + len(candidates.word_counts)), np.int64)
+        counts[rings, bins] = amounts
+        within = counts.cumsum(axis=0)
+        closer_half = within[np.searchsorted(within.sum(axis=1), counts.sum() / 2)]
+        classes, words = np.split(closer_half, [len(CHARACTER_CLASSES)])
+        common = np.argsort(-words[:-1], kind="stable")[:common_words]
+        others = words.sum() - words[common].sum()
+        references[lang] = Reference(classes, [candidates.words[no] for no in common], np.append(words[common], others))
+    return references
 
 
 def assess_quality(
@@ -112,7 +118,7 @@ def assess_quality(
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """The Jensen-Shannon divergence, in bits, of each row of counts from the reference. Its root is the distance."""
     own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    usual = reference / reference.sum()
+    usual = reference / max(reference.sum(), 1)
     return np.where(counts.any(axis=1), _entropy((own + usual) / 2) - (_entropy(own) + _entropy(usual)) / 2, 1.0)
 
 
@@ -127,35 +133,51 @@ def _distance_beyond_chance(counts: np.ndarray, reference: np.ndarray) -> np.nda
     return np.sqrt(np.clip(jensen_shannon(counts, reference) - chance, 0, 1))
 
 
+def _distances(classes: np.ndarray, words: np.ndarray, reference: Reference) -> tuple[np.ndarray, np.ndarray]:
+    by_class = _distance_beyond_chance(classes, reference.class_counts)
+    return by_class, _distance_beyond_chance(words, reference.word_counts)
+
+
 def _nearest_reference(texts: Texts, references: Mapping[str, Reference]) -> Columns:
     if not references:
         return [[None] * len(texts)] * 3
-    classes = _class_counts(texts)
-    terms = texts.terms()
-    numbers, vocabulary = terms.numbered()
-    owners = owners_of(terms.offsets)
+    classes, word_counts = _class_counts(texts), _word_counter(texts)
     measures = []
     for reference in references.values():
-        common = pa.array(reference.words, pa.large_binary())
-        bins = pc.index_in(vocabulary, common).fill_null(len(common)).to_numpy()
-        words = _histograms(owners, bins[numbers], len(texts), len(common) + 1)
-        measures.append(
-            [
-                jensen_shannon(words, reference.word_counts),
-                _distance_beyond_chance(classes, reference.class_counts),
-                _distance_beyond_chance(words, reference.word_counts),
-            ]
-        )
+        words = word_counts(reference.words)
+        measures.append([jensen_shannon(words, reference.word_counts), *_distances(classes, words, reference)])
     divergences, *distances = np.swapaxes(measures, 0, 1)
     nearest = divergences.argmin(axis=0)
     return [np.array(list(references), object)[nearest], *(each[nearest, np.arange(len(texts))] for each in distances)]
 
 
+def _pooled_references(texts: DataFrame, common_words: int) -> dict[str, Reference]:
+    counts = (
+        map_batches(texts, "lang string, is_word boolean, item string, n long", _tally, _TALLY_BYTES)
+        .groupBy("lang", "is_word", "item")
+        .agg(F.sum("n").alias("n"))
+    )
+    # Spark applies a limit on the rank within each task before it shuffles, so no language meets in one task.
+    rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "item"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= max(common_words, len(CHARACTER_CLASSES) + 1))
+    totals, words = {}, {}
+    for row in sorted(top.collect(), key=lambda row: (row.lang, row.rank)):
+        if not row.is_word or row.rank <= common_words:
+            (words if row.is_word else totals).setdefault(row.lang, {})[row.item] = row.n
+    return {
+        lang: Reference(
+            np.array([totals[lang][name] for name in CHARACTER_CLASSES]),
+            list(common),
+            np.array([*common.values(), totals[lang]["words"] - sum(common.values())]),
+        )
+        for lang, common in words.items()
+    }
+
+
 def _tally(batch: pa.RecordBatch) -> Columns:
     """Per language in the batch, the count of each word, of each character class and of all `words`."""
     parts = []
-    for lang in batch["lang"].unique():
-        texts = Texts.of(batch["text"].filter(pc.equal(batch["lang"], lang)))
+    for lang, texts in _by_language(batch):
         numbers, vocabulary = texts.terms().numbered()
         items = pa.concat_arrays([vocabulary, pa.array([*CHARACTER_CLASSES, "words"], pa.large_binary())])
         counts = np.concatenate([np.bincount(numbers), _class_counts(texts).sum(axis=0), [len(numbers)]])
@@ -164,6 +186,37 @@ def _tally(batch: pa.RecordBatch) -> Columns:
     return [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
 
 
+def _tally_by_distance(references: Mapping[str, Reference], batch: pa.RecordBatch) -> Columns:
+    """Per language in the batch and ring around its reference, both histograms of the texts in that ring."""
+    languages, cells = [], [np.empty((3, 0), np.int64)]
+    for lang, texts in _by_language(batch):
+        if reference := references.get(lang):
+            classes, words = _class_counts(texts), _word_counter(texts)(reference.words)
+            rings = (np.maximum(*_distances(classes, words, reference)) * _RINGS).astype(np.int64)
+            counts = np.zeros((_RINGS + 1, classes.shape[1] + words.shape[1]), np.int64)
+            np.add.at(counts, rings, np.hstack([classes, words]))
+            cells.append([*np.nonzero(counts), counts[counts > 0]])
+            languages += [lang] * np.count_nonzero(counts)
+    return [languages, *np.concatenate(cells, axis=1)]
+
+
+def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Texts]]:
+    for lang in batch["lang"].unique():
+        yield lang.as_py(), Texts.of(batch["text"].filter(pc.equal(batch["lang"], lang)))
+
+
+def _word_counter(texts: Texts) -> Callable[[list[str]], np.ndarray]:
+    """A function that counts in each text each of some common words, and then all other words together."""
+    terms = texts.terms()
+    (numbers, vocabulary), owners = terms.numbered(), owners_of(terms.offsets)
+
+    def count(common: list[str]) -> np.ndarray:
+        bins = pc.index_in(vocabulary, pa.array(common, pa.large_binary())).fill_null(len(common)).to_numpy()
+        return _histograms(owners, bins[numbers], len(texts), len(common) + 1)
+
+    return count
+
+
 def _histograms(owners: np.ndarray, bins: np.ndarray, rows: int, width: int) -> np.ndarray:
     return np.bincount(owners * width + bins, minlength=rows * width).reshape(rows, width)
 

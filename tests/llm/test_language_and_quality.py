@@ -71,6 +71,13 @@ def test_junk_is_far_from_every_language(spark, labelled):
     assert not any(row.base_failed for row in found if row.text in junk)
 
 
+def test_a_third_of_junk_doesnt_distort_a_reference(spark):
+    rows = [(no, speak("north", 300, no) if no % 3 else "buy NOW 100% " * 100, "north") for no in range(30)]
+    (reference,) = learn_references(as_docs(spark, rows, LABELLED), common_words=6).values()
+    assert sorted(reference.words) == sorted(SYLLABLES["north"].split())
+    assert np.count_nonzero(reference.class_counts) == 2
+
+
 def test_divergence_runs_from_equal_to_disjoint():
     counts = np.array([[2, 2, 0], [0, 0, 5], [7, 0, 0], [0, 0, 0]])
     assert jensen_shannon(counts, np.array([1, 1, 0])) == pytest.approx([0, 1, 0.311278, 1], abs=1e-6)
