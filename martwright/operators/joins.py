@@ -44,6 +44,15 @@ def find_hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> HotKeys:
     return {key: [found.value for found in heaviest if found.key_no == no] for no, key in enumerate(keys)}
 
 
+def hot_keys_unless_small(rows: DataFrame, *keys: str | Sequence[str]) -> HotKeys:
+    """Like `find_hot_keys`, without the scan for a table so small that Spark would broadcast it whole."""
+    if not keys:
+        return {}
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return find_hot_keys(rows, *keys) if size > limit else {}
+
+
 def join_on_keys(
     rows: DataFrame,
     table: DataFrame,

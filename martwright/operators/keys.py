@@ -49,8 +49,9 @@ def number_ids(
     firsts = ids.groupBy(HASHED_ID).agg(
         F.expr("bool_and(seen IS NOT NULL) AS is_new"), *[F.min(name).alias(name) for name in ["seen", *run]]
     )
-    numbered = number_rows(firsts.where("is_new").drop("is_new"), SURROGATE_ID, ["seen"], start)
-    return numbered.rows.select(SURROGATE_ID, HASHED_ID, *run)
+    numbered, next_number = number_rows(firsts.where("is_new").drop("is_new"), SURROGATE_ID, ["seen"], start)
+    # Telling the optimizer that nothing is new spares whatever follows its work.
+    return (numbered if next_number > start else numbered.limit(0)).select(SURROGATE_ID, HASHED_ID, *run)
 
 
 def remap_keys(

@@ -18,7 +18,7 @@ from martwright.columns import ABSENT, EXPORT_DATE, RUN_NO, col, data_columns, t
 from martwright.model import Model, TableSpec, id_owners
 from martwright.operators.cleaning import clean_columns, drop_bad_times, voted_times
 from martwright.operators.dedup import keep_first
-from martwright.operators.joins import find_hot_keys
+from martwright.operators.joins import hot_keys_unless_small
 from martwright.operators.keys import HASHED_ID, SURROGATE_ID, KeyMaps, ids_as_text, remap_keys
 from martwright.operators.matching import first_new_rows, known_rows, new_rows
 from martwright.operators.missing import drop_incomplete, fill_defaults, nan_as_null
@@ -100,7 +100,7 @@ def conform_table(
 
     is_keyed_by_id = key == [spec.own_id]
     joined_ids = spec.foreign_keys if is_keyed_by_id else sorted(spec.id_columns, key=lambda name: name in key)
-    hot = find_hot_keys(rows, *joined_ids)
+    hot = hot_keys_unless_small(rows, *joined_ids)
 
     def remapped(rows: DataFrame, names: Iterable[str]) -> DataFrame:
         return remap_keys(rows, {name: key_maps[name] for name in names}, hot=hot, as_of_run=run_by_run)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, LongType, StructField, StructType
 
 from martwright.columns import cols, quoted
-from martwright.operators.joins import HOT_KEY_ROWS, find_hot_keys, join_on_keys
+from martwright.operators.joins import hot_keys_unless_small, join_on_keys
 from martwright.operators.ordering import unique_numbers
 from martwright.operators.shaping import align, no_rows
 from martwright.sources.filesystem import Location
@@ -191,7 +191,7 @@ class ParquetTable(Table):
     def _rows(self, version: _Version) -> DataFrame:
         rows = self._written(version)
         keys = list(dict.fromkeys(tuple(write.key) for write in version.removals))
-        hot = find_hot_keys(rows, *keys) if sum(write.rows for write in version.writes) > HOT_KEY_ROWS else None
+        hot = hot_keys_unless_small(rows, *keys)
         for key in keys:
             removals = self._scan(version, [write for write in version.removals if tuple(write.key) == key])
             latest = removals.groupBy(cols(key)).agg(F.max(_WRITE_NO).alias("_replaced_by"))
