@@ -93,8 +93,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 def text_version() -> Column:
-    """A hash of a document, which also tells apart different texts that were given the same `doc_id`."""
-    return F.xxhash64("doc_id", "text")
+    """A 32-bit hash of a document, which also tells apart different texts that were given the same `doc_id`."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -65,10 +65,10 @@ class Recompression:
 
     @property
     def anchor_lengths(self) -> list[int]:
-        return sorted({max(self.window * 2 // 5, 1), max(self.window * 3 // 4, 1), self.window})
+        return sorted({max(self.window // 2, 1), max(self.window * 4 // 5, 1), self.window})
 
     def anchors(self, values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each window's first symbol on the highest level, with as many following ones as make `length` words.
+        """For each window, the `length` words from the start of its highest symbol that has so many after it.
 
         Only the interior counts, which is what the window is parsed into wherever it occurs. It shrinks
         with each step, by the outer symbols that might have merged with something outside.
@@ -78,7 +78,7 @@ class Recompression:
         cuts = np.arange(len(values) + 1)
         windows = np.arange(len(values) - self.window + 1)
         low, high = windows, windows + self.window
-        starts, ends = windows.copy(), windows + length
+        starts = windows.copy()
         for step in count():
             names = fingerprints.of(cuts[:-1], cuts[1:])
             stays = np.ones(len(cuts), bool)
@@ -92,13 +92,11 @@ class Recompression:
             ranks = np.cumsum(stays)
             cuts, low, high = cuts[stays], (ranks - stays)[low], ranks[high] - 1
 
-            wide = np.flatnonzero(cuts[high] - cuts[low] >= length)
-            if not len(wide):
-                return fingerprints.of(starts, ends), starts
-            windows, low, high = windows[wide], low[wide], high[wide]
-            next_cut = np.repeat(cuts, np.diff(cuts, prepend=-1))
+            rising = np.flatnonzero((low < high) & (cuts[low] + length <= windows + self.window))
+            if not len(rising):
+                return fingerprints.of(starts, starts + length), starts
+            windows, low, high = windows[rising], low[rising], high[rising]
             starts[windows] = cuts[low]
-            ends[windows] = next_cut[cuts[low] + length]
 
 
 def _describe(texts: Texts, spans: Spans) -> Columns:
