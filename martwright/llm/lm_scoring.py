@@ -4,6 +4,7 @@ Such a model is as large as its corpus, so no machine ever holds it. The corpus
 Each block sends its distinct n-grams, with its own counts, to the shards that own their hashes, and
 gets back their counts in the whole corpus. From those it builds the part of the backoff automaton
 that its texts can reach, and walks it. However common an n-gram is, its shard sees it once per block.
+With very many shards, requests and replies pass through relays, as `parcels` do.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import GOLDEN, changes, mix, pack, ranges, run_offsets, sums, unpack
 from martwright.llm.backoff_automaton import BackoffAutomaton, Ngrams, Smoothing
-from martwright.llm.execution import Columns, map_batches, map_cogroups, map_groups, store, temporary_tables
+from martwright.llm.execution import Columns, Store, map_batches, map_cogroups, map_groups, store, temporary_tables
+from martwright.llm.parcels import bins_per_relay
 from martwright.llm.texts import Texts
 
 _BLOCK = "doc_ids array<long>, in_training array<boolean>, texts array<binary>, n_tokens long, train_tokens long"
@@ -53,8 +55,8 @@ def score_documents(
         blocks = keep(blocks.withColumn("block", F.monotonically_increasing_id()))
         tokens, train_tokens = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
         shards = tokens // shard_tokens + 1
-        counts = [keep(_corpus_counts(blocks, length, shards)) for length in range(1, order + 1)]
-        vocabulary = counts[0].select("shard", "n_seen").distinct().agg(F.sum("n_seen")).first()[0] or 0
+        counts, seen = zip(*[_corpus_counts(blocks, length, shards, keep) for length in range(1, order + 1)])
+        vocabulary = seen[0].agg(F.sum("n_seen")).first()[0] or 0
 
         score = partial(_score_block, order, smoothing, train_tokens + vocabulary + 1)
         scores = map_cogroups(blocks, reduce(DataFrame.union, counts), "block", _SCORES, score)
@@ -97,37 +99,70 @@ def _as_block(batch: pa.RecordBatch) -> Columns:
     return [*lists, [tokens.sum()], [tokens[in_training].sum()]]
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """Per block and shard, the training `counts` of the block's n-grams in that shard, by ascending hash."""
-    count = partial(_count_block, length, shards)
+def _corpus_counts(blocks: DataFrame, length: int, shards: int, keep: Store) -> tuple[DataFrame, DataFrame]:
+    """Per block and shard, the training `counts` of the block's n-grams by ascending hash; and per shard, `n_seen`."""
+    stretch = bins_per_relay(shards)
+    count = partial(_count_block, length, shards, stretch)
     requests = map_batches(blocks.select("block", "in_training", "texts"), _REQUEST, count, batch_bytes=1)
-    return map_groups(requests, ["shard"], _REPLY, _add_up).withColumn("length", F.lit(length))
+    if stretch == 1:
+        replies = totals = keep(map_groups(requests, ["shard"], _REPLY, _add_up))
+    else:
+        requests = keep(requests.withColumn("relay", F.expr(f"shard * {stretch} + pmod(xxhash64(block), {stretch})")))
+        merged = map_groups(requests, ["relay"], _REQUEST, partial(_pass_on, shards))
+        totals = keep(map_groups(merged, ["shard"], _REPLY, _add_up))
+        replies = keep(map_cogroups(requests, totals.withColumnRenamed("block", "relay"), "relay", _REPLY, _pass_back))
+    return replies.withColumn("length", F.lit(length)), totals.select("shard", "n_seen").distinct()
 
 
-def _count_block(length: int, shards: int, block: pa.RecordBatch) -> Columns:
+def _count_block(length: int, shards: int, stretch: int, block: pa.RecordBatch) -> Columns:
     stream = _Stream.of(block)
     ends, hashes = next(islice(stream.ngrams(), length - 1, None))
     in_training = np.repeat(block["in_training"][0].values.to_numpy(zero_copy_only=False), np.diff(stream.offsets))
     flagged = np.sort(hashes | in_training[ends])
     runs = run_offsets(flagged >> 1)
-    distinct, counts = flagged[runs[:-1]] >> 1, sums((flagged & 1).view(np.int64), runs)
+    counts = sums((flagged & 1).view(np.int64), runs)
+    return _requests(block["block"][0].as_py(), flagged[runs[:-1]] >> 1, counts, shards, stretch)
 
-    owners = (((distinct >> 31) * shards) >> 32).view(np.int64)
+
+def _requests(sender: int, hashes: np.ndarray, counts: np.ndarray, shards: int, stretch: int = 1) -> Columns:
+    """Cut ascending hashes and their counts into one request per `stretch` of shards."""
+    owners = (((hashes >> 31) * shards) >> 32).view(np.int64) // stretch
     cuts = run_offsets(owners)
-    number = np.repeat(block["block"].to_numpy(), len(cuts) - 1)
-    return [number, owners[cuts[:-1]], pack(distinct, cuts), _compressed(counts, cuts)]
+    return [np.full(len(cuts) - 1, sender), owners[cuts[:-1]], pack(hashes, cuts), _compressed(counts, cuts)]
+
+
+class _Merged:
+    """The distinct `hashes` of several requests, with their `counts` added up."""
+
+    def __init__(self, requests: pa.Table) -> None:
+        self._requests = requests
+        hashes, self._cuts = unpack(requests["hashes"], np.uint64)
+        self._order = np.argsort(hashes, kind="stable")
+        hashes = hashes[self._order]
+        self._runs = run_offsets(hashes)
+        self.hashes = hashes[self._runs[:-1]]
+        self.counts = sums(_decompressed(requests["counts"])[self._order], self._runs)
+
+    def replies(self, totals: np.ndarray) -> Columns:
+        """Answer each request with the `totals` of its own hashes. `n_seen` is that of all requests together."""
+        counts = np.empty(len(self._order), np.int64)
+        counts[self._order] = np.repeat(totals, np.diff(self._runs))
+        senders = [self._requests[name].to_numpy() for name in ("block", "shard")]
+        return [*senders, _compressed(counts, self._cuts), np.full(len(self._requests), np.count_nonzero(totals))]
 
 
 def _add_up(requests: pa.Table) -> Columns:
-    """Answer each block with the totals of the n-grams that it sent. `n_seen` is that of the whole shard."""
-    hashes, cuts = unpack(requests["hashes"], np.uint64)
-    order = np.argsort(hashes, kind="stable")
-    runs = run_offsets(hashes[order])
-    counts = _decompressed(requests["counts"])
-    totals = sums(counts[order], runs)
-    counts[order] = np.repeat(totals, np.diff(runs))
-    seen = np.full(len(requests), np.count_nonzero(totals))
-    return [requests["block"].to_numpy(), requests["shard"].to_numpy(), _compressed(counts, cuts), seen]
+    merged = _Merged(requests)
+    return merged.replies(merged.counts)
+
+
+def _pass_on(shards: int, requests: pa.Table) -> Columns:
+    merged = _Merged(requests)
+    return _requests(requests["relay"][0].as_py(), merged.hashes, merged.counts, shards)
+
+
+def _pass_back(requests: pa.Table, replies: pa.Table) -> Columns:
+    return _Merged(requests).replies(_decompressed(replies.sort_by("shard")["counts"]))
 
 
 def _score_block(order: int, smoothing: Smoothing, unigram_total: int, block: pa.Table, replies: pa.Table) -> Columns:

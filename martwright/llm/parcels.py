@@ -1,24 +1,77 @@
 """Shuffling very many tiny records: a batch packs those that go to the same *bin* into one row, a parcel.
 
-Spark then groups the parcels by bin, and spends its time per row on thousands of records at once.
+Spark then groups the parcels by bin, and spends its time per row on many records at once. With more
+bins than a batch can fill, parcels would shrink to single records. They then travel in two hops: to a
+relay for a stretch of bins, which merges what many batches sent, and from there to the bins.
 """
 
+from collections.abc import Callable
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.llm.arrays import run_offsets, sums, unpack
-from martwright.llm.execution import Columns
+from martwright.llm.arrays import offsets_of, pack, run_offsets, sums, unpack
+from martwright.llm.execution import Columns, map_groups
 from martwright.llm.texts import Texts
 
 # `size` is the number of bytes that the records' spans cover. The `payload`, if there is one, is those bytes.
 PARCELS = "bin long, size long, records binary, payload binary"
+MOST_DIRECT_BINS = 1 << 14
 
 
-def wrap(records: np.ndarray, bins: np.ndarray, payload: pa.Array | None = None) -> Columns:
-    """Parcels of a structured array, whose records each have the `start` and `end` of a span of text."""
+def bins_per_relay(bins: int) -> int:
+    """1 if there is no need for relays."""
+    return 1 if bins <= MOST_DIRECT_BINS else isqrt(bins) + 1
+
+
+class Route:
+    """Takes records to the bin that a hash of each, its `address`, names.
+
+    Records are a structured array of some `kind`, and each has the `start` and `end` of a span of text.
+    """
+
+    def __init__(self, kind: np.dtype, address: Callable[[np.ndarray], np.ndarray], bins: int) -> None:
+        self._kind, self._address, self._bins = kind, address, bins
+        self.stretch = bins_per_relay(bins)
+
+    def send(self, records: np.ndarray, payload: pa.Array | None = None) -> Columns:
+        """`PARCELS` that are in their bins once they have been `relayed`."""
+        return _wrap(records, self._address(records) % self._bins // self.stretch, payload)
+
+    def relayed(self, parcels: DataFrame) -> DataFrame:
+        """A stretch has as many relays as bins, or as a column `ways` says where the load is uneven."""
+        if self.stretch == 1:
+            return parcels
+        ways = F.col("ways") if "ways" in parcels.columns else F.lit(self.stretch)
+        salted = parcels.withColumn("salt", F.pmod(F.xxhash64("records"), ways))
+        return map_groups(salted, ["bin", "salt"], PARCELS, self._pass_on)
+
+    def _pass_on(self, parcels: pa.Table) -> Columns:
+        records, payload = records_in(parcels, self._kind), None
+        if not parcels["payload"].null_count:
+            texts = payload_in(parcels, records)
+            payload = pack(texts.data, texts.offsets)
+        return _wrap(records, self._address(records) % self._bins, payload)
+
+
+def records_in(parcels: pa.Table, kind: np.dtype) -> np.ndarray:
+    contents = [b"", *_decompressed(parcels["records"])]
+    matrix = np.concatenate([np.frombuffer(each, np.uint8).reshape(kind.itemsize, -1) for each in contents], axis=1)
+    return np.ascontiguousarray(matrix.T).reshape(-1).view(kind)
+
+
+def payload_in(parcels: pa.Table, records: np.ndarray) -> Texts:
+    """The text of each of the `records_in` these parcels."""
+    data = np.frombuffer(b"".join(_decompressed(parcels["payload"])), np.uint8)
+    return Texts(data, offsets_of(records["end"] - records["start"]))
+
+
+def _wrap(records: np.ndarray, bins: np.ndarray, payload: pa.Array | None) -> Columns:
     order = np.argsort(bins.astype(np.min_scalar_type(bins.max(initial=0))), kind="stable")
     records, bins = records.take(order), bins[order].astype(np.int64)
     cuts = run_offsets(bins)
@@ -33,17 +86,5 @@ def wrap(records: np.ndarray, bins: np.ndarray, payload: pa.Array | None = None)
     return [bins[cuts[:-1]].tolist(), sums(records["end"] - records["start"], cuts).tolist(), packed, payloads]
 
 
-def records_in(parcels: pa.Table, kind: np.dtype) -> np.ndarray:
-    contents = [b"", *_decompressed(parcels["records"])]
-    matrix = np.concatenate([np.frombuffer(each, np.uint8).reshape(kind.itemsize, -1) for each in contents], axis=1)
-    return np.ascontiguousarray(matrix.T).reshape(-1).view(kind)
-
-
-def payload_in(parcels: pa.Table, records: np.ndarray) -> Texts:
-    """The text of each of the `records_in` these parcels."""
-    data = np.frombuffer(b"".join(_decompressed(parcels["payload"])), np.uint8)
-    return Texts(data, np.append(0, np.cumsum(records["end"] - records["start"], dtype=np.int64)))
-
-
 def _decompressed(column: pa.ChunkedArray) -> list[bytes]:
     return list(map(zstandard.ZstdDecompressor().decompress, column.to_pylist()))

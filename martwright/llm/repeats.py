@@ -13,6 +13,7 @@ travel together as a *segment*. Equal windows have equal anchors, so:
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import pairwise
+from operator import itemgetter
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -44,7 +45,7 @@ from martwright.llm.execution import (
     text_version,
     unused_name,
 )
-from martwright.llm.parcels import PARCELS, payload_in, records_in, wrap
+from martwright.llm.parcels import PARCELS, Route, payload_in, records_in
 from martwright.llm.texts import Texts
 
 # About how much text a task works on at once.
@@ -55,10 +56,19 @@ SPANS_TYPE = "array<struct<start: int, end: int>>"
 _STRIDE = 1 << 16
 _COMPARED_BYTES = 1 << 18
 _MOST_WINDOWS_IN_SEGMENT = 1 << 12
-# A byte range of a document. Once an anchor is known to recur, a few bits of it are enough to group by.
+# A byte range of a document, and whether its anchor recurs in its batch, and has done so before it.
 _SPAN = np.dtype(
-    [("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("end", "<i4"), ("anchor", "<u8"), ("recurs", "?")]
+    [
+        ("doc_id", "<i8"),
+        ("version", "<i8"),
+        ("start", "<i4"),
+        ("end", "<i4"),
+        ("anchor", "<u8"),
+        ("recurs", "?"),
+        ("follows", "?"),
+    ]
 )
+# Once an anchor is known to recur, this much of it is enough to group by.
 _GROUPING_BITS = np.uint64(0xFFFFFFFF)
 
 
@@ -146,63 +156,80 @@ def annotate_repeats(
 def _find_repeats(docs: DataFrame, matcher: Matcher, bin_bytes: int) -> DataFrame:
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", text_version().alias("version"), "text")
     doc_bins = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bin_bytes + 1
+    to_documents, to_counting = Route(_SPAN, itemgetter("version"), doc_bins), Route(_SPAN, _counting_place, doc_bins)
+
+    def loads(segments: DataFrame) -> DataFrame:
+        return segments.groupBy("bin").agg(F.ceil(F.sum("size") / bin_bytes).alias("ways"))
+
     with temporary_tables(docs.sparkSession) as keep:
         # Where a span goes depends on its batch, so a task that is run again has to form the same batches.
         in_order = texts.sortWithinPartitions("doc_id", "version")
-        anchors = map_batches(in_order, PARCELS, partial(_list_anchors, matcher, doc_bins), bin_bytes)
-        shared = keep(map_groups(anchors, ["bin"], PARCELS, partial(_keep_shared, doc_bins)))
-        bins = (shared.agg(F.sum("size")).first()[0] or 0) // bin_bytes + 1
-        binned = texts.where(F.col("text") != "").withColumn("bin", F.pmod("version", F.lit(doc_bins)))
-        segments = keep(map_cogroups(binned, shared, "bin", PARCELS, partial(_cut_segments, bins)))
+        anchors = map_batches(in_order, PARCELS, partial(_list_anchors, matcher, to_counting), bin_bytes)
+        shared = map_groups(to_counting.relayed(anchors), ["bin"], PARCELS, partial(_keep_shared, to_documents))
+        shared = keep(to_documents.relayed(shared))
+
+        to_anchors = Route(_SPAN, itemgetter("anchor"), (shared.agg(F.sum("size")).first()[0] or 0) // bin_bytes + 1)
+        binned = texts.where(F.col("text") != "").withColumn("bin", F.col("version") % doc_bins)
+        segments = keep(map_cogroups(binned, shared, "bin", PARCELS, partial(_cut_segments, to_anchors)))
 
         found = []
         # After the pass with whole windows as anchors, each task has left at most one document per window.
         for next_length in [*matcher.anchor_lengths[1:], matcher.window, None]:
-            sizes = segments.groupBy("bin").agg(F.ceil(F.sum("size") / bin_bytes).alias("ways"))
-            crowds = sizes.where("ways > 2")
+            if to_anchors.stretch > 1:
+                segments = keep(to_anchors.relayed(segments.join(keep(loads(segments)), "bin")))
+            crowds = loads(segments).where("ways > 2")
             is_last = next_length is None or crowds.isEmpty()
             dealt = segments.withColumn("ways", F.lit(1)) if is_last else segments.join(keep(crowds), "bin", "left")
             dealt = dealt.fillna({"ways": 1}).withColumn("salt", F.pmod(F.xxhash64("records"), "ways"))
-            compare = partial(_compare_bin, matcher, next_length, doc_bins, bins)
+            compare = partial(_compare_bin, matcher, next_length, to_documents, to_anchors)
             outcome = keep(map_groups(dealt, ["bin", "salt"], PARCELS, compare))
             found.append(outcome.where(F.isnull("payload")))
             segments = outcome.where(F.isnotnull("payload"))
             if is_last:
                 break
         schema = f"doc_id long, version long, spans {SPANS_TYPE}"
-        return store(map_groups(reduce(DataFrame.union, found), ["bin"], schema, _list_by_document))
+        removed = to_documents.relayed(reduce(DataFrame.union, found))
+        return store(map_groups(removed, ["bin"], schema, _list_by_document))
 
 
-def _list_anchors(matcher: Matcher, bins: int, batch: pa.RecordBatch) -> Columns:
+def _list_anchors(matcher: Matcher, route: Route, batch: pa.RecordBatch) -> Columns:
     """Send the span of every segment to the bin of its anchor."""
     texts = Texts.of(batch["text"])
     spans, anchors, recurs = _segments(matcher, texts, matcher.anchor_lengths[0])
-    first, places = _first_with_anchor(anchors), np.arange(len(anchors))
+    first = _first_with_anchor(anchors)
     records = _narrowed(_documents(batch), texts, spans)
     records["anchor"], records["recurs"] = anchors, recurs | (np.bincount(first)[first] > 1)
-    # Only one occurrence per batch has to meet those of other batches. The rest of a hot anchor's may go anywhere.
-    return wrap(records, np.where(first == places, anchors, mix(anchors + places.astype(np.uint64))) % bins)
+    records["follows"] = first < np.arange(len(first))
+    return route.send(records)
+
+
+def _counting_place(records: np.ndarray) -> np.ndarray:
+    """Only one occurrence per batch has to meet those of other batches. The rest of a hot anchor's go anywhere."""
+    anywhere = mix(((records["version"] << 32) + records["start"]).view(np.uint64))
+    return np.where(records["follows"], anywhere, records["anchor"])
 
 
-def _keep_shared(doc_bins: int, parcels: pa.Table) -> Columns:
+def _keep_shared(route: Route, parcels: pa.Table) -> Columns:
     """Send the spans whose anchor occurs more than once to the bins of their documents."""
     records = records_in(parcels, _SPAN)
     first = _first_with_anchor(records["anchor"])
     shared = records.compress(records["recurs"] | (np.bincount(first)[first] > 1))
     shared["anchor"] &= _GROUPING_BITS
-    shared["recurs"] = True
-    return wrap(shared, shared["version"] % doc_bins)
+    shared["recurs"] = shared["follows"] = False
+    return route.send(shared)
 
 
-def _cut_segments(bins: int, docs: pa.Table, parcels: pa.Table) -> Columns:
+def _cut_segments(route: Route, docs: pa.Table, parcels: pa.Table) -> Columns:
     """Send the spans back to the bins of their anchors, now with their text."""
     texts, records = Texts.of(docs["text"]), records_in(parcels, _SPAN)
     both = np.concatenate([_documents(docs), records])
     origins = texts.offsets[first_places(row_ids(np.column_stack([both["doc_id"], both["version"]])))[len(docs) :]]
-    return wrap(records, records["anchor"] % bins, texts.slices(origins + records["start"], origins + records["end"]))
+    return route.send(records, texts.slices(origins + records["start"], origins + records["end"]))
 
 
-def _compare_bin(matcher: Matcher, next_length: int | None, doc_bins: int, bins: int, parcels: pa.Table) -> Columns:
+def _compare_bin(
+    matcher: Matcher, next_length: int | None, to_documents: Route, to_anchors: Route, parcels: pa.Table
+) -> Columns:
     """Send the spans of repeats to their documents and, from a part of a split bin, the other windows onwards."""
     records = records_in(parcels, _SPAN)
     segments, is_split = payload_in(parcels, records), parcels["ways"][0].as_py() > 1
@@ -221,7 +248,7 @@ def _compare_bin(matcher: Matcher, next_length: int | None, doc_bins: int, bins:
             undecided.append(_narrowed(some, texts, others))
             undecided_texts.append(texts.slices(others.starts, others.ends))
     removed = np.concatenate(removed)
-    settled = wrap(removed, removed["version"] % doc_bins)
+    settled = to_documents.send(removed)
     if not is_split:
         return settled
 
@@ -229,7 +256,7 @@ def _compare_bin(matcher: Matcher, next_length: int | None, doc_bins: int, bins:
     spans, anchors, _ = _segments(matcher, texts, next_length)
     records = _narrowed(np.concatenate(undecided), texts, spans)
     records["anchor"] = anchors & _GROUPING_BITS
-    again = wrap(records, records["anchor"] % bins, texts.slices(spans.starts, spans.ends))
+    again = to_anchors.send(records, texts.slices(spans.starts, spans.ends))
     return [one + other for one, other in zip(settled, again, strict=True)]
 
 

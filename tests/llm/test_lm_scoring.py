@@ -6,6 +6,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.llm import parcels
 from martwright.llm.backoff_automaton import Smoothing
 from martwright.llm.lm_scoring import score_documents
 from tests.llm.corpus import as_docs, lowered, patchwork, words_of
@@ -43,8 +44,9 @@ class Model:
         return len(ngrams), sum(single in self.counts for single in singles), *totals, self.followed[()]
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_scores_follow_the_formula_however_the_corpus_is_cut(spark, order):
+@pytest.mark.parametrize(("order", "direct_bins"), [(1, 1000), (4, 1000), (2, 1)])
+def test_scores_follow_the_formula_however_the_corpus_is_cut(spark, monkeypatch, order, direct_bins):
+    monkeypatch.setattr(parcels, "MOST_DIRECT_BINS", direct_bins)
     rows = patchwork(6, 30)
     model = Model([text for no, text in rows if (no or 0) > 0], order)
     scored = score_documents(as_docs(spark, rows), F.col("doc_id") > 0, order, block_bytes=900, shard_tokens=500)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from martwright.llm import parcels
 from martwright.llm.arrays import mix
 from martwright.llm.recompression import Recompression, remove_repeated_passages
 from martwright.llm.repeats import BIN_BYTES
@@ -75,6 +76,13 @@ def test_repeated_passages_go(spark, rows, bin_bytes):
         assert gone or row.kept_text == (row.text or "")
 
 
+def test_relays_change_no_result(spark, monkeypatch):
+    docs = as_docs(spark, crowd() + patchwork(1))
+    direct = remove_repeated_passages(docs).select("doc_id", "kept_text")
+    monkeypatch.setattr(parcels, "MOST_DIRECT_BINS", 1)
+    assert_rows(remove_repeated_passages(docs, bin_bytes=15_000).select(direct.columns), direct)
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([b"a", b"b", b"ab" * 9, b"a" * 30, b"\xff"]), min_size=1), st.integers(1, 50))
 def test_bucket_pointers_rank_suffixes_like_sorting_them(parts, depth):
