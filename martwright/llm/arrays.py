@@ -116,7 +116,7 @@ class Fingerprints:
         return (self._prefixes[width:] - self._prefixes[:-width]) * self._inverses[:-width]
 
 
-_CACHED_POWERS = 1 << 20
+_CACHED_POWERS = 1 << 18
 
 
 def _powers(count: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from martwright.llm.arrays import pack, unpack
 from martwright.llm.execution import Columns, annotate
-from martwright.llm.pieces import BYTE_LETTERS, ID_TYPE, PieceEncoder, is_one_word, share_tokenizer
+from martwright.llm.pieces import BYTE_LETTERS, ID_TYPE, PieceCache, is_one_word, share_tokenizer
 from martwright.llm.texts import Texts
 
 # Stands in the symbol list for the two ends, and for a symbol that was merged into its left neighbour.
@@ -64,7 +64,7 @@ class Codec:
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         # What counts as a letter or a digit has to follow the library's version of Unicode.
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._encoder = PieceEncoder(self._encode_piece)
+        self._cache = PieceCache()
 
         to_bytes = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
         strings = {number: token.translate(to_bytes).encode("latin-1") for token, number in vocabulary.items()}
@@ -82,7 +82,7 @@ class Codec:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets between the texts."""
-        return self._encoder.encode(texts)
+        return self._cache.encode(self._encode_piece, texts)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The vocabulary strings of each sequence of ids, concatenated."""

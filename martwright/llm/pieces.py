@@ -8,7 +8,8 @@ whose ids don't depend on their surroundings and can be remembered.
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import count, islice
 from typing import TypeVar
 
@@ -44,25 +45,24 @@ def share_tokenizer(spark: SparkSession, path: str | None, build: Callable[[str]
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         definition = file.read()
     _require_byte_level_bpe(json.loads(definition))
-    shared = spark.sparkContext.broadcast(definition)
-    return lambda: _built(build, shared.value)
+    shared = spark.sparkContext.broadcast(_Blueprint(build, definition))
+    return lambda: shared.value.built
 
 
-class PieceEncoder:
-    """Encodes texts through a function that turns one piece into its packed ids."""
+class PieceCache:
+    """The packed ids of the pieces met so far, up to a fixed number of them."""
 
-    def __init__(self, encode_piece: Callable[[str], bytes]) -> None:
-        self._encode_piece = encode_piece
+    def __init__(self) -> None:
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets between the texts."""
+    def encode(self, encode_piece: Callable[[str], bytes], texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets between the texts. `encode_piece` is called for new pieces."""
         cuts = piece_offsets(texts)
         pieces = pack(texts.data, cuts).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         codes = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         new = ~codes.astype(bool)
-        codes[new] = np.fromiter((self._encode_piece(p.decode("utf-8", "replace")) for p in distinct[new]), object)
+        codes[new] = np.fromiter((encode_piece(p.decode("utf-8", "replace")) for p in distinct[new]), object)
 
         if len(self._known) > _REMEMBERED_PIECES:
             # Frequent pieces tend to be met early.
@@ -100,9 +100,16 @@ def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
     return (data | 0x20) - np.uint8(ord("a")) < 26
 
 
-@lru_cache(maxsize=1)
-def _built(build: Callable[[str], Built], definition: str) -> Built:
-    return build(definition)
+@dataclass
+class _Blueprint:
+    """A worker keeps a broadcast value, and so what was built from it, until it gets a task that doesn't use it."""
+
+    build: Callable[[str], object]
+    definition: str
+
+    @cached_property
+    def built(self) -> object:
+        return self.build(self.definition)
 
 
 def _require_byte_level_bpe(definition: dict) -> None:

@@ -326,18 +326,19 @@ def _segments(matcher: Matcher, texts: Texts, anchor_length: int) -> tuple[Spans
     """Each segment, its anchor, and whether that anchor recurs within it, as it does in periodic text."""
     units = matcher.units(texts)
     values, overhang = units.values(), matcher.window - 1
-    found = [np.empty((4, 0), np.int64)]
+    found = [np.empty((5, 0), np.int64)]
     for base in range(0, len(values) - overhang, _STRIDE):
         names, places = matcher.anchors(values[base : base + _STRIDE + overhang], anchor_length)
         opens = changes(names)
         opens[::_MOST_WINDOWS_IN_SEGMENT] = True
         opens[units.offsets[(units.offsets >= base) & (units.offsets < base + len(names))] - base] = True
         firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-        found.append([base + firsts, base + lasts, names[firsts].view(np.int64), places[firsts] != places[lasts]])
-    firsts, lasts, anchors, recurs = np.concatenate(found, axis=1)
-
-    owners = owners_at(units.offsets, firsts)
-    ends = np.minimum(lasts + matcher.window, units.offsets[owners + 1])
-    fits = ends - firsts >= matcher.window
-    spans = Spans(owners[fits], *units.byte_ranges(firsts[fits], ends[fits]))
-    return spans, mix(anchors[fits].view(np.uint64)), recurs[fits] == 1
+
+        owners = owners_at(units.offsets, base + firsts)
+        lasts = np.minimum(lasts, units.offsets[owners + 1] - matcher.window - base)
+        owners, firsts, lasts = np.compress(firsts <= lasts, [owners, firsts, lasts], axis=1)
+        byte_ranges = units.byte_ranges(base + firsts, base + lasts + matcher.window)
+        anchors, recurs = mix(names[firsts]).view(np.int64), places[firsts] != places[lasts]
+        found.append(np.array([owners, *byte_ranges, anchors, recurs]))
+    *spans, anchors, recurs = np.concatenate(found, axis=1)
+    return Spans(*spans), anchors.view(np.uint64), recurs == 1

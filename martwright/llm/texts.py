@@ -7,6 +7,8 @@ import pyarrow as pa
 
 from martwright.llm.arrays import GOLDEN, mix, offsets_of, pack, ranges, sums, unpack
 
+_WORDS_HASHED_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -81,18 +83,24 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, the same in every batch."""
-        eight_bytes = self.texts.eight_bytes()
-
-        def hash_parts(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-            left = left.astype(np.uint64)
-            surplus_bits = np.uint64(64) - (np.minimum(left, np.uint64(8)) << np.uint64(3))
-            return mix((eight_bytes[starts] << surplus_bits) + left * GOLDEN)
-
-        lengths = self.ends - self.starts
-        hashes = hash_parts(self.starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        starts = np.repeat(self.starts[long], further) + 8 * ranges(np.ones_like(further), further)
-        tails = hash_parts(starts, np.repeat(self.ends[long], further) - starts)
-        hashes[long] += sums(tails, offsets_of(further), np.uint64)
+        eight_bytes, hashes = self.texts.eight_bytes(), np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), _WORDS_HASHED_AT_ONCE):
+            some = slice(first, first + _WORDS_HASHED_AT_ONCE)
+            hashes[some] = _hash_ranges(eight_bytes, self.starts[some], self.ends[some])
         return hashes
+
+
+def _hash_ranges(eight_bytes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of a hash for every eight bytes of a range, which depends on how many bytes are left from there."""
+
+    def hash_parts(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        left = (ends - starts).astype(np.uint64)
+        surplus_bits = np.uint64(64) - (np.minimum(left, np.uint64(8)) << np.uint64(3))
+        return mix((eight_bytes[starts] << surplus_bits) + left * GOLDEN)
+
+    hashes = hash_parts(starts, ends)
+    long = np.flatnonzero(ends - starts > 8)
+    further = (ends[long] - starts[long] - 1) // 8
+    part_starts = np.repeat(starts[long], further) + 8 * ranges(np.ones_like(further), further)
+    hashes[long] += sums(hash_parts(part_starts, np.repeat(ends[long], further)), offsets_of(further), np.uint64)
+    return hashes

@@ -14,6 +14,7 @@ failed task and is never read. A shard holds, as little-endian 64-bit integers:
 import uuid
 from array import array
 from codecs import charmap_decode
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 from martwright.llm.addressable_codes import Codes, encode_codes
 from martwright.llm.arrays import pack, run_offsets
 from martwright.llm.execution import Columns, map_batches, temporary_tables, text_version
-from martwright.llm.pieces import BYTE_LETTERS, PieceEncoder, is_one_word, share_tokenizer
+from martwright.llm.pieces import BYTE_LETTERS, PieceCache, is_one_word, share_tokenizer
 from martwright.llm.texts import Texts
 from martwright.operators.joins import find_hot_keys, join_on_keys
 
@@ -37,6 +38,8 @@ _MAGIC = b"TOKDAC01"
 # Positions meet shards in an equi-join on stretches of this many tokens.
 _STRETCH_TOKENS = 1 << 20
 
+_Encode = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
+
 
 class Shard(NamedTuple):
     doc_ids: pa.Array
@@ -117,7 +120,7 @@ class TokenStore:
         return map_batches(located.sortWithinPartitions("position"), "position long, token_id long", look_up)
 
 
-def _library_encoder(definition: str) -> PieceEncoder:
+def _library_encoder(definition: str) -> _Encode:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -130,11 +133,11 @@ def _library_encoder(definition: str) -> PieceEncoder:
             ids = tokenizer.encode(piece, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
-    return PieceEncoder(encode_piece)
+    return partial(PieceCache().encode, encode_piece)
 
 
-def _write_shard(folder: str, end_id: int, encoder: PieceEncoder, batch: pa.RecordBatch) -> Columns:
-    ids, offsets = encoder.encode(Texts.of(batch["text"]))
+def _write_shard(folder: str, end_id: int, encode: _Encode, batch: pa.RecordBatch) -> Columns:
+    ids, offsets = encode(Texts.of(batch["text"]))
     ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
     doc_ids = batch["doc_id"]
     index = np.concatenate([[len(doc_ids), doc_ids.null_count], doc_ids.fill_null(0).to_numpy(), offsets])
