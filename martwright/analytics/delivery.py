@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +17,7 @@ from martwright.functions.times import is_time, parse_time
 from martwright.operators.dedup import first_per_id
 from martwright.operators.joins import find_hot_keys, join_on_keys
 from martwright.operators.ordering import lower_medians
-from martwright.runtime import concurrently, materialize
+from martwright.runtime import concurrently, materialize, scratch_folder
 
 _FEATURE_BUCKETS = 1 << 10
 _PREFIX = "geolocation_zip_code_prefix"
@@ -47,7 +47,10 @@ def late_delivery_risk(
     inputs = ["promised_days", "odd_promise", "log_lines", "customer_state", "seller_state", "same_state"]
     hashed = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_FEATURE_BUCKETS).transform(features)
     training = hashed.where(is_training).withColumn("label", F.col("was_late").cast("double"))
-    scored = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-3).fit(training).transform(hashed.where(~is_training))
+    # A freshly fitted model carries a summary that holds the session, which can't always be sent to executors.
+    path = scratch_folder(orders.sparkSession, "model")
+    LogisticRegression(regParam=0.01, maxIter=30, tol=1e-3).fit(training).save(path)
+    scored = LogisticRegressionModel.load(path).transform(hashed.where(~is_training))
     return scored.select("order_id", "was_late", vector_to_array("probability")[1].alias("late_risk"))
 
 
