@@ -33,7 +33,7 @@ from martwright.plans.conform import (
     surviving_key_maps,
 )
 from martwright.plans.key_maps import KeyStore, StaleKeyMaps
-from martwright.runtime import commit_in_order, concurrently, materialize
+from martwright.runtime import commit_in_order, concurrently, materialize, side_by_side
 from martwright.sources.parquet_tables import Folder
 from martwright.sources.tables import Table, Zone
 
@@ -124,7 +124,7 @@ class Warehouse:
             evolving: Add the staged columns that a table lacks, instead of refusing them.
         """
         staged = {name: rows.withColumn(RUN_NO, F.lit(run_no)) for name, rows in staged.items()}
-        key_maps, times = self._key_maps(staged, delta=delta), self._times(staged, times)
+        key_maps, times = side_by_side(lambda: self._key_maps(staged, delta=delta), lambda: self._times(staged, times))
         if strict:
             key_maps = surviving_key_maps(self.model, staged, key_maps, times, self.read())
 

@@ -83,6 +83,11 @@ def concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> dic
     return {item: future.result() for item, future in futures.items()}
 
 
+def side_by_side(*actions: Callable[[], object]) -> list:
+    """Like `concurrently`, for different actions."""
+    return list(concurrently(lambda action: action(), actions).values())
+
+
 def commit_in_order(write: Callable[[Item], AbstractContextManager], items: Iterable[Item]) -> None:
     """Prepare all writes side by side, but let each commit only after the one before it.
 

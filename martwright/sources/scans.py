@@ -136,9 +136,10 @@ def receive(records: DataFrame, schemas: Mapping[str, StructType]) -> Delivery:
     are never sorted or grouped by file for that: only one summary row per file split is, and its
     offsets are joined back.
     """
-    splits, split_count = number_rows(_splits(records), "split_no", PLACE)
-    sizes = dict(splits.groupBy("source_name").sum("size").collect())
-    offsets = broadcast_if_few(splits.drop("size"), split_count)
+    splits = materialize(_splits(records))
+    totals = splits.coalesce(1).groupBy("source_name").agg(F.sum("size"), F.count("*")).collect()
+    sizes, split_count = {name: size for name, size, _ in totals}, sum(count for *_, count in totals)
+    offsets = broadcast_if_few(_offsets(splits, split_count), split_count)
 
     numbered = records.join(offsets, ["source_name", *PLACE]).selectExpr(
         "* EXCEPT (split_start, read_no, split_no, first_read_no, earlier)",
@@ -163,12 +164,20 @@ def _placed(rows: DataFrame) -> DataFrame:
 
 
 def _splits(records: DataFrame) -> DataFrame:
-    """Per file split: its `size`, its `first_read_no`, and how many records of its file come `earlier`."""
-    splits = records.groupBy("source_name", *PLACE).agg(
+    """Per file split, its `size` and its `first_read_no`."""
+    return records.groupBy("source_name", *PLACE).agg(
         F.count("read_no").alias("size"), F.min("read_no").alias("first_read_no")
     )
+
+
+def _offsets(splits: DataFrame, count: int) -> DataFrame:
+    """Give each split its `split_no`, and the number of records of its file that come `earlier`."""
     earlier = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("size")
-    return splits.withColumn("earlier", earlier)
+    if count > _MOST_BROADCAST_SPLITS:
+        return number_rows(splits.withColumn("earlier", earlier).drop("size"), "split_no", PLACE).rows
+    # What is small enough to broadcast needs no shuffle to be sorted.
+    in_order = splits.coalesce(1).withColumn("earlier", earlier).drop("size").sortWithinPartitions(*PLACE)
+    return materialize(in_order.withColumn("split_no", F.monotonically_increasing_id()))
 
 
 def _faulty(records: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from martwright.sources import scans
 from martwright.sources.csv_files import MISSING_MARKERS, scan_csv
 from martwright.sources.json_files import scan_json
 from tests.support import assert_rows, write_files
@@ -92,14 +93,17 @@ def test_random_csv_agrees_with_python(spark, tmp_path, either_way):
     assert_rows(scan.records.selectExpr("record_no", "fault", "fields[0]", "fields[1]", "fields[2]"), expected)
 
 
-def test_source_order_survives_splitting_and_compression(spark, tmp_path, schema, small_splits):
+@pytest.mark.parametrize("few", [1000, 0])
+def test_source_order_survives_splitting_and_compression(spark, tmp_path, schema, small_splits, monkeypatch, few):
+    monkeypatch.setattr(scans, "_MOST_BROADCAST_SPLITS", few)
+
     def export(numbers: range) -> str:
         return "id,size,note\r\n" + "".join(f"x,{no},some text\r\n" for no in numbers)
 
     paths = write_files(tmp_path, {"1.csv": export(range(1000)), "3/later.csv": export(range(1100, 2000))})
     (tmp_path / "2.csv.gz").write_bytes(gzip.compress(export(range(1000, 1100)).encode()))
     scan = scan_csv(spark, paths, schema, multiline=False, largest_whole_file=1000)
-    assert scan.records.rdd.getNumPartitions() > 10
+    assert scan.records.selectExpr("shiftright(row_no, 33)").distinct().count() > 10
     assert in_order(scan) == [("x", no, "some text") for no in range(2000)]
     assert_rows(scan.accepted("record_no").where("size < 1000"), [(no + 1, "x", no, "some text") for no in range(1000)])
 
