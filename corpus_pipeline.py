@@ -86,5 +86,6 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _unwrapped(rows: DataFrame, like: DataFrame, **changes: Column) -> DataFrame:
-    columns = {name: F.col(name) if name == "text" else F.col("others")[name] for name in like.columns}
-    return rows.select(*[column.alias(name) for name, column in (columns | changes).items()])
+    """The columns of `like` again, with `changes` in their places or at the end. Names match in any case."""
+    columns = {name.lower(): F.col("others")[name].alias(name) for name in like.columns} | {"text": F.col("text")}
+    return rows.select(*(columns | {name: column.alias(name) for name, column in changes.items()}).values())
