@@ -37,5 +37,12 @@ def test_odd_turns_and_what_is_trained_on(spark):
     assert [chat.text[start:end] for start, end in chat.trained_spans] == [f"{long}<|im_end|>\n", "<|im_end|>\n"]
 
 
+def test_a_huge_conversation_is_hashed_and_rendered_in_parts(spark):
+    turns = spark.range(0, 50_000, 1, 2).selectExpr("id div 30000 AS conv_id", "id % 30000 AS turn", "'user' AS role")
+    parts = sorted(format_chats(turns.selectExpr("*", "string(turn) AS text")).collect())
+    assert [part[:2] for part in parts] == [(0, no) for no in range(30)]
+    assert "".join(part.text for part in parts) == rendered([("user", str(no)) for no in range(30_000)])
+
+
 def test_no_turns(spark):
     assert not format_chats(as_docs(spark, [], TURNS)).collect()

@@ -48,6 +48,11 @@ def test_groups_are_those_of_all_pairs(spark, rows, neighbours):
     assert_rows(grouped.where("member = 'mine'").select("doc_id", "n_shingles", "component_id", "kept"), expected)
 
 
+def test_different_texts_under_one_id_get_one_result(spark):
+    grouped = group_near_duplicates(as_docs(spark, [(1, "a b"), (2, "A b"), (2, "c d e f g h")]))
+    assert_rows(grouped.select("doc_id", "n_shingles", "component_id"), [(1, 1, 1), (2, 2, 1), (2, 2, 1)])
+
+
 def test_digits_agree_as_often_and_as_independently_as_the_bounds_assume():
     forest, pairs = Forest(), 2000
     unions = mix(np.arange(pairs * 40, dtype=np.uint64)).reshape(pairs, 40)

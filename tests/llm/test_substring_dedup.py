@@ -76,6 +76,13 @@ def test_repeated_passages_go(spark, rows, bin_bytes):
         assert gone or row.kept_text == (row.text or "")
 
 
+def test_different_texts_under_one_id_are_told_apart(spark):
+    passage = " ".join(prose(random.Random(4), 40))
+    docs = as_docs(spark, [(1, passage), (1, f"before {passage}")])
+    assert_rows(remove_repeated_bytes(docs).select("n_removed"), [(0,), (len(passage),)])
+    assert_rows(remove_repeated_passages(docs).select("n_removed"), [(0,), (0,)])
+
+
 def test_relays_change_no_result(spark, monkeypatch):
     docs = as_docs(spark, crowd() + patchwork(1))
     direct = remove_repeated_passages(docs).select("doc_id", "kept_text")
