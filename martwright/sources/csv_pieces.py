@@ -37,7 +37,10 @@ def read_pieces(
     factor = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _ASSUMED_COMPRESSION).otherwise(1)
     is_large = F.col("_metadata.file_size") * factor > largest_whole_file
     small = files_at(spark, paths, ~is_large)(format="text", schema="value string", wholetext=True)
-    records = F.substr("value", F.length(F.regexp_extract("value", _HEADER, 0)) + 1)
+    # Reading by lines drops the last line feed too, which matters to a field whose quote is never closed.
+    header_end = F.length(F.regexp_extract("value", _HEADER, 0))
+    text_end = F.length("value") - F.col("value").endswith("\n").cast("int")
+    records = F.substr("value", header_end + 1, text_end - header_end)
     pieces = small.select(*PLACE, _header(F.col("value")).alias("header"), records.alias("text"))
 
     large = files_at(spark, paths, is_large)

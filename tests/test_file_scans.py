@@ -71,6 +71,11 @@ def test_a_quoted_carriage_return_is_data(spark, tmp_path, schema):
     assert in_order(scan_csv(spark, write_files(tmp_path, {"a.csv": text}), schema)) == expected
 
 
+def test_a_quote_that_is_never_closed_takes_the_rest_of_the_file(spark, tmp_path, schema, either_way):
+    paths = write_files(tmp_path, {"a.csv": 'id,size,note\na,1,"open\nb,2,x\n\n', "b.csv": "id,size,note\n"})
+    assert in_order(either_way(spark, paths, schema)) == [("a", 1, "open\nb,2,x\n")]
+
+
 def test_random_csv_agrees_with_python(spark, tmp_path, either_way):
     """A third of the records have a wrong number of fields."""
     chance, text = random.Random(6), io.StringIO()

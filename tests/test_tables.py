@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from martwright.sources import parquet_tables
 from martwright.sources.databases import Connection, embedded_database
 from martwright.sources.sql_tables import Database, SqlTable
 from tests.support import assert_rows
@@ -134,6 +135,15 @@ def test_a_write_of_no_rows_commits_no_version(folder, tmp_path, rows):
     assert len(list(tmp_path.glob("t/versions/*.json"))) == table.count() == 6
 
 
+def test_a_streams_table_compacts_itself_and_still_knows_a_replay(spark, folder, monkeypatch):
+    monkeypatch.setattr(parquet_tables, "_MOST_STREAMED_WRITES", 2)
+    table = folder.table("t")
+    for batch_id in (0, 1, 2, 2):
+        table.in_batch(batch_id).append(spark.range(batch_id, batch_id + 1, 1, 1))
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+    assert table.storage().files == 1
+
+
 def test_a_second_parquet_writer_is_refused(folder, rows):
     table = folder.table("t")
     table.append(rows(("a", 1, "x")))
