@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 # Unicode white space, plus the four ASCII separators U+001C to U+001F.
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+# Cased since Unicode 14 to 16. Spark's case mappings know these letters, but the patterns of Java 17 don't.
+_RECENTLY_CASED = (
+    r"\u10FC\u1C89\u1C8A\u2C2F\u2C5F\uA7C0-\uA7DC\uA7F2-\uA7F4\uAB69"
+    r"\x{10570}-\x{105BC}\x{10780}\x{10783}-\x{107BA}\x{10D50}-\x{10D65}\x{10D70}-\x{10D85}"
+    r"\x{1DF00}-\x{1DF09}\x{1DF0B}-\x{1DF2A}\x{1E030}-\x{1E06D}"
+)
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}" + _RECENTLY_CASED
 _WORD_BREAK = "\t "
 
 

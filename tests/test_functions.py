@@ -45,6 +45,13 @@ def test_text_functions_agree_with_python(spark):
     assert evaluate(spark, title_case, lowered) == [text.title() for text in lowered]
 
 
+def test_a_word_continues_after_exactly_the_cased_letters(spark):
+    characters = [character for character in map(chr, range(0x21, 0x20000)) if character.isprintable()]
+    lines = [" ".join(f"{each}z" for each in characters[at : at + 500]) for at in range(0, len(characters), 500)]
+    words = " ".join(evaluate(spark, title_case, lines)).split(" ")
+    assert [each for each, word in zip(characters, words, strict=True) if word[-1] != f"{each}z".title()[-1]] == []
+
+
 def test_white_space_is_exactly_pythons(spark):
     characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
     text = "x".join(characters)
