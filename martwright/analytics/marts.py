@@ -144,7 +144,10 @@ def shipping_distances(
 
 
 def daily_category_revenue(lines: DataFrame, categories: DataFrame, grace_days: int = 30) -> DataFrame:
-    """Revenue per shipping deadline and category. Lines exported over `grace_days` after it are only counted."""
+    """Revenue per shipping deadline and category. Lines exported over `grace_days` after it are only counted.
+
+    The cents are a decimal, so that the results of several batches add up exactly, however large they are.
+    """
     deadline = F.col("ship_due_at")
     dated = lines.where(is_time(deadline)).withColumn("due_date", parse_time(deadline).cast("date"))
     timely = F.datediff(EXPORT_DATE, "due_date") <= grace_days
@@ -153,7 +156,7 @@ def daily_category_revenue(lines: DataFrame, categories: DataFrame, grace_days:
         .groupBy("due_date", "category")
         .agg(
             F.count_if(timely).alias("line_count"),
-            as_bigint(sum_cents(F.when(timely, F.col("price")))).alias("revenue_cents"),
+            sum_cents(F.when(timely, F.col("price"))).alias("revenue_cents"),
             F.count_if(~timely).alias("late_lines"),
         )
     )

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from martwright.analytics.lookups import product_categories
 from martwright.analytics.marts import daily_category_revenue
 from martwright.columns import EXPORT_DATE, ROW_NO, col
+from martwright.functions.numbers import as_bigint
 from martwright.marketplace import CUSTOMERS, MARKETPLACE, ORDER_ITEMS, ORDER_PAYMENTS, ORDERS, PRODUCTS, SELLERS
 from martwright.operators.cleaning import clean_columns
-from martwright.operators.joins import find_hot_keys
 from martwright.operators.keys import HASHED_ID, SURROGATE_ID
 from martwright.operators.missing import drop_incomplete, nan_as_null
 from martwright.operators.shaping import drop_columns, listed_rows, stack
@@ -20,10 +20,11 @@ from martwright.queries.files import CSV_SOURCES
 from martwright.queries.inputs import read_all_raw, read_archive, read_raw, undated, workspace
 from martwright.queries.summaries import table_totals
 from martwright.sources import archive
-from martwright.streaming.event_time import match_within_days, watch_quality
+from martwright.streaming.event_time import watch_quality
 from martwright.streaming.files import load_files, stage_files
 from martwright.streaming.loads import assign_keys, load_new_rows, upsert_latest
 from martwright.streaming.orphans import OrphanGate
+from martwright.streaming.pairing import Pairing
 from martwright.streaming.running import Replay, state_sized_for
 from martwright.streaming.totals import keep_totals
 
@@ -70,32 +71,20 @@ def stream_assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of an order row and a payment row for it that were exported at most a week apart."""
     folder = workspace(spark, "stream")
-    target = f"{folder.path}/pairs"
+    pairing = Pairing("order_id", _WEEK, folder.table("pairs"), folder.table("recent"))
     history = {
-        "orders": read_raw(spark, data_dir, ORDERS).select(ROW_NO, EXPORT_DATE, "order_id", "customer_id"),
-        "payments": read_raw(spark, data_dir, ORDER_PAYMENTS).select(ROW_NO, EXPORT_DATE, "order_id", "payment_value"),
+        "left": read_raw(spark, data_dir, ORDERS).select(ROW_NO, EXPORT_DATE, "order_id", "customer_id"),
+        "right": read_raw(spark, data_dir, ORDER_PAYMENTS).select(ROW_NO, EXPORT_DATE, "order_id", "payment_value"),
     }
-    hot = {name: find_hot_keys(rows, "order_id") for name, rows in history.items()}
-
-    def pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
-        matches = match_within_days(
-            orders, nan_as_null(payments), "order_id", _WEEK, left_hot=hot["orders"], right_hot=hot["payments"]
-        )
-        return matches.select(
-            F.col("left.row_no").alias("order_row_no"),
-            F.col("right.row_no").alias("payment_row_no"),
-            "left.order_id",
-            "left.customer_id",
-            "right.payment_value",
-            F.datediff("right.export_date", "left.export_date").alias("lag_days"),
-        )
-
-    def job(orders: DataFrame, payments: DataFrame) -> DataStreamWriter:
-        return pairs(orders, payments).writeStream.format("parquet").option("path", target)
-
-    with state_sized_for(spark, sum(rows.count() for rows in history.values())):
-        Replay(folder).tables(history, _export_day(), job)
-    return spark.read.schema(pairs(**history).schema).parquet(target)
+    Replay(folder).tables(history, _export_day(), lambda left, right: pairing.writer(left, nan_as_null(right)))
+    return pairing.pairs.read().select(
+        F.col("left.row_no").alias("order_row_no"),
+        F.col("right.row_no").alias("payment_row_no"),
+        "left.order_id",
+        "left.customer_id",
+        "right.payment_value",
+        F.datediff("right.export_date", "left.export_date").alias("lag_days"),
+    )
 
 
 def stream_hold_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +131,7 @@ def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     Replay(folder).tables({"items": read_raw(spark, data_dir, ORDER_ITEMS)}, F.col(ROW_NO), job)
-    return totals.read()
+    return totals.read().withColumn("revenue_cents", as_bigint(F.col("revenue_cents")))
 
 
 def stream_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import find_hot_keys
 from martwright.queries import streams, streams_sql
 from martwright.sources.parquet_tables import ParquetTable
-from martwright.streaming import running
+from martwright.streaming import pairing, running
 from martwright.streaming.event_time import match_within_days
 from tests.support import assert_rows, run_sql
 
@@ -44,6 +44,7 @@ def interrupt_after_commits(monkeypatch, tables: int) -> set[str]:
         (streams.stream_load_new_items, 1),
         (streams.stream_upsert_customers, 1),
         (streams.stream_assign_keys, 2),
+        (streams.stream_match_payments, 2),
         (streams.stream_hold_orphans, 4),
         (streams.stream_quality_windows, 1),
         (streams.stream_category_revenue, 2),
@@ -87,6 +88,49 @@ def test_matching_salts_hot_keys_and_forgets_old_rows(spark, folder):
     assert state.count() < 30_000 / 5
 
 
+def test_pairing_salts_a_key_that_turns_hot_late_and_forgets_old_rows(spark, folder, monkeypatch):
+    def side(rows: int, key: str):
+        day = f"date_add(DATE '1969-12-01', int(id * 90 / {rows})) AS export_date"
+        return spark.range(rows).selectExpr("id AS row_no", day, f"{key} AS k")
+
+    salted = []
+
+    def match_and_record(*arguments, left_hot, **options):
+        salted.append(len(left_hot[("k",)]))
+        return match_within_days(*arguments, left_hot=left_hot, **options)
+
+    monkeypatch.setattr(pairing, "match_within_days", match_and_record)
+    history = {"left": side(60_000, "if(id < 42000, id, 45000)"), "right": side(54_000, "nullif(id, 5)")}
+    job = pairing.Pairing("k", 7, folder.table("pairs"), folder.table("recent"))
+    running.Replay(folder).tables(history, F.unix_date("export_date"), job.writer)
+
+    expected = history["left"].alias("l").join(history["right"].alias("r"), "k")
+    expected = expected.where(F.abs(F.datediff("l.export_date", "r.export_date")) <= 7).select("l.row_no", "r.row_no")
+    assert_rows(job.pairs.read().select("left.row_no", "right.row_no"), expected)
+    assert (salted[0], salted[-1]) == (0, 1)
+    assert job.recent.count() < 114_000 / 10
+
+
+def test_pairing_waits_for_a_stream_that_lags_far_behind(spark, folder):
+    rows = spark.range(40).selectExpr("id AS row_no", "DATE '2024-01-01' + int(id) AS export_date", "id % 7 AS k")
+    history = {"left": rows.withColumn("lag", F.lit(0)), "right": rows.withColumn("lag", F.lit(100))}
+    job = pairing.Pairing("k", 7, folder.table("pairs"), folder.table("recent"))
+    running.Replay(folder).tables(history, F.col("row_no") + F.col("lag"), job.writer)
+    expected = [(one, other) for one in range(40) for other in (one - 7, one, one + 7) if 0 <= other < 40]
+    assert_rows(job.pairs.read().select("left.row_no", "right.row_no"), expected)
+
+
+def test_revenue_beyond_a_bigint_adds_up_exactly_across_batches(spark, data_root, tmp_path):
+    items, products = (f"raw_{name}.parquet" for name in ("order_items", "products"))
+    spark.read.parquet(str(data_root / "sf0.001" / products)).write.parquet(str(tmp_path / products))
+    same_day = {"export_date": F.lit("2024-03-07").cast("date"), "ship_due_at": F.lit("3/7/2024 9:05")}
+    line = spark.read.parquet(str(data_root / "sf0.001" / items)).limit(1).withColumns(same_day)
+    prices = F.posexplode(F.lit([1e17, 1e17, 1e17, -1e17, -1e17, -1e17, 2.5])).alias("row_no", "price")
+    lines = line.drop("row_no", "price").select("*", prices).withColumn("order_item_id", F.col("row_no"))
+    lines.to(line.schema).write.parquet(str(tmp_path / items))
+    assert_rows(streams.stream_category_revenue(spark, str(tmp_path)).select("line_count", "revenue_cents"), [(7, 250)])
+
+
 def test_a_key_that_is_hot_on_both_sides_pairs_each_row_once(spark):
     rows = spark.range(30).selectExpr("id AS row_no", "DATE '2024-01-01' AS export_date", "id % 2 AS k")
     hot = {("k",): [rows.where("k = 1").select(F.xxhash64("k")).first()[0]]}
