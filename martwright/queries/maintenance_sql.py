@@ -2,20 +2,8 @@
 
 from martwright.marketplace import MARKETPLACE
 from martwright.model import TableSpec
-from martwright.queries.common_sql import EARLIER, conformed, ids, key_maps, listed, union
+from martwright.queries.common_sql import conformed, ids, key_maps, listed, union
 from martwright.queries.maintenance import FAULTY_FROM, FAULTY_UNTIL
-from martwright.queries.summaries import ID_COLUMNS
-from martwright.queries.warehouse_sql import INCREMENTAL_LOAD
-
-RECOVER_KEY_MAPS = f"""
-WITH loaded AS MATERIALIZED ({INCREMENTAL_LOAD}), {key_maps("backup", EARLIER)},
-{key_maps("lost", order=f"min(row_no) FILTER ({EARLIER}) NULLS LAST, min(row_no)")}
-""" + union(
-    f"""SELECT '{name}' AS id_column, surrogate_id, hashed_id, surrogate_id >= backed_up AS recovered
-    FROM {name}_lost, (SELECT count(*) AS backed_up FROM {name}_backup)
-    WHERE NOT recovered OR surrogate_id IN (SELECT {name} FROM loaded)"""
-    for name in ID_COLUMNS
-)
 
 _RUNS = (1, 2, 3)
 _RUN_NO = f"(1 + (export_date >= '{FAULTY_FROM}')::INT + (export_date >= '{FAULTY_UNTIL}')::INT)"

@@ -255,10 +255,6 @@ SHAPES = {
         "product_height_cm_final double, product_width_cm_final double",
     ),
     "purge_canceled_orders": ("source_name, row_no", "source_name string, row_no bigint, order_id string"),
-    "recover_key_maps": (
-        "id_column, surrogate_id",
-        "id_column string, surrogate_id bigint, hashed_id string, recovered boolean",
-    ),
     "refresh_sql_warehouse": (
         "source_name",
         "source_name string, stored_rows bigint, id_sum bigint, identity_values bigint",
@@ -325,11 +321,6 @@ SHAPES = {
         "source_name string, column_name string, data_type string, row_count bigint, null_count bigint, "
         "value_sum double",
     ),
-    "stop_on_absent_export": (
-        "run_no, source_name",
-        "run_no int, source_name string, outcome string, absent boolean, staged_rows bigint, stored_rows bigint, "
-        "id_sum bigint",
-    ),
     "stream_assign_keys": ("row_no", "row_no bigint, hashed_id string, surrogate_id bigint"),
     "stream_category_revenue": (
         "due_date, category",
@@ -384,9 +375,9 @@ SHAPES = {
 }
 
 
-def rows_in_shape(name: str, result: DataFrame) -> list[Row]:
+def rows_in_shape(name: str, result: DataFrame, shapes: dict[str, tuple[str, str]] = SHAPES) -> list[Row]:
     """The rows of the run of that name, once its column types and its key have been checked."""
-    key, columns = SHAPES[name]
+    key, columns = shapes[name]
     assert ", ".join(map(" ".join, result.dtypes)) == columns
     rows = result.collect()
     assert len({tuple(row[column] for column in key.split(", ")) for row in rows}) == len(rows)

@@ -22,7 +22,6 @@ FIXED_ROWS = {
     "refresh_warehouse": 8,
     "refresh_with_inferred_types": 46,
     "stage_sources": 47,
-    "stop_on_absent_export": 24,
     "stream_refresh_warehouse": 8,
 }
 
