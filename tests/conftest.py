@@ -12,9 +12,12 @@ from tests import awkward_data
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """Its time zone has daylight saving and is not UTC, to catch anything that depends on the zone."""
+    """Its time zone has daylight saving and is not UTC, to catch anything that depends on the zone.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
