@@ -8,9 +8,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from martwright.columns import ROW_NO, RUN_NO, col
+from martwright.functions.ids import packed_id, unpacked_id
 from martwright.operators.joins import HotKeys, find_hot_keys, join_on_keys
 from martwright.operators.matching import known_rows
 from martwright.operators.ordering import number_rows
@@ -28,6 +29,12 @@ def ids_as_text(rows: DataFrame, id_columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: col(name).cast("string") for name in numeric}) if numeric else rows
 
 
+def pack_ids(rows: DataFrame, id_columns: Iterable[str]) -> DataFrame:
+    """Replace each id by its `packed_id`, which joins and groups alike but is cheaper to shuffle."""
+    packed = {name: packed_id(name) for name in id_columns}
+    return rows.withColumns(packed) if packed else rows
+
+
 def number_ids(
     rows: DataFrame,
     id_column: str,
@@ -42,14 +49,15 @@ def number_ids(
     """
     run = [RUN_NO] if RUN_NO in rows.columns else []
     order = col(order) if isinstance(order, str) else order
-    ids = rows.select(col(id_column).cast("string").alias(HASHED_ID), order.alias("seen"), *run)
+    ids = rows.select(packed_id(id_column).alias(HASHED_ID), order.alias("seen"), *run)
     if known is not None:
-        ids = ids.unionByName(known.select(HASHED_ID), allowMissingColumns=True)
+        ids = ids.unionByName(known.select(packed_id(HASHED_ID).alias(HASHED_ID)), allowMissingColumns=True)
     # A known id brings a row that is `seen` nowhere, so one shuffle does the work of an anti join too.
     firsts = ids.groupBy(HASHED_ID).agg(
         F.expr("bool_and(seen IS NOT NULL) AS is_new"), *[F.min(name).alias(name) for name in ["seen", *run]]
     )
     numbered, next_number = number_rows(firsts.where("is_new").drop("is_new"), SURROGATE_ID, ["seen"], start)
+    numbered = numbered.withColumn(HASHED_ID, unpacked_id(HASHED_ID))
     # Telling the optimizer that nothing is new spares whatever follows its work.
     return (numbered if next_number > start else numbered.limit(0)).select(SURROGATE_ID, HASHED_ID, *run)
 
@@ -60,9 +68,9 @@ def remap_keys(
     """Replace each id column by its surrogate key, or by null if its map lacks the id.
 
     Columns keep their names and places. With `as_of_run`, an id that was first seen in a later run
-    than the row's own is unknown to that row.
+    than the row's own is unknown to that row. A column may have been through `pack_ids` if its map has too.
     """
-    rows = ids_as_text(rows, key_maps)
+    rows = ids_as_text(rows, [name for name in key_maps if key_maps[name].schema[HASHED_ID].dataType != BinaryType()])
     hot = find_hot_keys(rows, *key_maps) if hot is None else hot
     for name, key_map in key_maps.items():
         entries = [F.col(HASHED_ID).alias(name), F.col(SURROGATE_ID).alias("_surrogate")]

@@ -19,7 +19,7 @@ from martwright.model import Model, TableSpec, id_owners
 from martwright.operators.cleaning import clean_columns, drop_bad_times, voted_times
 from martwright.operators.dedup import keep_first
 from martwright.operators.joins import hot_keys_unless_small
-from martwright.operators.keys import HASHED_ID, SURROGATE_ID, KeyMaps, ids_as_text, remap_keys
+from martwright.operators.keys import HASHED_ID, SURROGATE_ID, KeyMaps, pack_ids, remap_keys
 from martwright.operators.matching import first_new_rows, known_rows, new_rows
 from martwright.operators.missing import drop_incomplete, fill_defaults, nan_as_null
 from martwright.operators.shaping import stack
@@ -84,22 +84,25 @@ def conform_table(
     With `run_by_run`, the rows of each `run_no` are conformed as if they had come alone and knew only
     the ids seen by then. Rows whose load key is among the `stored` ones are left out.
 
-    Steps are moved wherever that can't change the result. Ids and times become numbers before copies
-    are grouped, which narrows the rows that are shuffled. Text, the dearest to clean, waits until
+    Steps are moved wherever that can't change the result. Ids are packed and times parsed before
+    the first join, which narrows the rows that are shuffled. Text, the dearest to clean, waits until
     the incomplete rows are gone. Rows that are equal in every column share their whole fate, so a
     table without a key is deduplicated only at the end. Stored rows, which are most of a full snapshot,
     leave as soon as their load key is known, before their other ids are looked up.
     """
     key = [*([RUN_NO] if run_by_run else []), *dedup_columns(rows, spec)]
-    rows = nan_as_null(ids_as_text(rows.drop(EXPORT_DATE), spec.id_columns))
+    rows = nan_as_null(pack_ids(rows.drop(EXPORT_DATE), spec.id_columns))
+    key_maps = {name: pack_ids(key_maps[name], [HASHED_ID]) for name in spec.id_columns}
     dedup_again = not spec.dedup_key or cleaning_can_merge(rows, spec)
+    early = set(times).intersection(cleanable_columns(rows, spec)).difference(key, spec.defaults)
+    rows = clean_columns(rows, sorted(early), times)
     if stored is not None and len(spec.load_key) == 1 and (name := spec.load_key[0]) in spec.id_columns:
         loaded = stored.select(col(name).alias(SURROGATE_ID))
         key_maps, stored = {**key_maps, name: new_rows(key_maps[name], loaded, [SURROGATE_ID], nulls_match=False)}, None
     skips_stored_early = stored is not None and key == list(spec.load_key) and not dedup_again
 
     is_keyed_by_id = key == [spec.own_id]
-    joined_ids = spec.foreign_keys if is_keyed_by_id else sorted(spec.id_columns, key=lambda name: name in key)
+    joined_ids = spec.foreign_keys if is_keyed_by_id else spec.id_columns
     hot = hot_keys_unless_small(rows, *joined_ids)
 
     def remapped(rows: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -114,8 +117,7 @@ def conform_table(
         rows = remapped(rows, joined_ids)
         # Of two equal rows, one may have a gap where the other's export had no such column.
         if spec.dedup_key or ABSENT in rows.columns:
-            early = set(times).intersection(cleanable_columns(rows, spec)).difference(key, spec.defaults)
-            rows = keep_first(clean_columns(rows, sorted(early), times), key)
+            rows = keep_first(rows, key)
 
     rows = drop_incomplete(fill_defaults(rows, spec.defaults)).drop(ABSENT)
     texts = cleanable_columns(rows, spec)

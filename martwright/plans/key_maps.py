@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from martwright.columns import ROW_NO, RUN_NO, col
-from martwright.operators.keys import HASHED_ID, SURROGATE_ID, number_ids
+from martwright.functions.ids import unpacked_id
+from martwright.operators.keys import HASHED_ID, SURROGATE_ID, number_ids, pack_ids
 from martwright.operators.matching import known_rows, new_rows
 from martwright.operators.shaping import align, no_rows, stack
 from martwright.runtime import concurrently, materialize_as_parquet
@@ -92,17 +93,21 @@ class KeyStore:
         used = stack(table.read().select(col(id_column).alias(SURROGATE_ID)) for table in doubtful)
         return new_rows(used.dropna().distinct(), self.read(id_column), [SURROGATE_ID]).isEmpty()
 
-    def lacking(self, id_column: str, entries: DataFrame) -> DataFrame:
-        """Those of these map entries that the map lacks. Raises if any contradicts the map or another."""
-        both = align(entries, _KEY_MAP).withColumn("known", F.lit(False))
-        both = both.unionByName(self.read(id_column).withColumn("known", F.lit(True)))
+    def lacking(self, id_column: str, entries: DataFrame, *, packed: bool = False) -> DataFrame:
+        """Those of these map entries that the map lacks. Raises if any contradicts the map or another.
+
+        The ids come back as text, even if they were given `packed`.
+        """
+        known = pack_ids(self.read(id_column), [HASHED_ID])
+        both = align(entries if packed else pack_ids(entries, [HASHED_ID]), known.schema)
+        both = both.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
         pairs = materialize_as_parquet(
             both.groupBy(SURROGATE_ID, HASHED_ID).agg(F.min(RUN_NO).alias(RUN_NO), F.bool_or("known").alias("known"))
         )
-        for side in (SURROGATE_ID, HASHED_ID):
-            if clash := pairs.groupBy(side).count().where("count > 1").first():
+        for side, shown in [(SURROGATE_ID, col(SURROGATE_ID)), (HASHED_ID, unpacked_id(HASHED_ID))]:
+            if clash := pairs.groupBy(side).count().where("count > 1").select(shown.alias(side)).first():
                 raise ValueError(f"The {side} {clash[side]!r} would be in the key map of {id_column} twice")
-        return pairs.where("NOT known").drop("known")
+        return pairs.where("NOT known").drop("known").withColumn(HASHED_ID, unpacked_id(HASHED_ID))
 
     def _next_number(self, id_column: str) -> int:
         highest = self.folder.table(id_column).highest(SURROGATE_ID)

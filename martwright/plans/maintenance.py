@@ -5,8 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from martwright.columns import ROW_NO, RUN_NO, col
+from martwright.functions.ids import packed_id
 from martwright.model import TableSpec, id_owners
-from martwright.operators.keys import HASHED_ID, SURROGATE_ID
+from martwright.operators.keys import HASHED_ID, SURROGATE_ID, pack_ids
 from martwright.operators.shaping import stack
 from martwright.plans.conform import Tables
 from martwright.plans.load import Warehouse
@@ -64,12 +65,12 @@ def recover_key_maps(warehouse: Warehouse, source_rows: Tables) -> dict[str, int
         entries = [
             stored[spec.name]
             .select(ROW_NO, RUN_NO, col(name).alias(SURROGATE_ID))
-            .join(source_rows[spec.name].select(ROW_NO, col(name).cast("string").alias(HASHED_ID)), ROW_NO)
+            .join(source_rows[spec.name].select(ROW_NO, packed_id(name).alias(HASHED_ID)), ROW_NO)
             .drop(ROW_NO)
             for spec in warehouse.model
             if name in spec.id_columns and spec.name in stored
         ]
-        return keys.lacking(name, stack([keys.read(name).limit(0), *entries]))
+        return keys.lacking(name, stack([pack_ids(keys.read(name).limit(0), [HASHED_ID]), *entries]), packed=True)
 
     recovered = concurrently(lacking, id_owners(warehouse.model))
     concurrently(lambda name: keys.folder.table(name).append(recovered[name]), recovered)
