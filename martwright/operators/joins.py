@@ -46,11 +46,13 @@ def find_hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> HotKeys:
 
 def hot_keys_unless_small(rows: DataFrame, *keys: str | Sequence[str]) -> HotKeys:
     """Like `find_hot_keys`, without the scan for a table so small that Spark would broadcast it whole."""
-    if not keys:
-        return {}
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return {} if not keys or is_small(rows) else find_hot_keys(rows, *keys)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast this table whole."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return find_hot_keys(rows, *keys) if size > limit else {}
+    return _estimated_bytes(rows) <= limit
 
 
 def join_on_keys(
@@ -100,3 +102,7 @@ def every_salt(key: Sequence[Column], hot_values: Sequence[int], ways: int) -> C
     """For the other side: a copy of the row for each salt that its key can get."""
     last = F.when(F.xxhash64(*key).isin(*hot_values), ways - 1).otherwise(0)
     return F.explode(F.sequence(F.lit(0), last))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

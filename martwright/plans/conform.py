@@ -13,17 +13,19 @@ The order of the steps decides which rows survive, so it is part of the job's de
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
-from martwright.columns import ABSENT, EXPORT_DATE, RUN_NO, col, data_columns, text_columns
+from martwright.columns import ABSENT, EXPORT_DATE, ROW_NO, RUN_NO, col, cols, data_columns, text_columns
 from martwright.model import Model, TableSpec, id_owners
+from martwright.operators.bitmaps import filter_by_numbers
 from martwright.operators.cleaning import clean_columns, drop_bad_times, voted_times
 from martwright.operators.dedup import keep_first
-from martwright.operators.joins import hot_keys_unless_small
+from martwright.operators.joins import hot_keys_unless_small, is_small
 from martwright.operators.keys import HASHED_ID, SURROGATE_ID, KeyMaps, pack_ids, remap_keys
 from martwright.operators.matching import first_new_rows, known_rows, new_rows
 from martwright.operators.missing import drop_incomplete, fill_defaults, nan_as_null
 from martwright.operators.shaping import stack
-from martwright.runtime import concurrently, materialize
+from martwright.runtime import concurrently, materialize, materialize_as_parquet
 
 Tables = Mapping[str, DataFrame]
 # For some or all tables, by name, the columns that hold times. The other tables vote.
@@ -78,6 +80,7 @@ def conform_table(
     *,
     run_by_run: bool = False,
     stored: DataFrame | None = None,
+    mostly_stored: bool = False,
 ) -> DataFrame:
     """One table after all six steps, with the `row_no` of each surviving row.
 
@@ -88,8 +91,10 @@ def conform_table(
     the first join, which narrows the rows that are shuffled. Text, the dearest to clean, waits until
     the incomplete rows are gone. Rows that are equal in every column share their whole fate, so a
     table without a key is deduplicated only at the end. Stored rows, which are most of a full snapshot,
-    leave as soon as their load key is known, before their other ids are looked up.
+    leave as soon as their load key is known, before their other ids are looked up. If a large table with
+    several ids is `mostly_stored`, a pass over its keys alone finds those rows, and they enter no shuffle.
     """
+    is_screened = mostly_stored and stored is not None and len(spec.id_columns) > 1 and _is_worth_screening(rows)
     key = [*([RUN_NO] if run_by_run else []), *dedup_columns(rows, spec)]
     rows = nan_as_null(pack_ids(rows.drop(EXPORT_DATE), spec.id_columns))
     key_maps = {name: pack_ids(key_maps[name], [HASHED_ID]) for name in spec.id_columns}
@@ -98,16 +103,23 @@ def conform_table(
     rows = clean_columns(rows, sorted(early), times)
     if stored is not None and len(spec.load_key) == 1 and (name := spec.load_key[0]) in spec.id_columns:
         loaded = stored.select(col(name).alias(SURROGATE_ID))
-        key_maps, stored = {**key_maps, name: new_rows(key_maps[name], loaded, [SURROGATE_ID], nulls_match=False)}, None
+        unloaded = new_rows(key_maps[name], loaded, [SURROGATE_ID], nulls_match=False)
+        key_maps[name], stored = materialize_as_parquet(unloaded) if is_screened else unloaded, None
     skips_stored_early = stored is not None and key == list(spec.load_key) and not dedup_again
 
     is_keyed_by_id = key == [spec.own_id]
     joined_ids = spec.foreign_keys if is_keyed_by_id else spec.id_columns
-    hot = hot_keys_unless_small(rows, *joined_ids)
+    hot = hot_keys_unless_small(rows, *(spec.id_columns if is_screened else joined_ids))
 
     def remapped(rows: DataFrame, names: Iterable[str]) -> DataFrame:
         return remap_keys(rows, {name: key_maps[name] for name in names}, hot=hot, as_of_run=run_by_run)
 
+    if is_screened and (skips_stored_early or (stored is None and spec.load_key[0] in key)):
+        key_ids = [name for name in spec.load_key if name in spec.id_columns]
+        unstored = remapped(rows.select(ROW_NO, *cols(spec.load_key)), key_ids)
+        unstored = drop_incomplete(unstored if stored is None else new_rows(unstored, stored, key), key_ids)
+        rows = filter_by_numbers(rows, unstored, ROW_NO)
+
     if is_keyed_by_id:
         rows = remapped(_first_copies_by_id(rows, spec.own_id, key_maps[spec.own_id]), joined_ids)
     elif skips_stored_early:
@@ -165,6 +177,10 @@ def surviving_key_maps(
     return key_maps
 
 
+def _is_worth_screening(rows: DataFrame) -> bool:
+    return isinstance(rows.schema[ROW_NO].dataType, IntegralType) and not is_small(rows)
+
+
 def _first_copies_by_id(rows: DataFrame, id_column: str, key_map: DataFrame) -> DataFrame:
     """The first row of each id that is in the map, with its surrogate key in the id's place."""
     firsts = keep_first(rows, [id_column], lookup=key_map.select(col(HASHED_ID).alias(id_column), SURROGATE_ID))

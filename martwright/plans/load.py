@@ -129,8 +129,8 @@ class Warehouse:
             key_maps = surviving_key_maps(self.model, staged, key_maps, times, self.read())
 
         def rows_to_store(spec: TableSpec) -> DataFrame:
-            stored = None if upsert else self._stored_rows(spec, key_maps, delta)
-            return conform_table(staged[spec.name], spec, key_maps, times[spec.name], stored=stored)
+            rows, stored = staged[spec.name], None if upsert else self._stored_rows(spec, key_maps, delta)
+            return conform_table(rows, spec, key_maps, times[spec.name], stored=stored, mostly_stored=not delta)
 
         self._store(staged, rows_to_store, upsert=upsert, evolving=evolving)
 
