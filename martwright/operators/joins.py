@@ -18,6 +18,7 @@ HotKeys = Mapping[tuple[str, ...], Sequence[int]]
 HOT_KEY_ROWS = 10_000
 _SAMPLE_FRACTION = 0.01
 _MOST_HOT_VALUES = 100
+_TINY_BYTES = 1 << 20
 
 
 def find_hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> HotKeys:
@@ -55,6 +56,11 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
+def shuffled_unless_tiny(table: DataFrame) -> DataFrame:
+    """Keep a table that is joined again and again from being broadcast, which would collect it anew each time."""
+    return table.hint("merge") if _estimated_bytes(table) > _TINY_BYTES else table
+
+
 def join_on_keys(
     rows: DataFrame,
     table: DataFrame,

@@ -20,7 +20,7 @@ from martwright.model import Model, TableSpec, id_owners
 from martwright.operators.bitmaps import filter_by_numbers
 from martwright.operators.cleaning import clean_columns, drop_bad_times, voted_times
 from martwright.operators.dedup import keep_first
-from martwright.operators.joins import hot_keys_unless_small, is_small
+from martwright.operators.joins import hot_keys_unless_small, is_small, shuffled_unless_tiny
 from martwright.operators.keys import HASHED_ID, SURROGATE_ID, KeyMaps, pack_ids, remap_keys
 from martwright.operators.matching import first_new_rows, known_rows, new_rows
 from martwright.operators.missing import drop_incomplete, fill_defaults, nan_as_null
@@ -101,6 +101,8 @@ def conform_table(
     dedup_again = not spec.dedup_key or cleaning_can_merge(rows, spec)
     early = set(times).intersection(cleanable_columns(rows, spec)).difference(key, spec.defaults)
     rows = clean_columns(rows, sorted(early), times)
+    if stored is not None:
+        stored = shuffled_unless_tiny(stored).select(cols(spec.load_key))
     if stored is not None and len(spec.load_key) == 1 and (name := spec.load_key[0]) in spec.id_columns:
         loaded = stored.select(col(name).alias(SURROGATE_ID))
         unloaded = new_rows(key_maps[name], loaded, [SURROGATE_ID], nulls_match=False)
@@ -112,7 +114,8 @@ def conform_table(
     hot = hot_keys_unless_small(rows, *(spec.id_columns if is_screened else joined_ids))
 
     def remapped(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-        return remap_keys(rows, {name: key_maps[name] for name in names}, hot=hot, as_of_run=run_by_run)
+        used = {name: shuffled_unless_tiny(key_maps[name]) for name in names}
+        return remap_keys(rows, used, hot=hot, as_of_run=run_by_run)
 
     if is_screened and (skips_stored_early or (stored is None and spec.load_key[0] in key)):
         key_ids = [name for name in spec.load_key if name in spec.id_columns]

@@ -18,7 +18,7 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     # Split the uneven partitions that are left once the hottest keys are salted.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where each partition of a key map turns out this small, join by hash and leave the large table unsorted.
+    # Where each partition of one side turns out this small, join by hash and leave the large table unsorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load builds and compiles hundreds of small plans, and a stream repeats them for every batch.
