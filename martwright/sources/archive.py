@@ -6,14 +6,25 @@ Spark can name folders but not files, so each export is unpacked into a folder n
     <landing>/source_name=orders/shard=0000000000000003/file=10000000000000000042_2024-03-07.csv/part-*.txt
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+import uuid
+from collections.abc import Iterable, Sequence
+from itertools import groupby
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from martwright.sources.filesystem import Location
+
 # Added to `file_no` in names. With it, the names of all 64-bit numbers sort as the numbers do.
 _NAME_OFFSET = str(10**19)
 _NAME = r"/file=(\d{20})_(\d{4}-\d\d-\d\d)[^/]*/[^/]*$"
 # The most folders that Spark lists in one go rather than with a task for each.
 _FILES_PER_SHARD = 32
+# How Spark spells values in folder names.
+_ESCAPED = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def unpack(archive: DataFrame, landing: str, *above: str) -> None:
@@ -27,7 +38,11 @@ def unpack(archive: DataFrame, landing: str, *above: str) -> None:
     tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = files.repartitionByRange(tasks, "file").sortWithinPartitions(*above, "source_name", "file")
     shard = F.expr(f"lpad(monotonically_increasing_id() div {_FILES_PER_SHARD}, 16, '0')")
-    ordered.withColumn("shard", shard).write.partitionBy(*above, "source_name", "shard", "file").text(landing)
+    sharded, levels = ordered.withColumn("shard", shard), [*above, "source_name", "shard", "file"]
+    if mounted := Location(archive.sparkSession, landing).mounted_path():
+        _write_mounted(sharded, levels, mounted)
+    else:
+        sharded.write.partitionBy(*levels).text(landing)
 
 
 def file_no(file_path: Column | str = "file_path") -> Column:
@@ -40,5 +55,27 @@ def export_date(file_path: Column | str = "file_path") -> Column:
     return F.regexp_extract(file_path, _NAME, 2).cast("date")
 
 
+def _write_mounted(files: DataFrame, levels: Sequence[str], landing: str) -> None:
+    """Let the tasks write what Spark's text writer would, into a new folder that all of them have mounted.
+
+    Without its native library, Hadoop starts a `chmod` process there for each folder, file and checksum,
+    which takes far longer than writing a small export. A task that is run again writes the same paths.
+    """
+
+    def write(rows: Iterable[Row]) -> None:
+        for values, texts in groupby(rows, lambda row: row[:-1]):
+            names = [re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", value or _NO_VALUE) for value in values]
+            folder = Path(landing, *(f"{level}={name}" for level, name in zip(levels, names)))
+            folder.mkdir(parents=True, exist_ok=True)
+            draft = folder / f".{uuid.uuid4().hex}.draft"
+            with draft.open("wb") as stream:
+                stream.writelines((row[-1] or b"") + b"\n" for row in texts)
+            draft.replace(folder / "part-00000.txt")
+
+    Path(landing).mkdir(parents=True)
+    values = [F.col(level).cast("string") for level in levels]
+    files.select(*values, F.col("file_text").cast("binary")).foreachPartition(write)
+
+
 def _offset() -> Column:
     return F.lit(_NAME_OFFSET).cast("decimal(20, 0)")

@@ -28,6 +28,11 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def mounted_path(self) -> str | None:
+        """The absolute path by which the operating system knows this, or None if only Hadoop can reach it."""
+        uri = self._system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
