@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martwright.operators.shaping import stack
-from martwright.runtime import concurrently
+from martwright.runtime import concurrently, reading_small_files
 from martwright.sources.archive import unpack
 from martwright.sources.filesystem import Location
 from martwright.sources.parquet_tables import Folder
@@ -36,11 +36,12 @@ def state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process whatever has arrived since the progress saved in `checkpoint`, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with reading_small_files(SparkSession.active()):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 class Replay:
