@@ -25,14 +25,15 @@ def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each table by one append per quarter, compact the warehouse, and report each table's rows and files."""
     raw = read_all_raw(spark, data_dir)
     warehouse = Warehouse.in_folder(MARKETPLACE, workspace(spark, "warehouse"))
-    conformed = conform_tables(MARKETPLACE, raw, warehouse.keys.extend_all(owner_rows(MARKETPLACE, raw)))
+    # As its `run_no`, each row takes its quarter along, which spares joining it back afterwards.
+    quarter = F.year(EXPORT_DATE) * 10 + F.quarter(EXPORT_DATE)
+    quarterly = {name: rows.withColumn(RUN_NO, quarter) for name, rows in raw.items()}
+    conformed = conform_tables(MARKETPLACE, quarterly, warehouse.keys.extend_all(owner_rows(MARKETPLACE, raw)))
 
     def append_by_quarter(spec: TableSpec) -> None:
         table, rows = warehouse.table(spec), drop_columns(conformed[spec.name], *spec.withheld)
-        table.create(rows.schema, spec.identity)
-        quarter = F.year(EXPORT_DATE) * 10 + F.quarter(EXPORT_DATE)
-        dated = rows.join(raw[spec.name].select(ROW_NO, quarter.alias("quarter")), ROW_NO)
-        dated = materialize_as_parquet(dated, "quarter")
+        table.create(rows.drop(RUN_NO).schema, spec.identity)
+        dated = materialize_as_parquet(rows.withColumnRenamed(RUN_NO, "quarter"), "quarter")
         for (each,) in sorted(dated.select("quarter").distinct().collect()):
             table.append(dated.where(F.col("quarter") == each).drop("quarter"))
 

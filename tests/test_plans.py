@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from martwright.marketplace import CUSTOMERS, ORDER_ITEMS, PRODUCTS
+from martwright.marketplace import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, PRODUCTS
 from martwright.operators.matching import new_rows
 from martwright.plans.conform import conform_table
-from martwright.queries import cleaning, conforming, files, keys, profiles, reports
+from martwright.queries import cleaning, conforming, files, keys, maintenance, profiles, reports
 from martwright.queries.inputs import read_raw
 from martwright.sources.csv_files import csv_records
 from martwright.sources.csv_pieces import read_pieces
@@ -74,3 +74,17 @@ def test_stored_order_lines_leave_before_their_product_and_seller_are_looked_up(
     unloaded = conform_table(read_raw(spark, sample_dir, ORDER_ITEMS), ORDER_ITEMS, key_maps, (), stored=stored)
     plan = unloaded._jdf.queryExecution().optimizedPlan().toString()
     assert re.findall(r"Range \(0, (\d+)", plan) == ["101", "104", "102", "103"]
+
+
+def test_rows_are_split_by_quarter_without_a_join(spark, awkward_dir, monkeypatch):
+    plans, store = [], maintenance.materialize_as_parquet
+
+    def noting_the_plan(rows, *partition_by):
+        plans.append(final_plan(rows))
+        return store(rows, *partition_by)
+
+    monkeypatch.setattr(maintenance, "MARKETPLACE", (GEOLOCATION,))
+    monkeypatch.setattr(maintenance, "read_all_raw", lambda *at: {GEOLOCATION.name: read_raw(*at, GEOLOCATION)})
+    monkeypatch.setattr(maintenance, "materialize_as_parquet", noting_the_plan)
+    maintenance.compact_warehouse(spark, awkward_dir)
+    assert list(map(shuffles, plans)) == [1]
