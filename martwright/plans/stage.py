@@ -13,7 +13,7 @@ from martwright.model import Model, TableSpec
 from martwright.operators.missing import nan_as_null
 from martwright.operators.ordering import number_rows
 from martwright.operators.shaping import stack_named
-from martwright.runtime import concurrently
+from martwright.runtime import concurrently, reading_small_files
 from martwright.sources.csv_files import csv_records, header_schema, with_inferred_types
 from martwright.sources.csv_pieces import LARGEST_WHOLE_FILE, read_pieces
 from martwright.sources.filesystem import Location
@@ -81,7 +81,8 @@ class Sources:
     def read(self, spark: SparkSession, model: Model) -> Delivery:
         """Like `scan`, but CSV columns whose types are to be inferred are still text."""
         readers = {"csv": self._read_csv, "json": self._read_json}
-        parsed = concurrently(lambda spec: readers[spec.file_format](spark, spec), model).items()
+        with reading_small_files(spark):
+            parsed = concurrently(lambda spec: readers[spec.file_format](spark, spec), model).items()
         records = stack_named({spec.name: records for spec, (records, _) in parsed})
         return receive(records, {spec.name: schema for spec, (_, schema) in parsed})
 

@@ -1,5 +1,7 @@
 """Many small exports don't become as many tasks. The exports are made up for the tests."""
 
+from martwright.marketplace import CUSTOMERS
+from martwright.plans.stage import Sources
 from martwright.streaming.running import drain
 from tests.support import write_files
 
@@ -18,3 +20,11 @@ def test_a_stream_lists_and_reads_many_files_in_few_tasks(spark, tmp_path):
     ((rows, most_tasks),) = batches
     assert rows == 100 * cores and most_tasks <= 2 * cores
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_staging_parses_many_files_in_few_tasks(spark, tmp_path):
+    cores, export = spark.sparkContext.defaultParallelism, ",".join(CUSTOMERS.schema.names) + "\nc,p,1,x,y\n"
+    write_files(tmp_path / "customers", {f"{no}.csv": export for no in range(100 * cores)})
+    delivery = Sources(str(tmp_path)).read(spark, [CUSTOMERS])
+    assert delivery.sizes == {"customers": 100 * cores}
+    assert delivery.records.rdd.getNumPartitions() <= 2 * cores
