@@ -11,7 +11,7 @@ from martwright.llm import bpe
 from martwright.llm.decontamination import flag_contaminated
 from martwright.llm.execution import store
 from martwright.llm.language_id import identify_languages, learn_dictionaries
-from martwright.llm.near_duplicates import group_near_duplicates
+from martwright.llm.near_duplicates import without_near_duplicates
 from martwright.llm.queries import read_table
 from martwright.llm.recompression import remove_repeated_passages
 
@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words, and rows without an id, are in no group and stay. Rows that share the kept
     id all stay.
     """
-    return _unwrapped(group_near_duplicates(_wrapped(docs)).where("kept"), docs)
+    return _unwrapped(without_near_duplicates(_wrapped(docs)), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ from martwright.llm.components import LINKS, Compare, link_components, lowest_li
 from martwright.llm.execution import Columns, map_batches, store, temporary_tables, text_version, unused_name
 from martwright.llm.lsh_forest import DIGIT_TYPE, Forest, nearest_neighbours
 from martwright.llm.texts import Texts
+from martwright.operators.bitmaps import filter_by_numbers
 from martwright.operators.joins import HOT_KEY_ROWS, HotKeys, find_hot_keys, join_on_keys
 
 # How many of the shingles that two blocks of sets share are multiplied out at once.
@@ -90,6 +91,30 @@ def group_near_duplicates(
     The number of `neighbours` that each document tries first and the `block_bytes` that a task
     compares at once affect only the cost. See `Forest` for the chance of missing a link.
     """
+    members = _find_members(docs, similarity, forest, neighbours, block_bytes)
+    name = unused_name(docs, "member")
+    member = F.col(name)
+    grouped = docs.join(members.select(F.struct("*").alias(name)), F.col("doc_id") == member.doc_id, "left")
+    results = {"n_shingles": member.n_shingles, "component_id": member.component}
+    return grouped.withColumns({**results, "kept": member.component.eqNullSafe(F.col("doc_id"))}).drop(name)
+
+
+def without_near_duplicates(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    forest: Forest = Forest(),
+    neighbours: int = 3,
+    block_bytes: int = 2 << 20,
+) -> DataFrame:
+    """The rows that `group_near_duplicates` marks as `kept`. The other ids go to the texts, not the texts to them."""
+    members = _find_members(docs, similarity, forest, neighbours, block_bytes)
+    return filter_by_numbers(docs, members.where("component != doc_id"), "doc_id", listed=False)
+
+
+def _find_members(
+    docs: DataFrame, similarity: Similarity, forest: Forest, neighbours: int, block_bytes: int
+) -> DataFrame:
+    """Each `doc_id` with its `n_shingles` and its `component`."""
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", text_version().alias("version"), "text")
     with temporary_tables(docs.sparkSession) as keep:
         sketches = keep(_sketches(texts, similarity, forest))
@@ -116,13 +141,7 @@ def group_near_duplicates(
         close = merges_within(regions.join(labels.drop("size"), "doc_id"), "signature", come_close)
         neighbourhoods = relabelled(labels.withColumn("group", F.col("component")), "group", close)
         labels = relabelled(labels, "component", merges_within(neighbourhoods, "shingles", similarity.links))
-        members = store(_members(sketches, classes, labels, hot_keys(sketches, "digest")))
-
-    name = unused_name(docs, "member")
-    member = F.col(name)
-    grouped = docs.join(members.select(F.struct("*").alias(name)), F.col("doc_id") == member.doc_id, "left")
-    results = {"n_shingles": member.n_shingles, "component_id": member.component}
-    return grouped.withColumns({**results, "kept": member.component.eqNullSafe(F.col("doc_id"))}).drop(name)
+        return store(_members(sketches, classes, labels, hot_keys(sketches, "digest")))
 
 
 def shared_counts(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from martwright.llm.arrays import mix
 from martwright.llm.components import lowest_linked
 from martwright.llm.execution import store
@@ -13,7 +14,7 @@ from martwright.llm.lsh_forest import Forest
 from martwright.llm.near_duplicates import group_near_duplicates, shared_counts
 from tests.brute_force import components
 from tests.llm.corpus import as_docs, lowered, patchwork, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -53,6 +54,13 @@ def test_different_texts_under_one_id_get_one_result(spark):
     assert_rows(grouped.select("doc_id", "n_shingles", "component_id"), [(1, 1, 1), (2, 2, 1), (2, 2, 1)])
 
 
+def test_dropping_near_duplicates_leaves_the_kept_texts_unshuffled(spark, like_large_data):
+    kept = [(-1, "a b"), (-1, "x"), (3, None), (4, ""), (64, "c"), (None, "a b")]
+    left = drop_near_duplicates(spark, as_docs(spark, [*kept, (2, "A b"), (2, "y"), (65, "c")]).checkpoint(), "")
+    assert "Exchange hashpartitioning" not in final_plan(left)
+    assert_rows(left.select("doc_id", "text"), kept)
+
+
 def test_digits_agree_as_often_and_as_independently_as_the_bounds_assume():
     forest, pairs = Forest(), 2000
     unions = mix(np.arange(pairs * 40, dtype=np.uint64)).reshape(pairs, 40)
