@@ -1,26 +1,67 @@
-"""Filtering wide rows by a large set of whole numbers, if possible without shuffling the rows."""
+"""Filtering wide rows by a large set of numbers or ids, if possible without shuffling the rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.columns import quoted
+from martwright.columns import col, quoted
 from martwright.runtime import materialize_as_parquet
 
 # 16 MB, and room for 67 million numbers if they lie close together.
 _MOST_BROADCAST_WORDS = 1 << 20
+# A Bloom filter of these proportions lets about 3% of all other values through.
+_VALUES_PER_WORD, _BITS_PER_VALUE = 8, 4
+
+
+class NumberSet:
+    """The whole numbers in a column, as a table of 64-bit words with a bit for each number.
+
+    Up to `most_words` of them are broadcast, and more are joined as any table would be. Answers are
+    exact either way. Each combination of values in the columns `within`, null included, has a set of its own.
+    """
+
+    def __init__(
+        self, numbers: DataFrame, name: str, within: Sequence[str] = (), *, most_words: int = _MOST_BROADCAST_WORDS
+    ) -> None:
+        number = f"bigint({quoted(name)})"
+        self._word, self._bit = F.expr(f"shiftright({number}, 6)"), F.expr(f"shiftleft(1L, int({number} & 63))")
+        self._within = {f"_within_{no}": col(each) for no, each in enumerate(within)}
+        places = [self._word.alias("_word"), *(value.alias(alias) for alias, value in self._within.items())]
+        words = materialize_as_parquet(numbers.groupBy(places).agg(F.bit_or(self._bit).alias("_bits")))
+        self._words = F.broadcast(words) if words.count() <= most_words else words
+
+    def mark(self, rows: DataFrame, flag: str, *, listed: bool = True) -> DataFrame:
+        """Add a column that tells whether the row's number is `listed` in the set, or isn't. Null never is."""
+        same = [self._word == F.col("_word"), *(value.eqNullSafe(col(alias)) for alias, value in self._within.items())]
+        is_listed = F.zeroifnull(F.col("_bits").bitwiseAND(self._bit)) != 0
+        marked = rows.join(self._words, same, "left").withColumn(flag, is_listed == listed)
+        return marked.drop("_word", "_bits", *self._within)
+
+    def filter(self, rows: DataFrame, *, listed: bool = True) -> DataFrame:
+        """The rows whose number is `listed` in the set, or isn't. Rows without one stay."""
+        return self.mark(rows, "_stays", listed=listed).where(self._word.isNull() | F.col("_stays")).drop("_stays")
 
 
 def filter_by_numbers(
     rows: DataFrame, numbers: DataFrame, name: str, *, listed: bool = True, most_words: int = _MOST_BROADCAST_WORDS
 ) -> DataFrame:
-    """The rows whose number in a column is `listed` in that column of `numbers`, or isn't. Rows without one stay.
+    """The rows whose number in a column is `listed` in that column of `numbers`, or isn't. Rows without one stay."""
+    return NumberSet(numbers, name, most_words=most_words).filter(rows, listed=listed)
+
+
+def screen_by_values(
+    rows: DataFrame, values: DataFrame, name: str, *, most_words: int = _MOST_BROADCAST_WORDS
+) -> DataFrame:
+    """All rows whose value in a column is null or is in that column of `values`, and a few others.
 
-    The set becomes a table of 64-bit words with a bit for each number. Up to `most_words` of them are
-    broadcast, and more are joined as any table would be. The result is exact either way.
+    This thins the rows out ahead of an exact join, without shuffling them. The set becomes a Bloom filter
+    of up to `most_words`; one that outgrows it only lets more rows through. Both columns need the same type.
     """
-    number = f"bigint({quoted(name)})"
-    word, bit = F.expr(f"shiftright({number}, 6)"), F.expr(f"shiftleft(1L, int({number} & 63))")
-    words = materialize_as_parquet(numbers.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    marked = rows.join(F.broadcast(words) if words.count() <= most_words else words, word == F.col("_word"), "left")
-    is_listed = F.zeroifnull("_bits").bitwiseAND(bit) != 0
-    return marked.where(word.isNull() | (is_listed == listed)).drop("_word", "_bits")
+    size, hashed = min(values.count() // _VALUES_PER_WORD + 1, most_words), f"xxhash64({quoted(name)})"
+    places = [f"int(shiftright({hashed}, {6 * no}) & 63)" for no in range(_BITS_PER_VALUE)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    word = F.expr(f"pmod(shiftright({hashed}, {6 * _BITS_PER_VALUE}), {size})")
+    words = materialize_as_parquet(values.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return marked.where(col(name).isNull() | (F.col("_bits").bitwiseAND(bits) == bits)).drop("_word", "_bits")

@@ -92,6 +92,11 @@ def join_on_keys(
     return rows.join(table, same_key, how).drop(*aliases.values(), "_salt", "_table_salt")
 
 
+def is_hot(key: Sequence[Column], hot_values: Sequence[int]) -> Column:
+    """Whether a row's key is among the values that `find_hot_keys` gave for it. Never null."""
+    return F.xxhash64(*key).isin(*hot_values)
+
+
 def salt_ways(rows: DataFrame) -> int:
     """Salts are hashed onto partitions, so it takes several per partition to fill them evenly."""
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -101,12 +106,12 @@ def one_salt(rows: DataFrame, key: Sequence[Column], hot_values: Sequence[int],
     """For the crowded side. The salt comes from the row itself, so a retried task repeats it."""
     identity = [ROW_NO] if ROW_NO in rows.columns else rows.columns
     salt = F.pmod(F.xxhash64(*cols(identity)), F.lit(ways)).cast("int")
-    return F.when(F.xxhash64(*key).isin(*hot_values), salt).otherwise(0)
+    return F.when(is_hot(key, hot_values), salt).otherwise(0)
 
 
 def every_salt(key: Sequence[Column], hot_values: Sequence[int], ways: int) -> Column:
     """For the other side: a copy of the row for each salt that its key can get."""
-    last = F.when(F.xxhash64(*key).isin(*hot_values), ways - 1).otherwise(0)
+    last = F.when(is_hot(key, hot_values), ways - 1).otherwise(0)
     return F.explode(F.sequence(F.lit(0), last))
 
 

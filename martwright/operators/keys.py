@@ -18,6 +18,7 @@ from martwright.operators.ordering import number_rows
 
 HASHED_ID = "hashed_id"
 SURROGATE_ID = "surrogate_id"
+GATHERED_BY = "_gathered_by"
 
 # Key maps by the name of their id column.
 KeyMaps = Mapping[str, DataFrame]
@@ -73,19 +74,36 @@ def remap_keys(
     rows = ids_as_text(rows, [name for name in key_maps if key_maps[name].schema[HASHED_ID].dataType != BinaryType()])
     hot = find_hot_keys(rows, *key_maps) if hot is None else hot
     for name, key_map in key_maps.items():
-        entries = [F.col(HASHED_ID).alias(name), F.col(SURROGATE_ID).alias("_surrogate")]
-        surrogate = F.col("_surrogate")
-        if as_of_run:
-            entries.append(F.col(RUN_NO).alias("_known_since"))
-            surrogate = F.when(F.col("_known_since") <= F.col(RUN_NO), surrogate)
-        rows = join_on_keys(rows, key_map.select(entries), [name], nulls_match=True, hot=hot)
-        rows = rows.withColumn(name, surrogate).drop("_surrogate", "_known_since")
+        rows = _look_up(rows, name, key_map, name, as_of_run=as_of_run, nulls_match=True, hot=hot)
     return rows
 
 
+def remap_and_gather(rows: DataFrame, name: str, key_map: DataFrame, *, as_of_run: bool = False) -> DataFrame:
+    """`remap_keys` for one packed id without hot values, which stays beside its key as `GATHERED_BY`.
+
+    The join leaves the rows of each id in one partition, so grouping them by that column and any
+    others takes no further shuffle. Spark only sees this after a join on plain equality, for which
+    null is spelt as no bytes, unlike any packed id.
+    """
+    rows = rows.withColumn(GATHERED_BY, F.coalesce(col(name), F.lit(b"")))
+    key_map = key_map.withColumn(HASHED_ID, F.coalesce(HASHED_ID, F.lit(b"")))
+    return _look_up(rows, name, key_map, GATHERED_BY, as_of_run=as_of_run)
+
+
 def drop_orphans(rows: DataFrame, parents: Mapping[str, DataFrame], hot: HotKeys | None = None) -> DataFrame:
     """Keep the rows whose every foreign key occurs in the column of that name in its parent table."""
     hot = find_hot_keys(rows, *parents) if hot is None else hot
     for name, parent in parents.items():
         rows = known_rows(rows, parent, [name], hot=hot)
     return rows
+
+
+def _look_up(rows: DataFrame, name: str, key_map: DataFrame, by: str, *, as_of_run: bool, **join: object) -> DataFrame:
+    """Set the column `name` to the surrogate key of the id in the column `by`."""
+    entries = [F.col(HASHED_ID).alias(by), F.col(SURROGATE_ID).alias("_surrogate")]
+    surrogate = F.col("_surrogate")
+    if as_of_run:
+        entries.append(F.col(RUN_NO).alias("_known_since"))
+        surrogate = F.when(F.col("_known_since") <= F.col(RUN_NO), surrogate)
+    rows = join_on_keys(rows, key_map.select(entries), [by], **join)
+    return rows.withColumn(name, surrogate).drop("_surrogate", "_known_since")

@@ -17,11 +17,19 @@ from pyspark.sql.types import IntegralType
 
 from martwright.columns import ABSENT, EXPORT_DATE, ROW_NO, RUN_NO, col, cols, data_columns, text_columns
 from martwright.model import Model, TableSpec, id_owners
-from martwright.operators.bitmaps import filter_by_numbers
+from martwright.operators.bitmaps import NumberSet, filter_by_numbers, screen_by_values
 from martwright.operators.cleaning import clean_columns, drop_bad_times, voted_times
 from martwright.operators.dedup import keep_first
-from martwright.operators.joins import hot_keys_unless_small, is_small, shuffled_unless_tiny
-from martwright.operators.keys import HASHED_ID, SURROGATE_ID, KeyMaps, pack_ids, remap_keys
+from martwright.operators.joins import hot_keys_unless_small, is_hot, is_small, shuffled_unless_tiny
+from martwright.operators.keys import (
+    GATHERED_BY,
+    HASHED_ID,
+    SURROGATE_ID,
+    KeyMaps,
+    pack_ids,
+    remap_and_gather,
+    remap_keys,
+)
 from martwright.operators.matching import first_new_rows, known_rows, new_rows
 from martwright.operators.missing import drop_incomplete, fill_defaults, nan_as_null
 from martwright.operators.shaping import stack
@@ -91,54 +99,79 @@ def conform_table(
     the first join, which narrows the rows that are shuffled. Text, the dearest to clean, waits until
     the incomplete rows are gone. Rows that are equal in every column share their whole fate, so a
     table without a key is deduplicated only at the end. Stored rows, which are most of a full snapshot,
-    leave as soon as their load key is known, before their other ids are looked up. If a large table with
-    several ids is `mostly_stored`, a pass over its keys alone finds those rows, and they enter no shuffle.
+    leave as soon as their load key is known, before their other ids are looked up. If a large table is
+    `mostly_stored`, its keys alone find those rows, and hardly any of them enters a shuffle.
+
+    Where all copies of a row share an id, the join that looks it up also brings them together, and they
+    are deduplicated where they land. Only the rows of hot ids are spread out and shuffled again.
     """
-    is_screened = mostly_stored and stored is not None and len(spec.id_columns) > 1 and _is_worth_screening(rows)
-    key = [*([RUN_NO] if run_by_run else []), *dedup_columns(rows, spec)]
+    key, leading = [*([RUN_NO] if run_by_run else []), *dedup_columns(rows, spec)], spec.load_key[0]
+    copies_share_id = leading in spec.id_columns and leading in key and leading not in spec.defaults
+    is_screened = mostly_stored and stored is not None and copies_share_id and _is_worth_screening(rows)
     rows = nan_as_null(pack_ids(rows.drop(EXPORT_DATE), spec.id_columns))
     key_maps = {name: pack_ids(key_maps[name], [HASHED_ID]) for name in spec.id_columns}
     dedup_again = not spec.dedup_key or cleaning_can_merge(rows, spec)
-    early = set(times).intersection(cleanable_columns(rows, spec)).difference(key, spec.defaults)
-    rows = clean_columns(rows, sorted(early), times)
-    if stored is not None:
-        stored = shuffled_unless_tiny(stored).select(cols(spec.load_key))
-    if stored is not None and len(spec.load_key) == 1 and (name := spec.load_key[0]) in spec.id_columns:
-        loaded = stored.select(col(name).alias(SURROGATE_ID))
-        unloaded = new_rows(key_maps[name], loaded, [SURROGATE_ID], nulls_match=False)
-        key_maps[name], stored = materialize_as_parquet(unloaded) if is_screened else unloaded, None
-    skips_stored_early = stored is not None and key == list(spec.load_key) and not dedup_again
-
     is_keyed_by_id = key == [spec.own_id]
     joined_ids = spec.foreign_keys if is_keyed_by_id else spec.id_columns
-    hot = hot_keys_unless_small(rows, *(spec.id_columns if is_screened else joined_ids))
+    key_ids, other_ids = [name for name in joined_ids if name in key], [name for name in joined_ids if name not in key]
+    hot = hot_keys_unless_small(rows, *joined_ids)
 
-    def remapped(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-        used = {name: shuffled_unless_tiny(key_maps[name]) for name in names}
+    def remapped(rows: DataFrame, names: Iterable[str], maps: KeyMaps = key_maps) -> DataFrame:
+        used = {name: shuffled_unless_tiny(maps[name]) for name in names}
         return remap_keys(rows, used, hot=hot, as_of_run=run_by_run)
 
-    if is_screened and (skips_stored_early or (stored is None and spec.load_key[0] in key)):
-        key_ids = [name for name in spec.load_key if name in spec.id_columns]
-        unstored = remapped(rows.select(ROW_NO, *cols(spec.load_key)), key_ids)
-        unstored = drop_incomplete(unstored if stored is None else new_rows(unstored, stored, key), key_ids)
+    if stored is not None and len(spec.load_key) == 1 and leading in spec.id_columns:
+        key_map, loaded, stored = key_maps[leading], stored.select(col(leading).alias(SURROGATE_ID)), None
+        if is_screened:
+            key_maps[leading] = materialize_as_parquet(filter_by_numbers(key_map, loaded, SURROGATE_ID, listed=False))
+            rows = screen_by_values(rows, key_maps[leading].select(col(HASHED_ID).alias(leading)), leading)
+        else:
+            key_maps[leading] = new_rows(key_map, shuffled_unless_tiny(loaded), [SURROGATE_ID], nulls_match=False)
+    skips_stored_early, stored_keys = stored is not None and key == list(spec.load_key) and not dedup_again, None
+    if is_screened and skips_stored_early:
+        stored_keys, stored, skips_stored_early = NumberSet(stored, leading, within=key[1:]), None, False
+        unstored = drop_incomplete(remapped(rows.select(ROW_NO, *cols(key)), key_ids), key_ids)
+        unstored = stored_keys.filter(unstored, listed=False).select(ROW_NO, col(leading).alias(SURROGATE_ID))
+        unstored = materialize_as_parquet(unstored)
         rows = filter_by_numbers(rows, unstored, ROW_NO)
+        key_maps[leading] = filter_by_numbers(key_maps[leading], unstored, SURROGATE_ID)
 
-    if is_keyed_by_id:
-        rows = remapped(_first_copies_by_id(rows, spec.own_id, key_maps[spec.own_id]), joined_ids)
-    elif skips_stored_early:
-        rows = first_new_rows(remapped(rows, [name for name in joined_ids if name in key]), stored, key)
-        rows, stored = remapped(rows, [name for name in joined_ids if name not in key]), None
-    else:
-        rows = remapped(rows, joined_ids)
+    def first_copies(rows: DataFrame, *together: str) -> DataFrame:
         # Of two equal rows, one may have a gap where the other's export had no such column.
         if spec.dedup_key or ABSENT in rows.columns:
-            rows = keep_first(rows, key)
+            rows = keep_first(rows, [*together, *key])
+        return rows if stored_keys is None else stored_keys.filter(rows, listed=False)
+
+    def finished(rows: DataFrame, *together: str) -> DataFrame:
+        rows = drop_incomplete(fill_defaults(rows, spec.defaults)).drop(ABSENT)
+        texts = cleanable_columns(rows, spec)
+        rows = clean_columns(drop_bad_times(rows, [name for name in texts if name in times]), texts, times)
+        rows = keep_first(rows, [*together, *key]) if dedup_again else rows
+        return rows.drop(GATHERED_BY)
+
+    def finished_where_gathered(rows: DataFrame) -> DataFrame:
+        # Any later lookup scatters the rows again, so it can wait only if no grouping follows it.
+        waiting = [] if dedup_again else other_ids
+        rows = remapped(rows, [name for name in joined_ids if name not in (leading, *waiting)])
+        rows = remap_and_gather(rows, leading, shuffled_unless_tiny(key_maps[leading]), as_of_run=run_by_run)
+        return finished(remapped(first_copies(rows, GATHERED_BY), waiting), GATHERED_BY)
 
-    rows = drop_incomplete(fill_defaults(rows, spec.defaults)).drop(ABSENT)
-    texts = cleanable_columns(rows, spec)
-    rows = clean_columns(drop_bad_times(rows, [name for name in texts if name in times]), texts, times)
-    rows = keep_first(rows, key) if dedup_again else rows
-    return rows if stored is None else new_rows(rows, stored, spec.load_key, nulls_match=False)
+    early = set(times).intersection(cleanable_columns(rows, spec)).difference(key, spec.defaults)
+    rows = clean_columns(rows, sorted(early), times)
+    if is_keyed_by_id:
+        rows = finished(remapped(_first_copies_by_id(rows, spec.own_id, key_maps[spec.own_id]), joined_ids))
+    elif skips_stored_early:
+        rows, stored = finished(remapped(first_new_rows(remapped(rows, key_ids), stored, key), other_ids)), None
+    elif not copies_share_id or ABSENT in rows.columns:
+        rows = finished(first_copies(remapped(rows, joined_ids)))
+    elif hot_ids := hot.get((leading,)):
+        is_crowded = is_hot([col(leading)], hot_ids)
+        hot_maps = {**key_maps, leading: key_maps[leading].where(is_hot([col(HASHED_ID)], hot_ids))}
+        crowded = finished(first_copies(remapped(rows.where(is_crowded), joined_ids, hot_maps)))
+        rows = finished_where_gathered(rows.where(~is_crowded)).unionByName(crowded)
+    else:
+        rows = finished_where_gathered(rows)
+    return rows if stored is None else new_rows(rows, shuffled_unless_tiny(stored), spec.load_key, nulls_match=False)
 
 
 def conform_tables(

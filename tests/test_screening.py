@@ -2,13 +2,13 @@
 
 import pytest
 
-from martwright.marketplace import ORDER_ITEMS, ORDER_REVIEWS, ORDERS
-from martwright.operators.bitmaps import filter_by_numbers
+from martwright.marketplace import CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS
+from martwright.operators.bitmaps import NumberSet, filter_by_numbers, screen_by_values
 from martwright.plans.conform import conform_table
 from martwright.plans.key_maps import build_key_maps
 from martwright.queries.inputs import earlier, read_raw
 from martwright.runtime import materialize
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
 
@@ -32,3 +32,39 @@ def test_screening_a_snapshot_changes_no_row(spark, awkward_dir, spec):
     assert "_bits" in final_plan(screened)
     assert screened.collect() and stored.collect()
     assert_rows(screened, conform_table(rows, spec, key_maps, times, stored=stored))
+
+
+@pytest.mark.parametrize(("most_words", "most_others"), [(1, 9000), (1000, 500)])
+def test_screening_by_values_loses_no_row_however_small_the_filter(spark, most_words, most_others):
+    rows = spark.range(10_000).selectExpr("id", "md5(string(nullif(id, 0))) AS text")
+    kept = screen_by_values(rows, rows.where("id BETWEEN 1 AND 999"), "text", most_words=most_words)
+    assert_rows(kept.where("id < 1000"), rows.where("id < 1000"))
+    assert kept.count() - 1000 <= most_others
+    assert shuffled_rows(kept) == 0
+
+
+@pytest.mark.parametrize(
+    ("spec", "values"),
+    [
+        (CUSTOMERS, ["'person'", "1L", "'town'", "'xy'"]),
+        (ORDER_PAYMENTS, ["1L", "'cash'", "2L", "3D"]),
+        (ORDER_ITEMS, ["1L", "'product'", "'seller'", "'3/7/2024 9:05'", "2D", "3D"]),
+    ],
+    ids=["customers", "order_payments", "order_items"],
+)
+def test_a_snapshot_shuffles_little_more_than_its_new_rows(spark, spec, values):
+    # The ids and values are made up for the test.
+    rows = spark.range(2000).selectExpr("id", "md5(string(id))", *values).toDF("row_no", *spec.schema.names)
+    key_maps, times = build_key_maps(dict.fromkeys(spec.id_columns, rows)), spec.time_columns
+    stored = materialize(conform_table(rows.where("row_no >= 50"), spec, key_maps, times))
+    added = conform_table(rows, spec, key_maps, times, stored=stored, mostly_stored=True)
+    assert_rows(added.select("row_no"), zip(range(50)))
+    assert shuffled_rows(added) < 400
+
+
+@pytest.mark.parametrize("most_words", [0, 100])
+def test_a_number_set_keeps_its_groups_apart(spark, most_words):
+    listed, others = [(1, "a"), (2, "b"), (3, None)], [(1, "b"), (2, None), (3, "a"), (65, "a"), (None, "a")]
+    rows, numbers = (spark.createDataFrame(each, "no long, part string") for each in (listed + others, listed))
+    marked = NumberSet(numbers, "no", ["part"], most_words=most_words).mark(rows, "is_listed")
+    assert_rows(marked, [(*row, row in listed) for row in listed + others])
