@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from martwright.columns import EXPORT_DATE, ROW_NO, RUN_NO
 from martwright.marketplace import MARKETPLACE, SELLERS
 from martwright.model import TableSpec
+from martwright.operators.bitmaps import NumberSet
 from martwright.operators.shaping import drop_columns, listed_rows, stack_named
 from martwright.plans import maintenance
 from martwright.plans.conform import conform_tables, declared_times, owner_rows
 from martwright.plans.load import Warehouse
 from martwright.plans.refresh import refresh
 from martwright.queries.inputs import earlier, land, later, read_all_raw, read_archive, sources_in, workspace
-from martwright.queries.summaries import ID_COLUMNS, column_totals, row_ids, table_totals
+from martwright.queries.summaries import column_totals, row_ids, table_totals
 from martwright.runtime import concurrently, materialize_as_parquet
 
 # The first days of the second and the third of three deliveries, of which the second turns out to be faulty.
@@ -68,7 +69,8 @@ def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         delivery = {name: rows.where(delivery_no == run_no) for name, rows in raw.items()}
         warehouse.load(delivery, run_no, times=_TIMES, upsert=True)
 
-    before = row_ids(warehouse.read()).select("source_name", ROW_NO, F.lit(False).alias("restored"))
+    stored = warehouse.read()
+    before = concurrently(lambda name: NumberSet(stored[name], ROW_NO), stored)
     maintenance.retract(warehouse, run_no=2)
-    after = row_ids(warehouse.read(), RUN_NO).join(before, ["source_name", ROW_NO], "left")
-    return after.fillna({"restored": True}).select("source_name", ROW_NO, RUN_NO, "restored", *ID_COLUMNS)
+    after = {name: before[name].mark(rows, "restored", listed=False) for name, rows in warehouse.read().items()}
+    return row_ids(after, RUN_NO, "restored")

@@ -1,5 +1,10 @@
 """How often a load shuffles its rows. All ids and values are made up for the tests."""
 
+import re
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +12,8 @@ from martwright.marketplace import ORDER_ITEMS, ORDER_PAYMENTS
 from martwright.model import TableSpec
 from martwright.plans.conform import conform_table
 from martwright.plans.key_maps import build_key_maps
+from martwright.queries.maintenance import retract_delivery
+from tests import awkward_data
 from tests.support import assert_rows, final_plan, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
@@ -42,3 +49,15 @@ def test_the_rows_of_a_hot_order_are_still_spread(spark, spec, values, hot_id):
     assert "_salt" in final_plan(conformed)
     placed = conformed.selectExpr("order_id", "spark_partition_id()").collect()
     assert len({task for order_id, task in placed if order_id == 0}) == 8
+
+
+def test_restored_rows_are_told_apart_without_a_shuffle(spark, tmp_path):
+    data_dir, sellers = awkward_data.write(tmp_path, rows=0), tmp_path / "raw_sellers.parquet"
+    exports = [
+        {"row_no": no, "export_date": date(2024, month, 1), "seller_id": seller, "seller_zip_code_prefix": 1}
+        for no, (seller, month) in enumerate([("a", 2), ("b", 2), ("c", 2), ("b", 3), ("c", 3), ("c", 4)])
+    ]
+    pq.write_table(pa.Table.from_pylist(exports, pq.read_schema(sellers)), sellers)
+    rows = retract_delivery(spark, data_dir)
+    assert not re.search(r"hashpartitioning\([^)]*row_no", final_plan(rows))
+    assert_rows(rows.select("row_no", "run_no", "restored"), [(0, 1, False), (1, 1, True), (5, 3, False)])
