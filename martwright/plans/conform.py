@@ -12,7 +12,8 @@ The order of the steps decides which rows survive, so it is part of the job's de
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from martwright.columns import ABSENT, EXPORT_DATE, ROW_NO, RUN_NO, col, cols, data_columns, text_columns
@@ -20,7 +21,14 @@ from martwright.model import Model, TableSpec, id_owners
 from martwright.operators.bitmaps import NumberSet, filter_by_numbers, screen_by_values
 from martwright.operators.cleaning import clean_columns, drop_bad_times, voted_times
 from martwright.operators.dedup import keep_first
-from martwright.operators.joins import hot_keys_unless_small, is_hot, is_small, shuffled_unless_tiny
+from martwright.operators.joins import (
+    find_hot_keys,
+    hot_keys_unless_small,
+    is_hot,
+    is_small,
+    join_on_keys,
+    shuffled_unless_tiny,
+)
 from martwright.operators.keys import (
     GATHERED_BY,
     HASHED_ID,
@@ -87,13 +95,15 @@ def conform_table(
     times: Sequence[str],
     *,
     run_by_run: bool = False,
+    first_run_wins: bool = False,
     stored: DataFrame | None = None,
     mostly_stored: bool = False,
 ) -> DataFrame:
     """One table after all six steps, with the `row_no` of each surviving row.
 
     With `run_by_run`, the rows of each `run_no` are conformed as if they had come alone and knew only
-    the ids seen by then. Rows whose load key is among the `stored` ones are left out.
+    the ids seen by then. With `first_run_wins`, each load key keeps only its rows of the earliest run that
+    has any left. Rows whose load key is among the `stored` ones are left out.
 
     Steps are moved wherever that can't change the result. Ids are packed and times parsed before
     the first join, which narrows the rows that are shuffled. Text, the dearest to clean, waits until
@@ -147,11 +157,12 @@ def conform_table(
         texts = cleanable_columns(rows, spec)
         rows = clean_columns(drop_bad_times(rows, [name for name in texts if name in times]), texts, times)
         rows = keep_first(rows, [*together, *key]) if dedup_again else rows
+        rows = _of_earliest_runs(rows, spec, together) if first_run_wins else rows
         return rows.drop(GATHERED_BY)
 
     def finished_where_gathered(rows: DataFrame) -> DataFrame:
         # Any later lookup scatters the rows again, so it can wait only if no grouping follows it.
-        waiting = [] if dedup_again else other_ids
+        waiting = [] if dedup_again or first_run_wins else other_ids
         rows = remapped(rows, [name for name in joined_ids if name not in (leading, *waiting)])
         rows = remap_and_gather(rows, leading, shuffled_unless_tiny(key_maps[leading]), as_of_run=run_by_run)
         return finished(remapped(first_copies(rows, GATHERED_BY), waiting), GATHERED_BY)
@@ -223,6 +234,20 @@ def _first_copies_by_id(rows: DataFrame, id_column: str, key_map: DataFrame) ->
     return firsts.dropna(subset=SURROGATE_ID).withColumn(id_column, col(SURROGATE_ID)).drop(SURROGATE_ID)
 
 
+def _of_earliest_runs(rows: DataFrame, spec: TableSpec, together: Sequence[str]) -> DataFrame:
+    """For each load key, the rows of the earliest run that brought it. Rows that lie `together` have no hot key."""
+    key = [*together, *spec.load_key]
+    if spec.load_key == spec.dedup_key:
+        return keep_first(rows, key, RUN_NO)
+    if together:
+        compared = rows.withColumn("_earliest", F.min(RUN_NO).over(Window.partitionBy(*cols(key))))
+    else:
+        rows = materialize(rows)
+        earliest = rows.groupBy(cols(key)).agg(F.min(RUN_NO).alias("_earliest"))
+        compared = join_on_keys(rows, earliest, key, "inner", hot=find_hot_keys(rows, key))
+    return compared.where(F.col(RUN_NO) <= F.col("_earliest")).drop("_earliest")
+
+
 def _generations(model: Model) -> list[list[TableSpec]]:
     """The tables grouped by how many levels of parents they have above them."""
     owners, depth = id_owners(model), {}

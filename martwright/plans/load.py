@@ -16,10 +16,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from martwright.columns import EXPORT_DATE, LINEAGE, ROW_NO, RUN_NO, col, cols
+from martwright.columns import EXPORT_DATE, LINEAGE, ROW_NO, RUN_NO, col
 from martwright.model import Model, TableSpec, id_owners
-from martwright.operators.dedup import keep_first
-from martwright.operators.joins import find_hot_keys, join_on_keys
+from martwright.operators.joins import find_hot_keys
 from martwright.operators.keys import SURROGATE_ID, KeyMaps
 from martwright.operators.matching import count_changes, known_rows
 from martwright.operators.shaping import drop_columns, stack_named
@@ -33,7 +32,7 @@ from martwright.plans.conform import (
     surviving_key_maps,
 )
 from martwright.plans.key_maps import KeyStore, StaleKeyMaps
-from martwright.runtime import commit_in_order, concurrently, materialize, side_by_side
+from martwright.runtime import commit_in_order, concurrently, side_by_side
 from martwright.sources.parquet_tables import Folder
 from martwright.sources.tables import Table, Zone
 
@@ -144,9 +143,10 @@ class Warehouse:
         key_maps, times = self._key_maps(staged, F.struct(RUN_NO, ROW_NO), delta=delta), self._times(staged, times)
 
         def rows_to_store(spec: TableSpec) -> DataFrame:
-            stored = self._stored_rows(spec, key_maps, delta)
-            rows = conform_table(staged[spec.name], spec, key_maps, times[spec.name], run_by_run=True, stored=stored)
-            return _of_earliest_runs(rows, spec)
+            rows, stored = staged[spec.name], self._stored_rows(spec, key_maps, delta)
+            return conform_table(
+                rows, spec, key_maps, times[spec.name], run_by_run=True, first_run_wins=True, stored=stored
+            )
 
         self._store(staged, rows_to_store)
 
@@ -219,13 +219,3 @@ class Warehouse:
 def is_delta(delivered: Mapping[str, int], stored: Mapping[str, int]) -> bool:
     """From row counts by table: whether a delivery is so small beside the warehouse that `delta` pays off."""
     return sum(delivered.values()) < _DELTA_SHARE * sum(stored.values())
-
-
-def _of_earliest_runs(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """For each load key, the rows of the earliest run that brought it."""
-    if spec.load_key == spec.dedup_key:
-        return keep_first(rows, spec.load_key, RUN_NO)
-    rows = materialize(rows)
-    earliest = rows.groupBy(cols(spec.load_key)).agg(F.min(RUN_NO).alias("_earliest"))
-    compared = join_on_keys(rows, earliest, spec.load_key, "inner", hot=find_hot_keys(rows, spec.load_key))
-    return compared.where(F.col(RUN_NO) <= F.col("_earliest")).drop("_earliest")

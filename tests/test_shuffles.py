@@ -61,3 +61,15 @@ def test_restored_rows_are_told_apart_without_a_shuffle(spark, tmp_path):
     rows = retract_delivery(spark, data_dir)
     assert not re.search(r"hashpartitioning\([^)]*row_no", final_plan(rows))
     assert_rows(rows.select("row_no", "run_no", "restored"), [(0, 1, False), (1, 1, True), (5, 3, False)])
+
+
+@CHILDREN
+def test_the_earliest_complete_run_is_found_without_a_shuffle_of_its_own(spark, spec, values):
+    # Four runs of the same 500 orders. In the first, every other one lacks its last value.
+    gappy = "IF(id < 500 AND id % 2 = 0, NULL, 3D)"
+    rows = source_rows(spark, spec, 2000, "md5(string(id % 500))", "1L", *values[:-1], gappy)
+    rows = rows.selectExpr("*", "int(row_no DIV 500) AS run_no")
+    key_maps = build_key_maps(dict.fromkeys(spec.id_columns, rows))
+    conformed = conform_table(rows, spec, key_maps, spec.time_columns, run_by_run=True, first_run_wins=True)
+    assert_rows(conformed.select("row_no"), zip([*range(1, 500, 2), *range(500, 1000, 2)]))
+    assert shuffled_rows(conformed) <= 2000 * len(spec.id_columns) + 502
