@@ -1,6 +1,6 @@
 """Load: bring conformed tables into a warehouse, by appending new keys or by upsert."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -26,8 +26,10 @@ from martwright.plans.conform import (
     Tables,
     TimeColumns,
     choose_times,
+    cleanable_columns,
     conform_table,
     conform_tables,
+    dedup_columns,
     owner_rows,
     surviving_key_maps,
 )
@@ -128,7 +130,8 @@ class Warehouse:
             key_maps = surviving_key_maps(self.model, staged, key_maps, times, self.read())
 
         def rows_to_store(spec: TableSpec) -> DataFrame:
-            rows, stored = staged[spec.name], None if upsert else self._stored_rows(spec, key_maps, delta)
+            rows = _blank_withheld(staged[spec.name], spec, times[spec.name])
+            stored = None if upsert else self._stored_rows(spec, key_maps, delta)
             return conform_table(rows, spec, key_maps, times[spec.name], stored=stored, mostly_stored=not delta)
 
         self._store(staged, rows_to_store, upsert=upsert, evolving=evolving)
@@ -143,7 +146,8 @@ class Warehouse:
         key_maps, times = self._key_maps(staged, F.struct(RUN_NO, ROW_NO), delta=delta), self._times(staged, times)
 
         def rows_to_store(spec: TableSpec) -> DataFrame:
-            rows, stored = staged[spec.name], self._stored_rows(spec, key_maps, delta)
+            rows = _blank_withheld(staged[spec.name], spec, times[spec.name])
+            stored = self._stored_rows(spec, key_maps, delta)
             return conform_table(
                 rows, spec, key_maps, times[spec.name], run_by_run=True, first_run_wins=True, stored=stored
             )
@@ -219,3 +223,10 @@ class Warehouse:
 def is_delta(delivered: Mapping[str, int], stored: Mapping[str, int]) -> bool:
     """From row counts by table: whether a delivery is so small beside the warehouse that `delta` pays off."""
     return sum(delivered.values()) < _DELTA_SHARE * sum(stored.values())
+
+
+def _blank_withheld(rows: DataFrame, spec: TableSpec, times: Sequence[str]) -> DataFrame:
+    """Empty the withheld text of which conforming only asks whether it is there, so that no shuffle carries it."""
+    needed = {*dedup_columns(rows, spec), *spec.load_key, *times}
+    unread = [name for name in cleanable_columns(rows, spec) if name in spec.withheld and name not in needed]
+    return rows.withColumns({name: F.when(col(name).isNotNull(), "") for name in unread}) if unread else rows

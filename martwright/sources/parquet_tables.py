@@ -189,7 +189,12 @@ class ParquetTable(Table):
         return [f"{data.path}/{name}" for name in data.names("*") if name not in used]
 
     def _rows(self, version: _Version) -> DataFrame:
-        rows = self._written(version)
+        if not version.removals:
+            return self._written(version).drop(_WRITE_NO)
+        # Nothing hides the rows from the last removal on, so they stay out of the joins.
+        last = version.writes.index(version.removals[-1])
+        rows = self._written(replace(version, writes=version.writes[:last]))
+        newest = self._written(replace(version, writes=version.writes[last:]))
         keys = list(dict.fromkeys(tuple(write.key) for write in version.removals))
         hot = hot_keys_unless_small(rows, *keys)
         for key in keys:
@@ -197,7 +202,7 @@ class ParquetTable(Table):
             latest = removals.groupBy(cols(key)).agg(F.max(_WRITE_NO).alias("_replaced_by"))
             rows = join_on_keys(rows, latest, key, nulls_match=True, hot=hot)
             rows = rows.where(F.col(_WRITE_NO) >= F.zeroifnull("_replaced_by")).drop("_replaced_by")
-        return rows.drop(_WRITE_NO)
+        return rows.unionByName(newest).drop(_WRITE_NO)
 
     def _written(self, version: _Version) -> DataFrame:
         return self._scan(version, [write for write in version.writes if not write.is_deletion])

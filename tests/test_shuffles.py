@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.marketplace import ORDER_ITEMS, ORDER_PAYMENTS
+from martwright.marketplace import CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS
 from martwright.model import TableSpec
+from martwright.plans import load
 from martwright.plans.conform import conform_table
 from martwright.plans.key_maps import build_key_maps
 from martwright.queries.maintenance import retract_delivery
@@ -73,3 +74,27 @@ def test_the_earliest_complete_run_is_found_without_a_shuffle_of_its_own(spark,
     conformed = conform_table(rows, spec, key_maps, spec.time_columns, run_by_run=True, first_run_wins=True)
     assert_rows(conformed.select("row_no"), zip([*range(1, 500, 2), *range(500, 1000, 2)]))
     assert shuffled_rows(conformed) <= 2000 * len(spec.id_columns) + 502
+
+
+def test_reading_an_upserted_table_leaves_its_newest_rows_unshuffled(spark, folder):
+    table = folder.table("lines")
+    table.append(spark.range(20).selectExpr("id", "id AS k"))
+    table.upsert(spark.range(20, 2000, numPartitions=1).selectExpr("id", "id % 10 AS k"), ["k"])
+    rows = table.read()
+    assert_rows(rows.select("id"), zip(range(10, 2000)))
+    assert shuffled_rows(rows) <= 40
+
+
+def test_withheld_text_is_not_carried_along_but_its_gaps_count(spark, folder, monkeypatch):
+    carried = set()
+
+    def watched(rows: DataFrame, *others: object, **options: object) -> DataFrame:
+        carried.update(row.customer_unique_id for row in rows.collect())
+        return conform_table(rows, *others, **options)
+
+    monkeypatch.setattr(load, "conform_table", watched)
+    rows = source_rows(spark, CUSTOMERS, 3, "string(id)", "md5(string(nullif(id, 1)))", "1L", "'town'", "'xy'")
+    warehouse = load.Warehouse.in_folder([CUSTOMERS], folder)
+    warehouse.load({CUSTOMERS.name: rows}, 1, upsert=True)
+    assert carried == {"", None}
+    assert_rows(warehouse.read()[CUSTOMERS.name].select("row_no"), [(0,), (2,)])
