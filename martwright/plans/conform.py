@@ -98,6 +98,7 @@ def conform_table(
     first_run_wins: bool = False,
     stored: DataFrame | None = None,
     mostly_stored: bool = False,
+    any_partitioning: bool = False,
 ) -> DataFrame:
     """One table after all six steps, with the `row_no` of each surviving row.
 
@@ -112,8 +113,9 @@ def conform_table(
     leave as soon as their load key is known, before their other ids are looked up. If a large table is
     `mostly_stored`, its keys alone find those rows, and hardly any of them enters a shuffle.
 
-    Where all copies of a row share an id, the join that looks it up also brings them together, and they
-    are deduplicated where they land. Only the rows of hot ids are spread out and shuffled again.
+    The shuffle that deduplicates can serve a later join on the key too. A caller who only writes the rows
+    saves it by accepting `any_partitioning`: copies that share an id are then dropped where the lookup of
+    that id has brought them together. Only the rows of hot ids are spread out and shuffled again.
     """
     key, leading = [*([RUN_NO] if run_by_run else []), *dedup_columns(rows, spec)], spec.load_key[0]
     copies_share_id = leading in spec.id_columns and leading in key and leading not in spec.defaults
@@ -173,7 +175,7 @@ def conform_table(
         rows = finished(remapped(_first_copies_by_id(rows, spec.own_id, key_maps[spec.own_id]), joined_ids))
     elif skips_stored_early:
         rows, stored = finished(remapped(first_new_rows(remapped(rows, key_ids), stored, key), other_ids)), None
-    elif not copies_share_id or ABSENT in rows.columns:
+    elif not (any_partitioning and copies_share_id) or ABSENT in rows.columns:
         rows = finished(first_copies(remapped(rows, joined_ids)))
     elif hot_ids := hot.get((leading,)):
         is_crowded = is_hot([col(leading)], hot_ids)

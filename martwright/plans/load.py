@@ -132,7 +132,9 @@ class Warehouse:
         def rows_to_store(spec: TableSpec) -> DataFrame:
             rows = _blank_withheld(staged[spec.name], spec, times[spec.name])
             stored = None if upsert else self._stored_rows(spec, key_maps, delta)
-            return conform_table(rows, spec, key_maps, times[spec.name], stored=stored, mostly_stored=not delta)
+            return conform_table(
+                rows, spec, key_maps, times[spec.name], stored=stored, mostly_stored=not delta, any_partitioning=True
+            )
 
         self._store(staged, rows_to_store, upsert=upsert, evolving=evolving)
 
@@ -149,7 +151,14 @@ class Warehouse:
             rows = _blank_withheld(staged[spec.name], spec, times[spec.name])
             stored = self._stored_rows(spec, key_maps, delta)
             return conform_table(
-                rows, spec, key_maps, times[spec.name], run_by_run=True, first_run_wins=True, stored=stored
+                rows,
+                spec,
+                key_maps,
+                times[spec.name],
+                run_by_run=True,
+                first_run_wins=True,
+                stored=stored,
+                any_partitioning=True,
             )
 
         self._store(staged, rows_to_store)

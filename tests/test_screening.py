@@ -57,7 +57,7 @@ def test_a_snapshot_shuffles_little_more_than_its_new_rows(spark, spec, values):
     rows = spark.range(2000).selectExpr("id", "md5(string(id))", *values).toDF("row_no", *spec.schema.names)
     key_maps, times = build_key_maps(dict.fromkeys(spec.id_columns, rows)), spec.time_columns
     stored = materialize(conform_table(rows.where("row_no >= 50"), spec, key_maps, times))
-    added = conform_table(rows, spec, key_maps, times, stored=stored, mostly_stored=True)
+    added = conform_table(rows, spec, key_maps, times, stored=stored, mostly_stored=True, any_partitioning=True)
     assert_rows(added.select("row_no"), zip(range(50)))
     assert shuffled_rows(added) < 400
 

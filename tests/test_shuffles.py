@@ -34,7 +34,8 @@ def source_rows(spark: SparkSession, spec: TableSpec, count: int, *values: str)
 def test_copies_are_dropped_without_a_shuffle_of_their_own(spark, spec, values):
     order_id = "CASE id % 100 WHEN 0 THEN NULL WHEN 1 THEN '' ELSE md5(string(id % 100)) END"
     rows = source_rows(spark, spec, 2000, order_id, "id % 1800 DIV 100", *values)
-    conformed = conform_table(rows, spec, build_key_maps(dict.fromkeys(spec.id_columns, rows)), spec.time_columns)
+    key_maps = build_key_maps(dict.fromkeys(spec.id_columns, rows))
+    conformed = conform_table(rows, spec, key_maps, spec.time_columns, any_partitioning=True)
     assert_rows(conformed.select("row_no", "order_id"), [(no, no % 100) for no in range(1800)])
     assert shuffled_rows(conformed) <= 2100 * len(spec.id_columns)
 
@@ -44,7 +45,7 @@ def test_copies_are_dropped_without_a_shuffle_of_their_own(spark, spec, values):
 def test_the_rows_of_a_hot_order_are_still_spread(spark, spec, values, hot_id):
     rows = source_rows(spark, spec, 40_000, f"IF(id < 30000, {hot_id}, string(id % 100))", "id % 5000", *values)
     key_maps = build_key_maps(dict.fromkeys(spec.id_columns, rows))
-    conformed = conform_table(rows, spec, key_maps, spec.time_columns)
+    conformed = conform_table(rows, spec, key_maps, spec.time_columns, any_partitioning=True)
     expected = [(no, 0) for no in range(5000)] + [(no, 1 + no % 100) for no in range(30_000, 35_000)]
     assert_rows(conformed.select("row_no", "order_id"), expected)
     assert "_salt" in final_plan(conformed)
@@ -71,7 +72,9 @@ def test_the_earliest_complete_run_is_found_without_a_shuffle_of_its_own(spark,
     rows = source_rows(spark, spec, 2000, "md5(string(id % 500))", "1L", *values[:-1], gappy)
     rows = rows.selectExpr("*", "int(row_no DIV 500) AS run_no")
     key_maps = build_key_maps(dict.fromkeys(spec.id_columns, rows))
-    conformed = conform_table(rows, spec, key_maps, spec.time_columns, run_by_run=True, first_run_wins=True)
+    conformed = conform_table(
+        rows, spec, key_maps, spec.time_columns, run_by_run=True, first_run_wins=True, any_partitioning=True
+    )
     assert_rows(conformed.select("row_no"), zip([*range(1, 500, 2), *range(500, 1000, 2)]))
     assert shuffled_rows(conformed) <= 2000 * len(spec.id_columns) + 502
 
