@@ -1,8 +1,8 @@
 """The jobs against SQL databases.
 
 Each run takes `open_database`, which gives it a connection to an empty database for the length of a
-`with` block. The default is an embedded one, which only the tasks of a local session can reach. On a
-cluster, pass a function that leads to a server.
+`with` block. The default needs no server: it is held in memory on a single machine, and is a file in the
+shared folder on a cluster. If that folder isn't mounted, pass a function that leads to a server.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,11 +21,17 @@ from martwright.plans.refresh import refresh
 from martwright.plans.stage import Sources, stage_sources
 from martwright.queries.inputs import earlier, land_files, later, read_raw, sources_in, undated, workspace
 from martwright.queries.summaries import id_sum
-from martwright.runtime import materialize
+from martwright.runtime import is_single_machine, materialize
 from martwright.sources.databases import Connection, embedded_database
 from martwright.sources.sql_tables import Database
+from martwright.sources.sqlite_tables import SqliteDatabase, SqliteFile, shared_database
 
-OpenDatabase = Callable[[SparkSession], AbstractContextManager[Connection]]
+OpenDatabase = Callable[[SparkSession], AbstractContextManager[Connection | SqliteFile]]
+
+
+def _stand_in(spark: SparkSession) -> AbstractContextManager[Connection | SqliteFile]:
+    """A throwaway database that all tasks of this session can reach."""
+    return embedded_database(spark) if is_single_machine(spark) else shared_database(spark)
 
 
 def sql_stage_sellers(spark: SparkSession, data_dir: str, open_database: OpenDatabase = embedded_database) -> DataFrame:
@@ -51,9 +57,7 @@ def sql_upsert_sellers(
         return materialize(target.read())
 
 
-def refresh_sql_warehouse(
-    spark: SparkSession, data_dir: str, open_database: OpenDatabase = embedded_database
-) -> DataFrame:
+def refresh_sql_warehouse(spark: SparkSession, data_dir: str, open_database: OpenDatabase = _stand_in) -> DataFrame:
     """Run the daily job twice with source, staging and warehouse in databases, and total each final table."""
     landing, folder = land_files(spark, data_dir), workspace(spark, "refresh")
     with _databases(spark, open_database, 3) as (source, staging, final):
@@ -79,7 +83,8 @@ def refresh_sql_warehouse(
 @contextmanager
 def _databases(spark: SparkSession, open_database: OpenDatabase, count: int) -> Iterator[list[Database]]:
     with ExitStack() as opened:
-        yield [Database(spark, opened.enter_context(open_database(spark))) for _ in range(count)]
+        connections = [opened.enter_context(open_database(spark)) for _ in range(count)]
+        yield [(SqliteDatabase if isinstance(each, SqliteFile) else Database)(spark, each) for each in connections]
 
 
 def _voted_times(spark: SparkSession, sources: Sources) -> TimeColumns:

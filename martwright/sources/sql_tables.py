@@ -64,7 +64,7 @@ class SqlTable(Table):
         self.database = database
         self.name = name
         self._connection = database.connection
-        self._sql_name = _quote(name)
+        self._sql_name = quote(name)
 
     def schema(self) -> StructType | None:
         return self._reader().load().schema if self._exists() else None
@@ -75,9 +75,9 @@ class SqlTable(Table):
         integers = [field.name for field in whole.schema if isinstance(field.dataType, IntegralType)]
         if not integers:
             return whole
-        by = _quote(ROW_NO if ROW_NO in integers else integers[0])
+        by = quote(ROW_NO if ROW_NO in integers else integers[0])
         count, low, high = self.database.first_row(f"SELECT COUNT(*), MIN({by}), MAX({by}) FROM {self._sql_name}")
-        tasks = min(self._connection.parallelism, math.ceil(count / _ROWS_PER_READ_TASK))
+        tasks = self._read_tasks(count)
         if tasks < 2 or low == high:
             return whole
         return self._reader().options(partitionColumn=by, lowerBound=low, upperBound=high, numPartitions=tasks).load()
@@ -86,21 +86,21 @@ class SqlTable(Table):
         return self.database.first_row(f"SELECT COUNT(*) FROM {self._sql_name}")[0] if self._exists() else 0
 
     def highest(self, column: str) -> int | None:
-        return self.database.first_row(f"SELECT MAX({_quote(column)}) FROM {self._sql_name}")[0]
+        return self.database.first_row(f"SELECT MAX({quote(column)}) FROM {self._sql_name}")[0]
 
     def create(self, schema: StructType, identity: str | None = None) -> None:
         if self._exists():
             return
         self._save(no_rows(self.database.spark, schema), "error")
         if identity:
-            action = self._connection.dialect.add_identity.format(column=_quote(identity))
+            action = self._connection.dialect.add_identity.format(column=quote(identity))
             self.database.execute(f"ALTER TABLE {self._sql_name} {action}")
 
     def add_columns(self, columns: Sequence[StructField]) -> None:
         spark, present = self.database.spark, self.schema().names
         actions = [
             self._connection.dialect.add_column.format(
-                column=_quote(column.name), type=self._connection.type_name(spark, column.dataType)
+                column=quote(column.name), type=self._connection.type_name(spark, column.dataType)
             )
             for column in columns
             if column.name not in present
@@ -131,7 +131,7 @@ class SqlTable(Table):
         generated = self._generated_columns()
         sent = [name for name in rows.columns if name not in generated]
         rows = align(rows, self.schema()).select(cols(sent))
-        names = ", ".join(map(_quote, sent))
+        names = ", ".join(map(quote, sent))
         with ExitStack() as cleanup:
             deletions = []
             if replacing:
@@ -153,7 +153,7 @@ class SqlTable(Table):
         statements = []
         for is_null, width in keys.groupBy(nulls).agg(longest).collect():
             given = [name for name, null in zip(keys.columns, is_null) if not null]
-            conditions = [f"{_quote(name)} IS NULL" for name in keys.columns if name not in given]
+            conditions = [f"{quote(name)} IS NULL" for name in keys.columns if name not in given]
             if given:
                 alike = keys.where(nulls == F.lit(is_null)).select(cols(given))
                 conditions.append(self._is_among(alike, width, cleanup))
@@ -170,11 +170,11 @@ class SqlTable(Table):
             options["createTableColumnTypes"] = ", ".join(f"{aliases[name]} VARCHAR({text_width})" for name in texts)
         uploaded = self._work_table(keys.toDF(*aliases.values()), cleanup, **options)
         if dialect.text_is_lob:
-            indexed = ", ".join(map(_quote, aliases.values()))
-            self.database.execute(f"CREATE INDEX {_quote(_work_name())} ON {uploaded} ({indexed})")
+            indexed = ", ".join(map(quote, aliases.values()))
+            self.database.execute(f"CREATE INDEX {quote(_work_name())} ON {uploaded} ({indexed})")
         same = [
             (dialect.same_text if name in texts else "{key} = {stored}").format(
-                key=f"k.{_quote(alias)}", stored=f"{self._sql_name}.{_quote(name)}"
+                key=f"k.{quote(alias)}", stored=f"{self._sql_name}.{quote(name)}"
             )
             for name, alias in aliases.items()
         ]
@@ -205,6 +205,9 @@ class SqlTable(Table):
             numbers = range(1, columns.getColumnCount() + 1)
             return [columns.getColumnName(no) for no in numbers if columns.isAutoIncrement(no)]
 
+    def _read_tasks(self, count: int) -> int:
+        return min(self._connection.parallelism, math.ceil(count / _ROWS_PER_READ_TASK))
+
     def _reader(self) -> DataFrameReader:
         return self.database.spark.read.format("jdbc").options(
             **self._address(),
@@ -221,7 +224,7 @@ class SqlTable(Table):
         return {**self._connection.properties, "url": self._connection.url, "dbtable": self._sql_name}
 
 
-def _quote(name: str) -> str:
+def quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 

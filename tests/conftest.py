@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from martwright.runtime import RECOMMENDED_SETTINGS
+from martwright.runtime import RECOMMENDED_SETTINGS, shared_folder
 from martwright.sources.parquet_tables import Folder
 from tests import awkward_data
 
@@ -76,6 +76,13 @@ def like_large_data(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def like_a_cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make the session name a cluster as its master, and give it a shared folder. The host is made up."""
+    shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://nowhere:7077")
+
+
 @pytest.fixture
 def small_splits(spark: SparkSession) -> Iterator[None]:
     """Split even tiny files over several tasks."""

@@ -85,6 +85,12 @@ def test_refresh_in_databases(spark, data_dir, loaded):
     assert_rows(databases.refresh_sql_warehouse(spark, data_dir), expected)
 
 
+def test_refresh_in_databases_on_a_cluster(spark, data_dir, loaded, like_a_cluster):
+    identities = {spec.name for spec in MARKETPLACE if spec.identity}
+    expected = [(name, rows, id_sum, rows if name in identities else None) for name, rows, id_sum in loaded.totals()]
+    assert_rows(databases.refresh_sql_warehouse(spark, data_dir), expected)
+
+
 def test_refresh_with_inferred_types(spark, data_dir):
     loaded = brute_force.Warehouse()
     for spec in MARKETPLACE:

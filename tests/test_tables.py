@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martwright.sources import parquet_tables
 from martwright.sources.databases import Connection, embedded_database
 from martwright.sources.sql_tables import Database, SqlTable
+from martwright.sources.sqlite_tables import SqliteDatabase, shared_database
 from tests.support import assert_rows
 
 SCHEMA = "k string, n bigint, v string"
@@ -20,7 +21,13 @@ def database(spark):
         yield Database(spark, connection)
 
 
-@pytest.fixture(params=["folder", "database"])
+@pytest.fixture
+def sqlite(spark):
+    with shared_database(spark) as connection:
+        yield SqliteDatabase(spark, connection)
+
+
+@pytest.fixture(params=["folder", "database", "sqlite"])
 def table(request):
     return request.getfixturevalue(request.param).table("order_Items")
 
