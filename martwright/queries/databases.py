@@ -34,7 +34,7 @@ def _stand_in(spark: SparkSession) -> AbstractContextManager[Connection | Sqlite
     return embedded_database(spark) if is_single_machine(spark) else shared_database(spark)
 
 
-def sql_stage_sellers(spark: SparkSession, data_dir: str, open_database: OpenDatabase = embedded_database) -> DataFrame:
+def sql_stage_sellers(spark: SparkSession, data_dir: str, open_database: OpenDatabase = _stand_in) -> DataFrame:
     """Copy the sellers from a source database to a staging database twice. The second copy replaces the first."""
     quarantine = workspace(spark, "staging").table("quarantine")
     with _databases(spark, open_database, 2) as (source, staging):
