@@ -45,9 +45,7 @@ def sql_stage_sellers(spark: SparkSession, data_dir: str, open_database: OpenDat
         return materialize(staging.table(SELLERS.staging_name).read())
 
 
-def sql_upsert_sellers(
-    spark: SparkSession, data_dir: str, open_database: OpenDatabase = embedded_database
-) -> DataFrame:
+def sql_upsert_sellers(spark: SparkSession, data_dir: str, open_database: OpenDatabase = _stand_in) -> DataFrame:
     """Fill a database table with the initial sellers, and upsert the later ones in one transaction."""
     sellers, key = read_raw(spark, data_dir, SELLERS), SELLERS.load_key
     with _databases(spark, open_database, 1) as (database,):

@@ -22,18 +22,21 @@ class Dialect:
         add_identity: The same for a generated column.
         same_text: A comparison of text that heeds case and trailing spaces.
         text_is_lob: Whether Spark's text columns can't be compared or indexed without a cast.
+        needs_key_index: Whether a delete would search all uploaded keys for each stored row unless they are indexed.
     """
 
     add_column: str = "ADD COLUMN {column} {type}"
     add_identity: str = "ADD COLUMN {column} BIGINT GENERATED ALWAYS AS IDENTITY"
     same_text: str = "{key} = {stored}"
     text_is_lob: bool = False
+    needs_key_index: bool = False
 
 
 _DIALECTS = {
     "derby": Dialect(
         same_text="{key} = CAST({stored} AS VARCHAR(32672)) AND LENGTH({key}) = LENGTH({stored})",
         text_is_lob=True,
+        needs_key_index=True,
     ),
     "sqlserver": Dialect(
         add_column="ADD {column} {type}",

@@ -169,7 +169,7 @@ class SqlTable(Table):
         if dialect.text_is_lob and texts:
             options["createTableColumnTypes"] = ", ".join(f"{aliases[name]} VARCHAR({text_width})" for name in texts)
         uploaded = self._work_table(keys.toDF(*aliases.values()), cleanup, **options)
-        if dialect.text_is_lob:
+        if dialect.needs_key_index:
             indexed = ", ".join(map(quote, aliases.values()))
             self.database.execute(f"CREATE INDEX {quote(_work_name())} ON {uploaded} ({indexed})")
         same = [

@@ -67,7 +67,7 @@ class SqliteFile:
     batch_size: int = 1000
     lock_timeout: float = 1800
 
-    dialect: ClassVar[Dialect] = Dialect()
+    dialect: ClassVar[Dialect] = Dialect(needs_key_index=True)
 
     def type_name(self, spark: SparkSession, data_type: DataType) -> str:
         if data_type not in _TYPE_NAMES:

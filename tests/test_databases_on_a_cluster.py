@@ -8,3 +8,8 @@ from tests.support import assert_rows, run_sql
 def test_staging_sellers(spark, data_dir, like_a_cluster):
     staged = rows_in_shape("sql_stage_sellers", databases.sql_stage_sellers(spark, data_dir))
     assert_rows(staged, run_sql(data_dir, databases_sql.SQL_STAGE_SELLERS).fetchall())
+
+
+def test_upserting_sellers(spark, data_dir, like_a_cluster):
+    stored = rows_in_shape("sql_upsert_sellers", databases.sql_upsert_sellers(spark, data_dir))
+    assert_rows(stored, run_sql(data_dir, databases_sql.SQL_UPSERT_SELLERS).fetchall())

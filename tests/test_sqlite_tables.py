@@ -1,6 +1,7 @@
 """What a database in a shared file must do beyond behaving like any other table."""
 
 import sqlite3
+from contextlib import closing
 from datetime import date, datetime
 
 import pytest
@@ -59,6 +60,28 @@ def test_a_task_that_fails_halfway_neither_loses_nor_doubles_rows(spark, databas
     assert_rows(table.read(), spark.range(50_000))
 
 
+def test_a_delete_is_undone_if_the_insert_fails(spark, database):
+    database.execute("CREATE TABLE t (k TEXT, n INTEGER CHECK (n > 0))", "INSERT INTO t VALUES ('a', 1)")
+    with pytest.raises(sqlite3.IntegrityError):
+        database.table("t").upsert(spark.sql("SELECT 'a' AS k, -1L AS n"), ["k"])
+    assert_rows(database.table("t").read(), [("a", 1)])
+    assert database.first_row("SELECT COUNT(*) FROM sqlite_master") == [1]
+
+
+def test_a_delete_looks_keys_up_instead_of_scanning_them_for_each_row(spark, database, monkeypatch):
+    execute, steps = SqliteDatabase.execute, []
+
+    def explain_and_execute(self, *statements):
+        if statements[0].startswith("DELETE"):
+            with closing(self.connection.connect()) as session:
+                steps.extend(step[-1] for step in session.execute(f"EXPLAIN QUERY PLAN {statements[0]}"))
+        execute(self, *statements)
+
+    monkeypatch.setattr(SqliteDatabase, "execute", explain_and_execute)
+    database.table("t").upsert(spark.sql("SELECT 'a' AS k"), ["k"])
+    assert any(step.startswith("SEARCH k USING COVERING INDEX") for step in steps)
+
+
 def test_the_file_goes_with_its_block_and_is_not_made_again(spark):
     with shared_database(spark) as connection:
         table = SqliteDatabase(spark, connection).table("t")
